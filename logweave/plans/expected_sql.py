@@ -323,3 +323,135 @@ TOKEN_COUNT = (
     "ELSE string_split(regexp_replace(line, ',+$', ''), ',') END) AS token FROM log_lines "
     "WHERE starts_with(path, '/logs/login/') OR starts_with(path, '/logs/visit/')) GROUP BY token"
 )
+
+
+# ------------------------------------------------------------------ jobs over raw lines
+
+def _totals_of(records: str) -> str:
+    return (
+        "SELECT phone, sum(up_flow)::BIGINT AS up_flow, sum(down_flow)::BIGINT AS down_flow, "
+        f"(sum(up_flow) + sum(down_flow))::BIGINT AS total_flow FROM ({records}) GROUP BY phone"
+    )
+
+
+LINE_TOTALS = _totals_of(READ_FLOW_LOG)
+
+FLOW_SUM_JOB = LINE_TOTALS
+
+FLOW_SORTED_JOB = _ranked_totals(
+    f"SELECT phone, up_flow, down_flow, total_flow FROM ({TOTALS_REPORT}) "
+    "QUALIFY row_number() OVER (PARTITION BY total_flow ORDER BY phone, up_flow) = 1"
+)
+
+FLOW_RANKING_JOB = _ranked_totals(
+    f"SELECT * FROM ({LINE_TOTALS}) QUALIFY row_number() OVER (PARTITION BY total_flow ORDER BY phone DESC) = 1"
+)
+
+FLOW_BY_PROVINCE_JOB = (
+    "SELECT t.*, coalesce(p.bucket, 5)::INTEGER AS bucket FROM (" + LINE_TOTALS + ") t "
+    "LEFT JOIN prefix_buckets p ON length(t.phone) >= 3 AND p.prefix = substr(t.phone, 1, 3)"
+)
+
+TOPK_JOB = (
+    "SELECT score_key, position::INTEGER AS position, score FROM (SELECT score_key, score, row_number() OVER "
+    f"(PARTITION BY score_key ORDER BY score DESC) AS position FROM ({READ_SCORES})) WHERE position <= 3"
+)
+
+LINE_SEQ_SESSIONS = (
+    "SELECT username, pip AS ip, pt AS online_time, event_time AS offline_time FROM ("
+    "SELECT *, lag(flag) OVER w AS pf, lag(ip) OVER w AS pip, lag(event_time) OVER w AS pt "
+    f"FROM ({READ_LOGIN_LOG}) WINDOW w AS (PARTITION BY username ORDER BY path, line_no)) "
+    "WHERE flag <> 1 AND pf = 1"
+)
+
+LINE_RANKED = (
+    "SELECT username, ip, event_time, flag = 1 AS is_login, "
+    "row_number() OVER (PARTITION BY username, ip, flag = 1 ORDER BY event_time) AS rn "
+    f"FROM ({READ_LOGIN_LOG})"
+)
+
+LINE_RANK_SESSIONS = (
+    "SELECT a.username, a.ip, a.event_time AS online_time, b.event_time AS offline_time "
+    f"FROM ({LINE_RANKED}) a JOIN ({LINE_RANKED}) b "
+    "ON a.username = b.username AND a.ip = b.ip AND a.rn = b.rn AND a.is_login AND NOT b.is_login"
+)
+
+
+def _line_join(sessions: str, visits: str = READ_VISIT_LOG) -> str:
+    return (
+        "SELECT v.ip, v.access_time, v.url, s.username, s.online_time, s.offline_time "
+        f"FROM ({visits}) v JOIN ({sessions}) s ON v.ip = s.ip "
+        "AND v.access_time > s.online_time AND v.access_time < s.offline_time"
+    )
+
+
+URL_JOIN_REPORT_JOB = (
+    f"SELECT url, username, ip, online_time, offline_time FROM ({_line_join(LINE_SEQ_SESSIONS)})"
+)
+
+URL_TOP10_JOB = (
+    "SELECT url, count(*)::BIGINT AS session_count FROM (SELECT DISTINCT url, username, ip, online_time, "
+    f"offline_time FROM ({READ_URL_SESSIONS_REPORT})) GROUP BY url ORDER BY session_count DESC, url LIMIT 10"
+)
+
+TOP_URLS_BY_SEQUENCE_JOB = (
+    "SELECT url, count(*)::BIGINT AS session_count FROM (SELECT DISTINCT url, username, ip, online_time, "
+    f"offline_time FROM ({URL_JOIN_REPORT_JOB})) GROUP BY url ORDER BY session_count DESC, url LIMIT 10"
+)
+
+LOGIN_LOG_FORMATTER_JOB = LINE_RANK_SESSIONS
+
+VISIT_SESSION_JOINER_JOB = _line_join(
+    "SELECT username, ip, online_time, offline_time FROM (" + READ_MIXED_LOGS_SESSIONS + ")",
+    READ_MIXED_LOGS_VISITS,
+)
+
+URL_ACCESS_COUNTER_JOB = (
+    "SELECT url, count(*)::BIGINT AS session_count FROM (SELECT DISTINCT url, username, online_time, "
+    f"offline_time FROM ({READ_SESSION_VISITS_REPORT})) GROUP BY url"
+)
+
+URL_TOP_N_JOB = f"SELECT url, session_count FROM ({READ_URL_COUNTS_REPORT}) ORDER BY session_count DESC, url LIMIT 2"
+
+TOP_URLS_BY_RANK_JOB = (
+    "SELECT url, count(*)::BIGINT AS session_count FROM (SELECT DISTINCT url, username, online_time, "
+    f"offline_time FROM ({_line_join(LINE_RANK_SESSIONS)})) GROUP BY url ORDER BY session_count DESC, url LIMIT 2"
+)
+
+
+# ------------------------------------------------------------------ written reports
+
+def _minute(x: str) -> str:
+    return f"strftime({x}, '%Y-%m-%d %H:%M')"
+
+
+WRITE_FLOW_TOTALS_REPORT = (
+    "SELECT concat_ws(chr(9), phone, up_flow::VARCHAR, down_flow::VARCHAR, total_flow::VARCHAR) AS line "
+    f"FROM ({TOTALS})"
+)
+
+WRITE_SESSIONS_REPORT = (
+    f"SELECT concat_ws(',', username, ip, {_minute('online_time')}, {_minute('offline_time')}) AS line "
+    f"FROM ({RANK_SESSIONS})"
+)
+
+WRITE_SESSION_VISITS_REPORT = (
+    f"SELECT 'JOIN|' || concat_ws('|', ip, {_minute('access_time')}, url, username, {_minute('online_time')}, "
+    f"{_minute('offline_time')}) || '|' AS line FROM ({RANK_JOIN})"
+)
+
+WRITE_URL_SESSIONS_REPORT = (
+    f"SELECT url || chr(9) || concat_ws(',', username, ip, {_minute('online_time')}, "
+    f"{_minute('offline_time')}) AS line FROM ({DISTINCT_URL_SESSIONS})"
+)
+
+WRITE_URL_COUNTS_REPORT = f"SELECT url || chr(9) || session_count::VARCHAR AS line FROM ({SEQ_COUNTS})"
+
+WRITE_BY_BUCKET = (
+    "SELECT bucket, concat_ws(chr(9), phone, up_flow::VARCHAR, down_flow::VARCHAR, total_flow::VARCHAR) AS line "
+    f"FROM ({BUCKETED})"
+)
+
+RECOMPRESS_LOGS = "SELECT path, line_no, line FROM log_lines"
+
+COMPACT_LOGS = "SELECT line FROM log_lines WHERE starts_with(path, '/logs/visit/')"

@@ -15,9 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.config import scratch_path
 from logweave.functions.fields import split_fields
 from logweave.functions.times import parse_log_time
 from logweave.operators import joins, popularity, quality, ranking, sessions, traffic
+from logweave.plans import jobs
+from logweave.sinks import maintenance
+from logweave.sinks.reports import write_by_bucket as write_bucketed
+from logweave.sinks.reports import write_report
 from logweave.sources import parsers, tables
 
 FLOW_INPUT = "/logs/flow/input/"
@@ -288,3 +293,155 @@ def token_count(spark: SparkSession, base: str) -> DataFrame:
         F.col("path").startswith(LOGIN_LOGS) | F.col("path").startswith(VISIT_LOGS)
     )
     return quality.token_count(lines)
+
+
+# ------------------------------------------------------------------ end-to-end jobs over stored lines
+#
+# Each job writes its reports to a fresh folder under the session's shared
+# checkpoint folder and returns what it wrote.  Raw login logs hold orphan
+# logouts and unclosed logins, so the jobs run with ``unmatched='drop'``.
+
+def flow_sum_job(spark: SparkSession, base: str) -> DataFrame:
+    """Raw traffic lines totalled per phone and written as a totals report."""
+    out = scratch_path(spark, "flow-sum")
+    return jobs.flow_sum_job(tables.log_lines(spark, base, FLOW_INPUT), out).result
+
+
+def flow_sorted_job(spark: SparkSession, base: str) -> DataFrame:
+    """An earlier totals report ranked, one phone per distinct total."""
+    out = scratch_path(spark, "flow-sorted")
+    return jobs.flow_sorted_job(tables.log_lines(spark, base, FLOW_OUTPUT), out).result
+
+
+def flow_ranking_job(spark: SparkSession, base: str) -> DataFrame:
+    """Raw traffic totalled and ranked in one job, greatest phone per total."""
+    out = scratch_path(spark, "flow-ranking")
+    return jobs.flow_ranking_job(tables.log_lines(spark, base, FLOW_INPUT), out).result
+
+
+def flow_by_province_job(spark: SparkSession, base: str) -> DataFrame:
+    """Raw traffic totals written into one folder per prefix bucket."""
+    out = scratch_path(spark, "flow-by-province")
+    lines = tables.log_lines(spark, base, FLOW_INPUT)
+    return jobs.flow_by_province_job(lines, tables.prefix_buckets(spark, base), out).result
+
+
+def topk_job(spark: SparkSession, base: str) -> DataFrame:
+    """The three largest scores of every key of the score logs."""
+    out = scratch_path(spark, "topk")
+    return jobs.topk_job(tables.log_lines(spark, base, TOPK_INPUT), out).result
+
+
+def url_join_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Visit lines attributed to sequence sessions, written per match in URL order."""
+    out = scratch_path(spark, "url-join")
+    logins, visits = tables.log_lines(spark, base, LOGIN_LOGS), tables.log_lines(spark, base, VISIT_LOGS)
+    return jobs.url_join_report_job(logins, visits, out, unmatched="drop").result
+
+
+def url_top10_job(spark: SparkSession, base: str) -> DataFrame:
+    """Top 10 URLs by distinct sessions of an earlier URL-session report."""
+    out = scratch_path(spark, "url-top10")
+    return jobs.url_top10_job(tables.log_lines(spark, base, TOP10_INPUT), out).result
+
+
+def top_urls_by_sequence_job(spark: SparkSession, base: str) -> DataFrame:
+    """Top 10 URLs from raw login and visit lines, sessions paired by sequence."""
+    join_out, top_out = scratch_path(spark, "seq-join"), scratch_path(spark, "seq-top")
+    logins, visits = tables.log_lines(spark, base, LOGIN_LOGS), tables.log_lines(spark, base, VISIT_LOGS)
+    return jobs.top_urls_by_sequence_job(logins, visits, join_out, top_out, unmatched="drop").result
+
+
+def login_log_formatter_job(spark: SparkSession, base: str) -> DataFrame:
+    """Raw login lines paired by rank and written as a sessions report."""
+    out = scratch_path(spark, "sessions")
+    return jobs.login_log_formatter_job(tables.log_lines(spark, base, LOGIN_LOGS), out, unmatched="drop").result
+
+
+def visit_session_joiner_job(spark: SparkSession, base: str) -> DataFrame:
+    """Visits of a mixed folder attributed to the folder's paired sessions."""
+    out = scratch_path(spark, "joiner")
+    return jobs.visit_session_joiner_folder_job(tables.log_lines(spark, base, JOINER_INPUT), out).result
+
+
+def url_access_counter_job(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct user sessions per URL of an earlier joined report."""
+    out = scratch_path(spark, "counter")
+    return jobs.url_access_counter_job(tables.log_lines(spark, base, COUNTER_INPUT), out).result
+
+
+def url_top_n_job(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
+    """The two highest rows of an earlier URL count report."""
+    out = scratch_path(spark, "top-n")
+    return jobs.url_top_n_job(tables.log_lines(spark, base, TOPN_INPUT), out, n).result
+
+
+def top_urls_by_rank_job(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
+    """Top 2 URLs from raw lines through the four rank stages."""
+    root = scratch_path(spark, "rank-stages")
+    logins, visits = tables.log_lines(spark, base, LOGIN_LOGS), tables.log_lines(spark, base, VISIT_LOGS)
+    return jobs.top_urls_by_rank_job(logins, visits, root, n, unmatched="drop").result
+
+
+# ------------------------------------------------------------------ report writers
+
+def _written(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(folder).select(F.col("value").alias("line"))
+
+
+def write_flow_totals_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per-phone totals written as tab-separated lines; returns the written lines."""
+    out = scratch_path(spark, "totals-report")
+    write_report(traffic.flow_sum(_records(spark, base)), out, "flow_totals")
+    return _written(spark, out)
+
+
+def write_sessions_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rank sessions written as ``user,ip,online,offline`` lines."""
+    out = scratch_path(spark, "sessions-report")
+    write_report(rank_sessions(spark, base), out, "sessions")
+    return _written(spark, out)
+
+
+def write_session_visits_report(spark: SparkSession, base: str) -> DataFrame:
+    """Visits joined to rank sessions written in the ``JOIN|...|`` layout."""
+    out = scratch_path(spark, "session-visits-report")
+    write_report(rank_join(spark, base), out, "session_visits")
+    return _written(spark, out)
+
+
+def write_url_sessions_report(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct URL-session pairs written in URL order."""
+    out = scratch_path(spark, "url-sessions-report")
+    write_report(distinct_url_sessions(spark, base), out, "url_sessions", order_by=["url"])
+    return _written(spark, out)
+
+
+def write_url_counts_report(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct sequence sessions per URL written as ``url\\tcount`` lines."""
+    out = scratch_path(spark, "url-counts-report")
+    write_report(url_session_count(spark, base), out, "url_counts")
+    return _written(spark, out)
+
+
+def write_by_bucket(spark: SparkSession, base: str) -> DataFrame:
+    """Per-phone totals written into ``bucket=N`` folders; returns (bucket, line)."""
+    out = scratch_path(spark, "by-bucket")
+    write_bucketed(flow_by_province(spark, base), out)
+    return spark.read.text(out).select(F.col("bucket").cast("int").alias("bucket"), F.col("value").alias("line"))
+
+
+# ------------------------------------------------------------------ file maintenance
+
+def recompress_logs(spark: SparkSession, base: str, codec: str = "gzip") -> DataFrame:
+    """Every stored log file written compressed, then read back line for line."""
+    out = scratch_path(spark, "recompressed")
+    maintenance.recompress_logs(tables.log_lines(spark, base), out, codec)
+    return maintenance.read_recompressed(spark, out)
+
+
+def compact_logs(spark: SparkSession, base: str, num_files: int = 2) -> DataFrame:
+    """The visit logs merged into at most two files; returns their lines."""
+    out = scratch_path(spark, "compacted")
+    maintenance.compact_logs(tables.log_lines(spark, base, VISIT_LOGS), out, num_files)
+    return _written(spark, out)

@@ -24,7 +24,7 @@ url counts          ``url\\tcount``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logweave.functions.fields import split_fields
@@ -40,10 +40,22 @@ def _field(i: int) -> Column:
     return F.try_element_at(F.col("__f"), F.lit(i))
 
 
-def _keep(df: DataFrame, reason: Column, on_error: str, what: str) -> DataFrame:
-    """Keep rows whose ``reason`` is null; fail or drop the others."""
+def _keep(
+    df: DataFrame, reason: Column, on_error: str, what: str, counters: Observation | None = None
+) -> DataFrame:
+    """Keep rows whose ``reason`` is null; fail or drop the others.
+
+    With ``counters``, the numbers of ``normal`` and ``malformed`` lines are
+    collected while the job runs, without a separate pass.
+    """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
+    if counters is not None:
+        df = df.observe(
+            counters,
+            F.count_if(reason.isNull()).alias("normal"),
+            F.count_if(reason.isNotNull()).alias("malformed"),
+        )
     ok = reason.isNull()
     if on_error == "fail":
         message = F.concat(
@@ -71,10 +83,12 @@ def flow_line_problem() -> Column:
     )
 
 
-def parse_flow_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+def parse_flow_lines(
+    lines: DataFrame, on_error: str = "drop", counters: Observation | None = None
+) -> DataFrame:
     """Traffic records ``(path, line_no, phone, up_flow, down_flow)``."""
     split = lines.select("path", "line_no", split_fields(F.col("line"), "\t").alias("__f"))
-    return _keep(split, flow_line_problem(), on_error, "traffic").select(
+    return _keep(split, flow_line_problem(), on_error, "traffic", counters).select(
         "path",
         "line_no",
         _field(2).alias("phone"),
