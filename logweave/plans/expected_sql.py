@@ -455,3 +455,18 @@ WRITE_BY_BUCKET = (
 RECOMPRESS_LOGS = "SELECT path, line_no, line FROM log_lines"
 
 COMPACT_LOGS = "SELECT line FROM log_lines WHERE starts_with(path, '/logs/visit/')"
+
+
+# ------------------------------------------------------------------ incremental jobs
+
+FLOW_SUM_STREAM = TOTALS
+
+FLOW_TOTALS_MERGE = (
+    "SELECT phone, sum(up_flow)::BIGINT AS up_flow, sum(down_flow)::BIGINT AS down_flow, "
+    "(sum(up_flow) + sum(down_flow))::BIGINT AS total_flow, max(CAST(ingest_ts AS DATE)) AS last_batch "
+    f"FROM ({RECORDS}) GROUP BY phone"
+)
+
+SESSIONS_BY_SEQUENCE_STREAM = SEQ_SESSIONS
+
+URL_SESSION_COUNT_STREAM = SEQ_COUNTS

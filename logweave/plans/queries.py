@@ -24,6 +24,10 @@ from logweave.sinks import maintenance
 from logweave.sinks.reports import write_by_bucket as write_bucketed
 from logweave.sinks.reports import write_report
 from logweave.sources import parsers, tables
+from logweave.streaming import flow_totals as stream_totals
+from logweave.streaming import popularity as stream_popularity
+from logweave.streaming import sessions as stream_sessions
+from logweave.streaming.common import table_stream
 
 FLOW_INPUT = "/logs/flow/input/"
 FLOW_OUTPUT = "/logs/flow/output/"
@@ -445,3 +449,38 @@ def compact_logs(spark: SparkSession, base: str, num_files: int = 2) -> DataFram
     out = scratch_path(spark, "compacted")
     maintenance.compact_logs(tables.log_lines(spark, base, VISIT_LOGS), out, num_files)
     return _written(spark, out)
+
+
+# ------------------------------------------------------------------ incremental jobs
+
+def flow_sum_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Per-phone totals kept by a stream over the traffic log, read after it caught up."""
+    checkpoint, out = scratch_path(spark, "flow-stream-state"), scratch_path(spark, "flow-stream")
+    stream_totals.run_flow_sum_stream(table_stream(spark, base, "traffic_log"), checkpoint, out)
+    return stream_totals.read_stream_totals(spark, out)
+
+
+def flow_totals_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Per-phone totals table built by merging one ingest day at a time."""
+    root = scratch_path(spark, "flow-merge")
+    stream_totals.merge_daily_totals(tables.traffic_log(spark, base), root)
+    return stream_totals.read_merged_totals(spark, root)
+
+
+def sessions_by_sequence_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Sequence sessions built by a stream over the login events."""
+    checkpoint, out = scratch_path(spark, "session-stream-state"), scratch_path(spark, "session-stream")
+    stream_sessions.run_sessions_stream(table_stream(spark, base, "login_events"), checkpoint, out, unmatched="drop")
+    return stream_sessions.read_stream_sessions(spark, out)
+
+
+def url_session_count_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct sessions per URL kept by streams over login events and page visits."""
+    root = scratch_path(spark, "url-stream")
+    stream_popularity.run_session_side(
+        table_stream(spark, base, "login_events"), scratch_path(spark, "url-stream-sessions-state"), root
+    )
+    stream_popularity.run_visit_side(
+        table_stream(spark, base, "page_visits"), scratch_path(spark, "url-stream-visits-state"), root
+    )
+    return stream_popularity.read_url_counts(spark, root)
