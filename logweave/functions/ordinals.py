@@ -30,7 +30,9 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     The sort order must be total (unique keys) for the numbering to be
     deterministic.  The sorted rows are written once to the checkpoint folder
     so the partition ids and offsets describe exactly the rows that are
-    returned, even if a task is retried.
+    returned, even if a task is retried.  The result keeps the range
+    partitions of the sort, so reading its partitions in order (``collect``,
+    a file write) yields rows in position order without another shuffle.
     """
     tagged = materialize(
         df.orderBy(*order)
@@ -48,7 +50,7 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     return (
         tagged.join(F.broadcast(offsets), _PARTITION)
         .select((F.col("__offset") + index_in_partition + 1).alias(name), *columns)
-        .orderBy(name)
+        .sortWithinPartitions(name)
     )
 
 
@@ -63,7 +65,8 @@ def ranked(
 
     ``chunk`` must be non-decreasing in ``order`` within a group (for example
     the hour of a timestamp).  Rows with equal ``order`` values are numbered
-    in an arbitrary but consistent order.
+    in an arbitrary but consistent order.  Chunk sizes come from a count
+    combined in every task, so only about one row per chunk and task moves.
     """
     keyed = df.withColumn("__chunk", chunk)
     parts = [*group, "__chunk"]
@@ -93,7 +96,9 @@ def neighbours(
     Rows are ordered by ``order`` (which must be unique within a group) and
     split by ``chunk``, a value non-decreasing in that order.  Inside a chunk
     a window supplies the neighbour; the first and last rows of a chunk take
-    it from the adjacent non-empty chunk of the same group.
+    it from the adjacent non-empty chunk of the same group.  The chunk ends
+    are found by a second, column-pruned read whose aggregate is combined in
+    every task, so it shuffles about one row per chunk and task.
     """
     keyed = df.withColumn("__chunk", chunk).withColumn("__payload", payload)
     parts = [*group, "__chunk"]

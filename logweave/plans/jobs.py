@@ -63,14 +63,15 @@ def flow_sorted_job(lines: DataFrame, out: str, mode: str = "errorifexists") ->
     """
     report = parsers.parse_totals_report(lines).select("phone", "up_flow", "down_flow", "total_flow")
     ranked = traffic.sort_by_total(report, ties="first")
-    write_report(ranked, out, "ranked_totals", mode, order_by=["position"])
+    # Partitions of a ranking are already in position order: part files follow it.
+    write_report(ranked, out, "ranked_totals", mode)
     return JobResult(ranked, {"ranked": out})
 
 
 def flow_ranking_job(lines: DataFrame, out: str, mode: str = "errorifexists", on_error: str = "drop") -> JobResult:
     """Total raw traffic and rank it in one job, keeping the greatest phone per total."""
     ranked = traffic.flow_ranking(parsers.parse_flow_lines(lines, on_error), ties="last")
-    write_report(ranked, out, "ranked_totals", mode, order_by=["position"])
+    write_report(ranked, out, "ranked_totals", mode)
     return JobResult(ranked, {"ranked": out})
 
 

@@ -112,3 +112,23 @@ def test_top_records_count_a_resent_record_once(spark):
 def test_top_n_breaks_ties_by_url(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 3), ("d", 1)], "url string, session_count long")
     assert [tuple(r) for r in ranking.top_n(df, 2).collect()] == [("c", 3), ("a", 2)]
+
+
+def test_ranked_report_files_follow_position_order(spark, scratch):
+    from logweave.plans import jobs
+
+    rows = [f"{i}\t1{i % 97:010d}\tm\t{i % 13}\t{(i * 7) % 101}\t200" for i in range(2000)]
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        result = jobs.flow_ranking_job(lines_df(spark, rows), os.path.join(scratch, "ranked"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    folder = result.outputs["ranked"]
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    written = [line.split("\t") for p in parts for line in open(os.path.join(folder, p)).read().splitlines()]
+    expected = [[r["phone"], str(r["up_flow"]), str(r["down_flow"]), str(r["total_flow"])]
+                for r in result.result.collect()]
+    assert written == expected
+    totals = [int(x[3]) for x in written]
+    assert totals == sorted(totals, reverse=True) and len(set(totals)) == len(totals)
