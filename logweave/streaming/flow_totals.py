@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.config import materialize
+
 from logweave.operators.traffic import flow_records, flow_sum, with_total_flow
 from logweave.streaming.common import batch_folder, run_to_end, write_batch
 
@@ -52,52 +54,83 @@ def _applied_batches(spark: SparkSession, root: str) -> list[dt.date]:
     return sorted(done)
 
 
-def merge_day(previous: DataFrame | None, day_records: DataFrame, day: dt.date) -> DataFrame:
-    """Totals after adding one day's records to ``previous`` (an upsert by phone)."""
-    day_totals = flow_sum(day_records).select(
-        "phone", F.col("up_flow").alias("d_up"), F.col("down_flow").alias("d_down")
-    )
-    if previous is None:
-        merged = day_totals.select(
-            "phone", F.col("d_up").alias("up_flow"), F.col("d_down").alias("down_flow"),
-            F.lit(day).alias("last_batch"),
-        )
-    else:
-        merged = previous.join(day_totals, "phone", "full_outer").select(
-            "phone",
-            (F.coalesce("up_flow", F.lit(0)) + F.coalesce("d_up", F.lit(0))).alias("up_flow"),
-            (F.coalesce("down_flow", F.lit(0)) + F.coalesce("d_down", F.lit(0))).alias("down_flow"),
-            F.when(F.col("d_up").isNotNull(), F.lit(day)).otherwise(F.col("last_batch")).alias("last_batch"),
-        )
-    return with_total_flow(merged).select("phone", "up_flow", "down_flow", "total_flow", "last_batch")
-
-
 def merge_daily_totals(traffic_log: DataFrame, root: str, stop_after: int | None = None) -> dt.date | None:
     """Merge each ingest day of ``traffic_log`` into the totals table under ``root``.
 
-    Days are applied in date order; the table after day ``d`` is written to
-    ``root/batch=d``.  Days already applied are skipped, so re-running is a
-    no-op and a stopped run resumes at the first unapplied day.
-    ``stop_after`` applies at most that many days (for staged runs).
-    Returns the last applied day.
+    Days are applied in date order, and the table as it stands after day
+    ``d`` is kept as ``root/batch=d``.  Days already applied are skipped, so
+    re-running is a no-op, and a stopped run resumes after the last complete
+    version.  ``stop_after`` applies at most that many days.  Returns the
+    last applied day.
+
+    All pending days are merged by one job: records are summed per
+    (day, phone), turned into running totals per phone starting from the
+    last version (a window over at most one row per pending day), and each
+    phone's state is copied to every pending day until its next change.
+    The versions are written together; a day counts as applied once its
+    folder has a ``_SUCCESS`` marker, and markers are added in date order
+    after the write.
     """
     spark = traffic_log.sparkSession
-    records = flow_records(traffic_log).withColumn("__day", F.to_date("ingest_ts"))
-    # One row per calendar day: bounded by the number of days, not by the data.
-    days = sorted(r["__day"] for r in records.select("__day").distinct().collect())
     applied = _applied_batches(spark, root)
     last = applied[-1] if applied else None
-    pending = [d for d in days if last is None or d > last]
+    records = flow_records(traffic_log).withColumn("day", F.to_date("ingest_ts"))
+    if last is not None:
+        start = F.lit(f"{(last + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+        records = records.where(F.col("ingest_ts") >= start)
+    daily = materialize(records.groupBy("day", "phone").agg(
+        F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow")
+    ))
+    # One row per pending calendar day: bounded by the number of days, not by the data.
+    days = sorted(r["day"] for r in daily.select("day").distinct().collect())
     if stop_after is not None:
-        pending = pending[:stop_after]
-    for day in pending:
-        previous = spark.read.parquet(batch_folder(root, last.isoformat())) if last else None
-        start = F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
-        end = F.lit(f"{(day + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
-        day_records = records.where((F.col("ingest_ts") >= start) & (F.col("ingest_ts") < end))
-        merge_day(previous, day_records, day).write.mode("overwrite").parquet(batch_folder(root, day.isoformat()))
-        last = day
-    return last
+        days = days[:stop_after]
+    if not days:
+        return last
+    changes = daily.where(F.col("day") <= F.lit(days[-1].isoformat()).cast("date")).withColumn(
+        "last_batch", F.col("day")
+    )
+    if last is not None:
+        base = spark.read.parquet(batch_folder(root, last.isoformat()))
+        changes = base.select(
+            "phone", F.lit(last.isoformat()).cast("date").alias("day"), "up_flow", "down_flow", "last_batch"
+        ).unionByName(changes)
+    per_phone = Window.partitionBy("phone").orderBy("day")
+    running = per_phone.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pending = F.array(*[F.lit(d.isoformat()).cast("date") for d in days])
+    state = changes.select(
+        "phone",
+        "day",
+        F.lead("day").over(per_phone).alias("next_day"),
+        F.sum("up_flow").over(running).alias("up_flow"),
+        F.sum("down_flow").over(running).alias("down_flow"),
+        "last_batch",
+    )
+    current = F.filter(
+        pending, lambda b: (b >= F.col("day")) & (F.col("next_day").isNull() | (b < F.col("next_day")))
+    )
+    versions = with_total_flow(state.withColumn("batch", F.explode(current))).select(
+        "batch", "phone", "up_flow", "down_flow", "total_flow", "last_batch"
+    )
+    (
+        versions.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(root)
+    )
+    for day in days:
+        _mark_applied(spark, batch_folder(root, day.isoformat()))
+    return days[-1]
+
+
+def _mark_applied(spark: SparkSession, folder: str) -> None:
+    """Create the ``_SUCCESS`` marker of one version folder."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        fs.mkdirs(path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"), True).close()
 
 
 def read_merged_totals(spark: SparkSession, root: str) -> DataFrame:
