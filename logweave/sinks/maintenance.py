@@ -39,10 +39,10 @@ def read_recompressed(spark: SparkSession, root: str) -> DataFrame:
     Files are decoded by suffix.  The parts of one source are taken in name
     order, which is the order they were written in.
     """
-    from logweave.sources.lines import number_lines, scan_text
+    from logweave.sources.lines import number_lines, scan_text, split_bound
 
     raw = scan_text(spark, root, recursive=False)
-    numbered = number_lines(raw, "source", ["__file", "__block"])
+    numbered = number_lines(raw, "source", ["__file", "__block"], split_bound(raw))
     return numbered.select(F.col("source").alias("path"), "line_no", "line")
 
 

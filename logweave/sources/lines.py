@@ -9,41 +9,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.config import materialize
-
 
 def scan_text(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
     """Raw text rows with the file, split start and scan id of each line.
 
     Columns: ``__file``, ``__block``, ``__id``, ``line`` and, for a
     non-recursive read of a ``key=value`` folder tree, the partition columns.
-    The rows are written once to the checkpoint folder so that the scan ids
-    stay fixed for the numbering that follows.
+    A file scan's splits and the order of rows inside a split are fixed by
+    the file listing, so a recomputed or retried scan yields the same ids;
+    the raw text is never copied.
     """
     raw = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(root)
     extra = [c for c in raw.columns if c != "value"]
-    return materialize(
-        raw.select(
-            F.col("_metadata.file_path").alias("__file"),
-            F.col("_metadata.file_block_start").alias("__block"),
-            F.monotonically_increasing_id().alias("__id"),
-            F.col("value").alias("line"),
-            *extra,
-        )
+    return raw.select(
+        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__id"),
+        F.col("value").alias("line"),
+        *extra,
     )
 
 
-def number_lines(raw: DataFrame, group: str, pieces: list[str]) -> DataFrame:
+# Largest number of file splits whose offsets are sent to every task.
+MAX_BROADCAST_SPLITS = 2_000_000
+
+
+def split_bound(raw: DataFrame) -> int:
+    """Upper bound on the file splits of a scan, known without reading it.
+
+    Every split is a whole file or a piece of one inside one scan partition,
+    so there are at most (files + partitions) of them.
+    """
+    return len(raw.inputFiles()) + raw.rdd.getNumPartitions()
+
+
+def number_lines(raw: DataFrame, group: str, pieces: list[str], splits: int | None = None) -> DataFrame:
     """Add ``line_no``: 1-based position of each row inside ``group``.
 
     Rows of one piece (a file split) are contiguous and in order in the scan,
     so a row's position is its scan id minus the piece's first id, shifted by
     the row count of the group's earlier pieces (one small row per piece).
+    ``splits`` bounds the number of pieces; when it is known and small the
+    offsets are broadcast, so the lines themselves are never shuffled.
     """
     keys = [group, *pieces]
     sizes = raw.groupBy(*keys).agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(group).orderBy(*pieces).rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select(*keys, "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__base"))
+    if splits is not None and splits <= MAX_BROADCAST_SPLITS:
+        sizes = F.broadcast(sizes)
     return raw.join(sizes, keys).withColumn(
         "line_no", F.col("__base") + F.col("__id") - F.col("__first") + 1
     ).drop("__first", "__base")
@@ -57,7 +71,8 @@ def read_text_lines(spark: SparkSession, root: str, recursive: bool = True) -> D
     each split's rows are numbered inside the split and shifted by the line
     count of the earlier splits of the same file.
     """
-    numbered = number_lines(scan_text(spark, root, recursive), "__file", ["__block"])
+    raw = scan_text(spark, root, recursive)
+    numbered = number_lines(raw, "__file", ["__block"], split_bound(raw))
     return numbered.select(F.col("__file").alias("path"), "line_no", "line")
 
 
