@@ -12,7 +12,7 @@ zone-free means no session time zone can shift them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # year-month-day hour:minute at the start of the text, numbers of any width.
@@ -38,6 +38,14 @@ def parse_log_time(text: Column, lenient: bool = False) -> Column:
     return F.when(matched, value).cast("timestamp_ntz")
 
 
+def normalize_log_times(df: DataFrame, columns: list[str], lenient: bool = False) -> DataFrame:
+    """Replace each text column in ``columns`` by its parsed timestamp_ntz.
+
+    Unreadable text becomes null; see :func:`parse_log_time`.
+    """
+    return df.withColumns({c: parse_log_time(F.col(c), lenient) for c in columns})
+
+
 def format_minute(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm`` text of a timestamp_ntz.
 

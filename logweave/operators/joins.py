@@ -94,3 +94,13 @@ def interval_join(
     if how == "left_anti":
         return joined.select(*points.columns)
     return joined.select(*[p[c] for c in points.columns], *[binned[c] for c in keep])
+
+
+def interval_join_broadcast(visits: DataFrame, sessions: DataFrame, **options) -> DataFrame:
+    """Visits attributed to sessions, sessions sent to every task when measured small."""
+    return interval_join(visits, sessions, strategy="broadcast", **options)
+
+
+def interval_join_shuffle(visits: DataFrame, sessions: DataFrame, **options) -> DataFrame:
+    """Visits attributed to sessions by a sort-merge join of two large inputs."""
+    return interval_join(visits, sessions, strategy="shuffle", **options)

@@ -54,3 +54,36 @@ def url_count_comparison(by_sequence: DataFrame, by_rank: DataFrame) -> DataFram
         F.coalesce("by_sequence", F.lit(0)).cast("bigint").alias("by_sequence"),
         F.coalesce("by_rank", F.lit(0)).cast("bigint").alias("by_rank"),
     )
+
+
+PAIRINGS = ("sequence", "rank")
+
+
+def top_urls(
+    login_events: DataFrame,
+    visits: DataFrame,
+    n: int,
+    pairing: str = "sequence",
+    unmatched: str = "fail",
+    order: tuple[str, str] = ("source_file", "line_no"),
+) -> DataFrame:
+    """The ``n`` URLs visited in the most distinct sessions, as one lazy plan.
+
+    ``pairing='sequence'`` pairs per user in file order (columns ``order``)
+    and counts sessions with their IP; ``'rank'`` pairs per user and IP by
+    rank and leaves the IP out of the session identity.
+    """
+    from logweave.operators import joins, ranking, sessions
+
+    if pairing not in PAIRINGS:
+        raise ValueError(f"pairing must be one of {PAIRINGS}, got {pairing!r}")
+    points = visits.where(F.col("access_time").isNotNull() & F.col("url").isNotNull()).select(
+        "ip", "access_time", "url"
+    )
+    if pairing == "sequence":
+        paired = sessions.sessions_by_sequence(login_events, order=order, unmatched=unmatched)
+        counts = url_session_count(distinct_url_sessions(joins.interval_join(points, paired, strategy="broadcast")))
+    else:
+        paired = sessions.sessions_by_rank(login_events, unmatched=unmatched)
+        counts = url_user_session_count(joins.interval_join(points, paired, strategy="shuffle"))
+    return ranking.top_n(counts, n)

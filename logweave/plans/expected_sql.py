@@ -149,6 +149,11 @@ FLOW_RANKING_LAST = _ranked_totals(
 
 SORT_BY_TOTAL = _ranked_totals(TOTALS_REPORT, ", path, line_no")
 
+SORT_BY_TOTAL_FIRST = _ranked_totals(
+    f"SELECT phone, up_flow, down_flow, total_flow FROM ({TOTALS_REPORT}) "
+    "QUALIFY row_number() OVER (PARTITION BY total_flow ORDER BY phone, up_flow) = 1"
+)
+
 FLOW_BY_PROVINCE = BUCKETED
 
 PROVINCE_FLOW_TOTALS = (

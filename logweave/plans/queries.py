@@ -99,6 +99,13 @@ def sort_by_total(spark: SparkSession, base: str) -> DataFrame:
     ).select("position", "phone", "up_flow", "down_flow", "total_flow")
 
 
+def sort_by_total_first(spark: SparkSession, base: str) -> DataFrame:
+    """An earlier totals report ranked by total, one row per total: the smallest phone."""
+    report = parsers.parse_totals_report(tables.log_lines(spark, base, FLOW_OUTPUT))
+    ranked = traffic.sort_by_total(report.select("phone", "up_flow", "down_flow", "total_flow"), ties="first")
+    return ranked.select("position", "phone", "up_flow", "down_flow", "total_flow")
+
+
 def flow_by_province(spark: SparkSession, base: str) -> DataFrame:
     """Per-phone totals tagged with the phone's prefix bucket."""
     return traffic.flow_by_province(_records(spark, base), tables.prefix_buckets(spark, base))

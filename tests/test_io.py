@@ -188,3 +188,25 @@ def test_rank_stages_run_end_to_end_from_text(spark, scratch):
     joined_lines = [r["value"] for r in spark.read.text(os.path.join(scratch, "j")).collect()]
     assert len(joined_lines) == 15
     assert [x.split("\t")[0] for x in joined_lines] == sorted(x.split("\t")[0] for x in joined_lines)
+
+
+def test_read_report_parses_written_layouts(spark, scratch):
+    from logweave.sources.reports import read_report
+
+    schema, rows = LAYOUT_ROWS["sessions"]
+    out = os.path.join(scratch, "sessions")
+    write_report(spark.createDataFrame(rows, schema), out, "sessions")
+    back = read_report(spark, out, "sessions").select("username", "ip", "online_time", "offline_time")
+    assert [tuple(r) for r in back.collect()] == rows
+    with pytest.raises(ValueError):
+        read_report(spark, out, "no_such_layout")
+
+
+def test_normalize_log_times_converts_named_columns(spark):
+    from logweave.functions.times import normalize_log_times
+
+    df = spark.createDataFrame([("2026-3-5 9:04", "2026-02-30 10:00", "keep")], "a string, b string, c string")
+    strict = normalize_log_times(df, ["a", "b"]).first()
+    lenient = normalize_log_times(df, ["a", "b"], lenient=True).first()
+    assert strict["a"] == dt.datetime(2026, 3, 5, 9, 4) and strict["b"] is None and strict["c"] == "keep"
+    assert lenient["b"] == dt.datetime(2026, 3, 2, 10, 0)

@@ -144,3 +144,13 @@ def test_approximate_counts_are_close(spark):
                                      "offline_time timestamp_ntz")
     for r in popularity.url_session_count_approx(df).collect():
         assert abs(r["approx_session_count"] - 1000) <= 50
+
+
+def test_top_urls_composes_both_pairings(f1):
+    from logweave.operators.popularity import top_urls
+
+    logins, visits = f1
+    by_sequence = top_urls(logins, visits, 10, "sequence", order=("path", "line_no"))
+    by_rank = top_urls(logins, visits, 2, "rank")
+    assert [tuple(r) for r in by_sequence.collect()] == [("url1", 6), ("url2", 5), ("url3", 3)]
+    assert [tuple(r) for r in by_rank.collect()] == [("url1", 6), ("url2", 5)]
