@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logweave.config import materialize
 from logweave.operators import joins, popularity, ranking, sessions, traffic
-from logweave.sinks.reports import write_by_bucket, write_report
+from logweave.sinks.reports import URL_ORDER, write_by_bucket, write_report
 from logweave.sources import parsers
 
 
@@ -114,7 +114,7 @@ def url_join_report_job(
 ) -> JobResult:
     """Pair logins by sequence, attribute visits, write ``url\\tuser,ip,online,offline`` per match, by URL."""
     joined = materialize(_sequence_join(login_lines, visit_lines, unmatched))
-    write_report(joined, out, "url_sessions", mode, order_by=["url"])
+    write_report(joined, out, "url_sessions", mode, order_by=URL_ORDER)
     return JobResult(joined, {"joined": out})
 
 

@@ -22,7 +22,7 @@ from logweave.operators import joins, popularity, quality, ranking, sessions, tr
 from logweave.plans import jobs
 from logweave.sinks import maintenance
 from logweave.sinks.reports import write_by_bucket as write_bucketed
-from logweave.sinks.reports import write_report
+from logweave.sinks.reports import URL_ORDER, write_report
 from logweave.sources import parsers, tables
 from logweave.streaming import flow_totals as stream_totals
 from logweave.streaming import popularity as stream_popularity
@@ -424,7 +424,7 @@ def write_session_visits_report(spark: SparkSession, base: str) -> DataFrame:
 def write_url_sessions_report(spark: SparkSession, base: str) -> DataFrame:
     """Distinct URL-session pairs written in URL order."""
     out = scratch_path(spark, "url-sessions-report")
-    write_report(distinct_url_sessions(spark, base), out, "url_sessions", order_by=["url"])
+    write_report(distinct_url_sessions(spark, base), out, "url_sessions", order_by=URL_ORDER)
     return _written(spark, out)
 
 

@@ -33,6 +33,9 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 from logweave.functions.times import format_minute
 
 MODES = ("errorifexists", "overwrite")
+# URL order with the session as tie-break: lines stay in URL order, and the
+# rows of one very popular URL can still be spread over several writer tasks.
+URL_ORDER = ["url", "username", "ip", "online_time", "offline_time"]
 
 
 def _text(df: DataFrame, name: str) -> Column:
