@@ -18,7 +18,7 @@ Strategies:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logweave.config import materialize
@@ -39,16 +39,23 @@ def bin_intervals(intervals: DataFrame, start: str, end: str, bin_hours: int = 1
     return valid.withColumn("__bin", F.explode(bins))
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    """Measured in-memory size estimate: 8 bytes per field plus string bytes."""
-    width = 8 * (len(df.columns) + 1)
-    strings = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
-               for f in df.schema.fields if f.dataType.typeName() == "string"]
-    size = F.lit(width)
-    for s in strings:
-        size = size + s
-    total = df.agg(F.sum(size.cast("bigint")).alias("b")).first()["b"]
-    return int(total or 0)
+def _row_bytes(df: DataFrame):
+    """In-memory size estimate of a row: 8 bytes per field plus its string bytes."""
+    size = F.lit(8 * (len(df.columns) + 1)).cast("bigint")
+    for f in df.schema.fields:
+        if f.dataType.typeName() == "string":
+            size = size + F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+    return size
+
+
+def materialize_measured(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` written once to the checkpoint folder, and its measured size in bytes.
+
+    The size is collected while the rows are written, without another pass.
+    """
+    size = Observation("measured_size")
+    stored = materialize(df.observe(size, F.sum(_row_bytes(df)).alias("bytes")))
+    return stored, int(size.get["bytes"] or 0)
 
 
 def interval_join(
@@ -76,11 +83,8 @@ def interval_join(
         F.col(on).alias("__on"), "__bin", *keep
     )
     if strategy == "broadcast":
-        binned = materialize(binned)
-        if _estimated_bytes(binned) <= broadcast_limit_bytes:
-            binned = F.broadcast(binned)
-        else:
-            binned = binned.hint("merge")
+        binned, measured = materialize_measured(binned)
+        binned = F.broadcast(binned) if measured <= broadcast_limit_bytes else binned.hint("merge")
     elif strategy == "shuffle":
         binned = binned.hint("merge")
     p = points.where(F.col(at).isNotNull()).withColumn("__pbin", time_bin(F.col(at), bin_hours))
