@@ -12,8 +12,8 @@ from logweave.sinks.reports import write_report
 from logweave.sources import parsers
 from logweave.sources.lines import read_text_lines
 from tests.conftest import lines_df
-from tests.test_joins_popularity import F1_LOGIN, F1_VISIT
-from tests.test_traffic import F2_LINES
+from tests.test_joins_popularity import GOLDEN_LOGINS, GOLDEN_VISITS
+from tests.test_traffic import RAGGED_TRAFFIC_LINES
 
 
 def _write_files(folder, files):
@@ -44,11 +44,11 @@ def test_malformed_lines_fail_or_are_dropped(spark):
     # Made-up malformed traffic lines: blank, short, bad numbers, 65-bit value, empty phone.
     bad = ["", "1\t2\t3", "1\t139\tm\tabc\t1\t200", "1\t139\tm\t1.5\t1\t200", "1\t139\tm\t 12\t1\t200",
            "1\t139\tm\t99999999999999999999\t1\t200", "1\t\tm\t1\t1\t200"]
-    df = lines_df(spark, F2_LINES + bad)
+    df = lines_df(spark, RAGGED_TRAFFIC_LINES + bad)
     assert parsers.parse_flow_lines(df, "drop").count() == 7
     for line in bad:
         with pytest.raises(PySparkException):
-            parsers.parse_flow_lines(lines_df(spark, F2_LINES + [line]), "fail").count()
+            parsers.parse_flow_lines(lines_df(spark, RAGGED_TRAFFIC_LINES + [line]), "fail").count()
     reasons = {r["line"]: r["reason"] for r in quality.malformed_flow_lines(df).collect()}
     assert reasons[""] == "too_few_fields" and reasons["1\t\tm\t1\t1\t200"] == "empty_phone"
     assert reasons["1\t139\tm\t 12\t1\t200"] == "bad_number"
@@ -72,7 +72,7 @@ def test_login_lines_and_their_problems(spark):
 
 def test_mixed_folder_splits_by_base_name_only(spark):
     sessions_lines = ["tom,192.168.1.11,2017-11-20 10:00,2017-11-20 11:00"] * 6
-    rows = [("/x/visits/visit.log", v) for v in F1_VISIT] + [("/x/visits/part-r-00000", s) for s in sessions_lines]
+    rows = [("/x/visits/visit.log", v) for v in GOLDEN_VISITS] + [("/x/visits/part-r-00000", s) for s in sessions_lines]
     visits, paired = parsers.parse_mixed_logs(lines_df(spark, rows))
     assert visits.count() == 19 and paired.count() == 6
 
@@ -131,7 +131,7 @@ def test_fields_that_would_corrupt_a_line_are_rejected(spark, scratch, row):
 
 @pytest.mark.parametrize("codec", ["gzip", "bzip2", "deflate"])
 def test_recompressed_logs_read_back_line_for_line(spark, scratch, codec):
-    rows = [("/logs/visit/visit.log", v) for v in F1_VISIT] + [("/logs/login/login.log", x) for x in F1_LOGIN] \
+    rows = [("/logs/visit/visit.log", v) for v in GOLDEN_VISITS] + [("/logs/login/login.log", x) for x in GOLDEN_LOGINS] \
         + [("/logs/visit/empty-lines.log", x) for x in ["", "a,,", ""]]
     lines = lines_df(spark, rows)
     out = os.path.join(scratch, "packed")
@@ -146,18 +146,18 @@ def test_recompressed_logs_read_back_line_for_line(spark, scratch, codec):
 def test_compressed_input_is_read_by_suffix(spark, scratch):
     os.makedirs(os.path.join(scratch, "in"))
     with gzip.open(os.path.join(scratch, "in", "visit.log.gz"), "wt") as fh:
-        fh.write("\n".join(F1_VISIT) + "\n")
+        fh.write("\n".join(GOLDEN_VISITS) + "\n")
     got = read_text_lines(spark, os.path.join(scratch, "in")).collect()
-    assert sorted((r["line_no"], r["line"]) for r in got) == [(i + 1, v) for i, v in enumerate(F1_VISIT)]
+    assert sorted((r["line_no"], r["line"]) for r in got) == [(i + 1, v) for i, v in enumerate(GOLDEN_VISITS)]
 
 
 def test_compaction_keeps_every_line(spark, scratch):
-    rows = [(f"/logs/visit/v{i}.log", v) for i, v in enumerate(F1_VISIT)] + [("/logs/visit/e.log", "")]
+    rows = [(f"/logs/visit/v{i}.log", v) for i, v in enumerate(GOLDEN_VISITS)] + [("/logs/visit/e.log", "")]
     out = os.path.join(scratch, "compact")
     maintenance.compact_logs(lines_df(spark, rows), out, num_files=2)
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert 1 <= len(parts) <= 2
-    assert sorted(r["value"] for r in spark.read.text(out).collect()) == sorted(F1_VISIT + [""])
+    assert sorted(r["value"] for r in spark.read.text(out).collect()) == sorted(GOLDEN_VISITS + [""])
 
 
 def test_token_count(spark):
@@ -168,14 +168,14 @@ def test_token_count(spark):
 
 
 def test_flow_sum_job_counts_lines_while_writing(spark, scratch):
-    lines = lines_df(spark, F2_LINES + ["", "1\tbad"], "/logs/flow/input/f.log")
+    lines = lines_df(spark, RAGGED_TRAFFIC_LINES + ["", "1\tbad"], "/logs/flow/input/f.log")
     result = jobs.flow_sum_job(lines, os.path.join(scratch, "totals"))
     assert result.counters == {"normal": 7, "malformed": 2}
     assert {r["phone"]: r["total_flow"] for r in result.result.collect()}["13900000001"] == 40
 
 
 def test_rank_stages_run_end_to_end_from_text(spark, scratch):
-    _write_files(os.path.join(scratch, "logs"), {"login/login.log": F1_LOGIN, "visit/visit.log": F1_VISIT})
+    _write_files(os.path.join(scratch, "logs"), {"login/login.log": GOLDEN_LOGINS, "visit/visit.log": GOLDEN_VISITS})
     logins = read_text_lines(spark, os.path.join(scratch, "logs", "login"))
     visits = read_text_lines(spark, os.path.join(scratch, "logs", "visit"))
     result = jobs.top_urls_by_rank_job(logins, visits, os.path.join(scratch, "out"))

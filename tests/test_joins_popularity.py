@@ -7,9 +7,9 @@ from logweave.operators.sessions import sessions_by_rank, sessions_by_sequence
 from logweave.sources import parsers
 from tests.conftest import lines_df, plan_text
 
-# login and visit logs reconstructed from a recorded run; six sessions, three URLs, four
-# url4 visits that must not match (two on a boundary, one after logout, one from an unknown IP).
-F1_LOGIN = """tom,192.168.1.11,2017-11-20 10:00,1
+# Made-up login and visit logs: six sessions, three URLs, and four url4 visits that must not
+# match (two on a session boundary, one after logout, one from an IP that never logs in).
+GOLDEN_LOGINS = """tom,192.168.1.11,2017-11-20 10:00,1
 jer,192.168.1.15,2017-11-20 10:00,1
 sua,192.168.1.12,2017-11-20 10:01,1
 sua,192.168.1.12,2017-11-20 10:30,0
@@ -22,7 +22,7 @@ lala,192.168.1.11,2017-11-20 11:30,0
 tom,192.168.1.14,2017-11-20 11:40,0
 sua,192.168.1.16,2017-11-20 12:00,0""".splitlines()
 
-F1_VISIT = """192.168.1.11,2017-11-20 10:05,url1
+GOLDEN_VISITS = """192.168.1.11,2017-11-20 10:05,url1
 192.168.1.11,2017-11-20 10:10,url1
 192.168.1.11,2017-11-20 10:15,url2
 192.168.1.12,2017-11-20 10:05,url1
@@ -44,16 +44,16 @@ F1_VISIT = """192.168.1.11,2017-11-20 10:05,url1
 
 
 @pytest.fixture()
-def f1(spark):
-    logins = parsers.parse_login_lines(lines_df(spark, F1_LOGIN, "/logs/login/login.log"))
-    visits = parsers.parse_visit_lines(lines_df(spark, F1_VISIT, "/logs/visit/visit.log")).select(
+def golden(spark):
+    logins = parsers.parse_login_lines(lines_df(spark, GOLDEN_LOGINS, "/logs/login/login.log"))
+    visits = parsers.parse_visit_lines(lines_df(spark, GOLDEN_VISITS, "/logs/visit/visit.log")).select(
         "ip", "access_time", "url")
     return logins, visits
 
 
 @pytest.mark.parametrize("strategy", ["auto", "broadcast", "shuffle"])
-def test_golden_ranking_by_sequence(f1, strategy):
-    logins, visits = f1
+def test_golden_ranking_by_sequence(golden, strategy):
+    logins, visits = golden
     s = sessions_by_sequence(logins, order=("path", "line_no"))
     joined = joins.interval_join(visits, s, strategy=strategy)
     assert joined.count() == 15
@@ -61,8 +61,8 @@ def test_golden_ranking_by_sequence(f1, strategy):
     assert [tuple(r) for r in ranking.top_n(counts, 10).collect()] == [("url1", 6), ("url2", 5), ("url3", 3)]
 
 
-def test_golden_ranking_by_rank(f1):
-    logins, visits = f1
+def test_golden_ranking_by_rank(golden):
+    logins, visits = golden
     joined = joins.interval_join(visits, sessions_by_rank(logins), strategy="shuffle")
     assert joined.count() == 15
     top = ranking.top_n(popularity.url_user_session_count(joined), 2)
@@ -75,7 +75,7 @@ def _t(hhmm):
 
 
 @pytest.fixture()
-def f5(spark):
+def overlapping(spark):
     s = spark.createDataFrame(
         [("ann", "A", _t("10:00"), _t("11:00")), ("ann", "B", _t("10:00"), _t("11:00")),
          ("bob", "A", _t("10:20"), _t("10:40"))],
@@ -89,8 +89,8 @@ def f5(spark):
 
 
 @pytest.mark.parametrize("strategy", ["auto", "broadcast", "shuffle"])
-def test_bounds_are_strict_and_repeats_are_kept(f5, strategy):
-    s, v = f5
+def test_bounds_are_strict_and_repeats_are_kept(overlapping, strategy):
+    s, v = overlapping
     joined = joins.interval_join(v, s, strategy=strategy)
     per_visit = {}
     for r in joined.collect():
@@ -121,8 +121,8 @@ def test_long_sessions_and_busy_ip_match_exactly(spark):
         assert got == want
 
 
-def test_join_plans_use_the_chosen_strategy(f5):
-    s, v = f5
+def test_join_plans_use_the_chosen_strategy(overlapping):
+    s, v = overlapping
     assert "BroadcastHashJoin" in plan_text(joins.interval_join(v, s, strategy="broadcast"))
     shuffle_plan = plan_text(joins.interval_join(v, s, strategy="shuffle"))
     assert "SortMergeJoin" in shuffle_plan
@@ -131,8 +131,8 @@ def test_join_plans_use_the_chosen_strategy(f5):
         assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
 
 
-def test_broadcast_falls_back_to_shuffle_above_the_size_limit(f5):
-    s, v = f5
+def test_broadcast_falls_back_to_shuffle_above_the_size_limit(overlapping):
+    s, v = overlapping
     joined = joins.interval_join(v, s, strategy="broadcast", broadcast_limit_bytes=1)
     assert "SortMergeJoin" in plan_text(joined)
     assert joined.count() == 6
@@ -146,10 +146,10 @@ def test_approximate_counts_are_close(spark):
         assert abs(r["approx_session_count"] - 1000) <= 50
 
 
-def test_top_urls_composes_both_pairings(f1):
+def test_top_urls_composes_both_pairings(golden):
     from logweave.operators.popularity import top_urls
 
-    logins, visits = f1
+    logins, visits = golden
     by_sequence = top_urls(logins, visits, 10, "sequence", order=("path", "line_no"))
     by_rank = top_urls(logins, visits, 2, "rank")
     assert [tuple(r) for r in by_sequence.collect()] == [("url1", 6), ("url2", 5), ("url3", 3)]

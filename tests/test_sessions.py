@@ -15,7 +15,7 @@ def t(hhmm):
 
 
 def events(spark, rows, logout_flag=0):
-    data = [("u", ip, t(when), 1 if kind == "in" else logout_flag, "f1", i + 1)
+    data = [("u", ip, t(when), 1 if kind == "in" else logout_flag, "day.log", i + 1)
             for i, (kind, ip, when) in enumerate(rows)]
     return spark.createDataFrame(data, SCHEMA)
 
@@ -25,8 +25,8 @@ def pairs(df):
                   for r in df.collect())
 
 
-# (events, by sequence, sequence raises, by rank, rank raises)
-F4 = {
+# One user per case, events in file order: (events, by sequence, sequence raises, by rank, rank raises)
+PAIRING_CASES = {
     "repeated login": ([("in", "A", "10:00"), ("in", "A", "10:10"), ("out", "A", "10:20")],
                        [("A", "10:10", "10:20")], False, [("A", "10:00", "10:20")], True),
     "logout elsewhere": ([("in", "A", "10:00"), ("out", "B", "10:30")],
@@ -41,10 +41,10 @@ F4 = {
 }
 
 
-@pytest.mark.parametrize("case", sorted(F4))
+@pytest.mark.parametrize("case", sorted(PAIRING_CASES))
 @pytest.mark.parametrize("logout_flag", [0, 7])
 def test_pairing_cases(spark, case, logout_flag):
-    rows, by_seq, seq_raises, by_rank, rank_raises = F4[case]
+    rows, by_seq, seq_raises, by_rank, rank_raises = PAIRING_CASES[case]
     ev = events(spark, rows, logout_flag)
     assert pairs(sessions_by_sequence(ev, unmatched="drop")) == sorted(by_seq)
     assert pairs(sessions_by_rank(ev, unmatched="drop")) == sorted(by_rank)

@@ -10,7 +10,7 @@ from logweave.sources import parsers
 from tests.conftest import lines_df
 
 # Ragged traffic lines: an empty inner field, trailing tabs, a tie at 40, a value beyond 32 bits.
-F2_LINES = [
+RAGGED_TRAFFIC_LINES = [
     "1\t13900000001\tmac\thost\t10\t20\t200",
     "2\t13900000001\t5\t5\t200",
     "3\t13800000002\tmac\t\t30\t10\t200",
@@ -24,7 +24,7 @@ BUCKETS = [("139", 0, "north"), ("138", 1, "east"), ("137", 2, "south"), ("136",
 
 @pytest.fixture()
 def records(spark):
-    return parsers.parse_flow_lines(lines_df(spark, F2_LINES))
+    return parsers.parse_flow_lines(lines_df(spark, RAGGED_TRAFFIC_LINES))
 
 
 @pytest.fixture()
@@ -91,7 +91,7 @@ def test_sum_overflow_fails_instead_of_wrapping(spark):
 
 
 def test_top_k_counts_duplicates_separately(spark):
-    # k = 3 per key.
+    # k = 3 per key; repeated values, short groups and negative values.
     rows = [("a", v) for v in (5, 9, 9, 1, 7)] + [("b", v) for v in (-3, -1)] \
         + [("c", 4)] * 4 + [("d", v) for v in (10, 9, 100, 2)]
     df = spark.createDataFrame(rows, "k string, v long")
