@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from logweave import files
+
 
 def table_stream(
     spark: SparkSession, base: str, table: str, max_files_per_trigger: int | None = None
@@ -68,7 +70,4 @@ def run_to_end(
 
 def has_data(spark: SparkSession, root: str) -> bool:
     """True when at least one batch folder was written under ``root``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path)) and len(fs.listStatus(hadoop_path)) > 0
+    return bool(files.children(spark, root))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave import files
 from logweave.config import materialize
 
 from logweave.operators.traffic import flow_records, flow_sum, with_total_flow
@@ -41,17 +42,11 @@ def read_stream_totals(spark: SparkSession, out: str) -> DataFrame:
 
 def _applied_batches(spark: SparkSession, root: str) -> list[dt.date]:
     """Dates whose merged version was completely written under ``root``."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    done = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(dt.date.fromisoformat(name[len("batch="):]))
-    return sorted(done)
+    done = [
+        name[len("batch="):] for name in files.children(spark, root)
+        if name.startswith("batch=") and files.exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS")
+    ]
+    return sorted(dt.date.fromisoformat(d) for d in done)
 
 
 def merge_daily_totals(traffic_log: DataFrame, root: str, stop_after: int | None = None) -> dt.date | None:
@@ -119,20 +114,10 @@ def merge_daily_totals(traffic_log: DataFrame, root: str, stop_after: int | None
         .parquet(root)
     )
     for day in days:
-        _mark_applied(spark, batch_folder(root, day.isoformat()))
+        files.touch(spark, f"{batch_folder(root, day.isoformat())}/_SUCCESS")
     return days[-1]
 
 
-def _mark_applied(spark: SparkSession, folder: str) -> None:
-    """Create the ``_SUCCESS`` marker of one version folder."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        fs.mkdirs(path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"), True).close()
-
-
 def read_merged_totals(spark: SparkSession, root: str) -> DataFrame:
     """The totals table as of the latest applied day."""
     applied = _applied_batches(spark, root)
