@@ -31,3 +31,30 @@ def read_report(spark: SparkSession, path: str, layout: str, on_error: str = "dr
     if layout not in READERS:
         raise ValueError(f"unknown layout {layout!r}; known: {sorted(READERS)}")
     return READERS[layout](read_text_lines(spark, path), on_error=on_error)
+
+
+def read_flow_log(spark: SparkSession, path: str, on_error: str = "drop") -> DataFrame:
+    """Traffic records ``(path, line_no, phone, up_flow, down_flow)`` of a text folder."""
+    return parsers.parse_flow_lines(read_text_lines(spark, path), on_error)
+
+
+def read_scores(spark: SparkSession, path: str, on_error: str = "drop") -> DataFrame:
+    """Key and score pairs of a text folder."""
+    return parsers.parse_score_lines(read_text_lines(spark, path), on_error)
+
+
+def read_login_log(spark: SparkSession, path: str, on_error: str = "drop") -> DataFrame:
+    """Login events of a text folder; ``(path, line_no)`` is their file order."""
+    return parsers.parse_login_lines(read_text_lines(spark, path), on_error)
+
+
+def read_visit_log(spark: SparkSession, path: str, on_error: str = "drop") -> DataFrame:
+    """Page visits of a text folder."""
+    return parsers.parse_visit_lines(read_text_lines(spark, path), on_error)
+
+
+def read_mixed_logs(
+    spark: SparkSession, path: str, visit_prefix: str = "visit", on_error: str = "drop"
+) -> tuple[DataFrame, DataFrame]:
+    """(visits, sessions) of one folder whose visit files are named ``visit_prefix...``."""
+    return parsers.parse_mixed_logs(read_text_lines(spark, path), visit_prefix, on_error)

@@ -209,3 +209,15 @@ def test_normalize_log_times_converts_named_columns(spark):
     lenient = normalize_log_times(df, ["a", "b"], lenient=True).first()
     assert strict["a"] == dt.datetime(2026, 3, 5, 9, 4) and strict["b"] is None and strict["c"] == "keep"
     assert lenient["b"] == dt.datetime(2026, 3, 2, 10, 0)
+
+
+def test_path_readers_parse_text_folders(spark, scratch):
+    from logweave.sources import reports
+
+    _write_files(scratch, {"mixed/visit.log": GOLDEN_VISITS,
+                           "mixed/part-r-00000": ["tom,192.168.1.11,2017-11-20 10:00,2017-11-20 11:00"],
+                           "login/login.log": GOLDEN_LOGINS})
+    visits, paired = reports.read_mixed_logs(spark, os.path.join(scratch, "mixed"))
+    assert visits.count() == 19 and paired.count() == 1
+    logins = reports.read_login_log(spark, os.path.join(scratch, "login"))
+    assert [r["line_no"] for r in logins.orderBy("line_no").collect()] == list(range(1, 13))
