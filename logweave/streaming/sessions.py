@@ -4,7 +4,9 @@ Per user, the only thing that must survive a micro-batch is whether the
 user's latest event was a login, and if so its IP and time.  That is kept as
 Spark group state (checkpointed with the stream); each batch's events of a
 user are sorted into file order and paired with vectorised pandas steps.
-Batches must arrive in file order (for example one log file per batch).
+Batches must arrive in file order (for example one log file per batch); a
+batch holding an event earlier than one already seen for the same user fails
+the stream instead of pairing it wrongly.
 """
 
 from __future__ import annotations
@@ -26,9 +28,13 @@ SESSION_SCHEMA = T.StructType([
     T.StructField("online_time", T.TimestampNTZType()),
     T.StructField("offline_time", T.TimestampNTZType()),
 ])
-OPEN_LOGIN_SCHEMA = T.StructType([
+# Per user: the open login (null when the latest event was a logout) and the
+# file position of the latest event, to detect input that arrives out of order.
+USER_STATE_SCHEMA = T.StructType([
     T.StructField("ip", T.StringType()),
     T.StructField("online_time", T.TimestampNTZType()),
+    T.StructField("last_file", T.StringType()),
+    T.StructField("last_line", T.LongType()),
 ])
 
 
@@ -42,19 +48,23 @@ def _pairing(order: tuple[str, str], unmatched: str):
         prev_ip = np.empty(len(events), dtype=object)
         prev_time = np.empty(len(events), dtype=times.dtype)
         prev_login[1:], prev_ip[1:], prev_time[1:] = flags[:-1] == 1, ips[:-1], times[:-1]
+        prev_login[0] = False
         if state.exists:
-            open_ip, open_time = state.get
-            prev_login[0], prev_ip[0], prev_time[0] = True, open_ip, np.datetime64(pd.Timestamp(open_time))
-        else:
-            prev_login[0] = False
+            open_ip, open_time, last_file, last_line = state.get
+            first = (events[order[0]].iloc[0], int(events[order[1]].iloc[0]))
+            if first <= (last_file, last_line):
+                raise ValueError(f"events of user {key[0]!r} arrived out of file order at {first}")
+            if open_ip is not None:
+                prev_login[0], prev_ip[0], prev_time[0] = True, open_ip, np.datetime64(pd.Timestamp(open_time))
         logout = flags != 1
         if unmatched == "fail" and (logout & ~prev_login).any():
             raise ValueError(f"logout without an open login for user {key[0]!r}")
         closes = logout & prev_login
+        last_position = (events[order[0]].iloc[-1], int(events[order[1]].iloc[-1]))
         if flags[-1] == 1:
-            state.update((ips[-1], pd.Timestamp(times[-1]).to_pydatetime()))
+            state.update((ips[-1], pd.Timestamp(times[-1]).to_pydatetime(), *last_position))
         else:
-            state.remove()
+            state.update((None, None, *last_position))
         yield pd.DataFrame({
             "username": key[0],
             "ip": prev_ip[closes],
@@ -75,7 +85,7 @@ def pair_stream(
         "username", "ip", "event_time", "flag", *order
     )
     return valid.groupBy("username").applyInPandasWithState(
-        _pairing(order, unmatched), SESSION_SCHEMA, OPEN_LOGIN_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _pairing(order, unmatched), SESSION_SCHEMA, USER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 

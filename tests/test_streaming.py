@@ -148,3 +148,18 @@ def test_every_daily_version_equals_a_pass_up_to_its_day(spark, scratch):
                 u, d, last = want.get(phone, (0, 0, ts.date()))
                 want[phone] = (u + up, d + down, max(last, ts.date()))
         assert got == want, cutoff
+
+
+def test_session_stream_rejects_input_out_of_file_order(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    src, ckpt, out = (os.path.join(scratch, x) for x in ("src", "ckpt", "out"))
+    days = _login_days()
+    _drop_file(src, "b-later.parquet", days[1])
+    stream_sessions.run_sessions_stream(folder_stream(spark, src, _event_schema(spark), 1), ckpt, out,
+                                        unmatched="drop")
+    _drop_file(src, "a-earlier.parquet", days[0])
+    with pytest.raises(PySparkException):
+        stream_sessions.run_sessions_stream(folder_stream(spark, src, _event_schema(spark), 1), ckpt, out,
+                                            unmatched="drop")
