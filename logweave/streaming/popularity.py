@@ -1,7 +1,7 @@
 """URL popularity fed by two streams: login events and page visits.
 
-Sessions come from the streaming sequence pairing; visits arrive on their
-own.  Each side stores its new rows first and then joins them with
+Sessions come from the streaming sequence pairing (stored by logout date);
+visits arrive on their own.  Each side stores its new rows first and then joins them with
 everything stored so far on the other side, so whichever of a matching
 visit and session is stored later finds the other one.  A pair seen from
 both sides is counted once, because counts are taken over distinct
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from logweave.operators.joins import interval_join
 from logweave.operators.popularity import distinct_url_sessions, url_session_count
 from logweave.streaming.common import has_data, run_to_end, write_batch
-from logweave.streaming.sessions import pair_stream
+from logweave.streaming.sessions import run_sessions_stream
 
 SESSION_COLUMNS = ["username", "ip", "online_time", "offline_time"]
 VISIT_COLUMNS = ["ip", "access_time", "url"]
@@ -61,20 +61,18 @@ def _pairs_from_visits(new_visits: DataFrame, sessions_root: str, pairs_root: st
 def run_session_side(events: DataFrame, checkpoint: str, root: str, order=("source_file", "line_no"),
                      unmatched: str = "drop", available_now: bool = True):
     """Pair the login stream; store sessions and the pairs they form with stored visits."""
-    sessions_root, visits_root, pairs_root = f"{root}/sessions", f"{root}/visits", f"{root}/pairs"
+    visits_root, pairs_root = f"{root}/visits", f"{root}/pairs"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("offline_date", F.to_date("offline_time"))
-        folder = write_batch(dated, sessions_root, batch_id, ["offline_date"])
-        stored = batch.sparkSession.read.parquet(folder)
+    def pair_with_visits(stored: DataFrame, batch_id: int) -> None:
         _pairs_from_sessions(stored, visits_root, pairs_root, batch_id)
 
-    return run_to_end(pair_stream(events, order, unmatched), checkpoint, handle, available_now=available_now)
+    return run_sessions_stream(events, checkpoint, f"{root}/paired", order, unmatched, available_now,
+                               on_sessions=pair_with_visits)
 
 
 def run_visit_side(visits: DataFrame, checkpoint: str, root: str, available_now: bool = True):
     """Store visits; record the pairs they form with stored sessions."""
-    sessions_root, visits_root, pairs_root = f"{root}/sessions", f"{root}/visits", f"{root}/pairs"
+    sessions_root, visits_root, pairs_root = f"{root}/paired/sessions", f"{root}/visits", f"{root}/pairs"
     usable = visits.where(F.col("access_time").isNotNull() & F.col("url").isNotNull()).select(*VISIT_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
