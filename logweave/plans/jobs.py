@@ -6,8 +6,9 @@ line table) and output folders as arguments.  Jobs that refuse an existing
 output folder default to ``mode='errorifexists'``; the stages of the rank
 popularity job replace their output by default, so a stage can be re-run.
 
-A job returns the DataFrame of what it wrote, so callers can inspect it
-without recomputing the input.
+A job returns the DataFrame of what it wrote: where the report holds every
+column, that is the report read back (lazily, only if used), otherwise the
+computed rows.
 """
 
 from __future__ import annotations
@@ -113,9 +114,9 @@ def url_join_report_job(
     login_lines: DataFrame, visit_lines: DataFrame, out: str, mode: str = "errorifexists", unmatched: str = "fail"
 ) -> JobResult:
     """Pair logins by sequence, attribute visits, write ``url\\tuser,ip,online,offline`` per match, by URL."""
-    joined = materialize(_sequence_join(login_lines, visit_lines, unmatched))
-    write_report(joined, out, "url_sessions", mode, order_by=URL_ORDER)
-    return JobResult(joined, {"joined": out})
+    write_report(_sequence_join(login_lines, visit_lines, unmatched), out, "url_sessions", mode, order_by=URL_ORDER)
+    written = parsers.parse_url_sessions_report(report_lines(login_lines.sparkSession, out))
+    return JobResult(written.drop("path", "line_no"), {"joined": out})
 
 
 def url_top10_job(lines: DataFrame, out: str, n: int = 10, mode: str = "errorifexists") -> JobResult:
@@ -153,9 +154,9 @@ def login_log_formatter_job(
     login_lines: DataFrame, out: str, mode: str = "overwrite", unmatched: str = "fail"
 ) -> JobResult:
     """Pair raw login lines by rank per user and IP; write ``user,ip,online,offline`` lines."""
-    paired = materialize(sessions.sessions_by_rank(parsers.parse_login_lines(login_lines), unmatched))
-    write_report(paired, out, "sessions", mode)
-    return JobResult(paired, {"sessions": out})
+    write_report(sessions.sessions_by_rank(parsers.parse_login_lines(login_lines), unmatched), out, "sessions", mode)
+    written = parsers.parse_session_lines(report_lines(login_lines.sparkSession, out))
+    return JobResult(written.drop("path", "line_no"), {"sessions": out})
 
 
 def visit_session_joiner_job(
@@ -167,9 +168,9 @@ def visit_session_joiner_job(
     """
     visits = parsers.parse_visit_lines(visit_lines).select("ip", "access_time", "url")
     paired = parsers.parse_session_lines(session_lines).select("username", "ip", "online_time", "offline_time")
-    joined = materialize(joins.interval_join(visits, paired, strategy="shuffle"))
-    write_report(joined, out, "session_visits", mode)
-    return JobResult(joined, {"joined": out})
+    write_report(joins.interval_join(visits, paired, strategy="shuffle"), out, "session_visits", mode)
+    written = parsers.parse_joined_report(report_lines(visit_lines.sparkSession, out))
+    return JobResult(written.drop("path", "line_no"), {"joined": out})
 
 
 def visit_session_joiner_folder_job(mixed_lines: DataFrame, out: str, mode: str = "overwrite") -> JobResult:
@@ -181,9 +182,9 @@ def visit_session_joiner_folder_job(mixed_lines: DataFrame, out: str, mode: str
 def url_access_counter_job(lines: DataFrame, out: str, mode: str = "overwrite") -> JobResult:
     """Distinct user sessions (IP ignored) per URL of an earlier joined report."""
     joined = parsers.parse_joined_report(lines)
-    counts = materialize(popularity.url_user_session_count(joined))
-    write_report(counts, out, "url_counts", mode)
-    return JobResult(counts, {"counts": out})
+    write_report(popularity.url_user_session_count(joined), out, "url_counts", mode)
+    written = parsers.parse_url_counts_report(report_lines(lines.sparkSession, out))
+    return JobResult(written.drop("path", "line_no"), {"counts": out})
 
 
 def url_top_n_job(lines: DataFrame, out: str, n: int = 2, mode: str = "overwrite") -> JobResult:
