@@ -5,26 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.fields import split_fields, split_tokens
-from logweave.sources.parsers import flow_line_problem, login_line_problem
-
-
-def _with_reason(lines: DataFrame, sep: str, problem) -> DataFrame:
-    return lines.select("path", "line_no", "line", split_fields(F.col("line"), sep).alias("__f")).withColumn(
-        "reason", problem
-    )
+from logweave.functions.fields import split_tokens
+from logweave.sources.parsers import flow_fields, login_fields
 
 
 def malformed_flow_lines(lines: DataFrame) -> DataFrame:
     """Traffic lines that cannot be parsed, with the first reason that applies."""
-    tagged = _with_reason(lines, "\t", flow_line_problem())
-    return tagged.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+    return flow_fields(lines).where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
 
 
 def malformed_login_lines(lines: DataFrame, lenient: bool = False) -> DataFrame:
     """Login lines that cannot be parsed: too_few_fields, bad_time or bad_flag."""
-    tagged = _with_reason(lines, ",", login_line_problem(lenient))
-    return tagged.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+    return login_fields(lines, lenient).where(F.col("reason").isNotNull()).select(
+        "path", "line_no", "line", "reason"
+    )
 
 
 def record_counters(lines: DataFrame, group: str = "traffic") -> DataFrame:
@@ -32,12 +26,8 @@ def record_counters(lines: DataFrame, group: str = "traffic") -> DataFrame:
 
     One pass with two conditional counts, unpivoted into counter rows.
     """
-    tagged = lines.select(split_fields(F.col("line"), "\t").alias("__f")).withColumn(
-        "bad", flow_line_problem().isNotNull()
-    )
-    counts = tagged.agg(
-        F.count_if(~F.col("bad")).alias("normal"), F.count_if(F.col("bad")).alias("malformed")
-    )
+    bad = F.col("reason").isNotNull()
+    counts = flow_fields(lines).agg(F.count_if(~bad).alias("normal"), F.count_if(bad).alias("malformed"))
     return counts.unpivot([], ["normal", "malformed"], "counter", "n").select(
         F.lit(group).alias("counter_group"), "counter", F.col("n").cast("bigint").alias("n")
     )

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
+from logweave.config import materialize
 from logweave.functions.times import format_minute
 
 MODES = ("errorifexists", "overwrite")
@@ -96,12 +97,14 @@ def write_report(
 
     ``mode='errorifexists'`` refuses an existing folder, ``'overwrite'``
     replaces it.  With ``order_by``, part files hold consecutive ranges in
-    that order (read them in name order).
+    that order (read them in name order).  A global sort samples its input
+    before shuffling it, so the rows are computed once into the checkpoint
+    folder first instead of evaluating the whole plan twice.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     if order_by:
-        df = df.orderBy(*order_by)
+        df = materialize(df).orderBy(*order_by)
     writer = render(df, layout).write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)

@@ -36,12 +36,27 @@ ON_ERROR = ("drop", "fail")
 
 
 def _field(i: int) -> Column:
-    """1-based field ``i`` (negative counts from the end), null when absent."""
+    """1-based field ``i`` of ``__f`` (negative counts from the end), null when absent."""
     return F.try_element_at(F.col("__f"), F.lit(i))
 
 
+def _once(df: DataFrame, *cols: Column) -> DataFrame:
+    """``df`` with ``cols`` appended, each evaluated exactly once per row.
+
+    Spark may rewrite a later filter in terms of the expressions behind a
+    projection's columns and evaluate them again (a line split or a time
+    parse would then run once per reference).  Columns produced by a
+    one-row generator are never rewritten that way.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*cols))))
+
+
+def _split(lines: DataFrame, sep: str) -> DataFrame:
+    return _once(lines.select("path", "line_no", "line"), split_fields(F.col("line"), sep).alias("__f"))
+
+
 def _keep(
-    df: DataFrame, reason: Column, on_error: str, what: str, counters: Observation | None = None
+    df: DataFrame, on_error: str, what: str, counters: Observation | None = None
 ) -> DataFrame:
     """Keep rows whose ``reason`` is null; fail or drop the others.
 
@@ -50,6 +65,7 @@ def _keep(
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
+    reason = F.col("reason")
     if counters is not None:
         df = df.observe(
             counters,
@@ -66,6 +82,10 @@ def _keep(
     return df.where(ok)
 
 
+def _with_reason(parsed: DataFrame, reason: Column) -> DataFrame:
+    return parsed.withColumn("reason", reason)
+
+
 def scan_delimited(lines: DataFrame, sep: str) -> DataFrame:
     """``(path, line_no, fields)``: each line cut at every literal ``sep``."""
     return lines.select("path", "line_no", split_fields(F.col("line"), sep).alias("fields"))
@@ -73,27 +93,31 @@ def scan_delimited(lines: DataFrame, sep: str) -> DataFrame:
 
 # ---------------------------------------------------------------- traffic
 
-def flow_line_problem() -> Column:
-    """Why a split traffic line (in ``__f``) is malformed, or null."""
-    n = F.size("__f")
-    return (
-        F.when(n < 5, F.lit("too_few_fields"))
-        .when(_field(2) == "", F.lit("empty_phone"))
-        .when(parse_long(_field(-3)).isNull() | parse_long(_field(-2)).isNull(), F.lit("bad_number"))
+def flow_fields(lines: DataFrame) -> DataFrame:
+    """Traffic lines with ``phone``, ``up_flow``, ``down_flow`` and ``reason``.
+
+    ``reason`` is null for a well-formed line, else the first problem found:
+    ``too_few_fields``, ``empty_phone`` or ``bad_number``.
+    """
+    parsed = _once(
+        _split(lines, "\t"),
+        _field(2).alias("phone"),
+        parse_long(_field(-3)).alias("up_flow"),
+        parse_long(_field(-2)).alias("down_flow"),
     )
+    return _with_reason(parsed, (
+        F.when(F.size("__f") < 5, F.lit("too_few_fields"))
+        .when(F.col("phone") == "", F.lit("empty_phone"))
+        .when(F.col("up_flow").isNull() | F.col("down_flow").isNull(), F.lit("bad_number"))
+    ))
 
 
 def parse_flow_lines(
     lines: DataFrame, on_error: str = "drop", counters: Observation | None = None
 ) -> DataFrame:
     """Traffic records ``(path, line_no, phone, up_flow, down_flow)``."""
-    split = lines.select("path", "line_no", split_fields(F.col("line"), "\t").alias("__f"))
-    return _keep(split, flow_line_problem(), on_error, "traffic", counters).select(
-        "path",
-        "line_no",
-        _field(2).alias("phone"),
-        parse_long(_field(-3)).alias("up_flow"),
-        parse_long(_field(-2)).alias("down_flow"),
+    return _keep(flow_fields(lines), on_error, "traffic", counters).select(
+        "path", "line_no", "phone", "up_flow", "down_flow"
     )
 
 
@@ -102,37 +126,47 @@ def parse_totals_report(lines: DataFrame, on_error: str = "drop") -> DataFrame:
 
     The stored total is ignored and recomputed from its parts.
     """
-    split = lines.select("path", "line_no", split_fields(F.col("line"), "\t").alias("__f"))
-    problem = F.when(F.size("__f") < 3, F.lit("too_few_fields")).when(
-        parse_long(_field(2)).isNull() | parse_long(_field(3)).isNull(), F.lit("bad_number")
+    parsed = _once(
+        _split(lines, "\t"),
+        _field(1).alias("phone"), parse_long(_field(2)).alias("up_flow"), parse_long(_field(3)).alias("down_flow"),
     )
-    up, down = parse_long(_field(2)), parse_long(_field(3))
-    return _keep(split, problem, on_error, "totals").select(
-        "path", "line_no", _field(1).alias("phone"),
-        up.alias("up_flow"), down.alias("down_flow"), (up + down).alias("total_flow"),
+    parsed = _with_reason(parsed, F.when(F.size("__f") < 3, F.lit("too_few_fields")).when(
+        F.col("up_flow").isNull() | F.col("down_flow").isNull(), F.lit("bad_number")
+    ))
+    return _keep(parsed, on_error, "totals").select(
+        "path", "line_no", "phone", "up_flow", "down_flow", (F.col("up_flow") + F.col("down_flow")).alias("total_flow")
     )
 
 
 def parse_score_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Scores ``(path, line_no, score_key, score)``; extra fields are ignored."""
-    split = lines.select("path", "line_no", split_fields(F.col("line"), "\t").alias("__f"))
-    problem = F.when(F.size("__f") < 2, F.lit("too_few_fields")).when(
-        parse_long(_field(2)).isNull(), F.lit("bad_number")
-    )
-    return _keep(split, problem, on_error, "score").select(
-        "path", "line_no", _field(1).alias("score_key"), parse_long(_field(2)).alias("score")
-    )
+    parsed = _once(_split(lines, "\t"), _field(1).alias("score_key"), parse_long(_field(2)).alias("score"))
+    parsed = _with_reason(parsed, F.when(F.size("__f") < 2, F.lit("too_few_fields")).when(
+        F.col("score").isNull(), F.lit("bad_number")
+    ))
+    return _keep(parsed, on_error, "score").select("path", "line_no", "score_key", "score")
 
 
 # ---------------------------------------------------------------- logins and visits
 
-def login_line_problem(lenient: bool = False) -> Column:
-    """Why a split login line (in ``__f``) is malformed, or null."""
-    return (
-        F.when(F.size("__f") < 4, F.lit("too_few_fields"))
-        .when(parse_log_time(_field(3), lenient).isNull(), F.lit("bad_time"))
-        .when(parse_int(_field(4)).isNull(), F.lit("bad_flag"))
+def login_fields(lines: DataFrame, lenient: bool = False) -> DataFrame:
+    """Login lines with ``username, ip, event_time, flag`` and ``reason``.
+
+    ``reason`` is null for a well-formed line, else ``too_few_fields``,
+    ``bad_time`` or ``bad_flag``.
+    """
+    parsed = _once(
+        _split(lines, ","),
+        _field(1).alias("username"),
+        _field(2).alias("ip"),
+        parse_log_time(_field(3), lenient).alias("event_time"),
+        parse_int(_field(4)).alias("flag"),
     )
+    return _with_reason(parsed, (
+        F.when(F.size("__f") < 4, F.lit("too_few_fields"))
+        .when(F.col("event_time").isNull(), F.lit("bad_time"))
+        .when(F.col("flag").isNull(), F.lit("bad_flag"))
+    ))
 
 
 def parse_login_lines(lines: DataFrame, on_error: str = "drop", lenient: bool = False) -> DataFrame:
@@ -140,39 +174,36 @@ def parse_login_lines(lines: DataFrame, on_error: str = "drop", lenient: bool =
 
     ``(path, line_no)`` is the file order used by sequence pairing.
     """
-    split = lines.select("path", "line_no", split_fields(F.col("line"), ",").alias("__f"))
-    return _keep(split, login_line_problem(lenient), on_error, "login").select(
-        "path",
-        "line_no",
-        _field(1).alias("username"),
-        _field(2).alias("ip"),
-        parse_log_time(_field(3), lenient).alias("event_time"),
-        parse_int(_field(4)).alias("flag"),
+    return _keep(login_fields(lines, lenient), on_error, "login").select(
+        "path", "line_no", "username", "ip", "event_time", "flag"
     )
 
 
 def parse_visit_lines(lines: DataFrame, on_error: str = "drop", lenient: bool = False) -> DataFrame:
     """Visits ``(path, line_no, ip, access_time, url)``."""
-    split = lines.select("path", "line_no", split_fields(F.col("line"), ",").alias("__f"))
-    problem = F.when(F.size("__f") < 3, F.lit("too_few_fields")).when(
-        parse_log_time(_field(2), lenient).isNull(), F.lit("bad_time")
-    )
-    return _keep(split, problem, on_error, "visit").select(
-        "path", "line_no", _field(1).alias("ip"),
-        parse_log_time(_field(2), lenient).alias("access_time"), _field(3).alias("url"),
+    parsed = _once(
+        _split(lines, ","),
+        _field(1).alias("ip"), parse_log_time(_field(2), lenient).alias("access_time"), _field(3).alias("url"),
     )
+    parsed = _with_reason(parsed, F.when(F.size("__f") < 3, F.lit("too_few_fields")).when(
+        F.col("access_time").isNull(), F.lit("bad_time")
+    ))
+    return _keep(parsed, on_error, "visit").select("path", "line_no", "ip", "access_time", "url")
 
 
 def parse_session_lines(lines: DataFrame, on_error: str = "drop", lenient: bool = False) -> DataFrame:
     """Paired sessions ``(path, line_no, username, ip, online_time, offline_time)``."""
-    split = lines.select("path", "line_no", split_fields(F.col("line"), ",").alias("__f"))
-    online, offline = parse_log_time(_field(3), lenient), parse_log_time(_field(4), lenient)
-    problem = F.when(F.size("__f") < 4, F.lit("too_few_fields")).when(
-        online.isNull() | offline.isNull(), F.lit("bad_time")
+    parsed = _once(
+        _split(lines, ","),
+        _field(1).alias("username"), _field(2).alias("ip"),
+        parse_log_time(_field(3), lenient).alias("online_time"),
+        parse_log_time(_field(4), lenient).alias("offline_time"),
     )
-    return _keep(split, problem, on_error, "session").select(
-        "path", "line_no", _field(1).alias("username"), _field(2).alias("ip"),
-        online.alias("online_time"), offline.alias("offline_time"),
+    parsed = _with_reason(parsed, F.when(F.size("__f") < 4, F.lit("too_few_fields")).when(
+        F.col("online_time").isNull() | F.col("offline_time").isNull(), F.lit("bad_time")
+    ))
+    return _keep(parsed, on_error, "session").select(
+        "path", "line_no", "username", "ip", "online_time", "offline_time"
     )
 
 
@@ -199,45 +230,49 @@ def parse_mixed_logs(
 
 def parse_joined_report(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """``JOIN|ip|access|url|user|online|offline|`` lines as joined visit rows."""
-    split = lines.select("path", "line_no", split_fields(F.col("line"), "|").alias("__f"))
-    access, online, offline = (parse_log_time(_field(i)) for i in (3, 6, 7))
-    problem = (
-        F.when(F.size("__f") < 7, F.lit("too_few_fields"))
-        .when(_field(1) != "JOIN", F.lit("not_a_join_row"))
-        .when(access.isNull() | online.isNull() | offline.isNull(), F.lit("bad_time"))
+    parsed = _once(
+        _split(lines, "|"),
+        _field(1).alias("__tag"), _field(2).alias("ip"), parse_log_time(_field(3)).alias("access_time"),
+        _field(4).alias("url"), _field(5).alias("username"),
+        parse_log_time(_field(6)).alias("online_time"), parse_log_time(_field(7)).alias("offline_time"),
     )
-    return _keep(split, problem, on_error, "joined report").select(
-        "path", "line_no", _field(2).alias("ip"), access.alias("access_time"), _field(4).alias("url"),
-        _field(5).alias("username"), online.alias("online_time"), offline.alias("offline_time"),
+    parsed = _with_reason(parsed, (
+        F.when(F.size("__f") < 7, F.lit("too_few_fields"))
+        .when(F.col("__tag") != "JOIN", F.lit("not_a_join_row"))
+        .when(F.col("access_time").isNull() | F.col("online_time").isNull() | F.col("offline_time").isNull(),
+              F.lit("bad_time"))
+    ))
+    return _keep(parsed, on_error, "joined report").select(
+        "path", "line_no", "ip", "access_time", "url", "username", "online_time", "offline_time"
     )
 
 
 def parse_url_sessions_report(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """``url\\tuser,ip,online,offline`` lines as URL-session pairs."""
     tab = F.locate("\t", F.col("line"))
-    split = lines.select(
-        "path", "line_no",
-        F.when(tab > 0, F.substring_index("line", "\t", 1)).alias("__url"),
+    cut = _once(
+        lines.select("path", "line_no", "line"),
+        F.when(tab > 0, F.substring_index("line", "\t", 1)).alias("url"),
         F.when(tab > 0, split_fields(F.expr("substr(line, locate('\t', line) + 1)"), ",")).alias("__f"),
     )
-    online, offline = parse_log_time(_field(3)), parse_log_time(_field(4))
-    problem = (
-        F.when(F.col("__url").isNull(), F.lit("no_tab"))
-        .when(F.size("__f") < 4, F.lit("too_few_fields"))
-        .when(online.isNull() | offline.isNull(), F.lit("bad_time"))
+    parsed = _once(
+        cut, _field(1).alias("username"), _field(2).alias("ip"),
+        parse_log_time(_field(3)).alias("online_time"), parse_log_time(_field(4)).alias("offline_time"),
     )
-    return _keep(split, problem, on_error, "url sessions").select(
-        "path", "line_no", F.col("__url").alias("url"), _field(1).alias("username"),
-        _field(2).alias("ip"), online.alias("online_time"), offline.alias("offline_time"),
+    parsed = _with_reason(parsed, (
+        F.when(F.col("url").isNull(), F.lit("no_tab"))
+        .when(F.size("__f") < 4, F.lit("too_few_fields"))
+        .when(F.col("online_time").isNull() | F.col("offline_time").isNull(), F.lit("bad_time"))
+    ))
+    return _keep(parsed, on_error, "url sessions").select(
+        "path", "line_no", "url", "username", "ip", "online_time", "offline_time"
     )
 
 
 def parse_url_counts_report(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """``url\\tcount`` lines."""
-    split = lines.select("path", "line_no", split_fields(F.col("line"), "\t").alias("__f"))
-    problem = F.when(F.size("__f") < 2, F.lit("too_few_fields")).when(
-        parse_long(_field(2)).isNull(), F.lit("bad_number")
-    )
-    return _keep(split, problem, on_error, "url counts").select(
-        "path", "line_no", _field(1).alias("url"), parse_long(_field(2)).alias("session_count")
-    )
+    parsed = _once(_split(lines, "\t"), _field(1).alias("url"), parse_long(_field(2)).alias("session_count"))
+    parsed = _with_reason(parsed, F.when(F.size("__f") < 2, F.lit("too_few_fields")).when(
+        F.col("session_count").isNull(), F.lit("bad_number")
+    ))
+    return _keep(parsed, on_error, "url counts").select("path", "line_no", "url", "session_count")
