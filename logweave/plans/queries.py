@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.config import scratch_path
-from logweave.functions.fields import split_fields
-from logweave.functions.times import parse_log_time
 from logweave.operators import joins, popularity, quality, ranking, sessions, traffic
 from logweave.plans import jobs
 from logweave.sinks import maintenance
@@ -266,13 +264,7 @@ def read_url_counts_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _login_times(spark: SparkSession, base: str, lenient: bool) -> DataFrame:
-    split = tables.log_lines(spark, base, LOGIN_LOGS).select(
-        "path", "line_no", split_fields(F.col("line"), ",").alias("__f")
-    )
-    text = F.col("__f")[2]
-    return split.where(F.size("__f") >= 3).select(
-        "path", "line_no", text.alias("time_text"), parse_log_time(text, lenient).alias("event_time")
-    )
+    return parsers.log_time_fields(tables.log_lines(spark, base, LOGIN_LOGS), 3, ",", lenient)
 
 
 def normalize_log_times(spark: SparkSession, base: str) -> DataFrame:

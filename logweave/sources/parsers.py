@@ -179,6 +179,18 @@ def parse_login_lines(lines: DataFrame, on_error: str = "drop", lenient: bool =
     )
 
 
+def log_time_fields(lines: DataFrame, field: int = 3, sep: str = ",", lenient: bool = False) -> DataFrame:
+    """``(path, line_no, time_text, event_time)`` for lines with at least ``field`` fields.
+
+    ``time_text`` is the field as written; ``event_time`` its parsed value,
+    null when unreadable.
+    """
+    texts = _once(_split(lines, sep), _field(field).alias("time_text"))
+    return texts.where(F.size("__f") >= field).select(
+        "path", "line_no", "time_text", parse_log_time(F.col("time_text"), lenient).alias("event_time")
+    )
+
+
 def parse_visit_lines(lines: DataFrame, on_error: str = "drop", lenient: bool = False) -> DataFrame:
     """Visits ``(path, line_no, ip, access_time, url)``."""
     parsed = _once(
