@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.fields import split_tokens
@@ -27,17 +27,25 @@ def record_counters(lines: DataFrame, group: str = "traffic") -> DataFrame:
     One pass with two conditional counts, unpivoted into counter rows.
     """
     bad = F.col("reason").isNotNull()
-    counts = flow_fields(lines).agg(F.count_if(~bad).alias("normal"), F.count_if(bad).alias("malformed"))
-    return counts.unpivot([], ["normal", "malformed"], "counter", "n").select(
+    return count_conditions(flow_fields(lines), {"normal": ~bad, "malformed": bad}, group)
+
+
+def count_conditions(df: DataFrame, conditions: dict[str, Column], group: str) -> DataFrame:
+    """``(counter_group, counter, n)``: rows of ``df`` meeting each named condition.
+
+    All counters are taken in one pass over ``df``.
+    """
+    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in conditions.items()])
+    return counts.unpivot([], list(conditions), "counter", "n").select(
         F.lit(group).alias("counter_group"), "counter", F.col("n").cast("bigint").alias("n")
     )
 
 
-def token_count(lines: DataFrame, sep: str = ",") -> DataFrame:
-    """``(token, n)`` for every ``sep``-separated token of every line.
+def token_count(lines: DataFrame, sep: str = ",", column: str = "line") -> DataFrame:
+    """``(token, n)`` for every ``sep``-separated token of ``column`` in every row.
 
     Inner empty tokens count, trailing ones do not, and a blank line is one
     empty token.  The count is combined map-side before the shuffle.
     """
-    tokens = lines.select(F.explode(split_tokens(F.col("line"), sep)).alias("token"))
+    tokens = lines.select(F.explode(split_tokens(F.col(column), sep)).alias("token"))
     return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))

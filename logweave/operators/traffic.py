@@ -78,18 +78,26 @@ def prefix_of(phone: Column, width: int = 3) -> Column:
     return F.when(F.length(phone) >= width, F.substring(phone, 1, width))
 
 
+# Report bucket of each phone prefix; every other phone goes to DEFAULT_BUCKET.
+PROVINCE_PREFIXES = {"139": 0, "138": 1, "137": 2, "136": 3, "135": 4}
+
+
 def assign_prefix_bucket(
     df: DataFrame,
-    prefix_buckets: DataFrame,
+    prefix_buckets: DataFrame | dict[str, int] = PROVINCE_PREFIXES,
     column: str = "phone",
     default: int = DEFAULT_BUCKET,
     width: int = 3,
 ) -> DataFrame:
     """Add ``bucket``: the bucket of the phone's prefix, else ``default``.
 
-    ``prefix_buckets`` has columns ``(prefix, bucket)``.  It is a dimension
-    table, broadcast only after its row count is checked.
+    ``prefix_buckets`` is a table with columns ``(prefix, bucket)``, broadcast
+    only after its row count is checked, or a small dict used as a literal map.
     """
+    if isinstance(prefix_buckets, dict):
+        lookup = F.create_map(*[F.lit(x) for kv in prefix_buckets.items() for x in kv])
+        bucket = F.coalesce(F.try_element_at(lookup, prefix_of(F.col(column), width)), F.lit(default))
+        return df.withColumn("bucket", bucket.cast("int"))
     mapping = prefix_buckets.select(F.col("prefix").alias("__prefix"), F.col("bucket").alias("__bucket"))
     mapping = bounded_broadcast(mapping, MAX_PREFIX_ROWS)
     keyed = df.withColumn("__prefix", prefix_of(F.col(column), width))

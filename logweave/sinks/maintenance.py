@@ -51,3 +51,16 @@ def compact_logs(lines: DataFrame, dst: str, num_files: int = 2, mode: str = "er
     if num_files < 1:
         raise ValueError("num_files must be at least 1")
     lines.select("line").repartition(num_files).write.mode(mode).text(dst)
+
+
+def recompress_folder(spark: SparkSession, src: str, dst: str, codec: str = "gzip", mode: str = "errorifexists") -> None:
+    """Recompress every text file under ``src`` (any codec, by suffix) into ``dst``."""
+    from logweave.sources.lines import read_text_lines
+
+    recompress_logs(read_text_lines(spark, src), dst, codec, mode)
+
+
+def compact_folder(spark: SparkSession, src: str, dst: str, num_files: int = 2, mode: str = "errorifexists") -> None:
+    """Merge the files under ``src`` into at most ``num_files`` files under ``dst``."""
+    compact_logs(spark.read.option("recursiveFileLookup", "true").text(src).withColumnRenamed("value", "line"),
+                 dst, num_files, mode)

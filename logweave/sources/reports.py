@@ -58,3 +58,8 @@ def read_mixed_logs(
 ) -> tuple[DataFrame, DataFrame]:
     """(visits, sessions) of one folder whose visit files are named ``visit_prefix...``."""
     return parsers.parse_mixed_logs(read_text_lines(spark, path), visit_prefix, on_error)
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """``(path, line_no, fields)`` of every line of a text folder cut at a literal ``sep``."""
+    return parsers.scan_delimited(read_text_lines(spark, path), sep)

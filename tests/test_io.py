@@ -221,3 +221,22 @@ def test_path_readers_parse_text_folders(spark, scratch):
     assert visits.count() == 19 and paired.count() == 1
     logins = reports.read_login_log(spark, os.path.join(scratch, "login"))
     assert [r["line_no"] for r in logins.orderBy("line_no").collect()] == list(range(1, 13))
+
+
+def test_named_counters_and_folder_maintenance(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from logweave.operators.quality import count_conditions
+    from logweave.sources.reports import read_delimited
+
+    df = spark.createDataFrame([(1,), (2,), (None,)], "v int")
+    got = {r["counter"]: r["n"] for r in count_conditions(df, {"big": F.col("v") > 1, "missing": F.col("v").isNull()},
+                                                          "values").collect()}
+    assert got == {"big": 1, "missing": 1}
+    _write_files(os.path.join(scratch, "src"), {f"v{i}.log": [v] for i, v in enumerate(GOLDEN_VISITS)})
+    maintenance.compact_folder(spark, os.path.join(scratch, "src"), os.path.join(scratch, "two"), 2)
+    assert sorted(r["value"] for r in spark.read.text(os.path.join(scratch, "two")).collect()) == sorted(GOLDEN_VISITS)
+    maintenance.recompress_folder(spark, os.path.join(scratch, "src"), os.path.join(scratch, "gz"), "gzip")
+    assert maintenance.read_recompressed(spark, os.path.join(scratch, "gz")).count() == len(GOLDEN_VISITS)
+    fields = read_delimited(spark, os.path.join(scratch, "src"), ",").collect()
+    assert all(len(r["fields"]) == 3 for r in fields)

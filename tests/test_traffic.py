@@ -132,3 +132,10 @@ def test_ranked_report_files_follow_position_order(spark, scratch):
     assert written == expected
     totals = [int(x[3]) for x in written]
     assert totals == sorted(totals, reverse=True) and len(set(totals)) == len(totals)
+
+
+def test_prefix_mapping_as_a_dict_matches_the_table(spark, records, prefixes):
+    totals = traffic.flow_sum(records)
+    by_table = {r["phone"]: r["bucket"] for r in traffic.assign_prefix_bucket(totals, prefixes).collect()}
+    by_dict = {r["phone"]: r["bucket"] for r in traffic.assign_prefix_bucket(totals).collect()}
+    assert by_table == by_dict
