@@ -16,9 +16,16 @@ NAMES = sorted(
 )
 
 
-@pytest.fixture(scope="module")
-def tables_dir(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+# sf0.01, and the small copy with nulls, repeated rows and repeated keys when present.
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def tables_dir(request, data_dir):
+    folder = os.path.join(data_dir, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder
 
 
 @pytest.fixture(scope="module")
