@@ -45,10 +45,12 @@ def _records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sequence_sessions(spark: SparkSession, base: str, unmatched: str = "drop") -> DataFrame:
+    """Login events paired per user in file order; orphan logouts dropped by default."""
     return sessions.sessions_by_sequence(tables.login_events(spark, base), unmatched=unmatched)
 
 
 def rank_sessions(spark: SparkSession, base: str, unmatched: str = "drop") -> DataFrame:
+    """Login events paired per user and IP by rank; surplus logins dropped by default."""
     return sessions.sessions_by_rank(tables.login_events(spark, base), unmatched=unmatched)
 
 
@@ -57,10 +59,12 @@ def _visits(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sequence_join(spark: SparkSession, base: str, strategy: str = "broadcast") -> DataFrame:
+    """Page visits attributed to the sequence sessions that strictly contain them."""
     return joins.interval_join(_visits(spark, base), sequence_sessions(spark, base), strategy=strategy)
 
 
 def rank_join(spark: SparkSession, base: str, strategy: str = "shuffle") -> DataFrame:
+    """Page visits attributed to the rank sessions that strictly contain them."""
     return joins.interval_join(_visits(spark, base), rank_sessions(spark, base), strategy=strategy)
 
 
@@ -224,42 +228,52 @@ def scan_delimited(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_flow_log(spark: SparkSession, base: str) -> DataFrame:
+    """Traffic input lines parsed into phone, upload and download; malformed lines dropped."""
     return parsers.parse_flow_lines(tables.log_lines(spark, base, FLOW_INPUT))
 
 
 def read_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score lines parsed into key and value; further fields ignored."""
     return parsers.parse_score_lines(tables.log_lines(spark, base, TOPK_INPUT))
 
 
 def read_login_log(spark: SparkSession, base: str) -> DataFrame:
+    """Login log lines parsed into typed events with their file position."""
     return parsers.parse_login_lines(tables.log_lines(spark, base, LOGIN_LOGS))
 
 
 def read_visit_log(spark: SparkSession, base: str) -> DataFrame:
+    """Visit log lines parsed into typed visits."""
     return parsers.parse_visit_lines(tables.log_lines(spark, base, VISIT_LOGS))
 
 
 def read_mixed_logs_visits(spark: SparkSession, base: str) -> DataFrame:
+    """The visit files of the mixed folder, chosen by base name, as typed visits."""
     return parsers.parse_mixed_logs(tables.log_lines(spark, base, JOINER_INPUT))[0]
 
 
 def read_mixed_logs_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Every other file of the mixed folder as already paired sessions."""
     return parsers.parse_mixed_logs(tables.log_lines(spark, base, JOINER_INPUT))[1]
 
 
 def read_flow_totals_report(spark: SparkSession, base: str) -> DataFrame:
+    """An earlier totals report, the total recomputed from its parts."""
     return parsers.parse_totals_report(tables.log_lines(spark, base, FLOW_OUTPUT))
 
 
 def read_session_visits_report(spark: SparkSession, base: str) -> DataFrame:
+    """An earlier joined report in the pipe layout."""
     return parsers.parse_joined_report(tables.log_lines(spark, base, COUNTER_INPUT))
 
 
 def read_url_sessions_report(spark: SparkSession, base: str) -> DataFrame:
+    """An earlier URL and session report, one session per line."""
     return parsers.parse_url_sessions_report(tables.log_lines(spark, base, TOP10_INPUT))
 
 
 def read_url_counts_report(spark: SparkSession, base: str) -> DataFrame:
+    """An earlier per-URL session count report."""
     return parsers.parse_url_counts_report(tables.log_lines(spark, base, TOPN_INPUT))
 
 
@@ -280,18 +294,22 @@ def normalize_log_times_lenient(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ data quality
 
 def malformed_traffic_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Traffic lines that cannot be parsed, with the first reason that applies."""
     return quality.malformed_flow_lines(tables.log_lines(spark, base, FLOW_INPUT))
 
 
 def malformed_login_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Login lines that cannot be parsed, with the first reason that applies."""
     return quality.malformed_login_lines(tables.log_lines(spark, base, LOGIN_LOGS))
 
 
 def record_counters(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of normal and malformed traffic lines as job counters."""
     return quality.record_counters(tables.log_lines(spark, base, FLOW_INPUT))
 
 
 def token_count(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of every comma-separated token in the login and visit logs."""
     lines = tables.log_lines(spark, base).where(
         F.col("path").startswith(LOGIN_LOGS) | F.col("path").startswith(VISIT_LOGS)
     )
