@@ -9,7 +9,7 @@ from logweave.sinks.reports import write_by_bucket
 from logweave.sources import parsers
 from tests.conftest import lines_df
 
-# Ragged traffic lines: an empty inner field, trailing tabs, a tie at 40, a value beyond 32 bits.
+# Made-up ragged traffic lines: an empty inner field, trailing tabs, a tie at 40, a value beyond 32 bits.
 RAGGED_TRAFFIC_LINES = [
     "1\t13900000001\tmac\thost\t10\t20\t200",
     "2\t13900000001\t5\t5\t200",
