@@ -25,7 +25,8 @@ def pairs(df):
                   for r in df.collect())
 
 
-# Made-up pairing cases, one user each, events in file order: (events, by sequence, sequence raises, by rank, rank raises)
+# Made-up pairing cases, one user each, events in file order:
+# (events, by sequence, sequence raises, by rank, rank raises)
 PAIRING_CASES = {
     "repeated login": ([("in", "A", "10:00"), ("in", "A", "10:10"), ("out", "A", "10:20")],
                        [("A", "10:10", "10:20")], False, [("A", "10:00", "10:20")], True),
