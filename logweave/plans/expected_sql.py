@@ -299,7 +299,10 @@ READ_URL_COUNTS_REPORT = (
     f"({_lines('/logs/topn/input/', chr(92) + 't', TAB)}) WHERE len(f) >= 2 AND {_is_long('f[2]')}"
 )
 
-NORMALIZE_LOG_TIMES = f"SELECT path, line_no, f[3] AS time_text, {_time('f[3]')} AS event_time FROM ({LOGIN_LINES}) WHERE len(f) >= 3"
+NORMALIZE_LOG_TIMES = (
+    f"SELECT path, line_no, f[3] AS time_text, {_time('f[3]')} AS event_time "
+    f"FROM ({LOGIN_LINES}) WHERE len(f) >= 3"
+)
 
 NORMALIZE_LOG_TIMES_LENIENT = (
     f"SELECT path, line_no, f[3] AS time_text, {_time('f[3]', lenient=True)} AS event_time "

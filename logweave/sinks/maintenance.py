@@ -53,7 +53,9 @@ def compact_logs(lines: DataFrame, dst: str, num_files: int = 2, mode: str = "er
     lines.select("line").repartition(num_files).write.mode(mode).text(dst)
 
 
-def recompress_folder(spark: SparkSession, src: str, dst: str, codec: str = "gzip", mode: str = "errorifexists") -> None:
+def recompress_folder(
+    spark: SparkSession, src: str, dst: str, codec: str = "gzip", mode: str = "errorifexists"
+) -> None:
     """Recompress every text file under ``src`` (any codec, by suffix) into ``dst``."""
     from logweave.sources.lines import read_text_lines
 

@@ -131,7 +131,8 @@ def test_fields_that_would_corrupt_a_line_are_rejected(spark, scratch, row):
 
 @pytest.mark.parametrize("codec", ["gzip", "bzip2", "deflate"])
 def test_recompressed_logs_read_back_line_for_line(spark, scratch, codec):
-    rows = [("/logs/visit/visit.log", v) for v in GOLDEN_VISITS] + [("/logs/login/login.log", x) for x in GOLDEN_LOGINS] \
+    rows = [("/logs/visit/visit.log", v) for v in GOLDEN_VISITS] \
+        + [("/logs/login/login.log", x) for x in GOLDEN_LOGINS] \
         + [("/logs/visit/empty-lines.log", x) for x in ["", "a,,", ""]]
     lines = lines_df(spark, rows)
     out = os.path.join(scratch, "packed")
