@@ -2,7 +2,7 @@
 
     python -m logweave list
     python -m logweave run top_urls_by_sequence --tables /warehouse/logs --out /reports/top10
-    spark-submit --py-files logweave.zip -m logweave run flow_sum --tables ... --out ...
+    spark-submit --py-files logweave.zip logweave/__main__.py run flow_sum --tables ... --out ...
 
 The result is written as Parquet (or ``--format csv``/``json``) to ``--out``,
 refusing an existing folder unless ``--overwrite`` is given.
