@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from logweave.config import materialize
 from logweave.operators import joins, popularity, ranking, sessions, traffic
-from logweave.sinks.reports import URL_ORDER, write_by_bucket, write_report
+from logweave.sinks.reports import URL_ORDER, write_by_bucket, write_quarantine, write_report
 from logweave.sources import parsers
 
 
@@ -56,6 +56,31 @@ def flow_sum_job(lines: DataFrame, out: str, mode: str = "errorifexists", on_err
     return JobResult(totals, {"totals": out}, {k: int(v) for k, v in stats.items()})
 
 
+def parse_flow_job(
+    lines: DataFrame, out: str, quarantine: str | None = None, mode: str = "errorifexists"
+) -> JobResult:
+    """Parse raw traffic lines into records (Parquet), counting normal and malformed lines.
+
+    The counters are collected while the records are written.  With
+    ``quarantine``, the malformed lines and their reasons are stored there.
+    """
+    counters = Observation("traffic")
+    fields = parsers.flow_fields(lines)
+    observed = fields.observe(
+        counters,
+        F.count_if(F.col("reason").isNull()).alias("normal"),
+        F.count_if(F.col("reason").isNotNull()).alias("malformed"),
+    )
+    records = observed.where(F.col("reason").isNull()).select("path", "line_no", "phone", "up_flow", "down_flow")
+    records.write.mode(mode).parquet(out)
+    stats = {k: int(v) for k, v in counters.get.items()}
+    outputs = {"records": out}
+    if quarantine:
+        write_quarantine(fields.where(F.col("reason").isNotNull()), quarantine, mode)
+        outputs["quarantine"] = quarantine
+    return JobResult(lines.sparkSession.read.parquet(out), outputs, stats)
+
+
 def flow_sorted_job(lines: DataFrame, out: str, mode: str = "errorifexists") -> JobResult:
     """Rank an earlier totals report by recomputed total, one row per distinct total.
 
@@ -82,14 +107,22 @@ def flow_by_province_job(
     """Total raw traffic per phone and write it into ``bucket=N`` folders by prefix."""
     tagged = traffic.flow_by_province(parsers.parse_flow_lines(lines, on_error), prefix_buckets)
     write_by_bucket(tagged, out, mode=mode)
-    spark = lines.sparkSession
-    written = spark.read.text(out).select(F.col("value").alias("line"), F.col("bucket").cast("int"))
-    fields = F.split(F.col("line"), "\t")
-    result = written.select(
+    return JobResult(read_bucketed_totals(lines.sparkSession, out), {"buckets": out})
+
+
+def read_bucketed_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """``(phone, up_flow, down_flow, total_flow, bucket)`` of a bucketed totals report.
+
+    The lines were validated when written (no field holds a tab), so each
+    splits into exactly its four fields; the bucket comes from the folder name.
+    """
+    written = spark.read.text(folder)
+    fields = F.split(F.col("value"), "\t")
+    return written.select(
         fields[0].alias("phone"), fields[1].cast("bigint").alias("up_flow"),
-        fields[2].cast("bigint").alias("down_flow"), fields[3].cast("bigint").alias("total_flow"), "bucket",
+        fields[2].cast("bigint").alias("down_flow"), fields[3].cast("bigint").alias("total_flow"),
+        F.col("bucket").cast("int").alias("bucket"),
     )
-    return JobResult(result, {"buckets": out})
 
 
 def topk_job(lines: DataFrame, out: str, k: int = 3, mode: str = "errorifexists", on_error: str = "drop") -> JobResult:

@@ -20,7 +20,7 @@ from logweave.operators import joins, popularity, quality, ranking, sessions, tr
 from logweave.plans import jobs
 from logweave.sinks import maintenance
 from logweave.sinks.reports import write_by_bucket as write_bucketed
-from logweave.sinks.reports import URL_ORDER, write_report
+from logweave.sinks.reports import URL_ORDER, write_quarantine, write_report
 from logweave.sources import parsers, tables
 from logweave.streaming import flow_totals as stream_totals
 from logweave.streaming import popularity as stream_popularity
@@ -109,7 +109,13 @@ def sort_by_total_first(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flow_by_province(spark: SparkSession, base: str) -> DataFrame:
-    """Per-phone totals tagged with the phone's prefix bucket."""
+    """Per-phone totals tagged with the phone's prefix bucket, written one folder per bucket."""
+    out = scratch_path(spark, "province")
+    write_bucketed(_province_totals(spark, base), out)
+    return jobs.read_bucketed_totals(spark, out)
+
+
+def _province_totals(spark: SparkSession, base: str) -> DataFrame:
     return traffic.flow_by_province(_records(spark, base), tables.prefix_buckets(spark, base))
 
 
@@ -293,19 +299,29 @@ def normalize_log_times_lenient(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ data quality
 
+def _quarantined(spark: SparkSession, rejected: DataFrame, name: str) -> DataFrame:
+    out = scratch_path(spark, name)
+    write_quarantine(rejected, out)
+    return spark.read.parquet(out).select("path", "line_no", "line", F.col("reason").cast("string"))
+
+
 def malformed_traffic_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Traffic lines that cannot be parsed, with the first reason that applies."""
-    return quality.malformed_flow_lines(tables.log_lines(spark, base, FLOW_INPUT))
+    """Traffic lines that cannot be parsed, with the first reason, stored in a quarantine folder."""
+    return _quarantined(spark, quality.malformed_flow_lines(tables.log_lines(spark, base, FLOW_INPUT)),
+                        "traffic-quarantine")
 
 
 def malformed_login_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Login lines that cannot be parsed, with the first reason that applies."""
-    return quality.malformed_login_lines(tables.log_lines(spark, base, LOGIN_LOGS))
+    """Login lines that cannot be parsed, with the first reason, stored in a quarantine folder."""
+    return _quarantined(spark, quality.malformed_login_lines(tables.log_lines(spark, base, LOGIN_LOGS)),
+                        "login-quarantine")
 
 
 def record_counters(spark: SparkSession, base: str) -> DataFrame:
-    """Counts of normal and malformed traffic lines as job counters."""
-    return quality.record_counters(tables.log_lines(spark, base, FLOW_INPUT))
+    """Normal and malformed traffic line counters, collected while the parse job writes its records."""
+    result = jobs.parse_flow_job(tables.log_lines(spark, base, FLOW_INPUT), scratch_path(spark, "records"))
+    rows = [("traffic", name, result.counters[name]) for name in ("normal", "malformed")]
+    return spark.createDataFrame(rows, "counter_group string, counter string, n bigint")
 
 
 def token_count(spark: SparkSession, base: str) -> DataFrame:
@@ -448,7 +464,7 @@ def write_url_counts_report(spark: SparkSession, base: str) -> DataFrame:
 def write_by_bucket(spark: SparkSession, base: str) -> DataFrame:
     """Per-phone totals written into ``bucket=N`` folders; returns (bucket, line)."""
     out = scratch_path(spark, "by-bucket")
-    write_bucketed(flow_by_province(spark, base), out)
+    write_bucketed(_province_totals(spark, base), out)
     return spark.read.text(out).select(F.col("bucket").cast("int").alias("bucket"), F.col("value").alias("line"))
 
 

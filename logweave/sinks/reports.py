@@ -139,3 +139,15 @@ def render_line_column(df: DataFrame, layout: str) -> Column:
     fields = ["phone", "up_flow", "down_flow", "total_flow"]
     line = F.concat_ws("\t", *[_text(df, f) for f in fields])
     return F.when(_checked(df, fields, "\t"), line)
+
+
+def write_quarantine(rejected: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store rejected lines ``(path, line_no, line, reason)`` in their own folder.
+
+    Parquet keeps each line byte for byte (tabs and separators included), and
+    one ``reason=...`` sub-folder per reason lets each kind be inspected or
+    replayed on its own.
+    """
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
+    rejected.select("path", "line_no", "line", "reason").write.mode(mode).partitionBy("reason").parquet(path)

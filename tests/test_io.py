@@ -241,3 +241,16 @@ def test_named_counters_and_folder_maintenance(spark, scratch):
     assert maintenance.read_recompressed(spark, os.path.join(scratch, "gz")).count() == len(GOLDEN_VISITS)
     fields = read_delimited(spark, os.path.join(scratch, "src"), ",").collect()
     assert all(len(r["fields"]) == 3 for r in fields)
+
+
+def test_parse_job_counts_and_quarantines_bad_lines(spark, scratch):
+    # Made-up traffic lines: the well-formed ragged set plus a blank line and a bad number.
+    lines = lines_df(spark, RAGGED_TRAFFIC_LINES + ["", "1\t139\tm\tx\t1\t200"], "/logs/flow/input/f.log")
+    quarantine = os.path.join(scratch, "quarantine")
+    result = jobs.parse_flow_job(lines, os.path.join(scratch, "records"), quarantine)
+    assert result.counters == {"normal": 7, "malformed": 2}
+    assert result.result.count() == 7
+    assert sorted(os.listdir(quarantine)) == ["_SUCCESS", "reason=bad_number", "reason=too_few_fields"]
+    stored = spark.read.parquet(quarantine).collect()
+    assert sorted((r["line"], r["reason"]) for r in stored) == [
+        ("", "too_few_fields"), ("1\t139\tm\tx\t1\t200", "bad_number")]
