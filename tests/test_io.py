@@ -250,7 +250,8 @@ def test_parse_job_counts_and_quarantines_bad_lines(spark, scratch):
     result = jobs.parse_flow_job(lines, os.path.join(scratch, "records"), quarantine)
     assert result.counters == {"normal": 7, "malformed": 2}
     assert result.result.count() == 7
-    assert sorted(os.listdir(quarantine)) == ["_SUCCESS", "reason=bad_number", "reason=too_few_fields"]
+    assert sorted(d for d in os.listdir(quarantine) if d.startswith("reason=")) == [
+        "reason=bad_number", "reason=too_few_fields"]
     stored = spark.read.parquet(quarantine).collect()
     assert sorted((r["line"], r["reason"]) for r in stored) == [
         ("", "too_few_fields"), ("1\t139\tm\tx\t1\t200", "bad_number")]
