@@ -27,6 +27,7 @@ from logweave.streaming import popularity as stream_popularity
 from logweave.streaming import sessions as stream_sessions
 from logweave.streaming.common import table_stream
 
+# Folders of the stored line table, one per log layout.
 FLOW_INPUT = "/logs/flow/input/"
 FLOW_OUTPUT = "/logs/flow/output/"
 TOPK_INPUT = "/logs/topk/input/"
