@@ -27,10 +27,3 @@ def children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file at ``path``, with its parent folders."""
-    hadoop_path, fs = _fs(spark, path)
-    fs.mkdirs(hadoop_path.getParent())
-    fs.create(hadoop_path, True).close()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave import files
@@ -52,19 +52,17 @@ def _applied_batches(spark: SparkSession, root: str) -> list[dt.date]:
 def merge_daily_totals(traffic_log: DataFrame, root: str, stop_after: int | None = None) -> dt.date | None:
     """Merge each ingest day of ``traffic_log`` into the totals table under ``root``.
 
-    Days are applied in date order, and the table as it stands after day
-    ``d`` is kept as ``root/batch=d``.  Days already applied are skipped, so
-    re-running is a no-op, and a stopped run resumes after the last complete
-    version.  ``stop_after`` applies at most that many days.  Returns the
+    Days are applied in date order: each adds its per-phone sums to the
+    existing phones, inserts new phones, and sets ``last_batch`` of the phones
+    it touched.  A run applies every pending day (at most ``stop_after``) and
+    stores the table as it stands after the last of them as ``root/batch=d``.
+    Days up to the latest stored version count as applied, so re-running is a
+    no-op and a stopped run resumes at the first unapplied day.  Returns the
     last applied day.
 
-    All pending days are merged by one job: records are summed per
-    (day, phone), turned into running totals per phone starting from the
-    last version (a window over at most one row per pending day), and each
-    phone's state is copied to every pending day until its next change.
-    The versions are written together; a day counts as applied once its
-    folder has a ``_SUCCESS`` marker, and markers are added in date order
-    after the write.
+    Adding day sums one after another equals adding their total, so all
+    pending days are merged by one aggregation and one upsert: the source is
+    read once, and the work grows with the new rows plus the number of phones.
     """
     spark = traffic_log.sparkSession
     applied = _applied_batches(spark, root)
@@ -82,39 +80,24 @@ def merge_daily_totals(traffic_log: DataFrame, root: str, stop_after: int | None
         days = days[:stop_after]
     if not days:
         return last
-    changes = daily.where(F.col("day") <= F.lit(days[-1].isoformat()).cast("date")).withColumn(
-        "last_batch", F.col("day")
+    changes = daily.where(F.col("day") <= F.lit(days[-1].isoformat()).cast("date")).groupBy("phone").agg(
+        F.sum("up_flow").alias("d_up"), F.sum("down_flow").alias("d_down"), F.max("day").alias("d_last")
     )
-    if last is not None:
-        base = spark.read.parquet(batch_folder(root, last.isoformat()))
-        changes = base.select(
-            "phone", F.lit(last.isoformat()).cast("date").alias("day"), "up_flow", "down_flow", "last_batch"
-        ).unionByName(changes)
-    per_phone = Window.partitionBy("phone").orderBy("day")
-    running = per_phone.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pending = F.array(*[F.lit(d.isoformat()).cast("date") for d in days])
-    state = changes.select(
-        "phone",
-        "day",
-        F.lead("day").over(per_phone).alias("next_day"),
-        F.sum("up_flow").over(running).alias("up_flow"),
-        F.sum("down_flow").over(running).alias("down_flow"),
-        "last_batch",
-    )
-    current = F.filter(
-        pending, lambda b: (b >= F.col("day")) & (F.col("next_day").isNull() | (b < F.col("next_day")))
-    )
-    versions = with_total_flow(state.withColumn("batch", F.explode(current))).select(
-        "batch", "phone", "up_flow", "down_flow", "total_flow", "last_batch"
-    )
-    (
-        versions.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(root)
-    )
-    for day in days:
-        files.touch(spark, f"{batch_folder(root, day.isoformat())}/_SUCCESS")
+    if last is None:
+        merged = changes.select(
+            "phone", F.col("d_up").alias("up_flow"), F.col("d_down").alias("down_flow"),
+            F.col("d_last").alias("last_batch"),
+        )
+    else:
+        previous = spark.read.parquet(batch_folder(root, last.isoformat()))
+        merged = previous.join(changes, "phone", "full_outer").select(
+            "phone",
+            (F.coalesce("up_flow", F.lit(0)) + F.coalesce("d_up", F.lit(0))).alias("up_flow"),
+            (F.coalesce("down_flow", F.lit(0)) + F.coalesce("d_down", F.lit(0))).alias("down_flow"),
+            F.coalesce("d_last", "last_batch").alias("last_batch"),
+        )
+    table = with_total_flow(merged).select("phone", "up_flow", "down_flow", "total_flow", "last_batch")
+    table.write.mode("overwrite").parquet(batch_folder(root, days[-1].isoformat()))
     return days[-1]
 
 

@@ -132,12 +132,12 @@ def test_stream_popularity_counts_pairs_whichever_side_arrives_first(spark, scra
         assert got == want, order
 
 
-def test_every_daily_version_equals_a_pass_up_to_its_day(spark, scratch):
+def test_each_staged_version_equals_a_pass_up_to_its_day(spark, scratch):
     rows = [(f"p{j % 7}", j, 2 * j, dt.datetime(2026, 3, 1 + (j * 5) % 6, j % 24, 5)) for j in range(120)]
     log = spark.createDataFrame(rows, "phone string, up_flow long, down_flow long, ingest_ts timestamp_ntz")
     root = os.path.join(scratch, "versions")
-    flow_totals.merge_daily_totals(log, root, stop_after=1)
-    flow_totals.merge_daily_totals(log, root)
+    for _ in range(6):
+        flow_totals.merge_daily_totals(log, root, stop_after=1)
     for day in range(1, 7):
         cutoff = dt.date(2026, 3, day)
         version = spark.read.parquet(os.path.join(root, f"batch={cutoff.isoformat()}"))
