@@ -27,12 +27,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "logweave", **conf: str) -> SparkSession:
-    """A SparkSession with the recommended settings plus ``conf`` overrides."""
+def build_session(
+    master: str | None = None, app_name: str = "logweave", conf: dict[str, str] | None = None
+) -> SparkSession:
+    """A SparkSession with the recommended settings, overridden by ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **{k.replace("__", "."): v for k, v in conf.items()}}.items():
+    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
