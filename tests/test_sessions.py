@@ -116,3 +116,23 @@ def test_surplus_inverted_and_disagreement(spark):
         (t("10:00"), t("09:00"), "rank_only")]
     kinds = sorted((r["event_time"], r["kind"]) for r in sessions.unmatched_by_sequence(ev).collect())
     assert kinds == [(t("09:00"), "orphan_logout"), (t("10:00"), "unclosed_login"), (t("12:00"), "unclosed_login")]
+
+
+def test_names_differing_in_case_or_blanks_are_distinct_users(spark):
+    data = [("ann", "A", t("10:00"), 1, "f", 1), ("Ann", "A", t("10:05"), 0, "f", 2),
+            ("ann ", "A", t("10:06"), 0, "f", 3), ("ann", "A", t("10:10"), 0, "f", 4)]
+    ev = spark.createDataFrame(data, SCHEMA)
+    got = sorted((r["username"], r["offline_time"]) for r in sessions_by_sequence(ev, unmatched="drop").collect())
+    assert got == [("ann", t("10:10"))]
+    orphans = sorted(r["username"] for r in sessions.unmatched_by_sequence(ev).collect())
+    assert orphans == ["Ann", "ann "]
+
+
+def test_same_minute_session_is_empty_and_matches_no_visit(spark):
+    from logweave.operators import joins
+
+    ev = events(spark, [("in", "A", "10:00"), ("out", "A", "10:00")])
+    by_rank = sessions_by_rank(ev)
+    assert [r["kind"] for r in sessions.inverted_sessions(by_rank).collect()] == ["empty"]
+    visits = spark.createDataFrame([("A", t("10:00"), "u")], "ip string, access_time timestamp_ntz, url string")
+    assert joins.interval_join(visits, by_rank).count() == 0
