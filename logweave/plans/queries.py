@@ -59,12 +59,12 @@ def _visits(spark: SparkSession, base: str) -> DataFrame:
     return tables.page_visits(spark, base).select("ip", "access_time", "url")
 
 
-def sequence_join(spark: SparkSession, base: str, strategy: str = "broadcast") -> DataFrame:
+def sequence_join(spark: SparkSession, base: str, strategy: str = "auto") -> DataFrame:
     """Page visits attributed to the sequence sessions that strictly contain them."""
     return joins.interval_join(_visits(spark, base), sequence_sessions(spark, base), strategy=strategy)
 
 
-def rank_join(spark: SparkSession, base: str, strategy: str = "shuffle") -> DataFrame:
+def rank_join(spark: SparkSession, base: str, strategy: str = "auto") -> DataFrame:
     """Page visits attributed to the rank sessions that strictly contain them."""
     return joins.interval_join(_visits(spark, base), rank_sessions(spark, base), strategy=strategy)
 
