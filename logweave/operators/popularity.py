@@ -33,16 +33,18 @@ def url_user_session_count(joined: DataFrame) -> DataFrame:
     return per_user.groupBy("url").agg(F.count(F.lit(1)).alias("session_count"))
 
 
-def url_session_count_approx(joined: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(url, approx_session_count)`` from mergeable cardinality sketches.
-
-    Only one sketch per URL and task is shuffled.  With ``rsd=0.01`` small
-    counts are exact and large ones within a few tenths of a percent.
+def url_session_count_approx(joined: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """``(url, approx_session_count)`` from mergeable HyperLogLog sketches.
+
+    Sessions are keyed by a 64-bit hash of ``(username, ip, online, offline)``.
+    Only one sketch per URL and task is shuffled.  While a sketch holds few
+    sessions it keeps their exact coupons, so small counts are exact; with
+    ``lg_config_k=14`` larger counts have a relative standard error of about
+    0.8%, far inside a 5% bound.
     """
-    key = F.struct("username", "ip", "online_time", "offline_time")
-    return joined.groupBy("url").agg(
-        F.approx_count_distinct(key, rsd).cast("double").alias("approx_session_count")
-    )
+    key = F.xxhash64("username", "ip", "online_time", "offline_time")
+    sketches = joined.groupBy("url").agg(F.hll_sketch_agg(key, lg_config_k).alias("__sketch"))
+    return sketches.select("url", F.hll_sketch_estimate("__sketch").cast("double").alias("approx_session_count"))
 
 
 def url_count_comparison(by_sequence: DataFrame, by_rank: DataFrame) -> DataFrame:

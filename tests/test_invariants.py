@@ -48,3 +48,12 @@ def test_every_visit_is_either_attributed_or_listed(spark, data_dir):
     attributed = visits.join(matched, ["ip", "access_time", "url"], "left_semi").count()
     assert overlap == 0
     assert attributed + unattributed.count() == visits.count()
+
+
+def test_approximate_url_counts_stay_within_five_percent(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    exact = {r["url"]: r["session_count"] for r in queries.url_session_count(spark, base).collect()}
+    approx = {r["url"]: r["approx_session_count"] for r in queries.url_session_count_approx(spark, base).collect()}
+    assert set(approx) == set(exact)
+    worst = sorted(((abs(approx[u] - n) / n, u, n, approx[u]) for u, n in exact.items()), reverse=True)[:3]
+    assert worst[0][0] <= 0.05, worst

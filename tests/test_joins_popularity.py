@@ -144,6 +144,8 @@ def test_approximate_counts_are_close(spark):
                                      "offline_time timestamp_ntz")
     for r in popularity.url_session_count_approx(df).collect():
         assert abs(r["approx_session_count"] - 1000) <= 50
+    small = df.where("username in ('u0', 'u3', 'u6', 'u9', 'u12', 'u15', 'u18', 'u21', 'u24')")
+    assert [r["approx_session_count"] for r in popularity.url_session_count_approx(small).collect()] == [9.0]
 
 
 def test_top_urls_composes_both_pairings(golden):
