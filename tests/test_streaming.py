@@ -163,3 +163,44 @@ def test_session_stream_rejects_input_out_of_file_order(spark, scratch):
     with pytest.raises(PySparkException):
         stream_sessions.run_sessions_stream(folder_stream(spark, src, _event_schema(spark), 1), ckpt, out,
                                             unmatched="drop")
+
+
+def test_stream_popularity_survives_a_restart_between_files(spark, scratch):
+    days = _login_days()
+    visits = pd.DataFrame([(f"10.0.0.{u}", dt.datetime(2026, 3, 1 + d, 8 + u, 10), f"url{(u + d) % 3}")
+                           for d in range(4) for u in range(5)], columns=["ip", "access_time", "url"])
+    whole_events = spark.createDataFrame(pd.concat(days), EVENT_SCHEMA)
+    whole_visits = spark.createDataFrame(visits, "ip string, access_time timestamp_ntz, url string")
+    want = sorted(map(tuple, url_session_count(distinct_url_sessions(
+        interval_join(whole_visits, sessions_by_sequence(whole_events, unmatched="drop")))).collect()))
+    events_dir, visits_dir, root = (os.path.join(scratch, x) for x in ("events", "visits", "state"))
+    visit_schema = spark.createDataFrame([], "ip string, access_time timestamp_ntz, url string").schema
+
+    def sessions_side():
+        popularity.run_session_side(folder_stream(spark, events_dir, _event_schema(spark), 1),
+                                    os.path.join(scratch, "ck1"), root)
+
+    for i, frame in enumerate(days[:2]):
+        _drop_file(events_dir, f"d{i}.parquet", frame)
+    sessions_side()
+    _drop_file(visits_dir, "v.parquet", visits)
+    popularity.run_visit_side(folder_stream(spark, visits_dir, visit_schema, 1), os.path.join(scratch, "ck2"), root)
+    for i, frame in enumerate(days[2:], start=2):
+        _drop_file(events_dir, f"d{i}.parquet", frame)
+    sessions_side()
+    sessions_side()
+    assert sorted(map(tuple, popularity.read_url_counts(spark, root).collect())) == want
+
+
+def test_session_stream_fails_on_an_orphan_logout_when_strict(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    src = os.path.join(scratch, "src")
+    orphan = pd.DataFrame([("u", "A", dt.datetime(2026, 3, 1, 9), 0, "day0", 1)],
+                          columns=["username", "ip", "event_time", "flag", "source_file", "line_no"])
+    _drop_file(src, "d0.parquet", orphan.astype({"flag": "int32"}))
+    with pytest.raises(PySparkException):
+        stream_sessions.run_sessions_stream(folder_stream(spark, src, _event_schema(spark), 1),
+                                            os.path.join(scratch, "ck"), os.path.join(scratch, "out"),
+                                            unmatched="fail")
