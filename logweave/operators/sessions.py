@@ -108,36 +108,42 @@ def _ranked_events(events: DataFrame) -> DataFrame:
     return ranked(ev, ["username", "ip", "__login"], "event_time", time_bin(F.col("event_time")), "__rank")
 
 
-def _rank_sides(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _rank_slots(events: DataFrame) -> DataFrame:
+    """Per (username, ip, rank): the rank-th login time and the rank-th logout time.
+
+    Either is null when that kind has fewer events.  One ranking of all
+    events and one aggregation, combined in every task, replace a join of
+    separately ranked logins and logouts.
+    """
     r = _ranked_events(events)
-    logins = r.where(F.col("__login")).select("username", "ip", "__rank", F.col("event_time").alias("online_time"))
-    logouts = r.where(~F.col("__login")).select("username", "ip", "__rank", F.col("event_time").alias("offline_time"))
-    return logins, logouts
+    return r.groupBy("username", "ip", "__rank").agg(
+        F.max(F.when(F.col("__login"), F.col("event_time"))).alias("online_time"),
+        F.max(F.when(~F.col("__login"), F.col("event_time"))).alias("offline_time"),
+    )
 
 
 def sessions_by_rank(events: DataFrame, unmatched: str = "fail") -> DataFrame:
     """``(username, ip, online_time, offline_time)`` paired by rank per user and IP.
 
-    Joining on ``(username, ip, rank)`` spreads even one account's events
+    Grouping on ``(username, ip, rank)`` spreads even one account's events
     over many tasks.
     """
     _check_mode(unmatched)
-    logins, logouts = _rank_sides(events)
-    if unmatched == "drop":
-        pairs = logins.join(logouts, ["username", "ip", "__rank"])
-    else:
+    slots = _rank_slots(events)
+    paired = F.col("online_time").isNotNull() & F.col("offline_time").isNotNull()
+    keep = paired
+    if unmatched == "fail":
         message = F.concat(F.lit("login never closed by rank: user "), F.col("username"),
                            F.lit(" on "), F.col("ip"), F.lit(" at "), F.col("online_time").cast("string"))
-        pairs = logins.join(logouts, ["username", "ip", "__rank"], "left").where(
-            F.when(F.col("offline_time").isNull(), F.raise_error(message)).otherwise(F.lit(True))
-        )
-    return pairs.select(*SESSION_COLUMNS)
+        keep = F.when(F.col("online_time").isNotNull() & F.col("offline_time").isNull(),
+                      F.raise_error(message)).otherwise(paired)
+    return slots.where(keep).select(*SESSION_COLUMNS)
 
 
 def surplus_logins_by_rank(events: DataFrame) -> DataFrame:
     """Logins that rank pairing cannot close: the latest ``L - O`` of each user and IP."""
-    logins, logouts = _rank_sides(events)
-    return logins.join(logouts, ["username", "ip", "__rank"], "left_anti").select(
+    slots = _rank_slots(events)
+    return slots.where(F.col("online_time").isNotNull() & F.col("offline_time").isNull()).select(
         "username", "ip", F.col("online_time").alias("login_time")
     )
 
