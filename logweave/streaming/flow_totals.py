@@ -18,26 +18,69 @@ def run_flow_sum_stream(stream: DataFrame, checkpoint: str, out: str, available_
     """Maintain per-phone totals of a traffic stream.
 
     The totals are Spark streaming aggregation state (checkpointed).  Each
-    micro-batch emits only the phones it changed, written to ``out/batch=N``.
-    No watermark is set, so late records are never dropped.
+    micro-batch emits only the phones it changed, written to
+    ``out/updates/batch=N``.  No watermark is set, so late records are never
+    dropped.
     """
     totals = flow_sum(flow_records(stream))
+    updates = f"{out.rstrip('/')}/updates"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        write_batch(batch, updates, batch_id)
 
     return run_to_end(totals, checkpoint, handle, output_mode="update", available_now=available_now)
 
 
+def _latest_base(spark: SparkSession, out: str) -> int | None:
+    done = [int(n[len("upto="):]) for n in files.children(spark, f"{out.rstrip('/')}/base") if n.startswith("upto=")]
+    return max(done) if done else None
+
+
 def read_stream_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The latest totals per phone among all emitted batches."""
-    updates = spark.read.parquet(out)
+    """The latest totals per phone: the newest compacted base plus later updates.
+
+    Update folders up to the base are pruned by their ``batch`` value, so the
+    read does not grow with the stream's history once it is compacted.
+    """
+    root = out.rstrip("/")
+    base_id = _latest_base(spark, root)
+    rows = ["phone", "up_flow", "down_flow", "total_flow", "batch"]
+    parts = []
+    if files.children(spark, f"{root}/updates"):
+        updates = spark.read.parquet(f"{root}/updates")
+        if base_id is not None:
+            updates = updates.where(F.col("batch") > base_id)
+        parts.append(updates.select(*rows))
+    if base_id is not None:
+        base = spark.read.parquet(f"{root}/base/upto={base_id}")
+        parts.append(base.withColumn("batch", F.lit(base_id)).select(*rows))
+    if not parts:
+        return spark.createDataFrame([], "phone string, up_flow bigint, down_flow bigint, total_flow bigint")
+    updates = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = updates.groupBy("phone").agg(
         F.max_by(F.struct("up_flow", "down_flow", "total_flow"), "batch").alias("t")
     )
     return latest.select("phone", "t.up_flow", "t.down_flow", "t.total_flow")
 
 
+def compact_stream_totals(spark: SparkSession, out: str) -> int | None:
+    """Store the current totals as ``out/base/upto=B`` (B: the newest emitted batch).
+
+    Nothing is deleted; later reads skip the update folders the base covers.
+    Returns B, or None when nothing was emitted yet.
+    """
+    root = out.rstrip("/")
+    ids = [int(n[len("batch="):]) for n in files.children(spark, f"{root}/updates") if n.startswith("batch=")]
+    if not ids:
+        return None
+    newest = max(ids)
+    if _latest_base(spark, root) == newest:
+        return newest
+    current = read_stream_totals(spark, root)
+    current.write.mode("overwrite").parquet(f"{root}/base/upto={newest}")
+    return newest
+
+
 # ------------------------------------------------------------------ daily merge
 
 def _applied_batches(spark: SparkSession, root: str) -> list[dt.date]:

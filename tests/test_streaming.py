@@ -204,3 +204,22 @@ def test_session_stream_fails_on_an_orphan_logout_when_strict(spark, scratch):
         stream_sessions.run_sessions_stream(folder_stream(spark, src, _event_schema(spark), 1),
                                             os.path.join(scratch, "ck"), os.path.join(scratch, "out"),
                                             unmatched="fail")
+
+
+def test_compacted_totals_equal_the_uncompacted_read(spark, scratch):
+    src, ckpt, out = (os.path.join(scratch, x) for x in ("src", "ckpt", "out"))
+    schema = spark.createDataFrame([], "phone string, up_flow long, down_flow long").schema
+    frames = [pd.DataFrame({"phone": [f"p{(i + j) % 4}" for j in range(10)], "up_flow": list(range(10)),
+                            "down_flow": [i] * 10}) for i in range(4)]
+    for i, frame in enumerate(frames[:2]):
+        _drop_file(src, f"t{i}.parquet", frame)
+    flow_totals.run_flow_sum_stream(folder_stream(spark, src, schema, 1), ckpt, out)
+    before = sorted(map(tuple, flow_totals.read_stream_totals(spark, out).collect()))
+    assert flow_totals.compact_stream_totals(spark, out) == 1
+    assert sorted(map(tuple, flow_totals.read_stream_totals(spark, out).collect())) == before
+    for i, frame in enumerate(frames[2:], start=2):
+        _drop_file(src, f"t{i}.parquet", frame)
+    flow_totals.run_flow_sum_stream(folder_stream(spark, src, schema, 1), ckpt, out)
+    whole = spark.createDataFrame(pd.concat(frames), "phone string, up_flow long, down_flow long")
+    want = sorted(map(tuple, flow_sum(flow_records(whole)).collect()))
+    assert sorted(map(tuple, flow_totals.read_stream_totals(spark, out).collect())) == want
