@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave import files
 from logweave.operators.joins import interval_join
 from logweave.operators.popularity import distinct_url_sessions, url_session_count
 from logweave.streaming.common import has_data, run_to_end, write_batch
@@ -84,11 +85,64 @@ def run_visit_side(visits: DataFrame, checkpoint: str, root: str, available_now:
     return run_to_end(usable, checkpoint, handle, available_now=available_now)
 
 
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    return [int(n[len("batch="):]) for n in files.children(spark, folder) if n.startswith("batch=")]
+
+
+def _latest_pairs_base(spark: SparkSession, root: str) -> tuple[int, int] | None:
+    """(sessions batch, visits batch) covered by the newest compacted base."""
+    bases = []
+    for name in files.children(spark, f"{root}/pairs_base"):
+        if name.startswith("upto="):
+            s_id, v_id = name[len("upto="):].split("_")
+            bases.append((int(s_id), int(v_id)))
+    return max(bases) if bases else None
+
+
+def _current_pairs(spark: SparkSession, root: str) -> DataFrame | None:
+    """Distinct (url, session) pairs: the newest base plus the pair batches after it."""
+    columns = ["url", *SESSION_COLUMNS]
+    parts = []
+    base = _latest_pairs_base(spark, root)
+    if base is not None:
+        parts.append(spark.read.parquet(f"{root}/pairs_base/upto={base[0]}_{base[1]}").select(*columns))
+    if has_data(spark, f"{root}/pairs"):
+        recorded = spark.read.parquet(f"{root}/pairs")
+        if base is not None:
+            recorded = recorded.where(
+                ((F.col("from") == "sessions") & (F.col("batch") > base[0]))
+                | ((F.col("from") == "visits") & (F.col("batch") > base[1]))
+            )
+        parts.append(recorded.select(*columns))
+    if not parts:
+        return None
+    pairs = parts[0]
+    for more in parts[1:]:
+        pairs = pairs.unionByName(more)
+    return pairs.distinct()
+
+
+def compact_url_pairs(spark: SparkSession, root: str) -> tuple[int, int] | None:
+    """Store the distinct pairs recorded so far as a base that later reads start from.
+
+    The base covers every pair batch written so far on each side; nothing is
+    deleted.  Returns the (sessions, visits) batch numbers it covers.
+    """
+    covered = (
+        max(_batch_ids(spark, f"{root}/pairs/from=sessions"), default=-1),
+        max(_batch_ids(spark, f"{root}/pairs/from=visits"), default=-1),
+    )
+    if covered == (-1, -1) or _latest_pairs_base(spark, root) == covered:
+        return _latest_pairs_base(spark, root)
+    _current_pairs(spark, root).write.mode("overwrite").parquet(
+        f"{root}/pairs_base/upto={covered[0]}_{covered[1]}"
+    )
+    return covered
+
+
 def read_url_counts(spark: SparkSession, root: str) -> DataFrame:
     """``(url, session_count)`` over every pair recorded so far."""
-    pairs_root = f"{root}/pairs"
-    if not has_data(spark, pairs_root):
+    pairs = _current_pairs(spark, root)
+    if pairs is None:
         return spark.createDataFrame([], "url string, session_count bigint")
-    pairs = spark.read.parquet(pairs_root).select("url", *SESSION_COLUMNS)
-    return url_session_count(pairs.distinct())
-
+    return url_session_count(pairs)

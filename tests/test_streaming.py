@@ -185,6 +185,9 @@ def test_stream_popularity_survives_a_restart_between_files(spark, scratch):
     sessions_side()
     _drop_file(visits_dir, "v.parquet", visits)
     popularity.run_visit_side(folder_stream(spark, visits_dir, visit_schema, 1), os.path.join(scratch, "ck2"), root)
+    before = sorted(map(tuple, popularity.read_url_counts(spark, root).collect()))
+    assert popularity.compact_url_pairs(spark, root) is not None
+    assert sorted(map(tuple, popularity.read_url_counts(spark, root).collect())) == before
     for i, frame in enumerate(days[2:], start=2):
         _drop_file(events_dir, f"d{i}.parquet", frame)
     sessions_side()
