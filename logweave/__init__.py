@@ -10,7 +10,11 @@ The package is organised by layer:
   session pairing, interval joins, URL popularity, data-quality checks);
 * ``sinks``      – text report writers and file maintenance jobs;
 * ``plans``      – end-to-end jobs and the named queries over a folder of tables;
-* ``streaming``  – incremental versions of the totals and session jobs.
+* ``streaming``  – incremental versions of the totals and session jobs;
+* ``config``     – session settings and the shared checkpoint folder;
+* ``files``      – folder checks on the cluster's file system.
+
+``python -m logweave`` lists and runs the named queries.
 """
 
 __version__ = "0.1.0"
