@@ -255,3 +255,26 @@ def test_parse_job_counts_and_quarantines_bad_lines(spark, scratch):
     stored = spark.read.parquet(quarantine).collect()
     assert sorted((r["line"], r["reason"]) for r in stored) == [
         ("", "too_few_fields"), ("1\t139\tm\tx\t1\t200", "bad_number")]
+
+
+def test_url_ordered_report_is_ordered_across_part_files(spark, scratch):
+    import datetime as dt2
+
+    base = dt2.datetime(2026, 3, 1)
+    rows = [(f"http://u{i % 37:02d}.example/{i % 5}", f"user{i}", f"10.0.0.{i % 9}",
+             base + dt2.timedelta(minutes=i), base + dt2.timedelta(minutes=i + 30)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "url string, username string, ip string, online_time timestamp_ntz, "
+                                     "offline_time timestamp_ntz")
+    out = os.path.join(scratch, "by_url")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    try:
+        from logweave.sinks.reports import URL_ORDER
+
+        write_report(df, out, "url_sessions", order_by=URL_ORDER)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    assert len(parts) > 1
+    urls = [line.split("\t")[0] for p in parts for line in open(os.path.join(out, p)).read().splitlines()]
+    assert len(urls) == 3000 and urls == sorted(urls)
