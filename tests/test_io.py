@@ -266,14 +266,17 @@ def test_url_ordered_report_is_ordered_across_part_files(spark, scratch):
     df = spark.createDataFrame(rows, "url string, username string, ip string, online_time timestamp_ntz, "
                                      "offline_time timestamp_ntz")
     out = os.path.join(scratch, "by_url")
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    settings = {"spark.sql.shuffle.partitions": "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {k: spark.conf.get(k) for k in settings}
     try:
         from logweave.sinks.reports import URL_ORDER
 
+        for k, v in settings.items():
+            spark.conf.set(k, v)
         write_report(df, out, "url_sessions", order_by=URL_ORDER)
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for k, v in previous.items():
+            spark.conf.set(k, v)
     parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
     assert len(parts) > 1
     urls = [line.split("\t")[0] for p in parts for line in open(os.path.join(out, p)).read().splitlines()]
