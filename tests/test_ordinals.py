@@ -9,7 +9,14 @@ def test_position_matches_a_brute_force_sort(spark):
     rng = random.Random(7)
     rows = [(f"p{i:04d}", rng.randint(0, 50)) for i in range(997)]
     df = spark.createDataFrame(rows, "phone string, total long").repartition(13)
-    got = [tuple(r) for r in with_position(df, [F.col("total").desc(), F.col("phone")]).collect()]
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked_df = with_position(df, [F.col("total").desc(), F.col("phone")])
+        got = [tuple(r) for r in ranked_df.collect()]
+        assert ranked_df.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
     want = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == [(i + 1, *r) for i, r in enumerate(want)]
 

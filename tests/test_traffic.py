@@ -118,17 +118,22 @@ def test_ranked_report_files_follow_position_order(spark, scratch):
     from logweave.plans import jobs
 
     rows = [f"{i}\t1{i % 97:010d}\tm\t{i % 13}\t{(i * 7) % 101}\t200" for i in range(2000)]
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    settings = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {k: spark.conf.get(k) for k in settings}
     try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
         result = jobs.flow_ranking_job(lines_df(spark, rows), os.path.join(scratch, "ranked"))
+        expected_rows = result.result.collect()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for k, v in previous.items():
+            spark.conf.set(k, v)
     folder = result.outputs["ranked"]
     parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    assert len(parts) > 1
     written = [line.split("\t") for p in parts for line in open(os.path.join(folder, p)).read().splitlines()]
     expected = [[r["phone"], str(r["up_flow"]), str(r["down_flow"]), str(r["total_flow"])]
-                for r in result.result.collect()]
+                for r in expected_rows]
     assert written == expected
     totals = [int(x[3]) for x in written]
     assert totals == sorted(totals, reverse=True) and len(set(totals)) == len(totals)
