@@ -30,8 +30,10 @@ def scan_text(spark: SparkSession, root: str, recursive: bool = True) -> DataFra
     )
 
 
-# Largest number of file splits whose offsets are sent to every task.
-MAX_BROADCAST_SPLITS = 2_000_000
+# Largest number of file splits whose offsets are sent to every task.  A split's
+# row (path, start, first id, offset) takes about 150 bytes, so 1M splits is about
+# 150 MB; 100 TB read in 256 MB splits is about 400k splits.
+MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def split_bound(raw: DataFrame) -> int:
