@@ -5,7 +5,9 @@ A visit at time ``t`` on IP ``a`` belongs to every session on ``a`` with
 would compare every visit of a busy shared gateway with every session on it,
 so intervals are cut into fixed time bins and the join key is ``(ip, bin)``:
 a visit lies in exactly one bin, so each match is produced once and only
-sessions overlapping the visit's bin are compared.
+sessions overlapping the visit's bin are compared.  A long session is copied
+into every bin it spans, but sessions are the small side; a second, coarser
+bin width for long sessions would need every visit keyed (and shuffled) twice.
 
 Strategies:
 
