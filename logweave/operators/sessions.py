@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logweave.functions.ordinals import neighbours, ranked
 from logweave.functions.times import time_bin
@@ -50,7 +51,11 @@ def is_login(flag: Column | str = "flag") -> Column:
 
 def _linked(events: DataFrame, order: Sequence[str], with_next: bool) -> DataFrame:
     file_col, line_col = order
-    chunk = F.struct(F.col(file_col), F.floor(F.col(line_col) / LINES_PER_CHUNK))
+    if isinstance(events.schema[line_col].dataType, StructType):
+        # An order key struct(block, index) from a one-pass text read: one chunk per file split.
+        chunk = F.struct(F.col(file_col), F.col(line_col).getField("block"))
+    else:
+        chunk = F.struct(F.col(file_col), F.floor(F.col(line_col) / LINES_PER_CHUNK))
     payload = F.struct(F.col("flag").alias("flag"), F.col("ip").alias("ip"), F.col("event_time").alias("t"))
     return neighbours(
         valid_events(events), ["username"], list(order), chunk, payload,

@@ -65,17 +65,30 @@ def number_lines(raw: DataFrame, group: str, pieces: list[str], splits: int | No
     ).drop("__first", "__base")
 
 
-def read_text_lines(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
-    """Every line of every file under ``root`` with its file path and 1-based line number.
+def read_text_lines(spark: SparkSession, root: str, recursive: bool = True, numbered: bool = True) -> DataFrame:
+    """Every line of every file under ``root`` with its file path and position.
 
     Compressed files are decoded by suffix (``.gz``, ``.bz2``, ``.deflate``).
-    A large file is read in several splits; line numbers stay exact because
-    each split's rows are numbered inside the split and shifted by the line
-    count of the earlier splits of the same file.
+    With ``numbered`` (the default) ``line_no`` is the exact 1-based line
+    number: a large file is read in several splits, each split's rows are
+    numbered inside the split and shifted by the line count of the earlier
+    splits of the same file, which takes a second, column-pruned scan.
+
+    With ``numbered=False`` the text is read once and ``line_no`` is an order
+    key ``struct(block, index)`` (split start, then position in the scan)
+    that follows file order within each file.  That is all sequence pairing
+    needs, at half the reading.
     """
     raw = scan_text(spark, root, recursive)
-    numbered = number_lines(raw, "__file", ["__block"], split_bound(raw))
-    return numbered.select(F.col("__file").alias("path"), "line_no", "line")
+    if not numbered:
+        index = F.col("__id") - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+        return raw.select(
+            F.col("__file").alias("path"),
+            F.struct(F.col("__block").alias("block"), index.alias("index")).alias("line_no"),
+            "line",
+        )
+    numbered_rows = number_lines(raw, "__file", ["__block"], split_bound(raw))
+    return numbered_rows.select(F.col("__file").alias("path"), "line_no", "line")
 
 
 def lines_under(lines: DataFrame, folder: str) -> DataFrame:

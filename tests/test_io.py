@@ -281,3 +281,31 @@ def test_url_ordered_report_is_ordered_across_part_files(spark, scratch):
     assert len(parts) > 1
     urls = [line.split("\t")[0] for p in parts for line in open(os.path.join(out, p)).read().splitlines()]
     assert len(urls) == 3000 and urls == sorted(urls)
+
+
+def test_one_pass_order_key_pairs_like_exact_line_numbers(spark, scratch):
+    from logweave.operators.sessions import sessions_by_sequence, unmatched_by_sequence
+
+    # Made-up login log, long enough to be read in many splits.
+    lines = []
+    for i in range(4000):
+        user = f"user{i % 7}"
+        minute = dt.datetime(2026, 3, 1) + dt.timedelta(minutes=i)
+        lines.append(f"{user},10.0.0.{i % 5},{minute:%Y-%m-%d %H:%M},{1 if (i // 7) % 3 else 0}")
+    _write_files(scratch, {"login/a.log": lines, "login/b.log": lines[:900]})
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        exact = parsers.parse_login_lines(read_text_lines(spark, os.path.join(scratch, "login")))
+        keyed = parsers.parse_login_lines(read_text_lines(spark, os.path.join(scratch, "login"), numbered=False))
+        order = ("path", "line_no")
+        want = sorted(map(tuple, sessions_by_sequence(exact, order=order, unmatched="drop").collect()))
+        got = sorted(map(tuple, sessions_by_sequence(keyed, order=order, unmatched="drop").collect()))
+        kinds_want = sorted((r["username"], r["event_time"], r["kind"])
+                            for r in unmatched_by_sequence(exact, order).collect())
+        kinds_got = sorted((r["username"], r["event_time"], r["kind"])
+                           for r in unmatched_by_sequence(keyed, order).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == want and len(want) > 100
+    assert kinds_got == kinds_want
