@@ -187,6 +187,11 @@ def test_rank_stages_run_end_to_end_from_text(spark, scratch):
     assert [tuple(r) for r in seq.result.collect()] == [("url1", 6), ("url2", 5), ("url3", 3)]
     joined_lines = [r["value"] for r in spark.read.text(os.path.join(scratch, "j")).collect()]
     assert len(joined_lines) == 15
+    one_pass = jobs.top_urls_by_sequence_job(
+        read_text_lines(spark, os.path.join(scratch, "logs", "login"), numbered=False),
+        read_text_lines(spark, os.path.join(scratch, "logs", "visit"), numbered=False),
+        os.path.join(scratch, "j2"), os.path.join(scratch, "t2"))
+    assert [tuple(r) for r in one_pass.result.collect()] == [("url1", 6), ("url2", 5), ("url3", 3)]
     assert [x.split("\t")[0] for x in joined_lines] == sorted(x.split("\t")[0] for x in joined_lines)
 
 
