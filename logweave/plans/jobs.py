@@ -2,7 +2,10 @@
 
 Each job takes its input as a ``(path, line_no, line)`` DataFrame (from
 :func:`logweave.sources.lines.read_text_lines` for text folders, or a stored
-line table) and output folders as arguments.  Jobs that refuse an existing
+line table) and output folders as arguments.  Reading text with
+``numbered=False`` halves the reading and is enough for every job: sequence
+pairing needs only file order, and the other jobs ignore line positions
+(a quarantine then records the order key instead of the line number).  Jobs that refuse an existing
 output folder default to ``mode='errorifexists'``; the stages of the rank
 popularity job replace their output by default, so a stage can be re-run.
 
