@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.config import scratch_path
 from logweave.llm import quality_rules as rules
 from logweave.llm import quality_trees as trees
+from logweave.llm import pieces, token_files
 from logweave.llm.labelled import fold
 from logweave.llm.statistics import document_statistics
 from logweave.sources.tables import load
@@ -34,3 +37,24 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     judged = rules.judge(statistics, rules.fit_rules(statistics, load(spark, base, "labels")))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          "kept", "rule")
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_tokens(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and the digest of the text decoded from them."""
+    model = pieces.PieceModel.load(_tokenizer("piece_bpe_32k.model", tokenizers))
+    decoded = pieces.decode_documents(pieces.encode_documents(load(spark, base, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_offsets(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's ids in token files, as read back from the files."""
+    path = scratch_path(spark, "tokens")
+    token_files.write_tokens(load(spark, base, "documents"), path, _tokenizer("byte_bpe_50k.json", tokenizers), end_id=2)
+    stored_ids = token_files.read_tokens(spark, path)
+    return stored_ids.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
