@@ -4,25 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.config import scratch_path
 from logweave.llm import quality_rules as rules
 from logweave.llm import quality_trees as trees
-from logweave.llm import pieces, token_files
+from logweave.llm import class_model, exact_dedup, mixing, near_dedup, pieces, secrets, token_files, toxicity
 from logweave.llm.labelled import fold
 from logweave.llm.statistics import document_statistics
+from logweave.llm.storage import stored
 from logweave.sources.tables import load
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` computed once into the shared scratch folder and read back."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Probability of good quality of every document, from boosted trees over its statistics."""
     statistics = stored(document_statistics(load(spark, base, "documents")), "statistics")
@@ -58,3 +52,57 @@ def token_offsets(spark: SparkSession, base: str, tokenizers: str | None = None)
     token_files.write_tokens(load(spark, base, "documents"), path, _tokenizer("byte_bpe_50k.json", tokenizers), end_id=2)
     stored_ids = token_files.read_tokens(spark, path)
     return stored_ids.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weight takes."""
+    docs = load(spark, base, "documents")
+    sizes = stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
+    return mixing.taken_words(sizes, mixing.plan_mix(sizes)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """For every document, the one that stays of all texts equal to its own but for white space."""
+    return exact_dedup.find_duplicates(load(spark, base, "documents"), scratch_path(spark, "snapshot"))
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and places of passwords, keys and random strings in every document."""
+    found = secrets.find_secrets(load(spark, base, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    # Known spans come sorted, and random ones overlap none of them.
+    every = F.array_sort(F.concat("known", "random"), lambda a, b: F.coalesce(F.nullif(a["start"] - b["start"], F.lit(0)), _rank(a) - _rank(b)))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
+                        listed(every).alias("spans"))
+
+
+def _rank(span: Column) -> Column:
+    return F.array_position(F.array(*map(F.lit, ["assign", "access", "hex", "random"])), span["kind"]).cast("int")
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that a document is toxic, from abusive terms and whether they are quoted."""
+    docs, labels = load(spark, base, "documents"), load(spark, base, "labels")
+    terms = toxicity.learn_lexicon(stored(toxicity.label_words(docs, labels), "label-words"))
+    hits = stored(toxicity.count_hits(docs, terms), "hits")
+    score = toxicity.toxic_score(toxicity.fit_weights(hits, labels))
+    return hits.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), score.alias("score"),
+                       (score >= 0.5).cast("int").alias("predicted"), *toxicity.COUNTS)
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log-probability of every document under a unigram and a class-based bigram model of four fifths of them."""
+    held_out = fold(F.col("doc_id")) == 1
+    scored = class_model.score_texts(load(spark, base, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near-duplicates of every document, named by its smallest id."""
+    return near_dedup.group_documents(load(spark, base, "documents")).drop("text_hash")

@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logweave.llm.words import (as_strings, mix, owners, slices, split_words, text_bytes, window_hashes, word_bounds)
 
@@ -119,3 +121,15 @@ def document_statistics(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(task, f"doc_id {kind}, {SCHEMA}")
+
+
+def measured_documents(docs: DataFrame) -> DataFrame:
+    """Every document as the struct ``row``, with the statistics of its text beside it, whatever its columns are called."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = measure(batch.column("text"))
+            yield pa.RecordBatch.from_pydict({"row": batch.column("row"), **{c: found[c] for c in [*COUNTS, *RATIOS]}})
+
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return rows.mapInArrow(task, StructType([rows.schema["row"], *StructType.fromDDL(SCHEMA)]))
