@@ -26,6 +26,7 @@ from logweave.llm.pieces import gather
 from logweave.llm.words import WHITE, as_strings, slices, text_bytes
 
 SHARD_TOKENS = 1 << 20
+RUN_BYTES = 1 << 14
 SHARD = """part int, first bigint, length bigint, doc_ids array<bigint>, lengths array<bigint>,
     alphabet binary, planes binary, ranks binary, zeros binary"""
 _SHARD_TYPE = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("length", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
@@ -51,16 +52,61 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return as_strings(data, starts if len(data) else np.zeros(1, np.int64)), np.searchsorted(starts, offsets)
 
 
-def encode(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row, each closed by ``end_id``, and the number of ids of each text."""
-    parts, ptr = cut_words(texts)
-    coded = parts.dictionary_encode()
-    found = [e.ids for e in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    starts = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64)
-    flat = np.fromiter((i for x in found for i in x), np.int64, starts[-1])
-    ids, begins = gather(flat, starts, coded.indices.to_numpy()) if len(parts) else (flat, np.zeros(1, np.int64))
-    ends = begins[ptr]
-    return np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
+class Encoder:
+    """A byte-level BPE tokenizer of the ``tokenizers`` library that encodes each distinct span of a batch once."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        size = self.tokenizer.get_vocab_size()
+        self.widths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])  # a letter for each byte
+
+    def _encode_all(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def spans(self, spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all (non-empty) spans in a row, and where each span's ids start.
+
+        Spans of a blank and visible characters are the bulk.  In a row they split where they
+        meet, so long runs of them are encoded at once and told apart by the width of their tokens.
+        """
+        data, offsets = text_bytes(spans)
+        seen, first = (data > 32) & (data < 127), offsets[:-1]
+        blanks = np.add.reduceat(~seen & (data < 0xC3) | (data > 0xC3), first) if len(spans) else first
+        inner = np.minimum(first + 1, len(data) - 1)
+        plain = (data[first] == 32) & (np.diff(offsets) > 1) & (seen[inner] | (data[inner] == 0xC3))
+        # Besides printable ASCII only letters of the lead byte C3 may occur: their second byte is counted too.
+        plain &= blanks == 1 + (np.add.reduceat(data == 0xC3, first) if len(spans) else 0)
+        rows, others = np.flatnonzero(plain), np.flatnonzero(~plain)
+        lengths = np.diff(offsets)
+        joined, ends = data[np.repeat(plain, lengths)], np.cumsum(lengths[rows])
+        cuts = np.unique(np.concatenate([[0], ends[np.searchsorted(ends, np.arange(RUN_BYTES, len(joined), RUN_BYTES))], [len(joined)]]))
+        runs = self._encode_all([joined[a:b].tobytes().decode() for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+        ids = np.concatenate([np.zeros(0, np.int64), *(np.array(r, np.int64) for r in runs)])
+        reached = np.cumsum(self.widths[ids])
+        last = np.searchsorted(reached, ends)
+        if len(ends) and not np.array_equal(reached[last], ends):
+            raise ValueError("the tokenizer does not split texts before blanks")
+        single = self._encode_all(spans.take(pa.array(others)).to_pylist())
+        counts = np.zeros(len(spans), np.int64)
+        counts[rows] = np.diff(np.append(-1, last))
+        counts[others] = [len(x) for x in single]
+        starts = np.concatenate([[0], np.cumsum(counts)])
+        flat = np.zeros(starts[-1], np.int64)
+        of_plain = np.repeat(plain, counts)
+        flat[of_plain] = ids
+        flat[~of_plain] = np.fromiter((i for x in single for i in x), np.int64)
+        return flat, starts
+
+    def texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, each closed by ``end_id``, and the number of ids of each text."""
+        parts, ptr = cut_words(texts)
+        coded = parts.dictionary_encode()
+        ids, begins = gather(*self.spans(coded.dictionary), coded.indices.to_numpy())
+        ends = begins[ptr]
+        return np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_tokens: int = SHARD_TOKENS) -> None:
@@ -69,10 +115,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, s
         definition = file.read()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        from tokenizers import Tokenizer
-
-        tokenizer, part, first = Tokenizer.from_str(definition), TaskContext.get().partitionId(), 0
+        encoder, part, first = Encoder(definition), TaskContext.get().partitionId(), 0
         ids, doc_ids, lengths = [], [], []
 
         def shard() -> pa.RecordBatch:
@@ -82,7 +125,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, s
             return pa.RecordBatch.from_pylist([row], _SHARD_TYPE)
 
         for batch in slices(batches):
-            found, sizes = encode(tokenizer, batch.column("text"), end_id)
+            found, sizes = encoder.texts(batch.column("text"), end_id)
             ends = np.concatenate([[0], np.cumsum(sizes)])
             at = 0
             while at < len(sizes):
@@ -126,10 +169,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     "start": value["first"].as_py() + ends[:-1], "n_tokens": lengths, "ids": ids.cast(pa.binary())})
 
     docs = shards.mapInArrow(task, "part int, doc_id bigint, start bigint, n_tokens bigint, ids binary")
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per written partition
+    # One row per partition that was written: few enough for one task and to broadcast.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (shards.groupBy("part").agg(F.sum("length").alias("length"))
                .select("part", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset")))
-    return docs.join(offsets, "part").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")
+    return docs.join(F.broadcast(offsets), "part").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 
 def _shard_values(batch: pa.RecordBatch) -> Iterator[wavelet.Wavelet]:
