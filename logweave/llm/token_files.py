@@ -27,6 +27,9 @@ from logweave.llm.words import WHITE, as_strings, slices, text_bytes
 
 SHARD_TOKENS = 1 << 20
 RUN_BYTES = 1 << 14
+STOP, LETTER = np.zeros(256, bool), np.zeros(256, bool)
+STOP[list(b".,;:!?")] = True
+LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
 SHARD = """part int, first bigint, length bigint, doc_ids array<bigint>, lengths array<bigint>,
     alphabet binary, planes binary, ranks binary, zeros binary"""
 _SHARD_TYPE = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("length", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
@@ -37,7 +40,7 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Spans that the split pattern of byte-level BPE never joins, and the index of each text's first span.
 
     White space after a visible character always begins a new token, and so does
-    a visible character after a single line break.  Only characters that are surely
+    a visible character after a single line break, or a stop after a letter.  Only characters that are surely
     visible count: printable ASCII and the letters encoded with the lead byte C3.
     """
     data, offsets = text_bytes(texts)
@@ -47,6 +50,9 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     begins = np.zeros(len(data) + 1, bool)
     begins[1:-1] = WHITE[data[1:]] & shown[:-1]
     begins[2:-1] |= seen[2:] & (data[1:-1] == 10) & shown[:-2]
+    letter = LETTER[data]
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # all of C3 but the signs × and ÷
+    begins[1:-1] |= STOP[data[1:]] & letter[:-1]
     begins[offsets] = True
     starts = np.flatnonzero(begins)
     return as_strings(data, starts if len(data) else np.zeros(1, np.int64)), np.searchsorted(starts, offsets)
