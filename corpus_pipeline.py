@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Token ids of every document, and the text decoded from them."""
     model = pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    decoded = pieces.decode_documents(pieces.encode_documents(docs, model), model)
+    decoded = pieces.round_trip(docs, model)
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", F.col("decoded").alias("text"))
 
 

@@ -260,3 +260,15 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "ids": ids, "decoded": decode(model, ids)})
 
     return encoded.select("doc_id", "ids").mapInArrow(task, f"doc_id {kind}, ids array<int>, decoded string")
+
+
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``(doc_id, ids, decoded)``: the ids of every whole text and the text decoded from them, in one pass."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            ids = encode(model, batch.column("text"))
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "ids": ids, "decoded": decode(model, ids)})
+
+    return docs.select("doc_id", "text").mapInArrow(task, f"doc_id {kind}, ids array<int>, decoded string")

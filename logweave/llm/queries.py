@@ -40,7 +40,7 @@ def _tokenizer(name: str, folder: str | None) -> str:
 def piece_tokens(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
     """Number and digest of every document's SentencePiece ids, and the digest of the text decoded from them."""
     model = pieces.PieceModel.load(_tokenizer("piece_bpe_32k.model", tokenizers))
-    decoded = pieces.decode_documents(pieces.encode_documents(load(spark, base, "documents"), model), model)
+    decoded = pieces.round_trip(load(spark, base, "documents"), model)
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -126,10 +126,13 @@ def document_statistics(docs: DataFrame) -> DataFrame:
 def measured_documents(docs: DataFrame) -> DataFrame:
     """Every document as the struct ``row``, with the statistics of its text beside it, whatever its columns are called."""
 
+    def text(batch: pa.RecordBatch) -> pa.Array:
+        return batch.column("row").field("text")
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = measure(batch.column("text"))
+        for batch in slices(batches, text):
+            found = measure(text(batch))
             yield pa.RecordBatch.from_pydict({"row": batch.column("row"), **{c: found[c] for c in [*COUNTS, *RATIOS]}})
 
-    rows = docs.select(F.struct("*").alias("row"), "text")
+    rows = docs.select(F.struct("*").alias("row"))
     return rows.mapInArrow(task, StructType([rows.schema["row"], *StructType.fromDDL(SCHEMA)]))

@@ -27,6 +27,7 @@ from logweave.llm.words import WHITE, as_strings, slices, text_bytes
 
 SHARD_TOKENS = 1 << 20
 RUN_BYTES = 1 << 14
+SLICE_BYTES = 16 << 20  # the more text at once, the fewer distinct words are encoded again
 STOP, LETTER = np.zeros(256, bool), np.zeros(256, bool)
 STOP[list(b".,;:!?")] = True
 LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
@@ -130,7 +131,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, s
                    "lengths": np.concatenate(lengths).tolist(), **packed}
             return pa.RecordBatch.from_pylist([row], _SHARD_TYPE)
 
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             found, sizes = encoder.texts(batch.column("text"), end_id)
             ends = np.concatenate([[0], np.cumsum(sizes)])
             at = 0

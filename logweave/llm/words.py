@@ -13,16 +13,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-WORD = r"[^\x20\x09-\x0D]+"
-WORDS_OR_NONE = "coalesce(regexp_count(text, '[^\\\\x20\\\\x09-\\\\x0D]+'), 0)"
-
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
 # Texts are handled in slices of about this many bytes, so a task's memory does not follow the batch size.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 class Words(NamedTuple):
@@ -76,16 +73,17 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(encoded.indices.to_numpy(), encoded.dictionary, ptr)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows whose texts hold about ``SLICE_BYTES``; one longer text stays whole."""
+def slices(batches: Iterator[pa.RecordBatch], texts=lambda batch: batch.column("text"),
+           size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows whose ``texts`` hold about ``size`` bytes; one longer text stays whole."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts(batch)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
         while at < batch.num_rows:
             before = sizes[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
+            end = max(at + 1, int(np.searchsorted(sizes, before + size, "right")))
             yield batch.slice(at, end - at)
             at = end
 
