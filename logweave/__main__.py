@@ -2,6 +2,7 @@
 
     python -m logweave list
     python -m logweave run top_urls_by_sequence --tables /warehouse/logs --out /reports/top10
+    python -m logweave job flow_sum_job lines=/logs/flow out=/reports/totals
     spark-submit --py-files logweave.zip logweave/__main__.py run flow_sum --tables ... --out ...
 
 The result is written as Parquet (or ``--format csv``/``json``) to ``--out``,
@@ -14,7 +15,8 @@ import argparse
 import inspect
 import sys
 
-from logweave.plans import queries
+from logweave.plans import jobs, queries
+from logweave.sources.lines import read_text_lines
 
 HELPERS = {"sequence_sessions", "rank_sessions", "sequence_join", "rank_join"}
 
@@ -27,6 +29,32 @@ def named_queries() -> dict:
     }
 
 
+def text_jobs() -> dict:
+    """Name -> function of every job over raw text lines."""
+    return {name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction) if name.endswith("_job")}
+
+
+def run_text_job(spark, name: str, values: list[str]) -> dict[str, str]:
+    """Run a job with ``parameter=value`` pairs; returns its output folders.
+
+    Parameters that take lines are folders of text files, read in file order;
+    ``prefix_buckets`` is a Parquet table.
+    """
+    given = dict(v.split("=", 1) for v in values)
+    parameters = inspect.signature(text_jobs()[name]).parameters
+    missing = [p for p in parameters.values() if p.default is p.empty and p.name not in given]
+    if missing or given.keys() - parameters.keys():
+        raise ValueError(f"{name} takes {', '.join(parameters)}")
+    for key, value in given.items():
+        if key == "prefix_buckets":
+            given[key] = spark.read.parquet(value)
+        elif key.endswith("lines"):
+            given[key] = read_text_lines(spark, value)
+        elif isinstance(parameters[key].default, int):
+            given[key] = int(value)
+    return text_jobs()[name](**given).outputs
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="logweave", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -37,12 +65,21 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="folder to write the result to")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--overwrite", action="store_true")
+    job = sub.add_parser("job", help="run one job over folders of raw text files")
+    job.add_argument("name", choices=sorted(text_jobs()))
+    job.add_argument("values", nargs="+", metavar="parameter=value", help="for example lines=/logs/flow out=/reports/totals")
     args = parser.parse_args(argv)
     available = named_queries()
     if args.command == "list":
         for name, fn in sorted(available.items()):
             print(f"{name}: {(inspect.getdoc(fn) or '').splitlines()[0]}")
         return 0
+    if args.command == "job":
+        from logweave.config import build_session
+
+        for name, folder in run_text_job(build_session(), args.name, args.values).items():
+            print(f"{name}: {folder}")
+        return 0
     if args.name not in available:
         parser.error(f"unknown query {args.name!r}; see 'python -m logweave list'")
     from logweave.config import build_session

@@ -27,3 +27,9 @@ def children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
+def finished(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names under ``path`` that start with ``prefix`` and were written to the end."""
+    names = [name for name in children(spark, path) if name.startswith(prefix)]
+    return [name for name in names if exists(spark, f"{path}/{name}/_SUCCESS")]

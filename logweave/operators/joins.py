@@ -5,9 +5,10 @@ A visit at time ``t`` on IP ``a`` belongs to every session on ``a`` with
 would compare every visit of a busy shared gateway with every session on it,
 so intervals are cut into fixed time bins and the join key is ``(ip, bin)``:
 a visit lies in exactly one bin, so each match is produced once and only
-sessions overlapping the visit's bin are compared.  A long session is copied
-into every bin it spans, but sessions are the small side; a second, coarser
-bin width for long sessions would need every visit keyed (and shuffled) twice.
+sessions overlapping the visit's bin are compared.  Sessions are first clipped to
+the time range of the visits.  One that spans more than a day is then cut into days
+instead of hours, and visits carry a key of each width, so a session has at most 25
+copies, or one for each day that has visits.
 
 Strategies:
 
@@ -31,14 +32,24 @@ STRATEGIES = ("auto", "broadcast", "shuffle")
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 
-def bin_intervals(intervals: DataFrame, start: str, end: str, bin_hours: int = 1) -> DataFrame:
-    """One row per (interval, time bin it overlaps), as ``__bin``.
+def bin_intervals(intervals: DataFrame, start: str, end: str, within: tuple | None = None, bin_hours: int = 1,
+                  long_hours: int = 24) -> DataFrame:
+    """One row per (interval, time bin it overlaps), with the bin's ``__width`` in hours and its number ``__bin``.
 
-    Intervals with ``end <= start`` contain no point and are removed first.
+    Intervals with ``end <= start`` contain no point and are removed first, as are
+    those outside ``within``, the earliest and latest time of the points.
     """
     valid = intervals.where(F.col(end) > F.col(start))
-    bins = F.sequence(time_bin(F.col(start), bin_hours), time_bin(F.col(end), bin_hours))
-    return valid.withColumn("__bin", F.explode(bins))
+    low, high = F.col(start), F.col(end)
+    if within is not None:
+        first, last = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in within)
+        valid = valid.where((low < last) & (high > first))
+        low, high = F.greatest(low, first), F.least(high, last)
+    is_long = time_bin(high, bin_hours) - time_bin(low, bin_hours) > long_hours // bin_hours
+    bins = F.when(is_long, F.sequence(time_bin(low, long_hours), time_bin(high, long_hours))).otherwise(
+        F.sequence(time_bin(low, bin_hours), time_bin(high, bin_hours)))
+    sized = valid.withColumn("__width", F.when(is_long, long_hours).otherwise(bin_hours))
+    return sized.withColumn("__bin", F.explode(bins))
 
 
 def _row_bytes(df: DataFrame):
@@ -81,24 +92,30 @@ def interval_join(
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}, got {strategy!r}")
     keep = [c for c in intervals.columns if c != on]
-    binned = bin_intervals(intervals, start, end, bin_hours).select(
-        F.col(on).alias("__on"), "__bin", *keep
+    range_of = points.agg(F.min(at), F.max(at)).first()
+    within = None if range_of[0] is None else tuple(range_of)
+    binned = bin_intervals(intervals, start, end, within, bin_hours).select(
+        F.col(on).alias("__on"), "__width", "__bin", *keep
     )
     if strategy == "broadcast":
         binned, measured = materialize_measured(binned)
         binned = F.broadcast(binned) if measured <= broadcast_limit_bytes else binned.hint("merge")
     elif strategy == "shuffle":
         binned = binned.hint("merge")
-    p = points.where(F.col(at).isNotNull()).withColumn("__pbin", time_bin(F.col(at), bin_hours))
-    cond = (
-        (p[on] == binned["__on"])
-        & (p["__pbin"] == binned["__bin"])
-        & (p[at] > binned[start])
-        & (p[at] < binned[end])
-    )
-    joined = p.join(binned, cond, how)
+    timed = points.where(F.col(at).isNotNull())
+    keys = [F.struct(F.lit(w).alias("__pwidth"), time_bin(F.col(at), w).alias("__pbin")) for w in (bin_hours, 24)]
+
+    def matches(p: DataFrame):
+        return ((p[on] == binned["__on"]) & (p["__pwidth"] == binned["__width"]) & (p["__pbin"] == binned["__bin"])
+                & (p[at] > binned[start]) & (p[at] < binned[end]))
+
     if how == "left_anti":
-        return joined.select(*points.columns)
+        for key in keys:  # a point must be free of short and of long intervals
+            keyed = timed.select("*", F.inline(F.array(key)))
+            timed = keyed.join(binned, matches(keyed), how).select(*points.columns)
+        return timed
+    p = timed.select("*", F.inline(F.array(*keys)))
+    joined = p.join(binned, matches(p), how)
     return joined.select(*[p[c] for c in points.columns], *[binned[c] for c in keep])
 
 

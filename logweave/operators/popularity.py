@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.operators.joins import interval_join
+
 URL_SESSION_COLUMNS = ["url", "username", "ip", "online_time", "offline_time"]
 
 
@@ -89,3 +91,14 @@ def top_urls(
         paired = sessions.sessions_by_rank(login_events, unmatched=unmatched)
         counts = url_user_session_count(joins.interval_join(points, paired, strategy="shuffle"))
     return ranking.top_n(counts, n)
+
+
+def visits_per_session(visits: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Every distinct session with its number of attributed ``visits`` and of their distinct ``urls``.
+
+    Matches are first counted by session and URL, so a busy session is spread over many tasks.
+    """
+    keys = ["username", "ip", "online_time", "offline_time"]
+    found = interval_join(visits.select("ip", "access_time", "url"), sessions).groupBy(*keys, "url").count()
+    rows = found.unionByName(sessions.select(*keys, F.lit(None).cast("string").alias("url"), F.lit(0).cast("bigint").alias("count")))
+    return rows.groupBy(*keys).agg(F.sum("count").alias("visits"), F.count("url").alias("urls"))

@@ -63,6 +63,14 @@ def _linked(events: DataFrame, order: Sequence[str], with_next: bool) -> DataFra
     )
 
 
+def _or_fail(wrong: Column, message: Column, paired: Column, session: Column) -> Column:
+    """The sessions of a row as an array, or a failure.
+
+    Later filters work on what comes out of the array, so none can remove the row before it fails.
+    """
+    return F.when(wrong, F.raise_error(message)).when(paired, F.array(session))
+
+
 def _orphan_logout() -> Column:
     return ~is_login() & (F.col("prev").isNull() | ~is_login("prev.flag"))
 
@@ -79,16 +87,14 @@ def sessions_by_sequence(
     _check_mode(unmatched)
     linked = _linked(events, order, with_next=False)
     closes = ~is_login() & is_login("prev.flag")
-    keep = closes
+    session = F.struct("username", F.col("prev.ip").alias("ip"), F.col("prev.t").alias("online_time"),
+                       F.col("event_time").alias("offline_time"))
     if unmatched == "fail":
         message = F.concat(F.lit("logout without an open login: user "), F.col("username"),
                            F.lit(" at "), F.col(order[0]).cast("string"), F.lit(":"),
                            F.col(order[1]).cast("string"))
-        keep = F.when(_orphan_logout(), F.raise_error(message)).otherwise(F.coalesce(closes, F.lit(False)))
-    return linked.where(keep).select(
-        "username", F.col("prev.ip").alias("ip"), F.col("prev.t").alias("online_time"),
-        F.col("event_time").alias("offline_time"),
-    )
+        return linked.select(F.inline(_or_fail(_orphan_logout(), message, closes, session)))
+    return linked.where(closes).select(F.inline(F.array(session)))
 
 
 def unmatched_by_sequence(events: DataFrame, order: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
@@ -136,13 +142,12 @@ def sessions_by_rank(events: DataFrame, unmatched: str = "fail") -> DataFrame:
     _check_mode(unmatched)
     slots = _rank_slots(events)
     paired = F.col("online_time").isNotNull() & F.col("offline_time").isNotNull()
-    keep = paired
     if unmatched == "fail":
         message = F.concat(F.lit("login never closed by rank: user "), F.col("username"),
                            F.lit(" on "), F.col("ip"), F.lit(" at "), F.col("online_time").cast("string"))
-        keep = F.when(F.col("online_time").isNotNull() & F.col("offline_time").isNull(),
-                      F.raise_error(message)).otherwise(paired)
-    return slots.where(keep).select(*SESSION_COLUMNS)
+        surplus = F.col("online_time").isNotNull() & F.col("offline_time").isNull()
+        return slots.select(F.inline(_or_fail(surplus, message, paired, F.struct(*SESSION_COLUMNS))))
+    return slots.where(paired).select(*SESSION_COLUMNS)
 
 
 def surplus_logins_by_rank(events: DataFrame) -> DataFrame:

@@ -325,6 +325,18 @@ RECORD_COUNTERS = (
     f"count(*) FILTER (WHERE ({FLOW_REASON}) IS NOT NULL) FROM ({FLOW_LINES}))"
 )
 
+RECORD_COUNTERS_LOGIN = (
+    "SELECT 'login' AS counter_group, counter, n::BIGINT AS n FROM (SELECT 'normal' AS counter, "
+    f"count(*) FILTER (WHERE ({LOGIN_REASON}) IS NULL) AS n FROM ({LOGIN_LINES}) UNION ALL SELECT 'malformed', "
+    f"count(*) FILTER (WHERE ({LOGIN_REASON}) IS NOT NULL) FROM ({LOGIN_LINES}))"
+)
+
+SESSION_VISIT_COUNTS = (
+    "SELECT s.username, s.ip, s.online_time, s.offline_time, count(v.url)::BIGINT AS visits, "
+    f"count(DISTINCT v.url)::BIGINT AS urls FROM (SELECT DISTINCT * FROM ({SEQ_SESSIONS})) s LEFT JOIN ({VISITS}) v "
+    "ON s.ip = v.ip AND v.access_time > s.online_time AND v.access_time < s.offline_time GROUP BY ALL"
+)
+
 TOKEN_COUNT = (
     "SELECT token, count(*)::BIGINT AS n FROM (SELECT unnest(CASE WHEN line = '' THEN [''] "
     "WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[] "

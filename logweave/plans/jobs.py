@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from logweave import files
 from logweave.config import materialize
 from logweave.operators import joins, popularity, ranking, sessions, traffic
 from logweave.sinks.reports import URL_ORDER, write_by_bucket, write_quarantine, write_report
@@ -119,6 +120,8 @@ def read_bucketed_totals(spark: SparkSession, folder: str) -> DataFrame:
     The lines were validated when written (no field holds a tab), so each
     splits into exactly its four fields; the bucket comes from the folder name.
     """
+    if not any(name.startswith("bucket=") for name in files.children(spark, folder)):
+        return spark.createDataFrame([], "phone string, up_flow bigint, down_flow bigint, total_flow bigint, bucket int")
     written = spark.read.text(folder)
     fields = F.split(F.col("value"), "\t")
     return written.select(
@@ -136,6 +139,13 @@ def topk_job(lines: DataFrame, out: str, k: int = 3, mode: str = "errorifexists"
     return JobResult(top, {"topk": out})
 
 
+def count_login_lines_job(lines: DataFrame, out: str, mode: str = "errorifexists") -> JobResult:
+    """Parse raw login lines into events (Parquet), counting normal and malformed lines as they are written."""
+    counters = Observation("login")
+    parsers.parse_login_lines(lines, counters=counters).write.mode(mode).parquet(out)
+    return JobResult(lines.sparkSession.read.parquet(out), {"events": out}, {k: int(v) for k, v in counters.get.items()})
+
+
 # ------------------------------------------------------------------ popularity by sequence
 
 def _sequence_join(login_lines: DataFrame, visit_lines: DataFrame, unmatched: str) -> DataFrame:
@@ -159,7 +169,7 @@ def url_top10_job(lines: DataFrame, out: str, n: int = 10, mode: str = "errorife
     """The ``n`` URLs with the most distinct sessions in an earlier URL-session report."""
     pairs = parsers.parse_url_sessions_report(lines)
     counts = popularity.url_session_count(popularity.distinct_url_sessions(pairs))
-    top = ranking.top_n(counts, n)
+    top = materialize(ranking.top_n(counts, n))
     write_report(top, out, "url_counts", mode, order_by=[F.col("session_count").desc(), "url"])
     return JobResult(top, {"top": out})
 
@@ -179,7 +189,7 @@ def top_urls_by_sequence_job(
     """
     joined = url_join_report_job(login_lines, visit_lines, join_out, mode, unmatched).result
     counts = popularity.url_session_count(popularity.distinct_url_sessions(joined))
-    top = ranking.top_n(counts, n)
+    top = materialize(ranking.top_n(counts, n))
     write_report(top, top_out, "url_counts", mode, order_by=[F.col("session_count").desc(), "url"])
     return JobResult(top, {"joined": join_out, "top": top_out})
 
@@ -225,7 +235,7 @@ def url_access_counter_job(lines: DataFrame, out: str, mode: str = "overwrite")
 
 def url_top_n_job(lines: DataFrame, out: str, n: int = 2, mode: str = "overwrite") -> JobResult:
     """The ``n`` highest rows of an earlier URL count report; write ``url,count`` lines."""
-    top = ranking.top_n(parsers.parse_url_counts_report(lines), n).select("url", "session_count")
+    top = materialize(ranking.top_n(parsers.parse_url_counts_report(lines), n).select("url", "session_count"))
     write_report(top, out, "url_top", mode, order_by=[F.col("session_count").desc(), "url"])
     return JobResult(top, {"top": out})
 

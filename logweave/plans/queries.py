@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.config import scratch_path
+from logweave.config import materialize, scratch_path
 from logweave.operators import joins, popularity, quality, ranking, sessions, traffic
 from logweave.plans import jobs
 from logweave.sinks import maintenance
@@ -303,7 +303,8 @@ def normalize_log_times_lenient(spark: SparkSession, base: str) -> DataFrame:
 def _quarantined(spark: SparkSession, rejected: DataFrame, name: str) -> DataFrame:
     out = scratch_path(spark, name)
     write_quarantine(rejected, out)
-    return spark.read.parquet(out).select("path", "line_no", "line", F.col("reason").cast("string"))
+    # A clean log leaves no files to take a schema from.
+    return spark.read.schema("path string, line_no bigint, line string, reason string").parquet(out)
 
 
 def malformed_traffic_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -325,6 +326,19 @@ def record_counters(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "counter_group string, counter string, n bigint")
 
 
+def record_counters_login(spark: SparkSession, base: str) -> DataFrame:
+    """Normal and malformed login line counters, collected while the parse job writes its events."""
+    result = jobs.count_login_lines_job(tables.log_lines(spark, base, LOGIN_LOGS), scratch_path(spark, "events"))
+    rows = [("login", name, result.counters[name]) for name in ("normal", "malformed")]
+    return spark.createDataFrame(rows, "counter_group string, counter string, n bigint")
+
+
+def session_visit_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Visits and distinct URLs of every sequence session, also of those without any."""
+    by_sequence = sessions.sessions_by_sequence(tables.login_events(spark, base), unmatched="drop").distinct()
+    return popularity.visits_per_session(tables.page_visits(spark, base), materialize(by_sequence))
+
+
 def token_count(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of every comma-separated token in the login and visit logs."""
     lines = tables.log_lines(spark, base).where(

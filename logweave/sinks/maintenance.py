@@ -19,7 +19,7 @@ def recompress_logs(lines: DataFrame, dst: str, codec: str = "gzip", mode: str =
     Each source file becomes the folder ``source=<path>`` holding part files
     with the codec suffix.  Rows are range-partitioned by ``(path, line_no)``,
     so a large file is compressed by several tasks, each writing one
-    consecutive run of its lines; reading the parts in name order restores it.
+    consecutive run of its lines; reading the parts by number restores it.
     """
     if codec not in CODECS:
         raise ValueError(f"codec must be one of {sorted(CODECS)}, got {codec!r}")
@@ -36,13 +36,16 @@ def recompress_logs(lines: DataFrame, dst: str, codec: str = "gzip", mode: str =
 def read_recompressed(spark: SparkSession, root: str) -> DataFrame:
     """``(path, line_no, line)`` of the source files written by :func:`recompress_logs`.
 
-    Files are decoded by suffix.  The parts of one source are taken in name
-    order, which is the order they were written in.
+    Files are decoded by suffix.  The parts of one source are taken by number,
+    the order they were written in; beyond 100,000 parts names sort differently.
     """
     from logweave.sources.lines import number_lines, scan_text, split_bound
 
     raw = scan_text(spark, root, recursive=False)
-    numbered = number_lines(raw, "source", ["__file", "__block"], split_bound(raw))
+    splits = split_bound(raw)
+    part = F.regexp_extract("__file", r"/part-(\d+)[^/]*$", 1)
+    raw = raw.withColumn("__part", part.try_cast("bigint"))
+    numbered = number_lines(raw, "source", ["__part", "__file", "__block"], splits)
     return numbered.select(F.col("source").alias("path"), "line_no", "line")
 
 

@@ -30,9 +30,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from logweave.config import materialize
 from logweave.functions.times import format_minute
 
+# Names of part files sort by number up to part-99999.
+MAX_PARTS = 100_000
 MODES = ("errorifexists", "overwrite")
 # URL order with the session as tie-break: lines stay in URL order, and the
 # rows of one very popular URL can still be spread over several writer tasks.
@@ -97,14 +98,15 @@ def write_report(
 
     ``mode='errorifexists'`` refuses an existing folder, ``'overwrite'``
     replaces it.  With ``order_by``, part files hold consecutive ranges in
-    that order (read them in name order).  A global sort samples its input
-    before shuffling it, so the rows are computed once into the checkpoint
-    folder first instead of evaluating the whole plan twice.
+    that order (read them in name order, which holds up to ``MAX_PARTS`` files).
+    The sort samples its input first; shuffles below it run only once.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     if order_by:
-        df = materialize(df).orderBy(*order_by)
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.orderBy(*order_by) if parts <= MAX_PARTS else (
+            df.repartitionByRange(MAX_PARTS, *order_by).sortWithinPartitions(*order_by))
     writer = render(df, layout).write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)

@@ -74,11 +74,14 @@ def _keep(
         )
     ok = reason.isNull()
     if on_error == "fail":
+        # The row and the failure come from one generator: a later step that needs a column
+        # to be present cannot drop the bad line before it is seen.
         message = F.concat(
             F.lit(f"malformed {what} line "), F.col("path"), F.lit(":"),
             F.col("line_no").cast("string"), F.lit(" ("), reason, F.lit(")"),
         )
-        ok = F.when(ok, F.lit(True)).otherwise(F.raise_error(message))
+        rows = F.when(ok, F.array(F.struct(*df.columns))).otherwise(F.raise_error(message))
+        return df.select(F.inline(rows))
     return df.where(ok)
 
 
@@ -169,12 +172,13 @@ def login_fields(lines: DataFrame, lenient: bool = False) -> DataFrame:
     ))
 
 
-def parse_login_lines(lines: DataFrame, on_error: str = "drop", lenient: bool = False) -> DataFrame:
+def parse_login_lines(lines: DataFrame, on_error: str = "drop", lenient: bool = False,
+                      counters: Observation | None = None) -> DataFrame:
     """Login events ``(path, line_no, username, ip, event_time, flag)``.
 
     ``(path, line_no)`` is the file order used by sequence pairing.
     """
-    return _keep(login_fields(lines, lenient), on_error, "login").select(
+    return _keep(login_fields(lines, lenient), on_error, "login", counters).select(
         "path", "line_no", "username", "ip", "event_time", "flag"
     )
 

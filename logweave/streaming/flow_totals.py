@@ -32,7 +32,7 @@ def run_flow_sum_stream(stream: DataFrame, checkpoint: str, out: str, available_
 
 
 def _latest_base(spark: SparkSession, out: str) -> int | None:
-    done = [int(n[len("upto="):]) for n in files.children(spark, f"{out.rstrip('/')}/base") if n.startswith("upto=")]
+    done = [int(n[len("upto="):]) for n in files.finished(spark, f"{out.rstrip('/')}/base", "upto=")]
     return max(done) if done else None
 
 
@@ -83,70 +83,74 @@ def compact_stream_totals(spark: SparkSession, out: str) -> int | None:
 
 # ------------------------------------------------------------------ daily merge
 
-def _applied_batches(spark: SparkSession, root: str) -> list[dt.date]:
-    """Dates whose merged version was completely written under ``root``."""
-    done = [
-        name[len("batch="):] for name in files.children(spark, root)
-        if name.startswith("batch=") and files.exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS")
-    ]
-    return sorted(dt.date.fromisoformat(d) for d in done)
+# Totals with what they were before the newest day, so that day can be read again.
+MERGED = ["phone", "up_flow", "down_flow", "total_flow", "last_batch"]
+
+
+def _versions(spark: SparkSession, root: str) -> list[tuple[dt.date, int]]:
+    """Newest day and run number of every merged version, finished or not, under ``root``."""
+    names = [n[len("batch="):].partition(".") for n in files.children(spark, root) if n.startswith("batch=")]
+    return sorted((dt.date.fromisoformat(day), int(run or 0)) for day, _, run in names)
+
+
+def _version_folder(root: str, version: tuple[dt.date, int]) -> str:
+    day, run = version
+    return batch_folder(root, f"{day.isoformat()}.{run}" if run else day.isoformat())
+
+
+def _latest_version(spark: SparkSession, root: str) -> tuple[dt.date, int] | None:
+    done = [v for v in _versions(spark, root) if files.exists(spark, f"{_version_folder(root, v)}/_SUCCESS")]
+    return done[-1] if done else None
 
 
 def merge_daily_totals(traffic_log: DataFrame, root: str, stop_after: int | None = None) -> dt.date | None:
-    """Merge each ingest day of ``traffic_log`` into the totals table under ``root``.
-
-    Days are applied in date order: each adds its per-phone sums to the
-    existing phones, inserts new phones, and sets ``last_batch`` of the phones
-    it touched.  A run applies every pending day (at most ``stop_after``) and
-    stores the table as it stands after the last of them as ``root/batch=d``.
-    Days up to the latest stored version count as applied, so re-running is a
-    no-op and a stopped run resumes at the first unapplied day.  Returns the
-    last applied day.
-
-    Adding day sums one after another equals adding their total, so all
-    pending days are merged by one aggregation and one upsert: the source is
-    read once, and the work grows with the new rows plus the number of phones.
+    """Merge the ingest days of ``traffic_log`` into the totals table under ``root``.
+
+    A version of the table holds each phone's totals as of its newest day and,
+    beside them, those before that day.  The next run starts from the latter and
+    reads the newest day again, with all later ones, so rows that arrive late on a
+    day already merged count once and a repeated run changes nothing.  Earlier days
+    are closed.  A run adds at most ``stop_after`` new days.  Returns the newest day.
+
+    The work grows with the new rows plus the number of phones.  Every run writes a
+    folder of its own, ``root/batch=<day>`` or ``root/batch=<day>.<run>``.
     """
     spark = traffic_log.sparkSession
-    applied = _applied_batches(spark, root)
-    last = applied[-1] if applied else None
+    latest = _latest_version(spark, root)
     records = flow_records(traffic_log).withColumn("day", F.to_date("ingest_ts"))
-    if last is not None:
-        start = F.lit(f"{(last + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
-        records = records.where(F.col("ingest_ts") >= start)
+    if latest:
+        records = records.where(F.col("ingest_ts") >= F.lit(f"{latest[0].isoformat()} 00:00:00").cast("timestamp_ntz"))
     daily = materialize(records.groupBy("day", "phone").agg(
         F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow")
     ))
     # One row per pending calendar day: bounded by the number of days, not by the data.
-    days = sorted(r["day"] for r in daily.select("day").distinct().collect())
-    if stop_after is not None:
-        days = days[:stop_after]
-    if not days:
-        return last
-    changes = daily.where(F.col("day") <= F.lit(days[-1].isoformat()).cast("date")).groupBy("phone").agg(
-        F.sum("up_flow").alias("d_up"), F.sum("down_flow").alias("d_down"), F.max("day").alias("d_last")
-    )
-    if last is None:
-        merged = changes.select(
-            "phone", F.col("d_up").alias("up_flow"), F.col("d_down").alias("down_flow"),
-            F.col("d_last").alias("last_batch"),
-        )
-    else:
-        previous = spark.read.parquet(batch_folder(root, last.isoformat()))
-        merged = previous.join(changes, "phone", "full_outer").select(
-            "phone",
-            (F.coalesce("up_flow", F.lit(0)) + F.coalesce("d_up", F.lit(0))).alias("up_flow"),
-            (F.coalesce("down_flow", F.lit(0)) + F.coalesce("d_down", F.lit(0))).alias("down_flow"),
-            F.coalesce("d_last", "last_batch").alias("last_batch"),
-        )
-    table = with_total_flow(merged).select("phone", "up_flow", "down_flow", "total_flow", "last_batch")
-    table.write.mode("overwrite").parquet(batch_folder(root, days[-1].isoformat()))
-    return days[-1]
+    days = sorted(r["day"] for r in daily.select("day").distinct().collect() if r["day"])
+    new_days = [d for d in days if not latest or d > latest[0]][:stop_after]
+    if not new_days and not (latest and latest[0] in days):
+        return latest[0] if latest else None
+    newest = new_days[-1] if new_days else latest[0]
+    is_newest = F.col("day") == F.lit(newest.isoformat()).cast("date")
+    parts = daily.where(F.col("day") <= F.lit(newest.isoformat()).cast("date")).select(
+        "phone", "up_flow", "down_flow", F.col("day").alias("last_batch"), (~is_newest).alias("closed"))
+    if latest:
+        before = spark.read.parquet(_version_folder(root, latest)).where("closed_batch is not null")
+        parts = parts.unionByName(before.select(
+            "phone", F.col("closed_up").alias("up_flow"), F.col("closed_down").alias("down_flow"),
+            F.col("closed_batch").alias("last_batch"), F.lit(True).alias("closed")))
+    merged = parts.groupBy("phone").agg(
+        F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow"), F.max("last_batch").alias("last_batch"),
+        F.sum(F.when(F.col("closed"), F.col("up_flow"))).alias("closed_up"),
+        F.sum(F.when(F.col("closed"), F.col("down_flow"))).alias("closed_down"),
+        F.max(F.when(F.col("closed"), F.col("last_batch"))).alias("closed_batch"))
+    run = 1 + max((r for day, r in _versions(spark, root) if day == newest), default=-1)
+    table = with_total_flow(merged).select(*MERGED, "closed_up", "closed_down", "closed_batch")
+    table.write.parquet(_version_folder(root, (newest, run)))
+    return newest
 
 
 def read_merged_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The totals table as of the latest applied day."""
-    applied = _applied_batches(spark, root)
-    if not applied:
+    """The totals table as of the latest finished run."""
+    latest = _latest_version(spark, root)
+    if not latest:
         raise ValueError(f"no merged totals under {root}")
-    return spark.read.parquet(batch_folder(root, applied[-1].isoformat()))
+    return spark.read.parquet(_version_folder(root, latest)).select(*MERGED)

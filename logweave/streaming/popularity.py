@@ -92,10 +92,9 @@ def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
 def _latest_pairs_base(spark: SparkSession, root: str) -> tuple[int, int] | None:
     """(sessions batch, visits batch) covered by the newest compacted base."""
     bases = []
-    for name in files.children(spark, f"{root}/pairs_base"):
-        if name.startswith("upto="):
-            s_id, v_id = name[len("upto="):].split("_")
-            bases.append((int(s_id), int(v_id)))
+    for name in files.finished(spark, f"{root}/pairs_base", "upto="):
+        s_id, v_id = name[len("upto="):].split("_")
+        bases.append((int(s_id), int(v_id)))
     return max(bases) if bases else None
 
 

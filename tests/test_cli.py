@@ -13,3 +13,13 @@ def test_run_writes_the_result(spark, data_dir, scratch):
     out = os.path.join(scratch, "top")
     assert main(["run", "top_urls_by_rank", "--tables", os.path.join(data_dir, "sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 2
+
+
+def test_text_jobs_run_on_folders(spark, scratch):
+    logs = os.path.join(scratch, "logs")
+    os.makedirs(logs)
+    with open(os.path.join(logs, "a.log"), "w") as file:  # made-up traffic lines
+        file.write("1\t13900000001\tm\ti\t1\t1\t5\t7\t200\n1\t13900000001\tm\ti\t1\t1\t1\t2\t200\n")
+    out = os.path.join(scratch, "totals")
+    assert main(["job", "flow_sum_job", f"lines={logs}", f"out={out}"]) == 0
+    assert [r["value"] for r in spark.read.text(out).collect()] == ["13900000001\t6\t9\t15"]

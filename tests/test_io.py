@@ -12,7 +12,7 @@ from logweave.sinks.reports import write_report
 from logweave.sources import parsers
 from logweave.sources.lines import read_text_lines
 from tests.conftest import lines_df
-from tests.test_joins_popularity import GOLDEN_LOGINS, GOLDEN_VISITS
+from tests.test_joins_popularity import CASE_LOGINS, CASE_VISITS
 from tests.test_traffic import RAGGED_TRAFFIC_LINES
 
 
@@ -71,10 +71,10 @@ def test_login_lines_and_their_problems(spark):
 
 
 def test_mixed_folder_splits_by_base_name_only(spark):
-    sessions_lines = ["tom,192.168.1.11,2017-11-20 10:00,2017-11-20 11:00"] * 6
-    rows = [("/x/visits/visit.log", v) for v in GOLDEN_VISITS] + [("/x/visits/part-r-00000", s) for s in sessions_lines]
+    sessions_lines = ["kim,10.20.0.8,2026-05-04 13:00,2026-05-04 13:05"] * 6
+    rows = [("/x/visits/visit.log", v) for v in CASE_VISITS] + [("/x/visits/part-r-00000", s) for s in sessions_lines]
     visits, paired = parsers.parse_mixed_logs(lines_df(spark, rows))
-    assert visits.count() == 19 and paired.count() == 6
+    assert visits.count() == 9 and paired.count() == 6
 
 
 LAYOUT_ROWS = {
@@ -131,8 +131,8 @@ def test_fields_that_would_corrupt_a_line_are_rejected(spark, scratch, row):
 
 @pytest.mark.parametrize("codec", ["gzip", "bzip2", "deflate"])
 def test_recompressed_logs_read_back_line_for_line(spark, scratch, codec):
-    rows = [("/logs/visit/visit.log", v) for v in GOLDEN_VISITS] \
-        + [("/logs/login/login.log", x) for x in GOLDEN_LOGINS] \
+    rows = [("/logs/visit/visit.log", v) for v in CASE_VISITS] \
+        + [("/logs/login/login.log", x) for x in CASE_LOGINS] \
         + [("/logs/visit/empty-lines.log", x) for x in ["", "a,,", ""]]
     lines = lines_df(spark, rows)
     out = os.path.join(scratch, "packed")
@@ -147,18 +147,18 @@ def test_recompressed_logs_read_back_line_for_line(spark, scratch, codec):
 def test_compressed_input_is_read_by_suffix(spark, scratch):
     os.makedirs(os.path.join(scratch, "in"))
     with gzip.open(os.path.join(scratch, "in", "visit.log.gz"), "wt") as fh:
-        fh.write("\n".join(GOLDEN_VISITS) + "\n")
+        fh.write("\n".join(CASE_VISITS) + "\n")
     got = read_text_lines(spark, os.path.join(scratch, "in")).collect()
-    assert sorted((r["line_no"], r["line"]) for r in got) == [(i + 1, v) for i, v in enumerate(GOLDEN_VISITS)]
+    assert sorted((r["line_no"], r["line"]) for r in got) == [(i + 1, v) for i, v in enumerate(CASE_VISITS)]
 
 
 def test_compaction_keeps_every_line(spark, scratch):
-    rows = [(f"/logs/visit/v{i}.log", v) for i, v in enumerate(GOLDEN_VISITS)] + [("/logs/visit/e.log", "")]
+    rows = [(f"/logs/visit/v{i}.log", v) for i, v in enumerate(CASE_VISITS)] + [("/logs/visit/e.log", "")]
     out = os.path.join(scratch, "compact")
     maintenance.compact_logs(lines_df(spark, rows), out, num_files=2)
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert 1 <= len(parts) <= 2
-    assert sorted(r["value"] for r in spark.read.text(out).collect()) == sorted(GOLDEN_VISITS + [""])
+    assert sorted(r["value"] for r in spark.read.text(out).collect()) == sorted(CASE_VISITS + [""])
 
 
 def test_token_count(spark):
@@ -176,22 +176,22 @@ def test_flow_sum_job_counts_lines_while_writing(spark, scratch):
 
 
 def test_rank_stages_run_end_to_end_from_text(spark, scratch):
-    _write_files(os.path.join(scratch, "logs"), {"login/login.log": GOLDEN_LOGINS, "visit/visit.log": GOLDEN_VISITS})
+    _write_files(os.path.join(scratch, "logs"), {"login/login.log": CASE_LOGINS, "visit/visit.log": CASE_VISITS})
     logins = read_text_lines(spark, os.path.join(scratch, "logs", "login"))
     visits = read_text_lines(spark, os.path.join(scratch, "logs", "visit"))
     result = jobs.top_urls_by_rank_job(logins, visits, os.path.join(scratch, "out"))
-    assert [tuple(r) for r in result.result.collect()] == [("url1", 6), ("url2", 5)]
+    assert [tuple(r) for r in result.result.collect()] == [("/map", 4), ("/help", 2)]
     assert sorted(spark.read.text(result.outputs["top"]).collect()) == sorted(
-        spark.createDataFrame([("url1,6",), ("url2,5",)], "value string").collect())
+        spark.createDataFrame([("/map,4",), ("/help,2",)], "value string").collect())
     seq = jobs.top_urls_by_sequence_job(logins, visits, os.path.join(scratch, "j"), os.path.join(scratch, "t"))
-    assert [tuple(r) for r in seq.result.collect()] == [("url1", 6), ("url2", 5), ("url3", 3)]
+    assert [tuple(r) for r in seq.result.collect()] == [("/map", 4), ("/help", 2), ("/news", 1)]
     joined_lines = [r["value"] for r in spark.read.text(os.path.join(scratch, "j")).collect()]
-    assert len(joined_lines) == 15
+    assert len(joined_lines) == 9
     one_pass = jobs.top_urls_by_sequence_job(
         read_text_lines(spark, os.path.join(scratch, "logs", "login"), numbered=False),
         read_text_lines(spark, os.path.join(scratch, "logs", "visit"), numbered=False),
         os.path.join(scratch, "j2"), os.path.join(scratch, "t2"))
-    assert [tuple(r) for r in one_pass.result.collect()] == [("url1", 6), ("url2", 5), ("url3", 3)]
+    assert [tuple(r) for r in one_pass.result.collect()] == [("/map", 4), ("/help", 2), ("/news", 1)]
     assert [x.split("\t")[0] for x in joined_lines] == sorted(x.split("\t")[0] for x in joined_lines)
 
 
@@ -220,13 +220,13 @@ def test_normalize_log_times_converts_named_columns(spark):
 def test_path_readers_parse_text_folders(spark, scratch):
     from logweave.sources import reports
 
-    _write_files(scratch, {"mixed/visit.log": GOLDEN_VISITS,
-                           "mixed/part-r-00000": ["tom,192.168.1.11,2017-11-20 10:00,2017-11-20 11:00"],
-                           "login/login.log": GOLDEN_LOGINS})
+    _write_files(scratch, {"mixed/visit.log": CASE_VISITS,
+                           "mixed/part-r-00000": ["kim,10.20.0.8,2026-05-04 13:00,2026-05-04 13:05"],
+                           "login/login.log": CASE_LOGINS})
     visits, paired = reports.read_mixed_logs(spark, os.path.join(scratch, "mixed"))
-    assert visits.count() == 19 and paired.count() == 1
+    assert visits.count() == 9 and paired.count() == 1
     logins = reports.read_login_log(spark, os.path.join(scratch, "login"))
-    assert [r["line_no"] for r in logins.orderBy("line_no").collect()] == list(range(1, 13))
+    assert [r["line_no"] for r in logins.orderBy("line_no").collect()] == list(range(1, 9))
 
 
 def test_named_counters_and_folder_maintenance(spark, scratch):
@@ -239,11 +239,11 @@ def test_named_counters_and_folder_maintenance(spark, scratch):
     got = {r["counter"]: r["n"] for r in count_conditions(df, {"big": F.col("v") > 1, "missing": F.col("v").isNull()},
                                                           "values").collect()}
     assert got == {"big": 1, "missing": 1}
-    _write_files(os.path.join(scratch, "src"), {f"v{i}.log": [v] for i, v in enumerate(GOLDEN_VISITS)})
+    _write_files(os.path.join(scratch, "src"), {f"v{i}.log": [v] for i, v in enumerate(CASE_VISITS)})
     maintenance.compact_folder(spark, os.path.join(scratch, "src"), os.path.join(scratch, "two"), 2)
-    assert sorted(r["value"] for r in spark.read.text(os.path.join(scratch, "two")).collect()) == sorted(GOLDEN_VISITS)
+    assert sorted(r["value"] for r in spark.read.text(os.path.join(scratch, "two")).collect()) == sorted(CASE_VISITS)
     maintenance.recompress_folder(spark, os.path.join(scratch, "src"), os.path.join(scratch, "gz"), "gzip")
-    assert maintenance.read_recompressed(spark, os.path.join(scratch, "gz")).count() == len(GOLDEN_VISITS)
+    assert maintenance.read_recompressed(spark, os.path.join(scratch, "gz")).count() == len(CASE_VISITS)
     fields = read_delimited(spark, os.path.join(scratch, "src"), ",").collect()
     assert all(len(r["fields"]) == 3 for r in fields)
 
@@ -314,3 +314,28 @@ def test_one_pass_order_key_pairs_like_exact_line_numbers(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == want and len(want) > 100
     assert kinds_got == kinds_want
+
+
+def test_parts_beyond_a_hundred_thousand_keep_their_order(spark, scratch):
+    folder = os.path.join(scratch, "source=a.log")
+    _write_files(folder, {"part-99999-x.txt": ["first", "second"], "part-100000-x.txt": ["third"]})
+    rows = maintenance.read_recompressed(spark, scratch).orderBy("line_no").collect()
+    assert [r["line"] for r in rows] == ["first", "second", "third"]
+
+
+def test_results_without_rows_can_be_read_back(spark, scratch):
+    from logweave.operators import quality
+    from logweave.plans.jobs import flow_by_province_job
+    from logweave.plans.queries import _quarantined
+
+    nothing = lines_df(spark, ["x"]).where("false")
+    buckets = spark.createDataFrame([("139", 0, "a")], "prefix string, bucket int, region_label string")
+    assert flow_by_province_job(nothing, buckets, os.path.join(scratch, "buckets")).result.collect() == []
+    assert _quarantined(spark, quality.malformed_flow_lines(nothing), "clean").collect() == []
+
+
+def test_a_bad_score_fails_the_ranking_job(spark, scratch):
+    from logweave.plans.jobs import topk_job
+
+    with pytest.raises(Exception, match="malformed"):
+        topk_job(lines_df(spark, ["a\t1", "b\tmany"]), os.path.join(scratch, "top"), on_error="fail")

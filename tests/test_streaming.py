@@ -226,3 +226,31 @@ def test_compacted_totals_equal_the_uncompacted_read(spark, scratch):
     whole = spark.createDataFrame(pd.concat(frames), "phone string, up_flow long, down_flow long")
     want = sorted(map(tuple, flow_sum(flow_records(whole)).collect()))
     assert sorted(map(tuple, flow_totals.read_stream_totals(spark, out).collect())) == want
+
+
+def test_rows_that_arrive_after_a_day_was_merged_count_once(spark, scratch):
+    def log(*rows):
+        return spark.createDataFrame([("p", up, 0, dt.datetime(2026, 3, day, hour)) for up, day, hour in rows],
+                                     "phone string, up_flow long, down_flow long, ingest_ts timestamp_ntz")
+
+    root = os.path.join(scratch, "merged")
+    at_noon = [(100, 1, 9), (1, 2, 10)]
+    flow_totals.merge_daily_totals(log(*at_noon), root)
+    for _ in range(2):
+        flow_totals.merge_daily_totals(log(*at_noon, (10, 2, 18)), root)
+        assert [r["up_flow"] for r in flow_totals.read_merged_totals(spark, root).collect()] == [111]
+    flow_totals.merge_daily_totals(log((10, 2, 18), (1, 2, 10), (1000, 3, 1)), root)  # closed days may be gone
+    assert [r["up_flow"] for r in flow_totals.read_merged_totals(spark, root).collect()] == [1111]
+
+
+def test_an_unfinished_compaction_is_ignored_and_repaired(spark, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    frame = pd.DataFrame({"phone": ["p", "q"], "up_flow": [1, 2], "down_flow": [3, 4]})
+    _drop_file(src, "a.parquet", frame)
+    schema = spark.createDataFrame([], "phone string, up_flow long, down_flow long").schema
+    flow_totals.run_flow_sum_stream(folder_stream(spark, src, schema, 1), os.path.join(scratch, "ckpt"), out)
+    os.makedirs(os.path.join(out, "base", "upto=0", "_temporary"))
+    assert flow_totals.read_stream_totals(spark, out).count() == 2
+    assert flow_totals.compact_stream_totals(spark, out) == 0
+    assert os.path.exists(os.path.join(out, "base", "upto=0", "_SUCCESS"))
+    assert flow_totals.read_stream_totals(spark, out).count() == 2
