@@ -19,7 +19,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
 # Texts are handled in slices of about this many bytes, so a task's memory does not follow the batch size.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
@@ -86,6 +86,7 @@ def slices(batches: Iterator[pa.RecordBatch], texts=lambda batch: batch.column("
             end = max(at + 1, int(np.searchsorted(sizes, before + size, "right")))
             yield batch.slice(at, end - at)
             at = end
+        pa.default_memory_pool().release_unused()  # idle workers keep their memory otherwise
 
 
 def mix(x: np.ndarray) -> np.ndarray:
