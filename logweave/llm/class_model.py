@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.storage import stored
-from logweave.llm.words import Words, owners, slices, split_words
+from logweave.llm.words import COUNT_BYTES, Words, owners, slices, split_words
 
 FREQUENT = 300_000
 CORE = 600
@@ -37,7 +37,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``(word, n)`` over all texts of ``docs``."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=COUNT_BYTES):
             words = split_words(batch.column("text"), lower=True)
             n = np.bincount(words.codes, minlength=len(words.vocabulary))
             yield pa.RecordBatch.from_pydict({"word": words.vocabulary.cast(pa.string()), "n": n})

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import lexicon
 from logweave.llm.labelled import MAX_TRAINING_ROWS, fold, labels_of, training_rows
-from logweave.llm.words import owners, slices, split_words
+from logweave.llm.words import COUNT_BYTES, owners, slices, split_words
 
 MARKS = ".,;:!?\"'()[]{}<>*_-«»„“”‘’…"
 OPENING, CLOSING = tuple("\"'«„“‘"), tuple("\"'»“”’")
@@ -52,7 +52,7 @@ def label_words(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
     ids, toxic = known["doc_id"].to_numpy(), known["label"].to_numpy()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=COUNT_BYTES):
             own = batch.column("doc_id").fill_null(-1).to_numpy()
             at = np.minimum(np.searchsorted(ids, own), max(len(ids) - 1, 0))
             rows = np.flatnonzero(ids[at] == own) if len(ids) else np.zeros(0, int)

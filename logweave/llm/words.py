@@ -20,6 +20,8 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 
 # Texts are handled in slices of about this many bytes, so a task's memory does not follow the batch size.
 SLICE_BYTES = 2 << 20
+# Word counts leave a task once for each slice, so larger ones shuffle less.
+COUNT_BYTES = 16 << 20
 
 
 class Words(NamedTuple):
