@@ -6,10 +6,10 @@ nothing.  Documents are linked if the Jaccard similarity of their sets is 0.75 o
 more, and groups are the connected components of the links.
 
 Equal sets are one node from the start, however many copies there are.  Each tree
-of the forest sorts all nodes by some of their MinHash values.  The neighbours of a
-node in that order share the longest prefix with it, so the depth adapts: where few
-nodes share one value, all of them meet; where many do, only those alike in more
-values stay close.  Neighbours whose sketches agree are compared on their full sets.
+of the forest sorts all nodes by their MinHash values, beginning with values of its
+own.  The neighbours of a node in that order share the longest prefix with it, so the
+depth adapts: where few nodes share one value, all of them meet; where many do, as
+with a passage that many documents hold, only those alike in more values stay close.  Neighbours whose sketches agree are compared on their full sets.
 A partner that stands further away has nodes in between that agree with both on an
 even longer prefix, and the links through them join the same group.
 """
@@ -89,17 +89,18 @@ def summarise(docs: DataFrame) -> DataFrame:
 
 
 def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per node and tree: the tree's values as sort key, and a sketch of one byte per value."""
+    """One row per node and tree: the tree's values as sort key, and a sketch of one byte per value, from the next tree's on."""
     for batch in batches:
         if not batch.num_rows:
             continue
         values = np.frombuffer(b"".join(batch.column("values").to_pylist()), np.uint32).reshape(batch.num_rows, -1)
-        sketch = pa.array([row.tobytes() for row in mix(values).astype(np.uint8)], pa.binary())
+        sketches = mix(values).astype(np.uint8)
         for tree in range(TREES):
             keys = values[:, tree * DEPTH:(tree + 1) * DEPTH].astype(">u4")
+            sketch = np.roll(sketches, -(tree + 1) * DEPTH, axis=1)
             yield pa.RecordBatch.from_pydict({
                 "tree": pa.repeat(pa.scalar(tree, pa.int32()), len(values)), "key": pa.array([k.tobytes() for k in keys], pa.binary()),
-                "node": batch.column("node"), "sketch": sketch})
+                "node": batch.column("node"), "sketch": pa.array([row.tobytes() for row in sketch], pa.binary())})
 
 
 _ROW = "tree int, key binary, node bigint, sketch binary"
@@ -137,7 +138,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def candidate_pairs(nodes: DataFrame) -> DataFrame:
     """Distinct pairs ``(a, b)`` of nodes that are neighbours in some tree and have similar sketches."""
-    order = ["tree", "key", "node"]
+    order = ["tree", "key", "sketch", "node"]
     planted = nodes.select("node", "values").mapInArrow(_plant, _ROW)
     found = stored(planted.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, f"{_ROW}, a bigint, b bigint"), "forest")
     borders = found.where("a is null").select("tree", "key", "node", "sketch")  # a few rows per partition

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -77,9 +79,10 @@ def scan(docs: DataFrame) -> DataFrame:
     open_type = pa.list_(pa.struct([*span, ("band", pa.int32()), ("cell", pa.int32()), ("digit", pa.bool_())]))
 
     def unknown(text: str, known: list[tuple[str, int, int]]) -> Iterator[dict]:
+        starts, reach = [s for _, s, _ in known], [0, *accumulate((e for _, _, e in known), max)]
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
-            if not any(s < end and start < e for _, s, e in known):
+            if reach[bisect_left(starts, end)] <= start:
                 band = min((end - start - 20) // 8, LENGTH_BANDS - 1)
                 yield {"kind": "random", "start": start, "end": end, "band": band, "cell": int(4 * randomness(m[0])),
                        "digit": any(c.isdigit() for c in m[0])}
