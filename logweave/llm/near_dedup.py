@@ -9,7 +9,8 @@ Equal sets are one node from the start, however many copies there are.  Each tre
 of the forest sorts all nodes by their MinHash values, beginning with values of its
 own.  The neighbours of a node in that order share the longest prefix with it, so the
 depth adapts: where few nodes share one value, all of them meet; where many do, as
-with a passage that many documents hold, only those alike in more values stay close.  Neighbours whose sketches agree are compared on their full sets.
+with a passage that many documents hold, only those alike in more values stay close.
+Neighbours whose sketches agree are compared on their full sets.
 A partner that stands further away has nodes in between that agree with both on an
 even longer prefix, and the links through them join the same group.
 """
