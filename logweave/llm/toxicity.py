@@ -1,8 +1,9 @@
 """Toxicity: abusive terms, misspelled ones included, weighed by whether they are quoted.
 
 The lexicon is learned from labelled documents: words, and stems of inflected
-words, that occur almost only in toxic ones.  Close spellings that clean documents
-use are set aside.  Around every hit a window of words tells quotation from abuse,
+words, that occur almost only in toxic ones; of copies and near copies one document
+counts, as any word of a much-copied document would seem telling.  Close spellings
+that clean documents use are set aside.  Around every hit a window of words tells quotation from abuse,
 and a small logistic model turns the counts of a document into a probability.
 
 A text without words has no hits and gets the score of a document without any.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import lexicon
 from logweave.llm.labelled import MAX_TRAINING_ROWS, fold, labels_of, training_rows
+from logweave.llm.near_dedup import min_hashes, shingle_sets
 from logweave.llm.words import COUNT_BYTES, owners, slices, split_words
 
 MARKS = ".,;:!?\"'()[]{}<>*_-«»„“”‘’…"
@@ -28,6 +30,7 @@ OPENING, CLOSING = tuple("\"'«„“‘"), tuple("\"'»“”’")
 WINDOW = 8
 STEM = (4, 12)
 MAX_TERMS = 5_000
+SIGNATURES = 8
 COUNTS = ["direct", "misspelled", "quoted"]
 
 
@@ -42,25 +45,58 @@ def plain(words: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.utf8_lower(words), characters=MARKS)
 
 
+def rows_of(batch: pa.RecordBatch, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows whose ``doc_id`` is among the sorted ``ids``, and its place there."""
+    own = batch.column("doc_id").fill_null(-1).to_numpy()
+    at = np.minimum(np.searchsorted(ids, own), max(len(ids) - 1, 0))
+    rows = np.flatnonzero(ids[at] == own) if len(ids) else np.zeros(0, int)
+    return rows, at[rows]
+
+
+def without_copies(docs: DataFrame, ids: np.ndarray) -> np.ndarray:
+    """Those of the sorted ``ids`` whose text shares no MinHash value with that of a smaller id.
+
+    A near copy escapes only if all ``SIGNATURES`` values differ.  Texts without words are left out.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows, at = rows_of(batch, ids)
+            sets = shingle_sets(batch.column("text").take(pa.array(rows)))
+            full = [k for k, s in enumerate(sets) if len(s)]
+            if full:
+                values = min_hashes([sets[k] for k in full], SIGNATURES)
+                yield pa.RecordBatch.from_pydict({"doc_id": ids[at[full]], "values": pa.array([v.tobytes() for v in values], pa.binary())})
+
+    found = docs.select("doc_id", "text").mapInArrow(task, "doc_id bigint, values binary").toArrow().sort_by("doc_id")  # bounded by ``ids``
+    own = found["doc_id"].to_numpy()
+    values = np.frombuffer(b"".join(found["values"].to_pylist()), np.uint32).reshape(-1, SIGNATURES)
+    first = np.ones(len(own), bool)
+    for column in values.T:
+        _, head, group = np.unique(column, return_index=True, return_inverse=True)
+        first &= own[head][group] == own
+    return np.unique(own[first])
+
+
 def label_words(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """``(word, toxic, clean)``: in how many training documents of either label each word occurs.
+    """``(word, toxic, clean)``: in how many training documents of either label each word occurs, copies left out.
 
     At most ``max_rows`` labelled ids go to the tasks, so texts are not shuffled.
     """
     known = labels_of(labels, "toxic").where(fold(F.col("doc_id")) != 0)
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).toArrow().sort_by("doc_id")
-    ids, toxic = known["doc_id"].to_numpy(), known["label"].to_numpy()
+    ids, toxic = known["doc_id"].to_numpy().astype(np.int64), known["label"].to_numpy()
+    kept = np.isin(ids, without_copies(docs, ids))
+    ids, toxic = ids[kept], toxic[kept]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=COUNT_BYTES):
-            own = batch.column("doc_id").fill_null(-1).to_numpy()
-            at = np.minimum(np.searchsorted(ids, own), max(len(ids) - 1, 0))
-            rows = np.flatnonzero(ids[at] == own) if len(ids) else np.zeros(0, int)
+            rows, at = rows_of(batch, ids)
             words = split_words(batch.column("text").take(pa.array(rows)))
             coded = plain(words.vocabulary).dictionary_encode()
             codes = coded.indices.to_numpy()[words.codes]
             pairs = np.unique(owners(words.ptr).astype(np.int64) << 32 | codes)
-            weight = toxic[at[rows]][pairs >> 32]
+            weight = toxic[at][pairs >> 32]
             n = len(coded.dictionary)
             times, bad = np.bincount(pairs & 0xFFFFFFFF, minlength=n), np.bincount(pairs & 0xFFFFFFFF, weight, n).astype(np.int64)
             yield pa.RecordBatch.from_pydict({"word": coded.dictionary.cast(pa.string()), "toxic": bad, "clean": times - bad})

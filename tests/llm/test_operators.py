@@ -209,6 +209,10 @@ def test_toxicity_tells_quotation_from_abuse(spark):
     assert hits[0]["score"] > 0.5 and max(hits[i]["score"] for i in (2, 3, 4, 5)) < 0.5
     none = labels.limit(0)
     assert toxicity.learn_lexicon(toxicity.label_words(docs, none)) == ([], [], [])
+    # Near copies of one abusive document do not make its other words telling.
+    copies = docs_of(spark, [text(i) for i in range(200)] + [f"{text(0)} unusual story {i}" for i in range(200, 300)])
+    labels = spark.createDataFrame([(i, int(i % 3 == 0 or i >= 200)) for i in range(300)], "doc_id bigint, toxic int")
+    assert toxicity.learn_lexicon(toxicity.label_words(copies, labels)).words == ["rascal", "scoundrel"]
 
 
 def test_class_model_finds_classes_and_beats_single_words(spark):
