@@ -11,8 +11,12 @@ own.  The neighbours of a node in that order share the longest prefix with it, s
 depth adapts: where few nodes share one value, all of them meet; where many do, as
 with a passage that many documents hold, only those alike in more values stay close.
 Neighbours whose sketches agree are compared on their full sets.
-A partner that stands further away has nodes in between that agree with both on an
-even longer prefix, and the links through them join the same group.
+
+A partner can stand further away: edited copies of one text may each be close to it
+but not to one another.  So runs of nodes with the same two first values that are
+longer than a neighbourhood, and not yet in one group, are searched throughout, in
+blocks.  Nodes already in one group are not compared, and one link joins two groups,
+so links do not grow with the square of a run.
 """
 
 from __future__ import annotations
@@ -36,6 +40,10 @@ DEPTH = 4
 NEIGHBOURS = 6
 # Sketches of nodes at the least similarity agree on 48 of 64 values on average, and on fewer than 33 about once in 50,000 pairs.
 LEAST_AGREEMENT = 33
+# Nodes at the least similarity share the two first values of no tree about once in 500,000 pairs.
+PREFIX_BYTES = 8
+BLOCK = 1 << 19  # shingles of a run that are compared at a time, with some more for each node
+NODE_SHINGLES = 256
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
@@ -164,6 +172,54 @@ def confirm(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) ->
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(task, "a bigint, b bigint")
 
 
+def crowded_runs(nodes: DataFrame) -> DataFrame:
+    """``(tree, prefix, node, n_shingles)`` of the runs in which some nodes are not neighbours."""
+    prefix = F.expr(f"substring(values, {4 * DEPTH} * tree + 1, {PREFIX_BYTES})")
+    rows = nodes.select("node", "n_shingles", "values", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    rows = rows.select("tree", prefix.alias("prefix"), "node", "n_shingles")
+    long = rows.groupBy("tree", "prefix").count().where(F.col("count") > NEIGHBOURS + 1).drop("count")
+    return rows.join(long, ["tree", "prefix"])
+
+
+def _links_between_groups(block: pa.Table) -> pa.Table:
+    """Links ``(a, b)`` that join the groups of a block, or of two different blocks, of one run."""
+    tree, (own, left, right) = block["tree"][0].as_py(), (block[c].to_numpy() for c in ("own", "left", "right"))
+    values = np.frombuffer(b"".join(block["values"].to_pylist()), np.uint32).reshape(len(own), -1)
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block["shingles"]]
+    sizes = np.array([len(s) for s in sets])
+    vocabulary, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes = np.split(codes, np.cumsum(sizes)[:-1])
+    held, group, links = np.zeros(len(vocabulary), bool), block["component"].to_numpy().copy(), []
+    for i in range(len(own) - 1):
+        others = i + 1 + np.flatnonzero((group[i + 1:] != group[i]) & ((own[i + 1:] != own[i]) | (left[i] == right[i])))
+        same = values[others] == values[i]
+        met = (same[:, :tree * DEPTH:DEPTH] & same[:, 1:tree * DEPTH:DEPTH]).any(1)  # in the run of an earlier tree
+        others = others[~met & (same.sum(1) >= LEAST_AGREEMENT)]
+        if not len(others):
+            continue
+        held[codes[i]] = True
+        both = np.add.reduceat(held[np.concatenate([codes[j] for j in others])], np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        held[codes[i]] = False
+        joined = np.unique(group[others[100 * both >= SIMILARITY * (sizes[i] + sizes[others] - both)]])
+        links += [(group[i], other) for other in joined]
+        group[np.isin(group, joined)] = group[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def links_in_runs(runs: DataFrame, groups: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between components of ``groups`` that hold similar nodes of one run."""
+    rows = runs.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    load = F.sum(F.col("n_shingles") + NODE_SHINGLES)
+    open_runs = rows.groupBy("tree", "prefix").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(load / BLOCK).alias("blocks"))
+    rows = rows.join(open_runs.where("low < high").drop("low", "high"), ["tree", "prefix"]).withColumn("own", F.expr("pmod(xxhash64(node), blocks)"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    rows = rows.withColumn("left", F.least("own", "other")).withColumn("right", F.greatest("own", "other"))
+    full = rows.join(nodes.select("node", "values"), "node").join(sets, "node")
+    full = full.select("tree", "prefix", "left", "right", "own", "component", "values", "shingles")
+    return full.groupBy("tree", "prefix", "left", "right").applyInArrow(_links_between_groups, "a bigint, b bigint")
+
+
 def _sets_of(docs: DataFrame) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -180,13 +236,16 @@ def group_documents(docs: DataFrame) -> DataFrame:
     Rows without an id are grouped only with equal sets, and lead no group that has other rows.
     """
     summary = stored(summarise(docs), "summaries")
-    nodes = stored(summary.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("values").alias("values")), "nodes")
-    pairs = stored(candidate_pairs(nodes), "pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
+    nodes = stored(summary.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("values").alias("values"),
+                                                                            F.first("n_shingles").alias("n_shingles")), "nodes")
+    pairs, runs = stored(candidate_pairs(nodes), "pairs"), stored(crowded_runs(nodes), "runs")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(runs.select("node")).distinct().join(nodes.select("node", "doc_id"), "node")
     texts = docs.select("doc_id", "text").join(involved.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = stored(_sets_of(texts).dropDuplicates(["node"]), "sets")
     groups = connected_components(confirm(pairs, sets))
+    wider = connected_components(links_in_runs(runs, groups, nodes, sets)).select(F.col("node").alias("component"), F.col("component").alias("wider"))
     placed = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = placed.join(wider, "component", "left").withColumn("component", F.coalesce("wider", "component"))
     leaders = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_node = stored(placed.join(leaders, "component").select("node", "component_id"), "groups")
     found = summary.join(of_node, "node", "left")

@@ -120,6 +120,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_dedup.group_documents(docs.limit(0)).count() == 0
 
 
+def test_edited_copies_join_through_their_original(spark, monkeypatch):
+    # Made-up texts: each copy is close to the original, hardly any two copies are close to each other.
+    base, pick = made_up_words(3, 300, stems=[f"w{k}" for k in range(90)]), random.Random(6)
+    texts = [" ".join(base)]
+    for k in range(400):
+        copy = list(base)
+        for at in range(7):
+            copy[pick.randrange(at * 42, at * 42 + 38)] = f"new{k}x{at}"
+        texts.append(" ".join(copy))
+    for block in (near_dedup.BLOCK, 1 << 16):
+        monkeypatch.setattr(near_dedup, "BLOCK", block)
+        found = near_dedup.group_documents(docs_of(spark, texts))
+        assert {r["component_id"] for r in found.select("component_id").distinct().collect()} == {0}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 600).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).repartition(7)
     found = components.connected_components(edges).collect()
