@@ -2,10 +2,12 @@
 
 Long unbroken strings are tested in their inferred encoding: chi-squared for an
 even use of the alphabet, runs above and below its middle, and correlation of
-neighbours.  The three results make one statistic that is low for random strings.
-Strings without a digit, nearly all of them words, show for each length how often
-ordinary text scores as low; the share of false finds is then held below a level
-over the whole corpus.  A null text is empty and has no spans.
+neighbours.  A string that passes is weighed against ordinary text: its p-value is
+its likelihood under the letter pairs of the corpus's words over that of a random
+string.  Ordinary text gets a ratio of p or less with a probability of at most p,
+so each string has a p-value of its own, however few there are; the share of false
+finds is then held below a level over the whole corpus.  A null text is empty and
+has no spans.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.storage import stored
+from logweave.llm.words import COUNT_BYTES, slices, text_bytes, word_bounds
 
 ASSIGN = re.compile(r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -37,7 +40,10 @@ ENCODINGS = {
     "mixed": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
 }
 CELLS = 9
-LENGTH_BANDS = 8
+LONG = 20
+# Random strings score higher than this about once in 10,000.
+MOST_SCORE = 27.9
+MOST_CELL = 700  # p-values are kept as whole negative logarithms
 SPAN = "kind string, start int, end int"
 
 
@@ -71,21 +77,62 @@ def randomness(string: str) -> float:
     return -2 * sum(math.log(max(p, 1e-12)) for p in tails)
 
 
-def scan(docs: DataFrame) -> DataFrame:
-    """Per document its known spans, and the further candidates with length band, score cell and whether they hold a digit."""
+def count_pairs(docs: DataFrame) -> np.ndarray:
+    """How often each ASCII character follows each in words; long ones with a digit may be keys and are left out."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, size=COUNT_BYTES):
+            data, offsets = text_bytes(batch.column("text"))
+            starts, ends, _ = word_bounds(data, offsets)
+            digits = np.concatenate([[0], np.cumsum((data >= ord("0")) & (data <= ord("9")))])
+            kept = (ends - starts < LONG) | (digits[ends] == digits[starts])
+            follows = np.zeros(len(data) + 1, np.int8)  # whether a character and the one before it are in one kept word
+            np.add.at(follows, starts[kept] + 1, 1)
+            np.add.at(follows, ends[kept], -1)
+            at = np.flatnonzero(np.cumsum(follows[:-1], dtype=np.int8))
+            at = at[(data[at] < 128) & (data[at - 1] < 128)]
+            n = np.bincount(data[at - 1].astype(np.int64) * 128 + data[at], minlength=128 * 128)
+            pairs = np.flatnonzero(n)
+            yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs, pa.int32()), "n": pa.array(n[pairs], pa.int64())})
+
+    found = docs.select("text").mapInArrow(task, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # at most 128 * 128
+    counts = np.zeros(128 * 128)
+    counts[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return counts.reshape(128, 128)
+
+
+def text_model(counts: np.ndarray) -> np.ndarray:
+    """Log-probability of each character after each; single characters stand in where pairs are few, and none is impossible."""
+    seen = counts.sum(1, keepdims=True)
+    single = (counts.sum(0) + 1) / (counts.sum() + 128)
+    share = 0.9 * seen / (seen + 500)
+    return np.log(share * counts / np.maximum(seen, 1) + (0.98 - share) * single + 0.02 / 128)
+
+
+def evidence(string: str, model: np.ndarray) -> int:
+    """The negative logarithm of the string's p-value, rounded down; 0 if it does not look random."""
+    if randomness(string) > MOST_SCORE:
+        return 0
+    body = string.rstrip("=")
+    size = next(len(a) for a in ENCODINGS.values() if set(body) <= set(a))
+    codes = np.frombuffer(body.encode(), np.uint8)
+    ratio = -model[codes[:-1], codes[1:]].sum() - (len(body) - 1) * math.log(size) - math.log(len(ENCODINGS))
+    return int(min(max(ratio, 0), MOST_CELL))
+
+
+def scan(docs: DataFrame, model: np.ndarray) -> DataFrame:
+    """Per document its known spans, and the further candidates with their evidence as ``cell``."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     span = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
     known_type = pa.list_(pa.struct(span))
-    open_type = pa.list_(pa.struct([*span, ("band", pa.int32()), ("cell", pa.int32()), ("digit", pa.bool_())]))
+    open_type = pa.list_(pa.struct([*span, ("cell", pa.int32())]))
 
     def unknown(text: str, known: list[tuple[str, int, int]]) -> Iterator[dict]:
         starts, reach = [s for _, s, _ in known], [0, *accumulate((e for _, _, e in known), max)]
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
             if reach[bisect_left(starts, end)] <= start:
-                band = min((end - start - 20) // 8, LENGTH_BANDS - 1)
-                yield {"kind": "random", "start": start, "end": end, "band": band, "cell": int(4 * randomness(m[0])),
-                       "digit": any(c.isdigit() for c in m[0])}
+                yield {"kind": "random", "start": start, "end": end, "cell": evidence(m[0], model)}
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,33 +147,24 @@ def scan(docs: DataFrame) -> DataFrame:
 
     return docs.select("doc_id", "text").mapInArrow(
         task, f"doc_id {kind}, known array<struct<kind string, start int, end int>>, "
-              "further array<struct<kind string, start int, end int, band int, cell int, digit boolean>>")
-
+              "further array<struct<kind string, start int, end int, cell int>>")
 
-def score_limits(scanned: DataFrame, level: float = 0.05) -> list[int]:
-    """Per length band, the highest score cell at which strings with digits count as random.
 
-    Benjamini-Hochberg over all candidates; a p-value is the share of strings
-    without digits, of that length, that score as low.
-    """
-    cells = scanned.select(F.explode("further").alias("s")).groupBy("s.band", "s.cell", "s.digit").count().collect()  # bounded by bands and cells
-    words = {b: sorted((r["cell"], r["count"]) for r in cells if r["band"] == b and not r["digit"]) for b in range(LENGTH_BANDS)}
-    found = []
-    for r in (r for r in cells if r["digit"]):
-        low = sum(n for cell, n in words[r["band"]] if cell <= r["cell"])
-        found.append(((1 + low) / (1 + sum(n for _, n in words[r["band"]])), r["band"], r["cell"], r["count"]))
-    total, seen, limit = sum(f[3] for f in found), 0, 0.0
-    for p in sorted({f[0] for f in found}):
-        seen += sum(f[3] for f in found if f[0] == p)
-        if p <= level * seen / total:
-            limit = p
-    return [max((cell for p, b, cell, _ in found if b == band and p <= limit), default=-1) for band in range(LENGTH_BANDS)]
+def least_evidence(scanned: DataFrame, level: float = 0.05) -> int:
+    """The lowest cell that counts as random: Benjamini-Hochberg over all candidates."""
+    cells = {r["cell"]: r["count"] for r in scanned.select(F.explode("further.cell").alias("cell")).groupBy("cell").count().collect()}
+    total, seen, limit = sum(cells.values()), 0, MOST_CELL + 1
+    for cell in sorted(cells, reverse=True):
+        seen += cells[cell]
+        if math.exp(-cell) <= level * seen / total:
+            limit = cell
+    return max(limit, 1)
 
 
 def find_secrets(docs: DataFrame, level: float = 0.05) -> DataFrame:
     """``(doc_id, known, random)``: the spans of fixed patterns and those of random strings, as code points."""
-    scanned = stored(scan(docs), "candidates")
-    limits = F.array(*map(F.lit, score_limits(scanned, level)))
-    random = F.filter("further", lambda s: s["digit"] & (s["cell"] <= F.get(limits, s["band"])))
+    scanned = stored(scan(docs, text_model(count_pairs(docs))), "candidates")
+    limit = least_evidence(scanned, level)
+    random = F.filter("further", lambda s: s["cell"] >= limit)
     plain = F.transform(random, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return scanned.select("doc_id", "known", plain.alias("random"))

@@ -255,3 +255,11 @@ def test_secret_scan_adds_random_strings(spark):
     assert sum(len(rows[i]["random"]) for i in range(20)) >= 16 and not any(rows[i]["random"] for i in range(20, 420))
     assert [[(s["kind"], s["start"], s["end"]) for s in rows[i]["known"]] for i in range(420, 426)] == [
         [], [("assign", 0, 13)], [("access", 0, 20)], [("hex", 0, 24)], [], []]
+
+
+def test_secret_scan_finds_a_single_key(spark):
+    # Made-up credentials, one with digits and one of letters only, among made-up words.
+    words = [" ".join(made_up_words(i, 60)) for i in range(100)] + ["".join(made_up_words(i, 14)) for i in range(50)]
+    for key in ("q7Zt0XvB3nKe9RwLd5JyHs1GmPc8UfAa2ToViN4x", "QzXvBnKeRwLdJyHsGmPcUfAaToViNxqWjEkYhMbC"):
+        rows = {r["doc_id"]: r for r in secrets.find_secrets(docs_of(spark, [f"use {key} now", *words])).collect()}
+        assert [(s["start"], s["end"]) for s in rows[0]["random"]] == [(4, 44)] and not any(rows[i]["random"] for i in range(1, 151))
