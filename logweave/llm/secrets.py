@@ -29,7 +29,7 @@ from logweave.llm.words import COUNT_BYTES, slices, text_bytes, word_bounds
 ASSIGN = re.compile(r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:={1,6}(?![A-Za-z0-9+/_=-]))?")  # "=" only as padding, so a value is tested without its name
 
 # Alphabets by encoding, in the order in which they are tried.
 ENCODINGS = {

@@ -263,3 +263,11 @@ def test_secret_scan_finds_a_single_key(spark):
     for key in ("q7Zt0XvB3nKe9RwLd5JyHs1GmPc8UfAa2ToViN4x", "QzXvBnKeRwLdJyHsGmPcUfAaToViNxqWjEkYhMbC"):
         rows = {r["doc_id"]: r for r in secrets.find_secrets(docs_of(spark, [f"use {key} now", *words])).collect()}
         assert [(s["start"], s["end"]) for s in rows[0]["random"]] == [(4, 44)] and not any(rows[i]["random"] for i in range(1, 151))
+
+
+def test_secret_scan_tests_values_without_their_names(spark):
+    # A made-up key.
+    key, words = "q7Zt0XvB3nKe9RwLd5JyHs1GmPc8UfAa2ToViN4x", [" ".join(made_up_words(i, 60)) for i in range(100)]
+    texts = [f"AUTH={key}", f"see ?sig={key}&x=1", f"{key}== end", f"kalomirutesokalomirute={key}"]
+    rows = {r["doc_id"]: r for r in secrets.find_secrets(docs_of(spark, texts + words)).collect()}
+    assert [[(s["start"], s["end"]) for s in rows[i]["random"]] for i in range(4)] == [[(5, 45)], [(9, 49)], [(0, 42)], [(23, 63)]]
