@@ -166,11 +166,11 @@ def learn_classes(tokens: DataFrame, frequent: int, core: int, classes: int = CL
         open_words = np.flatnonzero(~known & (numbers != RARE))
         keys = np.concatenate([numbers[open_words].astype(np.int64) * 64 + side[open_words] for side in sides])
         keys, n = np.unique(keys[keys % 64 != END], return_counts=True)
-        order = np.lexsort([keys, -n, keys // 64])
-        best = order[np.concatenate([[True], np.diff(keys[order] // 64) != 0])] if len(order) else order
-        return [keys[best] // 64, keys[best] % 64], n[best]
+        return [keys // 64, keys % 64], n
 
-    heard = _tally(tokens, votes, ["token", "class"]).groupBy("token").agg(F.max(F.struct("n", "class")).alias("most"))
+    # Equal counts are settled by a hash, which favours no class.
+    most = F.max(F.struct("n", F.xxhash64("token", "class").alias("lot"), "class")).alias("most")
+    heard = _tally(tokens, votes, ["token", "class"]).groupBy("token").agg(most)
     heard = heard.select("token", "most.class").toArrow()  # bounded by the frequent words
     of[heard["token"].to_numpy()] = heard["class"].to_numpy()
     return of

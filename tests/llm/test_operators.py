@@ -244,6 +244,21 @@ def test_class_model_finds_classes_and_beats_single_words(spark):
     assert class_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_classes_rest_on_the_counts_of_all_batches(spark):
+    # Word 6 + k always stands before core word 2 + k, and after each other core word once.
+    rows = [(True, [2 + before, 6 + k, 2 + k, class_model.END]) for k in range(4) for before in range(4) if before != k]
+    rows.append((True, [2, 3, 4, 5] * 20 + [class_model.END]))  # the core words follow each other in turn, so each is a class
+    tokens = spark.createDataFrame(rows, "training boolean, tokens array<int>").coalesce(1)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        for records in (1, 1000):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", records)
+            of = class_model.learn_classes(tokens, 8, 4, classes=4)
+            assert len(set(of[2:6])) == 4 and of[6:].tolist() == of[2:6].tolist()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+
+
 def test_secret_scan_adds_random_strings(spark):
     # Made-up credentials.
     pick = random.Random(5)
