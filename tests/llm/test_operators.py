@@ -205,6 +205,14 @@ def test_lexicon_accepts_one_mistake():
     assert lexicon.match(trie, pa.array(words)).tolist() == [0, 1, 1, 1, 9, 0, 9, 0, 9, 9, 9]
 
 
+def test_lexicon_accepts_swaps_short_and_long_terms():
+    long = "rascalscoundrelrascal"
+    trie = lexicon.build_trie(["idiot", "scum", "oaf", long], [])
+    words = ["idoit", "diiot", "idito", "idtoi", "scvm", "scmu", "scumm", "scm", "ofa", long, long[1:], long[:9] + "x" + long[9:],
+             long[:-2] + "la", "x" + long[1:-1] + "x", long * 2]
+    assert lexicon.match(trie, pa.array(words)).tolist() == [1, 1, 1, 9, 1, 1, 9, 9, 9, 0, 1, 1, 1, 9, 9]
+
+
 def test_toxicity_tells_quotation_from_abuse(spark):
     # Made-up insults in made-up prose.
     def text(i):
