@@ -30,7 +30,8 @@ OPENING, CLOSING = tuple("\"'«„“‘"), tuple("\"'»“”’")
 WINDOW = 8
 STEM = (4, 12)
 MAX_TERMS = 5_000
-SIGNATURES = 8
+SIGNATURES = 32
+ALIKE = 20  # of these values agree in 96 of 100 pairs at a similarity of 0.75; two adjacent ones always do
 COUNTS = ["direct", "misspelled", "quoted"]
 
 
@@ -54,9 +55,9 @@ def rows_of(batch: pa.RecordBatch, ids: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def without_copies(docs: DataFrame, ids: np.ndarray) -> np.ndarray:
-    """Those of the sorted ``ids`` whose text shares no MinHash value with that of a smaller id.
+    """Those of the sorted ``ids`` whose text is no near copy of that of a smaller id: most MinHash values differ.
 
-    A near copy escapes only if all ``SIGNATURES`` values differ.  Texts without words are left out.
+    Texts without words are left out.
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,9 +73,17 @@ def without_copies(docs: DataFrame, ids: np.ndarray) -> np.ndarray:
     own = found["doc_id"].to_numpy()
     values = np.frombuffer(b"".join(found["values"].to_pylist()), np.uint32).reshape(-1, SIGNATURES)
     first = np.ones(len(own), bool)
-    for column in values.T:
-        _, head, group = np.unique(column, return_index=True, return_inverse=True)
-        first &= own[head][group] == own
+    for pair in np.ascontiguousarray(values).view(np.uint64).T:
+        order = np.argsort(pair, kind="stable")
+        for group in np.split(order, np.flatnonzero(pair[order][1:] != pair[order][:-1]) + 1):
+            rest = group[first[group]]
+            for row in group if len(group) > 1 else ():
+                rest = rest[rest > row]
+                if not len(rest):
+                    break
+                alike = (values[rest] == values[row]).sum(1) >= ALIKE
+                first[rest[alike]] = False
+                rest = rest[~alike]
     return np.unique(own[first])
 
 

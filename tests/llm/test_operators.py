@@ -238,6 +238,13 @@ def test_toxicity_tells_quotation_from_abuse(spark):
     assert toxicity.learn_lexicon(toxicity.label_words(copies, labels)).words == ["rascal", "scoundrel"]
 
 
+def test_documents_that_share_a_passage_are_no_copies(spark):
+    passage = " ".join(made_up_words(1, 40))
+    texts = [f"{passage} " + " ".join(f"own{i}x{k}" for k in range(60)) for i in range(40)]
+    texts += [f"{texts[0]} and more", texts[3]]
+    assert toxicity.without_copies(docs_of(spark, texts), np.arange(42)).tolist() == list(range(40))
+
+
 def test_class_model_finds_classes_and_beats_single_words(spark):
     pick = random.Random(8)
     texts = [" ".join(pick.choice([f"{kind}{k}" for k in range(12)]) for _ in range(20) for kind in ("det", "noun", "verb")) for _ in range(150)]
