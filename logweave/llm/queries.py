@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from logweave.config import scratch_path
 from logweave.llm import quality_rules as rules
 from logweave.llm import quality_trees as trees
-from logweave.llm import class_model, exact_dedup, mixing, near_dedup, pieces, secrets, token_files, toxicity
+from logweave.llm import (class_model, exact_dedup, lexical_search, mixing, near_dedup, page_archive, pieces, secrets, token_files, toxicity,
+                          vector_clusters)
 from logweave.llm.labelled import fold
 from logweave.llm.statistics import document_statistics
 from logweave.llm.storage import stored
@@ -106,3 +107,20 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The group of near-duplicates of every document, named by its smallest id."""
     return near_dedup.group_documents(load(spark, base, "documents")).drop("text_hash")
+
+
+def best_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each text of ``benchmark`` best."""
+    return lexical_search.search(load(spark, base, "documents"), load(spark, base, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The nearest of 16 centroids of every embedding after three rounds, and how far off the vectors are."""
+    return vector_clusters.with_inertia(*vector_clusters.cluster_vectors(load(spark, base, "embeddings")))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Size, digest and record type of every page, as read back from an archive that stores equal pages once."""
+    path = scratch_path(spark, "archive")
+    page_archive.write_archive(load(spark, base, "pages"), path)
+    return page_archive.read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
