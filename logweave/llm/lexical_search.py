@@ -39,8 +39,9 @@ FOLD[ord("A"):ord("Z") + 1] += 32
 # Text of the queries that are answered together, and of the documents in one tree, in bytes or terms.
 BLOCK_BYTES = 1 << 20
 TREE_TERMS = 4 << 20
-# Branches of up to this many documents are scored at once.
+# Runs of up to this many documents are scored at once; longer ones are cut in so many parts.
 LEAF = 128
+FANOUT = 16
 # Terms of a path that decide which task gets a document.
 HEAD = 6
 NO_ID = (1 << 63) - 1
@@ -125,88 +126,75 @@ def paths(vectors: DataFrame, rank: np.ndarray, n_docs: int, n_terms: int) -> Da
 
 
 class Branch(NamedTuple):
-    """The documents below a node that have no more than its terms in common, dealt out by their next term.
+    """The parts of a run of documents, and what one unit of a term's weight can give at most in each.
 
-    ``term`` is the number of terms for documents that end here, ``most`` what one unit of weight can give at most.
+    ``terms[ptr[i]:ptr[i + 1]]`` are the terms below part ``i``, beside them ``most`` from their largest ``tf`` and the least ``m``.
     """
 
-    shared: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    term: np.ndarray
+    ptr: np.ndarray
+    terms: np.ndarray
     most: np.ndarray
 
 
 class PrefixTree:
     """A prefix tree over documents sorted by path; branches are laid out when a query first visits them."""
 
-    def __init__(self, doc_id: np.ndarray, m: np.ndarray, ptr: np.ndarray, path: np.ndarray, tf: np.ndarray, n_terms: int):
-        self.doc_id, self.m, self.ptr, self.path, self.tf, self.n_terms = doc_id, m, ptr, path, tf, n_terms
-        self.length = np.diff(ptr)
+    def __init__(self, doc_id: np.ndarray, m: np.ndarray, ptr: np.ndarray, path: np.ndarray, tf: np.ndarray):
+        self.doc_id, self.m, self.ptr, self.path, self.tf = doc_id, m, ptr, path, tf
         of = owners(ptr)
         self.worth = saturation(tf, m[of])
-        most_tf, least_m = np.zeros(n_terms + 1, np.int64), np.full(n_terms + 1, NO_ID >> 8)
-        np.maximum.at(most_tf, path, tf)
-        np.minimum.at(least_m, path, m[of])
-        self.most = np.where(most_tf > 0, saturation(np.maximum(most_tf, 1), least_m), 0)
-        self.common = self._common_starts(of)
+        depth = np.arange(len(path)) - ptr[of]
+        length, before = np.diff(ptr), np.maximum(of - 1, 0)
+        same = (of > 0) & (depth < length[before]) & (path == path[np.minimum(ptr[before] + depth, len(path) - 1)])
+        # How many leading terms each document shares with the one before it.
+        self.common = np.minimum.reduceat(np.where(same, length[of], depth), ptr[:-1])
         self.branches: dict[tuple[int, int], Branch] = {}
 
-    def _common_starts(self, of: np.ndarray) -> np.ndarray:
-        """How many leading terms each document shares with the one before it."""
-        depth = np.arange(len(self.path)) - self.ptr[of]
-        before = np.maximum(of - 1, 0)
-        other = np.minimum(self.ptr[before] + depth, len(self.path) - 1)
-        same = (of > 0) & (depth < self.length[before]) & (self.path == self.path[other])
-        return np.minimum.reduceat(np.where(same, self.length[of], depth), self.ptr[:-1])
-
-    def branch(self, start: int, end: int, depth: int) -> Branch:
-        """The branch of documents ``start`` to ``end``, whose first ``depth`` terms are accounted for."""
-        known = self.branches.get((start, end))
-        if known:
-            return known
-        common, length = self.common[start + 1:end], self.length[start:end]
-        shared = int(common.min())
-        starts = start + np.concatenate([[0], 1 + np.flatnonzero((common == shared) & (length[1:] > shared))])
-        goes_on = length > shared
-        at = np.where(goes_on, self.ptr[start:end] + shared, 0)
-        first = starts - start
-        term = np.where(goes_on[first], self.path[at[first]], self.n_terms)
-        tf = np.maximum.reduceat(np.where(goes_on, self.tf[at], 1), first)
-        least_m = np.minimum.reduceat(self.m[start:end], first)
-        made = Branch(self.path[self.ptr[start] + depth:self.ptr[start] + shared], starts, np.append(starts[1:], end), term,
-                      saturation(tf, least_m))
-        self.branches[start, end] = made
-        return made
+    def parts(self, start: int, end: int) -> np.ndarray:
+        """Where to cut a run in about ``FANOUT`` parts: at the documents that share least with the one before."""
+        step = -(-(end - start) // FANOUT)
+        cuts = [start]
+        for at in range(start + step, end, step):
+            cuts.append(at + int(self.common[at:min(at + step // 2 + 1, end)].argmin()))
+        return np.array(cuts)
+
+    def branch(self, start: int, end: int) -> Branch:
+        """The parts of the documents from ``start`` to ``end``."""
+        if (start, end) not in self.branches:
+            starts = self.parts(start, end)
+            ends = np.append(starts[1:], end)
+            span = slice(self.ptr[start], self.ptr[end])
+            part = np.repeat(np.arange(len(starts)), self.ptr[ends] - self.ptr[starts])
+            width = int(self.path.max()) + 1
+            most_tf = np.zeros(len(starts) * width, np.int64)
+            np.maximum.at(most_tf, part * width + self.path[span], self.tf[span])
+            held = np.flatnonzero(most_tf)
+            least_m = np.minimum.reduceat(self.m[start:end], starts - start)
+            self.branches[start, end] = Branch(starts, ends, np.searchsorted(held, np.arange(len(starts)) * width), held % width,
+                                               saturation(most_tf[held], least_m[held // width]))
+        return self.branches[start, end]
 
     def scores(self, start: int, end: int, weight: np.ndarray) -> np.ndarray:
-        """Exact scores of the documents ``start`` to ``end``."""
+        """Exact scores of the documents from ``start`` to ``end``."""
         span = slice(self.ptr[start], self.ptr[end])
         return np.add.reduceat(weight[self.path[span]] * self.worth[span], self.ptr[start:end] - self.ptr[start])
 
     def search(self, weight: np.ndarray, best: Best) -> None:
         """Add the best documents for a query with the given ``weight`` for every term."""
-        rest = np.zeros(self.n_terms + 2, np.int64)  # what the terms from a place on can add
-        rest[:-1] = np.cumsum((weight * self.most)[::-1])[::-1]
-        # Siblings wait as (limit, start, end, depth, sure), the most promising first.
-        waiting = [iter([(int(rest[0]), 0, len(self.doc_id), 0, 0)])]
+        waiting = [(NO_ID, 0, len(self.doc_id))]
         while waiting:
-            limit, start, end, depth, sure = next(waiting[-1], (-1, 0, 0, 0, 0))
+            limit, start, end = waiting.pop()
             if limit < best.least:
-                waiting.pop()
                 continue
-            if end - start <= LEAF or self.common[start + 1:end].min() == self.length[end - 1]:
+            if end - start <= LEAF:
                 best.add(self.scores(start, end, weight), self.doc_id[start:end])
                 continue
-            branch = self.branch(start, end, depth)
-            sure += int((weight[branch.shared] * self.most[branch.shared]).sum())
-            own = sure + weight[branch.term] * branch.most
-            limits = own + rest[branch.term + 1]
-            kept = np.flatnonzero(limits >= best.least)
-            kept = kept[np.argsort(-limits[kept], kind="stable")]
-            deeper = depth + len(branch.shared) + 1
-            waiting.append(zip(limits[kept].tolist(), branch.starts[kept].tolist(), branch.ends[kept].tolist(),
-                               [deeper] * len(kept), own[kept].tolist()))
+            branch = self.branch(start, end)
+            limits = np.add.reduceat(weight[branch.terms] * branch.most, branch.ptr)
+            for i in np.argsort(limits, kind="stable").tolist():  # the most promising part is searched first
+                waiting.append((int(limits[i]), int(branch.starts[i]), int(branch.ends[i])))
 
 
 class Best:
@@ -227,7 +215,7 @@ class Best:
             self.least = int(self.scores[-1])
 
 
-def _trees(batches: Iterator[pa.RecordBatch], n_terms: int) -> Iterator[PrefixTree]:
+def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[PrefixTree]:
     """Trees over runs of sorted documents with about ``TREE_TERMS`` terms each."""
     held, size = [], 0
 
@@ -236,7 +224,7 @@ def _trees(batches: Iterator[pa.RecordBatch], n_terms: int) -> Iterator[PrefixTr
         lists = table["path"].chunk(0)
         ptr = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]).astype(np.int64)
         return PrefixTree(table["doc_id"].fill_null(NO_ID).to_numpy(), table["m"].to_numpy(), ptr, lists.flatten().to_numpy(),
-                          table["tf"].chunk(0).flatten().to_numpy().astype(np.int64), n_terms)
+                          table["tf"].chunk(0).flatten().to_numpy().astype(np.int64))
 
     for batch in batches:
         if batch.num_rows:
@@ -268,8 +256,8 @@ def search_block(docs: DataFrame, queries: Queries, k: int) -> DataFrame:
 
     def task(batches):
         best = [Best(k) for _ in wanted]
-        weight = np.zeros(size + 1, np.int64)
-        for tree in _trees(batches, size):
+        weight = np.zeros(size, np.int64)
+        for tree in _trees(batches):
             for (terms, values), found in zip(wanted, best):
                 weight[terms] = values
                 tree.search(weight, found)

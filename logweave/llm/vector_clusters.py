@@ -113,29 +113,45 @@ def assign(state: DataFrame, history: np.ndarray) -> DataFrame:
 
 def moved_centroids(state: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """Every centroid at the floor of its vectors' mean; those without vectors stay."""
-    sums = [F.sum(F.col("vector")[i].cast("bigint")).alias(f"s{i}") for i in range(centroids.shape[1])]
-    moved = centroids.copy()
-    for row in state.groupBy("cluster").agg(F.count("*").alias("n"), *sums).collect():  # one row per centroid
-        moved[row["cluster"]] = [row[f"s{i}"] // row["n"] for i in range(centroids.shape[1])]
-    return moved
+    k, size = centroids.shape
+
+    def task(batches):
+        for batch in batches:
+            cluster = batch.column("cluster").to_numpy()
+            sums = np.zeros((k, size + 1), np.int64)  # the last one counts the vectors
+            np.add.at(sums, cluster, np.pad(_matrix(batch.column("vector"), size), ((0, 0), (0, 1)), constant_values=1))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(k), pa.int32()), _lists(sums, pa.int64())], ["cluster", "sums"])
+
+    sums = state.select("vector", "cluster").mapInArrow(task, "cluster int, sums array<bigint>").select("cluster", F.posexplode("sums"))
+    total = np.zeros((k, size + 1), np.int64)
+    for row in sums.groupBy("cluster", "pos").agg(F.sum("col").alias("total")).collect():  # one row per component of a centroid
+        total[row["cluster"], row["pos"]] = row["total"]
+    return np.where(total[:, -1:] > 0, total[:, :-1] // np.maximum(total[:, -1:], 1), centroids)
 
 
 def cluster_vectors(embeddings: DataFrame, k: int = 16, rounds: int = 3, size: int = 64, scale: int = 64) -> tuple[DataFrame, np.ndarray]:
     """``(vec_id, cluster, distance)`` after ``rounds`` moves of ``k`` centroids, and the centroids; distances are squared."""
-    state = stored(whole_vectors(embeddings, size, scale), "vectors")
-    start = first_centroids(state, k)
+    vectors = stored(whole_vectors(embeddings, size, scale), "vectors")
+    start = first_centroids(vectors, k)
     if not len(start):
-        return state.selectExpr("vec_id", "0 as cluster", "0L as distance"), start
+        return vectors.selectExpr("vec_id", "0 as cluster", "0L as distance"), start
     history = start[None]
-    state = stored(assign(state, history), "clusters")
+    state = stored(assign(vectors, history), "clusters")
     for _ in range(rounds):
         history = np.concatenate([history, moved_centroids(state, history[-1])[None]])
         state = stored(assign(state, history), "clusters")
-    last = history[-1]
-    places = F.lit([[int(x) for x in c] for c in last])
-    own = F.element_at(places, F.col("cluster") + 1)
-    apart = F.zip_with("vector", own, lambda x, c: (x.cast("bigint") - c) * (x.cast("bigint") - c))
-    return state.select("vec_id", "cluster", F.aggregate(apart, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("distance")), last
+    return distances(state, history[-1]), history[-1]
+
+
+def distances(state: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """``(vec_id, cluster, distance)``: each vector's squared distance to its own centroid."""
+    def task(batches):
+        for batch in batches:
+            cluster = batch.column("cluster").to_numpy()
+            found = _squared(_matrix(batch.column("vector"), centroids.shape[1]), centroids[cluster])
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("cluster"), pa.array(found)], ["vec_id", "cluster", "distance"])
+
+    return state.select("vec_id", "vector", "cluster").mapInArrow(task, "vec_id bigint, cluster int, distance bigint")
 
 
 def with_inertia(clustered: DataFrame, centroids: np.ndarray) -> DataFrame:
