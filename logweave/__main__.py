@@ -5,8 +5,9 @@
     python -m logweave job flow_sum_job lines=/logs/flow out=/reports/totals
     spark-submit --py-files logweave.zip logweave/__main__.py run flow_sum --tables ... --out ...
 
-The result is written as Parquet (or ``--format csv``/``json``) to ``--out``,
-refusing an existing folder unless ``--overwrite`` is given.
+The result is written as Parquet (or ``--format csv``/``json``) to ``--out``.
+Existing output folders are refused unless ``--overwrite`` is given.  The exit
+status is 0 after success and 1 after a failure.
 """
 
 from __future__ import annotations
@@ -34,17 +35,20 @@ def text_jobs() -> dict:
     return {name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction) if name.endswith("_job")}
 
 
-def run_text_job(spark, name: str, values: list[str]) -> dict[str, str]:
+def run_text_job(spark, name: str, values: list[str], overwrite: bool = False) -> dict[str, str]:
     """Run a job with ``parameter=value`` pairs; returns its output folders.
 
     Parameters that take lines are folders of text files, read in file order;
-    ``prefix_buckets`` is a Parquet table.
+    ``prefix_buckets`` is a Parquet table.  An existing output folder is refused
+    unless ``overwrite`` is set.
     """
     given = dict(v.split("=", 1) for v in values)
     parameters = inspect.signature(text_jobs()[name]).parameters
     missing = [p for p in parameters.values() if p.default is p.empty and p.name not in given]
     if missing or given.keys() - parameters.keys():
         raise ValueError(f"{name} takes {', '.join(parameters)}")
+    if "mode" in parameters:
+        given.setdefault("mode", "overwrite" if overwrite else "errorifexists")
     for key, value in given.items():
         if key == "prefix_buckets":
             given[key] = spark.read.parquet(value)
@@ -68,7 +72,17 @@ def main(argv: list[str] | None = None) -> int:
     job = sub.add_parser("job", help="run one job over folders of raw text files")
     job.add_argument("name", choices=sorted(text_jobs()))
     job.add_argument("values", nargs="+", metavar="parameter=value", help="for example lines=/logs/flow out=/reports/totals")
+    job.add_argument("--overwrite", action="store_true", help="replace existing output folders")
     args = parser.parse_args(argv)
+    try:
+        return run_command(parser, args)
+    except Exception as failure:
+        print(f"{args.command} failed: {failure}", file=sys.stderr)
+        return 1
+
+
+def run_command(parser: argparse.ArgumentParser, args: argparse.Namespace) -> int:
+    """Do what the parsed arguments ask for; returns the exit status."""
     available = named_queries()
     if args.command == "list":
         for name, fn in sorted(available.items()):
@@ -77,7 +91,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "job":
         from logweave.config import build_session
 
-        for name, folder in run_text_job(build_session(), args.name, args.values).items():
+        for name, folder in run_text_job(build_session(), args.name, args.values, args.overwrite).items():
             print(f"{name}: {folder}")
         return 0
     if args.name not in available:

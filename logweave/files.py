@@ -33,3 +33,19 @@ def finished(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names under ``path`` that start with ``prefix`` and were written to the end."""
     names = [name for name in children(spark, path) if name.startswith(prefix)]
     return [name for name in names if exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
+def path_of(spark: SparkSession, path: str) -> str:
+    """``path`` in full, without the file system's name and host."""
+    hadoop_path, fs = _fs(spark, path)
+    return fs.makeQualified(hadoop_path).toUri().getPath()
+
+
+def move_out(spark: SparkSession, source: str, target: str) -> None:
+    """Give the only file of a folder a new name on the same file system, and remove the folder, now empty."""
+    from_path, fs = _fs(spark, source)
+    to_path, _ = _fs(spark, target)
+    fs.mkdirs(to_path.getParent())
+    if not fs.rename(from_path, to_path):
+        raise OSError(f"cannot move {source} to {target}")
+    fs.delete(from_path.getParent(), False)

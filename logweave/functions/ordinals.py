@@ -5,7 +5,7 @@ one task.  ``with_position`` instead sorts with a range shuffle, counts rows
 per sorted partition, and adds each partition's offset (one small row per
 partition) to the row's index inside its partition.
 
-``ranked`` and ``neighbours`` number or link rows inside a group while
+``ranked``, ``running`` and ``neighbours`` number, total or link rows inside a group while
 splitting every group into chunks, so one hot key (a shared gateway, a test
 phone) never lands whole in a single task.  Chunk boundaries are stitched
 together through a table with one row per chunk.
@@ -82,6 +82,32 @@ def ranked(
     )
 
 
+def running(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    chunk: Column,
+    value: str,
+    kind: str,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: the ``'sum'`` or ``'max'`` of ``value`` over the earlier rows of each group, null for the first.
+
+    ``chunk`` must be non-decreasing in ``order`` within a group.  Each chunk is
+    totalled by itself, and the total of the chunks before it is added.  ``df``
+    is read twice, so a costly one should be stored first.
+    """
+    total = {"sum": F.sum, "max": F.max}[kind]
+    keyed = df.withColumn("__chunk", chunk)
+    parts = [*group, "__chunk"]
+    earlier = Window.partitionBy(*group).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    bases = keyed.groupBy(*parts).agg(total(value).alias("__total")).select(*parts, total("__total").over(earlier).alias("__base"))
+    inner = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    both = F.greatest("__base", "__inner") if kind == "max" else F.coalesce(F.col("__base") + F.col("__inner"), "__base", "__inner")
+    out = keyed.withColumn("__inner", total(value).over(inner)).join(bases, parts)
+    return out.withColumn(name, both).drop("__chunk", "__inner", "__base")
+
+
 def neighbours(
     df: DataFrame,
     group: Sequence[str],

@@ -59,3 +59,13 @@ def time_bin(ts: Column, hours: int = 1) -> Column:
     """Monotone bucket number of width ``hours``, computed without time zones."""
     day = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
     return F.floor((day * 24 + F.hour(ts)) / F.lit(hours)).cast("bigint")
+
+
+def start_of_hour(ts: Column) -> Column:
+    """The full hour at or before a timestamp_ntz."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Exact seconds from one timestamp_ntz to another, with microseconds."""
+    return (end - start).cast("interval second").cast("decimal(20,6)")

@@ -49,15 +49,17 @@ def url_session_count_approx(joined: DataFrame, lg_config_k: int = 14) -> DataFr
     return sketches.select("url", F.hll_sketch_estimate("__sketch").cast("double").alias("approx_session_count"))
 
 
-def url_count_comparison(by_sequence: DataFrame, by_rank: DataFrame) -> DataFrame:
-    """Both counts side by side per URL; 0 where a method has no match."""
-    a = by_sequence.select("url", F.col("session_count").alias("by_sequence"))
-    b = by_rank.select("url", F.col("session_count").alias("by_rank"))
-    return a.join(b, "url", "full_outer").select(
-        "url",
-        F.coalesce("by_sequence", F.lit(0)).cast("bigint").alias("by_sequence"),
-        F.coalesce("by_rank", F.lit(0)).cast("bigint").alias("by_rank"),
-    )
+def url_count_comparison(visits: DataFrame, by_sequence: DataFrame, by_rank: DataFrame) -> DataFrame:
+    """``(url, by_sequence, by_rank)``: distinct sequence sessions, and rank sessions without their IP; 0 where a method has none.
+
+    Both kinds of sessions go through one join with the visits.
+    """
+    keys = ["username", "ip", "online_time", "offline_time"]
+    tagged = by_sequence.select(*keys, F.lit(True).alias("sequence")).unionByName(by_rank.select(*keys, F.lit(False).alias("sequence")))
+    joined = interval_join(visits.select("ip", "access_time", "url"), tagged)
+    identity = F.when(F.col("sequence"), F.col("ip")).alias("ip")
+    found = joined.select("url", "sequence", "username", identity, "online_time", "offline_time").distinct()
+    return found.groupBy("url").agg(F.count_if("sequence").alias("by_sequence"), F.count_if(~F.col("sequence")).alias("by_rank"))
 
 
 PAIRINGS = ("sequence", "rank")

@@ -490,3 +490,61 @@ FLOW_TOTALS_MERGE = (
 SESSIONS_BY_SEQUENCE_STREAM = SEQ_SESSIONS
 
 URL_SESSION_COUNT_STREAM = SEQ_COUNTS
+
+HOURLY_TRAFFIC_STREAM = (
+    "SELECT date_trunc('hour', ts)::TIMESTAMP AS hour, count(*)::BIGINT AS records, count(DISTINCT phone)::BIGINT AS phones, "
+    "sum(up_flow)::BIGINT AS up_flow, sum(down_flow)::BIGINT AS down_flow, sum(up_flow + down_flow)::BIGINT AS total_flow "
+    "FROM (SELECT DISTINCT ON (record_id) * FROM traffic_log WHERE up_flow IS NOT NULL AND down_flow IS NOT NULL) GROUP BY 1"
+)
+
+
+# ------------------------------------------------------------------ use of the network
+
+LASTING_SESSIONS = f"SELECT DISTINCT * FROM ({SEQ_SESSIONS}) WHERE offline_time > online_time"
+
+PEAK_SESSIONS_PER_IP = (
+    f"WITH s AS ({LASTING_SESSIONS}), busy AS (SELECT a.ip, a.t, count(*)::BIGINT AS n "
+    "FROM (SELECT DISTINCT ip, online_time AS t FROM s) a JOIN s b ON a.ip = b.ip AND b.online_time <= a.t AND a.t < b.offline_time "
+    "GROUP BY a.ip, a.t) SELECT ip, (SELECT count(*) FROM s WHERE s.ip = busy.ip)::BIGINT AS sessions, n AS peak_sessions, t AS peak_time "
+    "FROM busy QUALIFY row_number() OVER (PARTITION BY ip ORDER BY n DESC, t) = 1"
+)
+
+DAILY_ONLINE_TIME = (
+    "WITH days AS (SELECT username, unnest(generate_series(date_trunc('day', online_time)::TIMESTAMP, offline_time, INTERVAL 1 DAY)) AS day, "
+    f"online_time, offline_time FROM ({LASTING_SESSIONS})), "
+    "parts AS (SELECT username, day, epoch_us(greatest(online_time, day)) AS a, epoch_us(least(offline_time, day + INTERVAL 1 DAY)) AS b FROM days), "
+    "seen AS (SELECT *, max(b) OVER (PARTITION BY username, day ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS e "
+    "FROM parts WHERE b > a) SELECT username, day::DATE AS day, (sum(greatest(0, b - greatest(a, coalesce(e, a)))) // 1000000)::BIGINT AS online_seconds "
+    "FROM seen GROUP BY username, day"
+)
+
+VISITS_IN_SESSIONS = (
+    "SELECT v.*, s.username, s.online_time, s.offline_time FROM (SELECT DISTINCT ON (visit_id) * FROM page_visits WHERE access_time IS NOT NULL) v "
+    f"JOIN (SELECT DISTINCT * FROM ({SEQ_SESSIONS})) s ON v.ip = s.ip AND v.access_time > s.online_time AND v.access_time < s.offline_time"
+)
+
+PAGE_TRANSITIONS = (
+    "SELECT from_url, to_url, count(*)::BIGINT AS transitions, count(DISTINCT (username, ip, online_time, offline_time))::BIGINT AS sessions "
+    "FROM (SELECT *, url AS to_url, lag(url) OVER (PARTITION BY username, ip, online_time, offline_time ORDER BY access_time, visit_id) AS from_url "
+    f"FROM ({VISITS_IN_SESSIONS}) WHERE url IS NOT NULL) WHERE from_url IS NOT NULL GROUP BY from_url, to_url"
+)
+
+USER_TRAFFIC_REPORT = (
+    f"WITH seen AS (SELECT DISTINCT visit_id, username, coalesce(bytes, 0) AS bytes FROM ({VISITS_IN_SESSIONS})), "
+    "counted AS (SELECT *, count(*) OVER (PARTITION BY visit_id) AS users FROM seen) "
+    "SELECT username, count(*)::BIGINT AS visits, sum(bytes)::BIGINT AS bytes, "
+    "sum(CASE WHEN users > 1 THEN bytes ELSE 0 END)::BIGINT AS shared_bytes FROM counted GROUP BY username"
+)
+
+
+# ------------------------------------------------------------------ stored traffic lines
+
+_NUMBERS = ["f[1]", "f[-5]", "f[-4]", "f[-3]", "f[-2]", "f[-1]"]
+
+TRAFFIC_LOG_TABLE_JOB = (
+    "SELECT path, line_no, ts::DATE AS day, ts, f[2] AS phone, nullif(f[3], '') AS mac, nullif(f[4], '') AS client_ip, "
+    "CASE WHEN len(f) > 9 THEN nullif(f[5], '') END AS host, CASE WHEN len(f) > 10 THEN nullif(f[6], '') END AS category, "
+    "f[-5]::BIGINT AS up_packets, f[-4]::BIGINT AS down_packets, f[-3]::BIGINT AS up_flow, f[-2]::BIGINT AS down_flow, f[-1]::BIGINT AS status "
+    f"FROM (SELECT *, make_timestamp(f[1]::BIGINT * 1000) AS ts FROM ({FLOW_LINES}) WHERE len(f) BETWEEN 9 AND 11 AND f[2] <> '' AND "
+    + " AND ".join(_is_long(x) for x in _NUMBERS) + " AND f[1]::BIGINT BETWEEN -62135596800000 AND 253402300799999)"
+)

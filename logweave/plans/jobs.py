@@ -18,12 +18,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logweave import files
 from logweave.config import materialize
 from logweave.operators import joins, popularity, ranking, sessions, traffic
+from logweave.sinks import traffic_table
 from logweave.sinks.reports import URL_ORDER, write_by_bucket, write_quarantine, write_report
 from logweave.sources import parsers
 
@@ -55,7 +57,10 @@ def flow_sum_job(lines: DataFrame, out: str, mode: str = "errorifexists", on_err
     counters = Observation("traffic")
     records = parsers.parse_flow_lines(lines, on_error, counters)
     write_report(traffic.flow_sum(records), out, "flow_totals", mode)
-    stats = counters.get
+    try:
+        stats = counters.get
+    except Py4JJavaError:  # without a well-formed line there is nothing to total, and Spark drops the counting step
+        stats = {"normal": 0, "malformed": lines.count()}
     totals = parsers.parse_totals_report(report_lines(lines.sparkSession, out)).drop("path", "line_no")
     return JobResult(totals, {"totals": out}, {k: int(v) for k, v in stats.items()})
 
@@ -85,6 +90,15 @@ def parse_flow_job(
     return JobResult(lines.sparkSession.read.parquet(out), outputs, stats)
 
 
+def traffic_log_table_job(lines: DataFrame, out: str) -> JobResult:
+    """Add raw traffic lines to a typed table partitioned by day; lines stored before are left out.
+
+    Lines that cannot be parsed go to a quarantine.  Returns the whole table and this run's counts.
+    """
+    counters = traffic_table.add_lines(lines, out)
+    return JobResult(traffic_table.read_table(lines.sparkSession, out), {"table": out}, counters)
+
+
 def flow_sorted_job(lines: DataFrame, out: str, mode: str = "errorifexists") -> JobResult:
     """Rank an earlier totals report by recomputed total, one row per distinct total.
 
@@ -114,20 +128,23 @@ def flow_by_province_job(
     return JobResult(read_bucketed_totals(lines.sparkSession, out), {"buckets": out})
 
 
+def bucketed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(bucket, line)`` of a report written into ``bucket=N`` folders, of which an empty one has none."""
+    if not any(name.startswith("bucket=") for name in files.children(spark, folder)):
+        return spark.createDataFrame([], "bucket int, line string")
+    return spark.read.text(folder).select(F.col("bucket").cast("int").alias("bucket"), F.col("value").alias("line"))
+
+
 def read_bucketed_totals(spark: SparkSession, folder: str) -> DataFrame:
     """``(phone, up_flow, down_flow, total_flow, bucket)`` of a bucketed totals report.
 
     The lines were validated when written (no field holds a tab), so each
     splits into exactly its four fields; the bucket comes from the folder name.
     """
-    if not any(name.startswith("bucket=") for name in files.children(spark, folder)):
-        return spark.createDataFrame([], "phone string, up_flow bigint, down_flow bigint, total_flow bigint, bucket int")
-    written = spark.read.text(folder)
-    fields = F.split(F.col("value"), "\t")
-    return written.select(
+    fields = F.split(F.col("line"), "\t")
+    return bucketed_lines(spark, folder).select(
         fields[0].alias("phone"), fields[1].cast("bigint").alias("up_flow"),
-        fields[2].cast("bigint").alias("down_flow"), fields[3].cast("bigint").alias("total_flow"),
-        F.col("bucket").cast("int").alias("bucket"),
+        fields[2].cast("bigint").alias("down_flow"), fields[3].cast("bigint").alias("total_flow"), "bucket",
     )
 
 

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.config import materialize, scratch_path
-from logweave.operators import joins, popularity, quality, ranking, sessions, traffic
+from logweave.operators import joins, popularity, quality, ranking, sessions, traffic, usage
 from logweave.plans import jobs
 from logweave.sinks import maintenance
 from logweave.sinks.reports import write_by_bucket as write_bucketed
 from logweave.sinks.reports import URL_ORDER, write_quarantine, write_report
 from logweave.sources import parsers, tables
 from logweave.streaming import flow_totals as stream_totals
+from logweave.streaming import hourly_traffic
 from logweave.streaming import popularity as stream_popularity
 from logweave.streaming import sessions as stream_sessions
 from logweave.streaming.common import table_stream
@@ -174,6 +175,28 @@ def pairing_disagreement(spark: SparkSession, base: str) -> DataFrame:
     return sessions.pairing_disagreement(sequence_sessions(spark, base), rank_sessions(spark, base))
 
 
+# ------------------------------------------------------------------ use of the network
+
+def peak_sessions_per_ip(spark: SparkSession, base: str) -> DataFrame:
+    """Per IP, the most sequence sessions open at once and when that was first reached."""
+    return usage.peak_sessions_per_ip(sequence_sessions(spark, base))
+
+
+def daily_online_time(spark: SparkSession, base: str) -> DataFrame:
+    """Seconds that each user was online on each day, overlapping sessions counted once."""
+    return usage.daily_online_time(sequence_sessions(spark, base))
+
+
+def page_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """How often one page follows another within a sequence session."""
+    return usage.page_transitions(tables.page_visits(spark, base), sequence_sessions(spark, base))
+
+
+def user_traffic_report(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes that each user fetched while logged in, and the part that may be another user's."""
+    return usage.user_traffic_report(tables.load(spark, base, "page_visits"), sequence_sessions(spark, base))
+
+
 # ------------------------------------------------------------------ joins and popularity
 
 def interval_join_broadcast(spark: SparkSession, base: str) -> DataFrame:
@@ -224,7 +247,7 @@ def top_urls_by_rank(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
 
 def url_count_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Sequence and rank popularity counts side by side."""
-    return popularity.url_count_comparison(url_session_count(spark, base), url_user_session_count(spark, base))
+    return popularity.url_count_comparison(_visits(spark, base), sequence_sessions(spark, base), rank_sessions(spark, base))
 
 
 # ------------------------------------------------------------------ raw line readers
@@ -359,6 +382,11 @@ def flow_sum_job(spark: SparkSession, base: str) -> DataFrame:
     return jobs.flow_sum_job(tables.log_lines(spark, base, FLOW_INPUT), out).result
 
 
+def traffic_log_table_job(spark: SparkSession, base: str) -> DataFrame:
+    """Raw traffic lines as a typed table partitioned by day."""
+    return jobs.traffic_log_table_job(tables.log_lines(spark, base, FLOW_INPUT), scratch_path(spark, "traffic-table")).result
+
+
 def flow_sorted_job(spark: SparkSession, base: str) -> DataFrame:
     """An earlier totals report ranked, one phone per distinct total."""
     out = scratch_path(spark, "flow-sorted")
@@ -480,7 +508,7 @@ def write_by_bucket(spark: SparkSession, base: str) -> DataFrame:
     """Per-phone totals written into ``bucket=N`` folders; returns (bucket, line)."""
     out = scratch_path(spark, "by-bucket")
     write_bucketed(_province_totals(spark, base), out)
-    return spark.read.text(out).select(F.col("bucket").cast("int").alias("bucket"), F.col("value").alias("line"))
+    return jobs.bucketed_lines(spark, out)
 
 
 # ------------------------------------------------------------------ file maintenance
@@ -508,6 +536,13 @@ def flow_sum_stream(spark: SparkSession, base: str) -> DataFrame:
     return stream_totals.read_stream_totals(spark, out)
 
 
+def hourly_traffic_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Traffic and active phones per hour, kept by a stream that counts re-sent records once."""
+    out = scratch_path(spark, "hourly-traffic")
+    hourly_traffic.run_hourly_traffic_stream(table_stream(spark, base, "traffic_log"), scratch_path(spark, "hourly-traffic-state"), out)
+    return hourly_traffic.read_hourly_traffic(spark, out)
+
+
 def flow_totals_merge(spark: SparkSession, base: str) -> DataFrame:
     """Per-phone totals table built by merging one ingest day at a time."""
     root = scratch_path(spark, "flow-merge")

@@ -6,47 +6,58 @@ files, so it must not run ahead of a job that pairs events in file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave import files
+from logweave.sources.lines import read_text_lines
 
 CODECS = {"gzip": ".gz", "bzip2": ".bz2", "deflate": ".deflate"}
+# Files that are given their names at the same time.
+MOVES = 16
+
 
+def _name_under(path: Column, root: str) -> Column:
+    """What follows ``root`` in a path or file address."""
+    plain = F.regexp_replace(path, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.substring(plain, F.lit(len(root.rstrip("/")) + 1), F.length(plain))
 
-def recompress_logs(lines: DataFrame, dst: str, codec: str = "gzip", mode: str = "errorifexists") -> None:
-    """Write every source file of ``lines`` ``(path, line_no, line)`` compressed under ``dst``.
 
-    Each source file becomes the folder ``source=<path>`` holding part files
-    with the codec suffix.  Rows are range-partitioned by ``(path, line_no)``,
-    so a large file is compressed by several tasks, each writing one
-    consecutive run of its lines; reading the parts by number restores it.
+def recompress_logs(lines: DataFrame, dst: str, codec: str = "gzip", mode: str = "errorifexists", root: str = "") -> None:
+    """Write every source file of ``lines`` ``(path, line_no, line)`` as one compressed file under ``dst``.
+
+    A file keeps its path below ``root``, with the codec suffix added: ``/logs/a.txt``
+    becomes ``dst/logs/a.txt.gz``.  One task writes one file, line by line, so memory
+    stays bounded; the files are spread over all tasks.  They get their names at the
+    end, when all of them are complete.
     """
     if codec not in CODECS:
         raise ValueError(f"codec must be one of {sorted(CODECS)}, got {codec!r}")
-    ordered = lines.repartitionByRange("path", "line_no").sortWithinPartitions("path", "line_no")
-    (
-        ordered.select(F.col("path").alias("source"), "line")
-        .write.mode(mode)
-        .option("compression", codec)
-        .partitionBy("source")
-        .text(dst)
-    )
+    spark, dst = lines.sparkSession, dst.rstrip("/")
+    named = lines.select(_name_under(F.col("path"), root).alias("source"), "line_no", "line")
+    # Sorted by the column that the writer splits by, so it does not sort again and mix up the lines.
+    whole = named.repartition("source").sortWithinPartitions("source", "line_no")
+    whole.drop("line_no").write.mode(mode).option("compression", codec).partitionBy("source").text(dst)
 
+    def give_name(folder: str) -> None:
+        (part,) = (name for name in files.children(spark, f"{dst}/{folder}") if name.startswith("part-"))
+        name = unquote(folder[len("source="):]).lstrip("/")
+        files.move_out(spark, f"{dst}/{folder}/{part}", f"{dst}/{name}{CODECS[codec]}")
 
-def read_recompressed(spark: SparkSession, root: str) -> DataFrame:
-    """``(path, line_no, line)`` of the source files written by :func:`recompress_logs`.
+    with ThreadPoolExecutor(MOVES) as pool:
+        list(pool.map(give_name, [name for name in files.children(spark, dst) if name.startswith("source=")]))
 
-    Files are decoded by suffix.  The parts of one source are taken by number,
-    the order they were written in; beyond 100,000 parts names sort differently.
-    """
-    from logweave.sources.lines import number_lines, scan_text, split_bound
 
-    raw = scan_text(spark, root, recursive=False)
-    splits = split_bound(raw)
-    part = F.regexp_extract("__file", r"/part-(\d+)[^/]*$", 1)
-    raw = raw.withColumn("__part", part.try_cast("bigint"))
-    numbered = number_lines(raw, "source", ["__part", "__file", "__block"], splits)
-    return numbered.select(F.col("source").alias("path"), "line_no", "line")
+def read_recompressed(spark: SparkSession, root: str) -> DataFrame:
+    """``(path, line_no, line)`` of the files written by :func:`recompress_logs`, under their names before."""
+    lines = read_text_lines(spark, root)
+    address = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    suffixes = "|".join(suffix[1:] for suffix in CODECS.values())
+    name = F.regexp_replace(_name_under(address, files.path_of(spark, root)), f"[.]({suffixes})$", "")
+    return lines.select(name.alias("path"), "line_no", "line")
 
 
 def compact_logs(lines: DataFrame, dst: str, num_files: int = 2, mode: str = "errorifexists") -> None:
@@ -60,9 +71,7 @@ def recompress_folder(
     spark: SparkSession, src: str, dst: str, codec: str = "gzip", mode: str = "errorifexists"
 ) -> None:
     """Recompress every text file under ``src`` (any codec, by suffix) into ``dst``."""
-    from logweave.sources.lines import read_text_lines
-
-    recompress_logs(read_text_lines(spark, src), dst, codec, mode)
+    recompress_logs(read_text_lines(spark, src), dst, codec, mode, files.path_of(spark, src))
 
 
 def compact_folder(spark: SparkSession, src: str, dst: str, num_files: int = 2, mode: str = "errorifexists") -> None:

@@ -124,6 +124,38 @@ def parse_flow_lines(
     )
 
 
+# Milliseconds since 1970 at the start of year 1 and of year 10000.
+FIRST_MS, END_MS = -62_135_596_800_000, 253_402_300_800_000
+DAY_MS = 86_400_000
+
+
+def traffic_log_fields(lines: DataFrame) -> DataFrame:
+    """Traffic lines with all fields typed, their UTC time ``ts``, its ``day`` and ``reason``.
+
+    ``reason`` is null for a well-formed line, else ``too_few_fields``, ``too_many_fields``,
+    ``empty_phone``, ``bad_number`` or ``bad_time``.  A host and a category may stand
+    between the IP and the five measures.  Empty texts are null.
+    """
+    def text(i: int, least: int = 0) -> Column:
+        return F.when(F.size("__f") >= least, F.nullif(_field(i), F.lit("")))
+
+    measures = ["up_packets", "down_packets", "up_flow", "down_flow", "status"]
+    parsed = _once(
+        _split(lines, "\t"), parse_long(_field(1)).alias("__ms"), _field(2).alias("phone"), text(3).alias("mac"), text(4).alias("client_ip"),
+        text(5, 10).alias("host"), text(6, 11).alias("category"), *[parse_long(_field(i - 5)).alias(m) for i, m in enumerate(measures)])
+    missing = F.col("__ms").isNull()
+    for m in measures:
+        missing = missing | F.col(m).isNull()
+    checked = _with_reason(parsed, (
+        F.when(F.size("__f") < 9, F.lit("too_few_fields")).when(F.size("__f") > 11, F.lit("too_many_fields"))
+        .when(F.col("phone") == "", F.lit("empty_phone")).when(missing, F.lit("bad_number"))
+        .when((F.col("__ms") < FIRST_MS) | (F.col("__ms") >= END_MS), F.lit("bad_time"))))
+    days, second = F.floor(F.col("__ms") / F.lit(DAY_MS).cast("decimal(18,0)")).cast("int"), F.pmod("__ms", F.lit(DAY_MS)).cast("decimal(18,6)") / 1000
+    since = F.make_dt_interval(days, F.lit(0), F.lit(0), second.cast("decimal(18,6)"))
+    ts = F.when(F.col("reason").isNull(), F.lit("1970-01-01").cast("timestamp_ntz") + since)
+    return checked.withColumn("ts", ts).withColumn("day", F.to_date("ts"))
+
+
 def parse_totals_report(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Earlier totals ``(path, line_no, phone, up_flow, down_flow, total_flow)``.
 

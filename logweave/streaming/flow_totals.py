@@ -107,10 +107,11 @@ def merge_daily_totals(traffic_log: DataFrame, root: str, stop_after: int | None
     """Merge the ingest days of ``traffic_log`` into the totals table under ``root``.
 
     A version of the table holds each phone's totals as of its newest day and,
-    beside them, those before that day.  The next run starts from the latter and
-    reads the newest day again, with all later ones, so rows that arrive late on a
-    day already merged count once and a repeated run changes nothing.  Earlier days
-    are closed.  A run adds at most ``stop_after`` new days.  Returns the newest day.
+    beside them, those before that day.  If the log still holds the newest day, the next
+    run starts from the latter and reads that day again, with all later ones, so rows
+    that arrive late on it count once and a repeated run changes nothing.  If the log
+    starts after it, the day is closed as it was merged.  Earlier days are closed too.
+    A run adds at most ``stop_after`` new days.  Returns the newest day.
 
     The work grows with the new rows plus the number of phones.  Every run writes a
     folder of its own, ``root/batch=<day>`` or ``root/batch=<day>.<run>``.
@@ -133,10 +134,11 @@ def merge_daily_totals(traffic_log: DataFrame, root: str, stop_after: int | None
     parts = daily.where(F.col("day") <= F.lit(newest.isoformat()).cast("date")).select(
         "phone", "up_flow", "down_flow", F.col("day").alias("last_batch"), (~is_newest).alias("closed"))
     if latest:
-        before = spark.read.parquet(_version_folder(root, latest)).where("closed_batch is not null")
-        parts = parts.unionByName(before.select(
-            "phone", F.col("closed_up").alias("up_flow"), F.col("closed_down").alias("down_flow"),
-            F.col("closed_batch").alias("last_batch"), F.lit(True).alias("closed")))
+        before = spark.read.parquet(_version_folder(root, latest))
+        if latest[0] in days:
+            before = before.where("closed_batch is not null").select(
+                "phone", F.col("closed_up").alias("up_flow"), F.col("closed_down").alias("down_flow"), F.col("closed_batch").alias("last_batch"))
+        parts = parts.unionByName(before.select("phone", "up_flow", "down_flow", "last_batch", F.lit(True).alias("closed")))
     merged = parts.groupBy("phone").agg(
         F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow"), F.max("last_batch").alias("last_batch"),
         F.sum(F.when(F.col("closed"), F.col("up_flow"))).alias("closed_up"),
@@ -149,8 +151,8 @@ def merge_daily_totals(traffic_log: DataFrame, root: str, stop_after: int | None
 
 
 def read_merged_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The totals table as of the latest finished run."""
+    """The totals table as of the latest finished run; without rows if no day was merged yet."""
     latest = _latest_version(spark, root)
     if not latest:
-        raise ValueError(f"no merged totals under {root}")
+        return spark.createDataFrame([], "phone string, up_flow bigint, down_flow bigint, total_flow bigint, last_batch date")
     return spark.read.parquet(_version_folder(root, latest)).select(*MERGED)

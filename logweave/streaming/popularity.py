@@ -24,6 +24,9 @@ from logweave.streaming.sessions import run_sessions_stream
 
 SESSION_COLUMNS = ["username", "ip", "online_time", "offline_time"]
 VISIT_COLUMNS = ["ip", "access_time", "url"]
+# Stored rows with the date they are filed under; a batch without rows leaves no files to take a schema from.
+STORED_VISITS = "ip string, access_time timestamp_ntz, url string, access_date date"
+STORED_SESSIONS = "username string, ip string, online_time timestamp_ntz, offline_time timestamp_ntz, offline_date date"
 
 
 def _day(value) -> F.Column:
@@ -38,7 +41,7 @@ def _pairs_from_sessions(new_sessions: DataFrame, visits_root: str, pairs_root:
     bounds = new_sessions.agg(F.min("online_time").alias("lo"), F.max("offline_time").alias("hi")).first()
     if bounds["lo"] is None:
         return
-    visits = spark.read.parquet(visits_root).where(
+    visits = spark.read.schema(STORED_VISITS).parquet(visits_root).where(
         (F.col("access_date") >= _day(bounds["lo"])) & (F.col("access_date") <= _day(bounds["hi"]))
     ).select(*VISIT_COLUMNS)
     pairs = distinct_url_sessions(interval_join(visits, new_sessions.select(*SESSION_COLUMNS)))
@@ -52,7 +55,7 @@ def _pairs_from_visits(new_visits: DataFrame, sessions_root: str, pairs_root: st
     bounds = new_visits.agg(F.min("access_time").alias("lo")).first()
     if bounds["lo"] is None:
         return
-    stored = spark.read.parquet(sessions_root).where(
+    stored = spark.read.schema(STORED_SESSIONS).parquet(sessions_root).where(
         F.col("offline_date") >= _day(bounds["lo"])
     ).select(*SESSION_COLUMNS)
     pairs = distinct_url_sessions(interval_join(new_visits.select(*VISIT_COLUMNS), stored))
@@ -79,7 +82,7 @@ def run_visit_side(visits: DataFrame, checkpoint: str, root: str, available_now:
     def handle(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("access_date", F.to_date("access_time"))
         folder = write_batch(dated, visits_root, batch_id, ["access_date"])
-        stored = batch.sparkSession.read.parquet(folder)
+        stored = batch.sparkSession.read.schema(STORED_VISITS).parquet(folder)
         _pairs_from_visits(stored, sessions_root, pairs_root, batch_id)
 
     return run_to_end(usable, checkpoint, handle, available_now=available_now)

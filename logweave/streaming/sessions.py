@@ -142,7 +142,8 @@ def run_sessions_stream(
                              sessions_root, batch_id, ["offline_date"])
         write_batch(new_state, state_root, batch_id)
         if on_sessions is not None:
-            on_sessions(spark.read.parquet(folder).select(*SESSION_SCHEMA.fieldNames()), batch_id)
+            # A batch that closes no session leaves no files to take a schema from.
+            on_sessions(spark.read.schema(SESSION_SCHEMA).parquet(folder), batch_id)
 
     return run_to_end(events, checkpoint, handle, available_now=available_now)
 
@@ -152,4 +153,4 @@ def read_stream_sessions(spark: SparkSession, out: str) -> DataFrame:
     root = f"{out.rstrip('/')}/sessions"
     if not files.children(spark, root):
         return spark.createDataFrame([], SESSION_SCHEMA)
-    return spark.read.parquet(root).select(*SESSION_SCHEMA.fieldNames())
+    return spark.read.schema(SESSION_SCHEMA).parquet(root).select(*SESSION_SCHEMA.fieldNames())

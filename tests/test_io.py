@@ -138,8 +138,8 @@ def test_recompressed_logs_read_back_line_for_line(spark, scratch, codec):
     out = os.path.join(scratch, "packed")
     maintenance.recompress_logs(lines, out, codec)
     suffix = maintenance.CODECS[codec]
-    written = [f for _, _, files in os.walk(out) for f in files if f.startswith("part-")]
-    assert written and all(f.endswith(suffix) for f in written)
+    written = {os.path.relpath(os.path.join(d, f), out) for d, _, names in os.walk(out) for f in names if not f.startswith((".", "_"))}
+    assert written == {f"logs/{name}{suffix}" for name in ("visit/visit.log", "login/login.log", "visit/empty-lines.log")}
     back = maintenance.read_recompressed(spark, out)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lines.collect()))
 
@@ -316,11 +316,12 @@ def test_one_pass_order_key_pairs_like_exact_line_numbers(spark, scratch):
     assert kinds_got == kinds_want
 
 
-def test_parts_beyond_a_hundred_thousand_keep_their_order(spark, scratch):
-    folder = os.path.join(scratch, "source=a.log")
-    _write_files(folder, {"part-99999-x.txt": ["first", "second"], "part-100000-x.txt": ["third"]})
-    rows = maintenance.read_recompressed(spark, scratch).orderBy("line_no").collect()
-    assert [r["line"] for r in rows] == ["first", "second", "third"]
+def test_recompressed_files_keep_the_order_of_their_lines(spark, scratch):
+    names = ["b/x.log", "a/x.log", "a b+c/50%=x.txt", "c.gz"]
+    rows = [(f"/{name}", k, f"{(k * 7919) % 4000}") for name in names for k in range(1, 4001)]
+    lines = spark.createDataFrame(rows, "path string, line_no bigint, line string").repartition(7)
+    maintenance.recompress_logs(lines, os.path.join(scratch, "packed"))
+    assert sorted(map(tuple, maintenance.read_recompressed(spark, os.path.join(scratch, "packed")).collect())) == sorted(rows)
 
 
 def test_results_without_rows_can_be_read_back(spark, scratch):

@@ -156,7 +156,24 @@ def test_an_open_ended_session_has_few_copies(spark, strategy):
     v = spark.createDataFrame([("A", t, "x") for t in times], "ip string, access_time timestamp_ntz, url string")
     assert joins.interval_join(v, s, strategy=strategy).count() == 39
     assert joins.interval_join(v, s, strategy=strategy, how="left_anti").count() == 1
-    assert bin_intervals(s, "online_time", "offline_time", (times[0], times[-1])).count() == 12 + 3
+    assert bin_intervals(s, "online_time", "offline_time").count() <= 2 * 34
+
+
+def test_wrong_dates_on_both_sides_cost_little(spark):
+    from logweave.operators.joins import bin_intervals
+
+    start, never = dt.datetime(2026, 3, 1, 5, 30), dt.datetime(9999, 12, 31, 23, 59)
+    lengths = [dt.timedelta(hours=h) for h in (1, 24, 25, 600, 14_000, 400_000, 9_000_000)]
+    s = spark.createDataFrame([(f"u{i}", "A", start, start + d) for i, d in enumerate(lengths)] + [("ann", "A", start, never), ("bob", "B", start, never)],
+                              "username string, ip string, online_time timestamp_ntz, offline_time timestamp_ntz")
+    v = spark.createDataFrame([(ip, t, "x") for ip in "ABC" for t in (start + dt.timedelta(minutes=30), dt.datetime(9999, 12, 30), never)],
+                              "ip string, access_time timestamp_ntz, url string")
+    assert bin_intervals(s, "online_time", "offline_time").count() <= 34 * 9
+    for strategy in ("auto", "shuffle"):
+        found = joins.interval_join(v, s, strategy=strategy).groupBy("ip").count().collect()
+        assert sorted(map(tuple, found)) == [("A", 8 + 1), ("B", 2)]
+        free = joins.interval_join(v, s, strategy=strategy, how="left_anti").groupBy("ip").count().collect()
+        assert sorted(map(tuple, free)) == [("A", 1), ("B", 1), ("C", 3)]
 
 
 @pytest.mark.parametrize("strategy", ["auto", "broadcast", "shuffle"])

@@ -243,6 +243,17 @@ def test_rows_that_arrive_after_a_day_was_merged_count_once(spark, scratch):
     assert [r["up_flow"] for r in flow_totals.read_merged_totals(spark, root).collect()] == [1111]
 
 
+def test_a_log_that_holds_only_new_days_adds_to_the_totals(spark, scratch):
+    def log(*days):
+        return spark.createDataFrame([("p", 5 * day, 0, dt.datetime(2026, 3, day, 9)) for day in days],
+                                     "phone string, up_flow long, down_flow long, ingest_ts timestamp_ntz")
+
+    root = os.path.join(scratch, "merged")
+    for days, total in (((1,), 5), ((2,), 15), ((2, 3), 30), ((3,), 30), ((5,), 55)):
+        flow_totals.merge_daily_totals(log(*days), root)
+        assert [r["up_flow"] for r in flow_totals.read_merged_totals(spark, root).collect()] == [total]
+
+
 def test_an_unfinished_compaction_is_ignored_and_repaired(spark, scratch):
     src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
     frame = pd.DataFrame({"phone": ["p", "q"], "up_flow": [1, 2], "down_flow": [3, 4]})
