@@ -12,7 +12,9 @@ come first.  A null or empty text has only the end id.  Without documents there
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ from logweave.llm.words import WHITE, as_strings, slices, text_bytes
 SHARD_TOKENS = 1 << 20
 RUN_BYTES = 1 << 14
 SLICE_BYTES = 16 << 20  # the more text at once, the fewer distinct words are encoded again
+KNOWN_SPANS = 1 << 19  # how many encoded spans a worker process remembers
 STOP, LETTER = np.zeros(256, bool), np.zeros(256, bool)
 STOP[list(b".,;:!?")] = True
 LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
@@ -60,7 +63,7 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class Encoder:
-    """A byte-level BPE tokenizer of the ``tokenizers`` library that encodes each distinct span of a batch once."""
+    """A byte-level BPE tokenizer of the ``tokenizers`` library that remembers the ids of the first ``KNOWN_SPANS`` distinct spans."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
@@ -69,6 +72,15 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         size = self.tokenizer.get_vocab_size()
         self.widths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])  # a letter for each byte
+        self.known, self.ids, self.starts = pa.array([], pa.large_string()), np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    @classmethod
+    def of_process(cls, definition: str) -> Encoder:
+        """The encoder of this worker process, which later tasks with the same tokenizer use too."""
+        kept = sys.modules.setdefault("logweave_encoders", ModuleType("logweave_encoders")).__dict__
+        if kept.get("definition") != definition:
+            kept.update(definition=definition, encoder=cls(definition))
+        return kept["encoder"]
 
     def _encode_all(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -111,7 +123,15 @@ class Encoder:
         """Ids of all texts in a row, each closed by ``end_id``, and the number of ids of each text."""
         parts, ptr = cut_words(texts)
         coded = parts.dictionary_encode()
-        ids, begins = gather(*self.spans(coded.dictionary), coded.indices.to_numpy())
+        place = pc.index_in(coded.dictionary, value_set=self.known)
+        new = coded.dictionary.filter(place.is_null())
+        place = place.fill_null(-1).to_numpy().astype(np.int64)
+        place[place < 0] = len(self.known) + np.arange(len(new))
+        new_ids, new_starts = self.spans(new)
+        every, starts = np.concatenate([self.ids, new_ids]), np.concatenate([self.starts, self.starts[-1] + new_starts[1:]])
+        if len(self.known) + len(new) <= KNOWN_SPANS:
+            self.known, self.ids, self.starts = pa.concat_arrays([self.known, new]), every, starts
+        ids, begins = gather(every, starts, place[coded.indices.to_numpy()])
         ends = begins[ptr]
         return np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
 
@@ -122,7 +142,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, s
         definition = file.read()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = Encoder(definition), TaskContext.get().partitionId(), 0
+        encoder, part, first = Encoder.of_process(definition), TaskContext.get().partitionId(), 0
         ids, doc_ids, lengths = [], [], []
 
         def shard() -> pa.RecordBatch:
