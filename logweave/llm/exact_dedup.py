@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import fuse_filter
 from logweave.llm.labelled import fold
-from logweave.llm.storage import stored
+from logweave.llm.storage import id_text, stored
 
 KEYS_PER_BUCKET = 250_000
 LEAST_BUCKETS = 64
@@ -112,6 +112,8 @@ def find_duplicates(docs: DataFrame, path: str) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame, path: str) -> DataFrame:
     """The documents without copies, all columns kept; of repeated rows one stays."""
+    keys = ["digest", "points", "id"]  # the join and the removal of repeated rows share one shuffle of the texts by these
     texts = all_texts(stored(digest_texts(docs), "digests"), path)
-    rows = digest_texts(docs.select("doc_id", "text", F.struct("*").alias("row")), "row")
-    return rows.join(texts, "digest").where(stays()).dropDuplicates(["digest"]).select("row.*")
+    best = texts.select("digest", (-F.col("best.shorter")).alias("points"), id_text(F.col("best.doc_id")).alias("id"))
+    rows = digest_texts(docs.select("doc_id", "text", F.struct("*").alias("row")), "row").withColumn("id", id_text(F.col("doc_id")))
+    return rows.join(best, keys, "left_semi").dropDuplicates(keys).select("row.*")

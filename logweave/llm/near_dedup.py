@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
-from logweave.llm.storage import stored
+from logweave.llm.storage import id_text, stored
 from logweave.llm.words import mix, slices, split_words, window_hashes
 
 WIDTH = 5
@@ -255,7 +255,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents with one of each group, all columns kept; repeated rows are one document."""
-    kept = group_documents(docs).where("kept").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
+    keys = ["id", "text_hash"]  # the join and the removal of repeated rows share one shuffle of the texts by these
+    kept = group_documents(docs).where("kept").select(id_text(F.col("doc_id")).alias("id"), "text_hash").distinct()
+    rows = docs.select(F.struct("*").alias("row"), id_text(F.col("doc_id")).alias("id"), F.xxhash64("text").alias("text_hash"))
+    return rows.join(kept, keys, "left_semi").dropDuplicates(keys).select("row.*")
