@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.config import materialize
 from logweave.operators.joins import interval_join
+from logweave.operators.ranking import top_rows
 
 URL_SESSION_COLUMNS = ["url", "username", "ip", "online_time", "offline_time"]
 
@@ -104,3 +106,25 @@ def visits_per_session(visits: DataFrame, sessions: DataFrame) -> DataFrame:
     found = interval_join(visits.select("ip", "access_time", "url"), sessions).groupBy(*keys, "url").count()
     rows = found.unionByName(sessions.select(*keys, F.lit(None).cast("string").alias("url"), F.lit(0).cast("bigint").alias("count")))
     return rows.groupBy(*keys).agg(F.sum("count").alias("visits"), F.count("url").alias("urls"))
+
+
+def rising_urls(visits: DataFrame, sessions: DataFrame, k: int = 10) -> DataFrame:
+    """``(week, position, url, sessions, previous_sessions, gain)``: the URLs that gained the most sessions over the week before.
+
+    Weeks begin on Monday.  One is reported only if it and the week before have attributed
+    visits on every day, so a gap in the logs does not look like a gain.
+    """
+    keys = ["username", "ip", "online_time", "offline_time"]
+    day = F.to_date("access_time")
+    joined = interval_join(visits.select("ip", "access_time", "url"), sessions.select(*keys).distinct())
+    seen = materialize(joined.select("url", *keys, day.alias("day"), F.date_sub(day, F.weekday(day)).alias("week")).distinct())
+    whole = seen.select("week", "day").distinct().groupBy("week").count().where("count = 7").select("week")
+    weeks = whole.join(whole.select(F.date_add("week", 7).alias("week")), "week")
+    counts = seen.select("url", *keys, "week").distinct().groupBy("week", "url").agg(F.count("*").alias("n"))
+    # Every count stands for its own week and as the previous one of the next.
+    both = F.expr("inline(array(named_struct('week', week, 'sessions', n, 'previous_sessions', 0L), "
+                  "named_struct('week', date_add(week, 7), 'sessions', 0L, 'previous_sessions', n)))")
+    gains = counts.select("url", both).groupBy("week", "url").agg(*[F.sum(c).alias(c) for c in ("sessions", "previous_sessions")])
+    gains = gains.withColumn("gain", F.col("sessions") - F.col("previous_sessions")).where("gain > 0").join(weeks, "week", "left_semi")
+    top = top_rows(gains, "week", [F.col("gain").desc(), "url"], k)
+    return top.select("week", "position", "url", "sessions", "previous_sessions", "gain")

@@ -49,7 +49,7 @@ def is_login(flag: Column | str = "flag") -> Column:
     return col == 1
 
 
-def _linked(events: DataFrame, order: Sequence[str], with_next: bool) -> DataFrame:
+def _linked(events: DataFrame, order: Sequence[str], with_next: bool, of: Sequence[str] = ("username",)) -> DataFrame:
     file_col, line_col = order
     if isinstance(events.schema[line_col].dataType, StructType):
         # An order key struct(block, index) from a one-pass text read: one chunk per file split.
@@ -58,7 +58,7 @@ def _linked(events: DataFrame, order: Sequence[str], with_next: bool) -> DataFra
         chunk = F.struct(F.col(file_col), F.floor(F.col(line_col) / LINES_PER_CHUNK))
     payload = F.struct(F.col("flag").alias("flag"), F.col("ip").alias("ip"), F.col("event_time").alias("t"))
     return neighbours(
-        valid_events(events), ["username"], list(order), chunk, payload,
+        valid_events(events), list(of), list(order), chunk, payload,
         prev_name="prev", next_name="next" if with_next else None,
     )
 
@@ -79,13 +79,16 @@ def sessions_by_sequence(
     events: DataFrame,
     order: Sequence[str] = ("source_file", "line_no"),
     unmatched: str = "fail",
+    of: Sequence[str] = ("username",),
 ) -> DataFrame:
     """``(username, ip, online_time, offline_time)`` paired in file order.
 
-    ``order`` names the file and line columns that give file order.
+    ``order`` names the file and line columns that give file order.  With
+    ``of=("username", "ip")`` only events on the same IP are paired, so a user
+    can have several sessions at once.
     """
     _check_mode(unmatched)
-    linked = _linked(events, order, with_next=False)
+    linked = _linked(events, order, with_next=False, of=of)
     closes = ~is_login() & is_login("prev.flag")
     session = F.struct("username", F.col("prev.ip").alias("ip"), F.col("prev.t").alias("online_time"),
                        F.col("event_time").alias("offline_time"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logweave.config import bounded_broadcast
 from logweave.functions.ordinals import with_position
+from logweave.operators.ranking import top_rows
 
 TIES = ("all", "first", "last")
 DEFAULT_BUCKET = 5
@@ -128,6 +129,36 @@ def province_flow_totals(records: DataFrame, prefix_buckets: DataFrame) -> DataF
     )
 
 
+def late_corrections(records: DataFrame) -> DataFrame:
+    """Per day and phone with records that arrived after the day's end: the total issued then, and what to add.
+
+    ``records`` are :func:`flow_records` with ``ts`` and ``ingest_ts``.
+    """
+    late, flow = F.to_date("ingest_ts") > F.to_date("ts"), F.col("up_flow") + F.col("down_flow")
+    days = records.groupBy(F.to_date("ts").alias("day"), "phone").agg(
+        F.sum(F.when(late, 0).otherwise(flow)).alias("issued_flow"), F.count_if(late).alias("late_records"),
+        *[F.sum(F.when(late, F.col(c)).otherwise(0)).alias(f"late_{c}") for c in ("up_flow", "down_flow")])
+    corrected = F.col("issued_flow") + F.col("late_up_flow") + F.col("late_down_flow")
+    return days.where("late_records > 0").withColumn("corrected_flow", corrected)
+
+
+CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def region_top_sites(records: DataFrame, prefix_buckets: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` sites with the most traffic in each prefix bucket, with their distinct phones.
+
+    A site is the host up to its first slash, whatever the case of A to Z.  Sums are
+    taken per phone first, so one popular site is spread over many tasks.
+    """
+    site = F.translate(F.substring_index("host", "/", 1), CAPITALS, SMALL)
+    sums = [F.sum(c).alias(c) for c in ("up_flow", "down_flow")]
+    per_phone = records.select("phone", site.alias("site"), "up_flow", "down_flow").where("site != ''").groupBy("phone", "site").agg(*sums)
+    sites = assign_prefix_bucket(per_phone, prefix_buckets).groupBy("bucket", "site").agg(F.count("*").alias("phones"), *sums)
+    top = top_rows(with_total_flow(sites), "bucket", [F.col("total_flow").desc(), "site"], k)
+    return top.select("bucket", "position", "site", "phones", "up_flow", "down_flow", "total_flow")
+
+
 def top_records_per_phone(traffic_log: DataFrame, k: int = 3) -> DataFrame:
     """Per phone, the ``k`` records (distinct ``record_id``) with the largest total.
 

@@ -22,43 +22,66 @@ def lasting(sessions: DataFrame) -> DataFrame:
     return sessions.where(F.col("offline_time") > F.col("online_time"))
 
 
-def peak_sessions_per_ip(sessions: DataFrame) -> DataFrame:
-    """``(ip, sessions, peak_sessions, peak_time)``: the most sessions open at once, and when that was first reached.
+def open_at(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """``(key, t, opened, open)`` at every moment when spans of a key start or end: how many start, and how many are open then.
 
-    Identical sessions count once.  One that ends as another begins does not overlap it.
-    Logins add one and logouts take one away; the running total is the number of open sessions.
+    A span that ends as another begins does not overlap it.  Starts add one and ends
+    take one away; the running total is the number of open spans.
     """
     def change(time: str, by: int) -> Column:
         return F.struct(F.col(time).alias("t"), F.lit(by).alias("change"))
 
-    changes = lasting(sessions).select(*SESSION_COLUMNS).distinct().select(
-        "ip", F.inline(F.array(change("online_time", 1), change("offline_time", -1))))
-    moments = materialize(changes.groupBy("ip", "t").agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("opened")))
-    open_before = running(moments, ["ip"], ["t"], time_bin(F.col("t")), "change", "sum", "before")
-    open_now = F.coalesce("before", F.lit(0)) + F.col("change")
-    peak = F.min(F.struct((-open_now).alias("fewer"), "t")).alias("peak")
-    return open_before.groupBy("ip").agg(F.sum("opened").alias("sessions"), peak).select(
+    changes = spans.select(key, F.inline(F.array(change(start, 1), change(end, -1))))
+    moments = materialize(changes.groupBy(key, "t").agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("opened")))
+    totals = running(moments, [key], ["t"], time_bin(F.col("t")), "change", "sum", "before")
+    return totals.select(key, "t", "opened", (F.coalesce("before", F.lit(0)) + F.col("change")).alias("open"))
+
+
+def peak_sessions_per_ip(sessions: DataFrame) -> DataFrame:
+    """``(ip, sessions, peak_sessions, peak_time)``: the most sessions open at once, and when that was first reached.
+
+    Identical sessions count once.
+    """
+    moments = open_at(lasting(sessions).select(*SESSION_COLUMNS).distinct(), "ip", "online_time", "offline_time")
+    peak = F.min(F.struct((-F.col("open")).alias("fewer"), "t")).alias("peak")
+    return moments.groupBy("ip").agg(F.sum("opened").alias("sessions"), peak).select(
         "ip", "sessions", (-F.col("peak.fewer")).alias("peak_sessions"), F.col("peak.t").alias("peak_time"))
 
 
-def daily_online_time(sessions: DataFrame) -> DataFrame:
-    """``(username, day, online_seconds)``: the time of each day covered by at least one session of the user.
+def without_overlaps(sessions: DataFrame, *of: str) -> DataFrame:
+    """``(*of, start, end)``: the time covered by the sessions of each ``of``, in parts that never overlap.
 
     In order of their logins, each session adds the part after the latest logout so far.
-    These parts never overlap; they are cut at midnight and added up.
     """
-    spans = materialize(lasting(sessions).select("username", "online_time", "offline_time").distinct())
+    spans = materialize(lasting(sessions).select(*of, "online_time", "offline_time").distinct())
     order = ["online_time", "offline_time"]
-    covered = running(spans, ["username"], order, time_bin(F.col("online_time")), "offline_time", "max", "covered")
-    parts = covered.withColumn("start", F.greatest("online_time", "covered")).where(F.col("offline_time") > F.col("start"))
-    days = F.sequence(F.to_date("start"), F.to_date("offline_time"))
-    cut = parts.select("username", "start", F.col("offline_time").alias("end"), F.explode(days).alias("day"))
+    covered = running(spans, list(of), order, time_bin(F.col("online_time")), "offline_time", "max", "covered")
+    parts = covered.select(*of, F.greatest("online_time", "covered").alias("start"), F.col("offline_time").alias("end"))
+    return parts.where(F.col("end") > F.col("start"))
+
+
+def daily_online_time(sessions: DataFrame) -> DataFrame:
+    """``(username, day, online_seconds)``: the time of each day covered by at least one session of the user."""
+    days = F.sequence(F.to_date("start"), F.to_date("end"))
+    cut = without_overlaps(sessions, "username").select("*", F.explode(days).alias("day"))
     midnight = F.col("day").cast("timestamp_ntz")
     seconds = seconds_between(F.greatest("start", midnight), F.least("end", F.date_add("day", 1).cast("timestamp_ntz")))
     total = cut.groupBy("username", "day").agg(F.sum(seconds).alias("seconds")).where(F.col("seconds") > 0)
     return total.select("username", "day", F.floor("seconds").cast("bigint").alias("online_seconds"))
 
 
+def shared_accounts(sessions: DataFrame) -> DataFrame:
+    """``(username, shared_seconds, peak_ips, first_time)`` of users that were online from several IPs at once.
+
+    ``sessions`` are paired per user and IP, so that a user can have several.
+    """
+    moments = materialize(open_at(without_overlaps(sessions, "username", "ip"), "username", "start", "end"))
+    linked = neighbours(moments, ["username"], ["t"], time_bin(F.col("t")), F.struct("t"), next_name="next")
+    shared = linked.where("open > 1").groupBy("username").agg(
+        F.sum(seconds_between(F.col("t"), F.col("next.t"))).alias("seconds"), F.max("open").alias("peak_ips"), F.min("t").alias("first_time"))
+    return shared.select("username", F.floor("seconds").cast("bigint").alias("shared_seconds"), "peak_ips", "first_time")
+
+
 def distinct_visits(visits: DataFrame) -> DataFrame:
     """Visits with a time; re-sent copies, which repeat the ``visit_id``, count once."""
     return visits.where(F.col("access_time").isNotNull()).dropDuplicates(["visit_id"])

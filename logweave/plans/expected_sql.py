@@ -548,3 +548,54 @@ TRAFFIC_LOG_TABLE_JOB = (
     f"FROM (SELECT *, make_timestamp(f[1]::BIGINT * 1000) AS ts FROM ({FLOW_LINES}) WHERE len(f) BETWEEN 9 AND 11 AND f[2] <> '' AND "
     + " AND ".join(_is_long(x) for x in _NUMBERS) + " AND f[1]::BIGINT BETWEEN -62135596800000 AND 253402300799999)"
 )
+
+_REPORT_LINES = _lines("/logs/flow/output/", "\\t", TAB)
+
+TOTALS_REPORT_AUDIT_JOB = (
+    f"WITH raw AS (SELECT f[2] AS phone, sum({_long('f[-3]')})::BIGINT AS up_flow, sum({_long('f[-2]')})::BIGINT AS down_flow "
+    f"FROM ({FLOW_LINES}) WHERE ({FLOW_REASON}) IS NULL GROUP BY 1), "
+    f"report AS (SELECT f[1] AS phone, sum({_long('f[2]')})::BIGINT AS reported_up, sum({_long('f[3]')})::BIGINT AS reported_down, "
+    f"sum({_long('f[4]')})::BIGINT AS reported_total FROM ({_REPORT_LINES}) "
+    f"WHERE len(f) >= 4 AND f[1] <> '' AND {_is_long('f[2]')} AND {_is_long('f[3]')} AND {_is_long('f[4]')} GROUP BY 1) "
+    "SELECT phone, up_flow, down_flow, up_flow + down_flow AS total_flow, reported_up, reported_down, reported_total FROM raw FULL JOIN report USING (phone) "
+    "WHERE (up_flow, down_flow, up_flow + down_flow) IS DISTINCT FROM (reported_up, reported_down, reported_total)"
+)
+
+
+# ------------------------------------------------------------------ reports for operators
+
+LATE_TRAFFIC_CORRECTIONS = (
+    "WITH r AS (SELECT ts::DATE AS day, phone, up_flow, down_flow, ingest_ts::DATE > ts::DATE AS late "
+    f"FROM ({RECORDS})) SELECT day, phone, coalesce(sum(up_flow + down_flow) FILTER (NOT late), 0)::BIGINT AS issued_flow, "
+    "count(*) FILTER (late) AS late_records, sum(up_flow) FILTER (late)::BIGINT AS late_up_flow, sum(down_flow) FILTER (late)::BIGINT AS late_down_flow, "
+    "sum(up_flow + down_flow)::BIGINT AS corrected_flow FROM r GROUP BY day, phone HAVING count(*) FILTER (late) > 0"
+)
+
+REGION_TOP_SITES = (
+    "WITH r AS (SELECT coalesce(p.bucket, 5)::INTEGER AS bucket, translate(split_part(host, '/', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS site, "
+    f"phone, up_flow, down_flow FROM ({RECORDS}) t LEFT JOIN prefix_buckets p ON length(phone) >= 3 AND prefix = substr(phone, 1, 3)), "
+    "s AS (SELECT bucket, site, count(DISTINCT phone) AS phones, sum(up_flow)::BIGINT AS up_flow, sum(down_flow)::BIGINT AS down_flow "
+    "FROM r WHERE site <> '' GROUP BY bucket, site) "
+    "SELECT bucket, row_number() OVER (PARTITION BY bucket ORDER BY up_flow + down_flow DESC, site) AS position, site, phones, up_flow, down_flow, "
+    "up_flow + down_flow AS total_flow FROM s QUALIFY position <= 10"
+)
+
+RISING_URLS = (
+    f"WITH v AS (SELECT DISTINCT date_trunc('week', access_time)::DATE AS week, access_time::DATE AS day, url, username, ip, online_time, offline_time FROM ({SEQ_JOIN})), "
+    "whole AS (SELECT week FROM v GROUP BY week HAVING count(DISTINCT day) = 7), "
+    "n AS (SELECT week, url, count(DISTINCT (username, ip, online_time, offline_time)) AS sessions FROM v GROUP BY week, url), "
+    "g AS (SELECT a.week, a.url, a.sessions, coalesce(b.sessions, 0) AS previous_sessions, a.sessions - coalesce(b.sessions, 0) AS gain "
+    "FROM n a LEFT JOIN n b ON a.url = b.url AND b.week = a.week - 7 WHERE a.week IN (FROM whole) AND a.week - 7 IN (FROM whole)) "
+    "SELECT week, row_number() OVER (PARTITION BY week ORDER BY gain DESC, url) AS position, url, sessions, previous_sessions, gain "
+    "FROM g WHERE gain > 0 QUALIFY position <= 10"
+)
+
+# Between two moments at which some session starts or ends, the number of IPs does not change.
+SHARED_ACCOUNTS = (
+    "WITH s AS (SELECT username, ip, pt AS a, event_time AS b FROM (SELECT *, lag(flag) OVER w AS pf, lag(event_time) OVER w AS pt "
+    f"FROM ({EVENTS}) WINDOW w AS (PARTITION BY username, ip ORDER BY source_file, line_no)) WHERE flag <> 1 AND pf = 1 AND event_time > pt), "
+    "m AS (SELECT username, t, lead(t) OVER (PARTITION BY username ORDER BY t) AS u FROM (SELECT username, a AS t FROM s UNION SELECT username, b FROM s)), "
+    "o AS (SELECT m.username, t, u, count(DISTINCT ip) AS ips FROM m JOIN s ON m.username = s.username AND a <= t AND t < b GROUP BY m.username, t, u) "
+    "SELECT username, (sum(epoch_us(u) - epoch_us(t)) // 1000000)::BIGINT AS shared_seconds, max(ips) AS peak_ips, min(t) AS first_time "
+    "FROM o WHERE ips > 1 GROUP BY username"
+)

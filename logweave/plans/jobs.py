@@ -99,6 +99,31 @@ def traffic_log_table_job(lines: DataFrame, out: str) -> JobResult:
     return JobResult(traffic_table.read_table(lines.sparkSession, out), {"table": out}, counters)
 
 
+AUDIT = ["up_flow", "down_flow", "total_flow", "reported_up", "reported_down", "reported_total"]
+
+
+def totals_report_audit_job(lines: DataFrame, report_lines: DataFrame, out: str, skipped: str, mode: str = "errorifexists") -> JobResult:
+    """Compare an earlier totals report with the raw traffic lines; write the phones whose figures disagree.
+
+    A line holds the phone, its figures from the raw lines and those of the report, tab-separated;
+    figures of a side that lacks the phone are empty.  Report lines that cannot be read go to ``skipped``.
+    """
+    report = parsers.stored_totals_fields(report_lines)
+    write_quarantine(report.where(F.col("reason").isNotNull()), skipped, mode)
+    raw = traffic.with_total_flow(parsers.parse_flow_lines(lines)).select("phone", *AUDIT[:3], *[F.lit(None).cast("bigint").alias(c) for c in AUDIT[3:]])
+    stored = report.where(F.col("reason").isNull()).select(
+        "phone", *[F.lit(None).cast("bigint").alias(c) for c in AUDIT[:3]], *[F.col(a).alias(b) for a, b in zip(AUDIT[:3], AUDIT[3:])])
+    sums = raw.unionByName(stored).groupBy("phone").agg(*[F.sum(c).alias(c) for c in AUDIT])
+    agree = F.lit(True)
+    for a, b in zip(AUDIT[:3], AUDIT[3:]):
+        agree = agree & F.col(a).eqNullSafe(F.col(b))
+    texts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("phone", *AUDIT)]
+    sums.where(~agree).select(F.concat_ws("\t", *texts)).write.mode(mode).text(out)
+    fields = F.split("value", "\t", -1)
+    figures = [F.nullif(fields[i + 1], F.lit("")).cast("bigint").alias(c) for i, c in enumerate(AUDIT)]
+    return JobResult(lines.sparkSession.read.text(out).select(fields[0].alias("phone"), *figures), {"differences": out, "skipped": skipped})
+
+
 def flow_sorted_job(lines: DataFrame, out: str, mode: str = "errorifexists") -> JobResult:
     """Rank an earlier totals report by recomputed total, one row per distinct total.
 

@@ -12,13 +12,15 @@ reject.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.config import materialize, scratch_path
 from logweave.operators import joins, popularity, quality, ranking, sessions, traffic, usage
 from logweave.plans import jobs
-from logweave.sinks import maintenance
+from logweave.sinks import maintenance, pseudonyms
 from logweave.sinks.reports import write_by_bucket as write_bucketed
 from logweave.sinks.reports import URL_ORDER, write_quarantine, write_report
 from logweave.sources import parsers, tables
@@ -142,6 +144,16 @@ def top_flow_records_per_phone(spark: SparkSession, base: str) -> DataFrame:
     return traffic.top_records_per_phone(tables.traffic_log(spark, base), 3)
 
 
+def late_traffic_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Traffic that arrived after its day was closed, per day and phone, with the total issued then."""
+    return traffic.late_corrections(_records(spark, base))
+
+
+def region_top_sites(spark: SparkSession, base: str) -> DataFrame:
+    """The ten sites with the most traffic in each prefix bucket."""
+    return traffic.region_top_sites(_records(spark, base), tables.prefix_buckets(spark, base))
+
+
 # ------------------------------------------------------------------ sessions
 
 def sessions_by_sequence(spark: SparkSession, base: str) -> DataFrame:
@@ -187,6 +199,12 @@ def daily_online_time(spark: SparkSession, base: str) -> DataFrame:
     return usage.daily_online_time(sequence_sessions(spark, base))
 
 
+def shared_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """User names that were online from several IPs at once, for how long and since when."""
+    events = tables.login_events(spark, base)
+    return usage.shared_accounts(sessions.sessions_by_sequence(events, unmatched="drop", of=("username", "ip")))
+
+
 def page_transitions(spark: SparkSession, base: str) -> DataFrame:
     """How often one page follows another within a sequence session."""
     return usage.page_transitions(tables.page_visits(spark, base), sequence_sessions(spark, base))
@@ -250,6 +268,11 @@ def url_count_comparison(spark: SparkSession, base: str) -> DataFrame:
     return popularity.url_count_comparison(_visits(spark, base), sequence_sessions(spark, base), rank_sessions(spark, base))
 
 
+def rising_urls(spark: SparkSession, base: str) -> DataFrame:
+    """The ten URLs that gained the most sequence sessions in each week over the one before."""
+    return popularity.rising_urls(_visits(spark, base), sequence_sessions(spark, base))
+
+
 # ------------------------------------------------------------------ raw line readers
 
 def scan_delimited(spark: SparkSession, base: str) -> DataFrame:
@@ -387,6 +410,12 @@ def traffic_log_table_job(spark: SparkSession, base: str) -> DataFrame:
     return jobs.traffic_log_table_job(tables.log_lines(spark, base, FLOW_INPUT), scratch_path(spark, "traffic-table")).result
 
 
+def totals_report_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    """Phones whose figures in an earlier totals report disagree with the raw traffic lines."""
+    lines, report = tables.log_lines(spark, base, FLOW_INPUT), tables.log_lines(spark, base, FLOW_OUTPUT)
+    return jobs.totals_report_audit_job(lines, report, scratch_path(spark, "audit"), scratch_path(spark, "audit-skipped")).result
+
+
 def flow_sorted_job(spark: SparkSession, base: str) -> DataFrame:
     """An earlier totals report ranked, one phone per distinct total."""
     out = scratch_path(spark, "flow-sorted")
@@ -527,6 +556,16 @@ def compact_logs(spark: SparkSession, base: str, num_files: int = 2) -> DataFram
     return _written(spark, out)
 
 
+def pseudonymize_logs_job(spark: SparkSession, base: str) -> DataFrame:
+    """The traffic log with pseudonyms, written with the login and visit tables.
+
+    The key is read from the environment variable ``PSEUDONYM_KEY``; without it, a key is made for this run alone.
+    """
+    out, key = scratch_path(spark, "pseudonyms"), os.environ.get("PSEUDONYM_KEY", "").encode() or os.urandom(32)
+    pseudonyms.write_pseudonymized(spark, base, out, key)
+    return tables.traffic_log(spark, out)
+
+
 # ------------------------------------------------------------------ incremental jobs
 
 def flow_sum_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -173,6 +173,15 @@ def parse_totals_report(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     )
 
 
+def stored_totals_fields(lines: DataFrame) -> DataFrame:
+    """Lines of an earlier totals report with ``phone``, ``up_flow``, ``down_flow``, the total as stored, and ``reason``."""
+    figures = ["up_flow", "down_flow", "total_flow"]
+    parsed = _once(_split(lines, "\t"), _field(1).alias("phone"), *[parse_long(_field(i + 2)).alias(c) for i, c in enumerate(figures)])
+    return _with_reason(parsed, (
+        F.when(F.size("__f") < 4, F.lit("too_few_fields")).when(F.col("phone") == "", F.lit("empty_phone"))
+        .when(F.col("up_flow").isNull() | F.col("down_flow").isNull() | F.col("total_flow").isNull(), F.lit("bad_number"))))
+
+
 def parse_score_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Scores ``(path, line_no, score_key, score)``; extra fields are ignored."""
     parsed = _once(_split(lines, "\t"), _field(1).alias("score_key"), parse_long(_field(2)).alias("score"))
