@@ -259,21 +259,39 @@ def test_class_model_finds_classes_and_beats_single_words(spark):
     assert class_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_classes_rest_on_the_counts_of_all_batches(spark):
-    # Word 6 + k always stands before core word 2 + k, and after each other core word once.
+def test_classes_rest_on_the_counts_of_all_batches(spark, monkeypatch):
+    # The core words 2 to 5 follow each other in turn, so each is a class.  Word 6 + k stands before core word 2 + k three
+    # times, and after each other core word once, so it behaves like the core word before 2 + k.
+    monkeypatch.setattr(class_model, "CORE", 1)
     rows = [(True, [2 + before, 6 + k, 2 + k, class_model.END]) for k in range(4) for before in range(4) if before != k]
-    rows.append((True, [2, 3, 4, 5] * 20 + [class_model.END]))  # the core words follow each other in turn, so each is a class
+    rows.append((True, [2, 3, 4, 5] * 20 + [class_model.END]))
     tokens = spark.createDataFrame(rows, "training boolean, tokens array<int>").coalesce(1)
     size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     try:
         for records in (1, 1000):
             spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", records)
-            of = class_model.learn_classes(tokens, 8, 4, classes=4)
-            assert len(set(of[2:6])) == 4 and of[6:].tolist() == of[2:6].tolist()
+            of = class_model.learn_classes(tokens, np.array([26] * 4 + [3] * 4), 4, rounds=(0,))
+            assert len(set(of[2:6])) == 4 and of[6:].tolist() == of[[5, 2, 3, 4]].tolist()
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
 
 
+def test_words_outside_the_table_have_classes_too(spark):
+    pick = random.Random(8)
+    texts = [" ".join(pick.choice([f"{kind}{k}" for k in range(40)]) for _ in range(20) for kind in ("det", "noun", "verb")) for _ in range(150)]
+    docs = docs_of(spark, texts + ODD_TEXTS)
+    # Table of no word, of about a third of the words, and of all: what it leaves out gives no context, but has a class.
+    first, best = None, 150 // 5 * 60 * np.log10(3)
+    for frequent, share in ((0, -0.1), (64, 0.2), (1000, 0.8)):
+        rows = {r["doc_id"]: r for r in class_model.score_texts(docs, F.col("doc_id") % 5 != 1, frequent=frequent, classes=4).collect()}
+        held = [rows[i] for i in range(150) if i % 5 == 1]
+        assert sum(r["score"] - r["base_score"] for r in held) > share * best
+        bases = {i: r["base_score"] for i, r in rows.items()}
+        first = first or bases
+        assert bases == pytest.approx(first)
+    assert class_model.class_count(100_000_000) > 2 * class_model.class_count(1_000_000) > 4 * class_model.class_count(10_000)
+
+
 def test_secret_scan_adds_random_strings(spark):
     # Made-up credentials.
     pick = random.Random(5)
