@@ -33,7 +33,7 @@ from logweave.llm.words import COUNT_BYTES, Words, owners, slices, split_words
 FREQUENT = 300_000
 CORE = 8  # words per class that are exchanged first
 # Least occurrences of the words that choose a class in each round over the corpus; the last takes in all others.
-ROUNDS = (64, 64, 0)
+ROUNDS = (64, 0)
 RARE, END = 0, 1  # token numbers, and classes, of rare words and of the end
 SMOOTHING = 20.0
 
@@ -283,7 +283,8 @@ def tail_classes(tail: DataFrame, fit: np.ndarray) -> DataFrame:
                 best = np.where(part.column("seen").to_numpy() > 1, _best_class(np.hstack([table, np.zeros_like(table)]), fit), RARE)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(best, pa.int32())], [*part.schema.names, "class"])
 
-    pairs = tail.where("training").groupBy("word", "before").agg(F.count("*").alias("n"))
+    # Words outside the table are never hot, so one shuffle by word serves both steps.
+    pairs = tail.where("training").select("word", "before").repartition("word").groupBy("word", "before").agg(F.count("*").alias("n"))
     words = pairs.groupBy("word").agg(F.sum("n").alias("seen"), F.collect_list(F.struct("before", "n")).alias("contexts"))  # one item per class
     kind = words.schema["contexts"].dataType.simpleString()
     return stored(words.mapInArrow(task, f"word string, seen bigint, contexts {kind}, class int"), "tail-classes")
