@@ -29,7 +29,6 @@ MARKS = ".,;:!?\"'()[]{}<>*_-«»„“”‘’…"
 OPENING, CLOSING = tuple("\"'«„“‘"), tuple("\"'»“”’")
 WINDOW = 8
 STEM = (4, 12)
-MAX_TERMS = 5_000
 SIGNATURES = 32
 ALIKE = 20  # of these values agree in 96 of 100 pairs at a similarity of 0.75; two adjacent ones always do
 COUNTS = ["direct", "misspelled", "quoted"]
@@ -115,7 +114,10 @@ def label_words(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
 
 
 def telling(terms: DataFrame, precision: float = 0.9, chance: float = 0.1) -> list[str]:
-    """Terms that lean to toxic documents beyond chance, however many terms are tried; at most ``MAX_TERMS``."""
+    """All terms that lean to toxic documents beyond chance, however many terms are tried.
+
+    Each needs several labelled documents as evidence, so the bound on those also bounds the terms.
+    """
     total = terms.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count("*").alias("n")).first()
     if not total["toxic"] or not total["clean"]:
         return []
@@ -127,7 +129,7 @@ def telling(terms: DataFrame, precision: float = 0.9, chance: float = 0.1) -> li
         return F.when(count > 0, count * F.log(ratio)).otherwise(0.0)
 
     evidence = part(F.col("toxic"), share / rate) + part(F.col("clean"), (1 - share) / (1 - rate))
-    kept = terms.where((share >= precision) & (evidence >= needed)).orderBy(evidence.desc(), "term").limit(MAX_TERMS)
+    kept = terms.where((share >= precision) & (evidence >= needed))
     return sorted(r["term"] for r in kept.select("term").collect())
 
 

@@ -238,6 +238,12 @@ def test_toxicity_tells_quotation_from_abuse(spark):
     assert toxicity.learn_lexicon(toxicity.label_words(copies, labels)).words == ["rascal", "scoundrel"]
 
 
+def test_all_telling_terms_are_kept(spark):
+    rows = [(f"bad{i}", 40, 0) for i in range(6000)] + [(f"word{i}", 10, 90) for i in range(6000)]
+    terms = spark.createDataFrame(rows, "term string, toxic bigint, clean bigint")
+    assert toxicity.telling(terms) == sorted(f"bad{i}" for i in range(6000))
+
+
 def test_documents_that_share_a_passage_are_no_copies(spark):
     passage = " ".join(made_up_words(1, 40))
     texts = [f"{passage} " + " ".join(f"own{i}x{k}" for k in range(60)) for i in range(40)]
