@@ -88,10 +88,11 @@ def _rank(span: Column) -> Column:
 
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Probability that a document is toxic, from abusive terms and whether they are quoted."""
+    """Probability that a document is toxic, from abusive terms and whether their context quotes them."""
     docs, labels = load(spark, base, "documents"), load(spark, base, "labels")
-    terms = toxicity.learn_lexicon(stored(toxicity.label_words(docs, labels), "label-words"))
-    hits = stored(toxicity.count_hits(docs, terms), "hits")
+    known = toxicity.evidence(docs, labels)
+    terms = toxicity.learn_lexicon(stored(toxicity.label_words(known), "label-words"))
+    hits = stored(toxicity.count_hits(docs, terms, toxicity.learn_contexts(known, terms)), "hits")
     score = toxicity.toxic_score(toxicity.fit_weights(hits, labels))
     return hits.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), score.alias("score"),
                        (score >= 0.5).cast("int").alias("predicted"), *toxicity.COUNTS)

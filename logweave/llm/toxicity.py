@@ -3,10 +3,12 @@
 The lexicon is learned from labelled documents: words, and stems of inflected
 words, that occur almost only in toxic ones; of copies and near copies one document
 counts, as any word of a much-copied document would seem telling.  Close spellings
-that clean documents use are set aside.  Around every hit a window of words tells quotation from abuse,
-and a small logistic model turns the counts of a document into a probability.
+that clean documents use are set aside.  The words in a window around a hit, and quotation
+marks, give it a score that tells abuse from quotation; the words and their weights are learned
+from the same documents.  A small logistic model turns the counts of a document into a probability.
 
-A text without words has no hits and gets the score of a document without any.
+A null text or one without words has no hits and gets the score of a document without any.
+Repeated rows are scored alike.
 """
 
 from __future__ import annotations
@@ -22,15 +24,16 @@ from pyspark.sql import functions as F
 
 from logweave.llm import lexicon
 from logweave.llm.labelled import MAX_TRAINING_ROWS, fold, labels_of, training_rows
-from logweave.llm.near_dedup import min_hashes, shingle_sets
-from logweave.llm.words import COUNT_BYTES, owners, slices, split_words
+from logweave.llm.near_dedup import group_documents
+from logweave.llm.storage import stored
+from logweave.llm.words import COUNT_BYTES, Words, owners, slices, split_words
 
 MARKS = ".,;:!?\"'()[]{}<>*_-«»„“”‘’…"
 OPENING, CLOSING = tuple("\"'«„“‘"), tuple("\"'»“”’")
 WINDOW = 8
 STEM = (4, 12)
-SIGNATURES = 32
-ALIKE = 20  # of these values agree in 96 of 100 pairs at a similarity of 0.75; two adjacent ones always do
+OUTSIDE, INSIDE = " outside", " inside"  # counted like words, which hold no spaces
+QUOTATIONS = 10  # clean documents with a term in quotation marks that are assumed before any is seen
 COUNTS = ["direct", "misspelled", "quoted"]
 
 
@@ -45,72 +48,50 @@ def plain(words: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.utf8_lower(words), characters=MARKS)
 
 
-def rows_of(batch: pa.RecordBatch, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows whose ``doc_id`` is among the sorted ``ids``, and its place there."""
-    own = batch.column("doc_id").fill_null(-1).to_numpy()
-    at = np.minimum(np.searchsorted(ids, own), max(len(ids) - 1, 0))
-    rows = np.flatnonzero(ids[at] == own) if len(ids) else np.zeros(0, int)
-    return rows, at[rows]
+def evidence(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """``(doc_id, text, label)`` of labelled documents outside the held-out fold, one of each group of near-duplicates.
 
+    At most ``max_rows`` labelled ids go to the tasks, so texts are not shuffled to find them.
+    """
+    known = labels_of(labels, "toxic").where(fold(F.col("doc_id")) != 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    rows = stored(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), "labelled")
+    first = group_documents(rows).where("kept").select("doc_id").distinct()  # no more than ``max_rows`` ids
+    return rows.join(F.broadcast(first), "doc_id", "left_semi")
 
-def without_copies(docs: DataFrame, ids: np.ndarray) -> np.ndarray:
-    """Those of the sorted ``ids`` whose text is no near copy of that of a smaller id: most MinHash values differ.
 
-    Texts without words are left out.
-    """
+def _documents_per_word(words: pa.Array, codes: np.ndarray, docs: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
+    """``(word, toxic, clean)``: in how many documents of either label each word occurs."""
+    pairs = np.unique(docs.astype(np.int64) << 32 | codes)
+    times = np.bincount(pairs & 0xFFFFFFFF, minlength=len(words))
+    bad = np.bincount(pairs & 0xFFFFFFFF, toxic[pairs >> 32], len(words)).astype(np.int64)
+    seen = np.flatnonzero(times)
+    return pa.RecordBatch.from_pydict({"word": words.take(pa.array(seen)).cast(pa.string()), "toxic": bad[seen], "clean": (times - bad)[seen]})
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            rows, at = rows_of(batch, ids)
-            sets = shingle_sets(batch.column("text").take(pa.array(rows)))
-            full = [k for k, s in enumerate(sets) if len(s)]
-            if full:
-                values = min_hashes([sets[k] for k in full], SIGNATURES)
-                yield pa.RecordBatch.from_pydict({"doc_id": ids[at[full]], "values": pa.array([v.tobytes() for v in values], pa.binary())})
-
-    found = docs.select("doc_id", "text").mapInArrow(task, "doc_id bigint, values binary").toArrow().sort_by("doc_id")  # bounded by ``ids``
-    own = found["doc_id"].to_numpy()
-    values = np.frombuffer(b"".join(found["values"].to_pylist()), np.uint32).reshape(-1, SIGNATURES)
-    first = np.ones(len(own), bool)
-    for pair in np.ascontiguousarray(values).view(np.uint64).T:
-        order = np.argsort(pair, kind="stable")
-        for group in np.split(order, np.flatnonzero(pair[order][1:] != pair[order][:-1]) + 1):
-            rest = group[first[group]]
-            for row in group if len(group) > 1 else ():
-                rest = rest[rest > row]
-                if not len(rest):
-                    break
-                alike = (values[rest] == values[row]).sum(1) >= ALIKE
-                first[rest[alike]] = False
-                rest = rest[~alike]
-    return np.unique(own[first])
-
-
-def label_words(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """``(word, toxic, clean)``: in how many training documents of either label each word occurs, copies left out.
-
-    At most ``max_rows`` labelled ids go to the tasks, so texts are not shuffled.
-    """
-    known = labels_of(labels, "toxic").where(fold(F.col("doc_id")) != 0)
-    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).toArrow().sort_by("doc_id")
-    ids, toxic = known["doc_id"].to_numpy().astype(np.int64), known["label"].to_numpy()
-    kept = np.isin(ids, without_copies(docs, ids))
-    ids, toxic = ids[kept], toxic[kept]
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("word != ''")
+
+
+def label_words(known: DataFrame) -> DataFrame:
+    """``(word, toxic, clean)``: in how many documents of ``evidence`` with either label each word occurs."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=COUNT_BYTES):
-            rows, at = rows_of(batch, ids)
-            words = split_words(batch.column("text").take(pa.array(rows)))
+            words = split_words(batch.column("text"))
             coded = plain(words.vocabulary).dictionary_encode()
-            codes = coded.indices.to_numpy()[words.codes]
-            pairs = np.unique(owners(words.ptr).astype(np.int64) << 32 | codes)
-            weight = toxic[at][pairs >> 32]
-            n = len(coded.dictionary)
-            times, bad = np.bincount(pairs & 0xFFFFFFFF, minlength=n), np.bincount(pairs & 0xFFFFFFFF, weight, n).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"word": coded.dictionary.cast(pa.string()), "toxic": bad, "clean": times - bad})
+            yield _documents_per_word(coded.dictionary, coded.indices.to_numpy()[words.codes], owners(words.ptr), batch.column("label").to_numpy())
+
+    return _summed(known.select("text", "label").mapInArrow(task, "word string, toxic bigint, clean bigint"))
+
+
+def surprise(rate: float) -> Column:
+    """How much likelier a term's counts are at its own share of toxic documents than at the overall ``rate``, as a logarithm."""
+    toxic, clean = F.col("toxic"), F.col("clean")
 
-    found = docs.select("doc_id", "text").mapInArrow(task, "word string, toxic bigint, clean bigint")
-    return found.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("word != ''")
+    def part(count: Column, expected: float) -> Column:
+        return F.when(count > 0, count * F.log(count / (toxic + clean) / expected)).otherwise(0.0)
+
+    return part(toxic, rate) + part(clean, 1 - rate)
 
 
 def telling(terms: DataFrame, precision: float = 0.9, chance: float = 0.1) -> list[str]:
@@ -122,14 +103,7 @@ def telling(terms: DataFrame, precision: float = 0.9, chance: float = 0.1) -> li
     if not total["toxic"] or not total["clean"]:
         return []
     rate, needed = total["toxic"] / (total["toxic"] + total["clean"]), float(np.log(total["n"] / chance))
-    n = F.col("toxic") + F.col("clean")
-    share = F.col("toxic") / n
-
-    def part(count: Column, ratio: Column) -> Column:
-        return F.when(count > 0, count * F.log(ratio)).otherwise(0.0)
-
-    evidence = part(F.col("toxic"), share / rate) + part(F.col("clean"), (1 - share) / (1 - rate))
-    kept = terms.where((share >= precision) & (evidence >= needed))
+    kept = terms.where((F.col("toxic") / (F.col("toxic") + F.col("clean")) >= precision) & (surprise(rate) >= needed))
     return sorted(r["term"] for r in kept.select("term").collect())
 
 
@@ -162,26 +136,95 @@ def is_quoted(words: list[str], at: int) -> bool:
     return False
 
 
-def count_hits(docs: DataFrame, terms: Lexicon) -> DataFrame:
-    """Per document the hits of the lexicon: ``direct``, ``misspelled`` and ``quoted``, and ``n_words``."""
+class Hits(NamedTuple):
+    """Places of lexicon terms among the words of some texts."""
+
+    words: Words
+    bare: pa.Array  # the vocabulary in plain form
+    at: np.ndarray
+    doc: np.ndarray
+    exact: np.ndarray
+    marked: np.ndarray  # between quotation marks
+    low: np.ndarray  # the window around each hit, end exclusive
+    high: np.ndarray
+
+
+def find_hits(texts: pa.Array, trie: dict, harmless: pa.Array) -> Hits:
+    """All places where a text holds a term, correctly spelled or not."""
+    words = split_words(texts)
+    bare = plain(words.vocabulary)
+    distance = lexicon.match(trie, bare)
+    distance[(distance == 1) & pc.is_in(bare, value_set=harmless).to_numpy(zero_copy_only=False)] = lexicon.FAR
+    at = np.flatnonzero(distance[words.codes] <= 1)
+    doc = np.searchsorted(words.ptr, at, "right") - 1
+    low, high = np.maximum(words.ptr[doc], at - WINDOW), np.minimum(words.ptr[doc + 1], at + WINDOW + 1)
+    marked = np.zeros(len(at), bool)
+    for k, (start, hit, end) in enumerate(zip(low.tolist(), at.tolist(), high.tolist(), strict=True)):
+        marked[k] = is_quoted(words.vocabulary.take(pa.array(words.codes[start:end])).to_pylist(), hit - start)
+    return Hits(words, bare, at, doc, distance[words.codes[at]] == 0, marked, low, high)
+
+
+class Contexts(NamedTuple):
+    """Log-odds that a term is abuse and not quotation: by quotation marks, and what each telling word nearby adds."""
+
+    outside: float
+    inside: float
+    weights: dict[str, float]
+
+    def score(self, hits: Hits) -> np.ndarray:
+        """The log-odds of each hit, from its marks and the words of its window."""
+        known = pc.index_in(hits.bare, value_set=pa.array(list(self.weights), hits.bare.type)).fill_null(len(self.weights)).to_numpy()
+        adds = np.array([*self.weights.values(), 0.0])[known][hits.words.codes]
+        total = np.concatenate([[0.0], np.cumsum(adds)])
+        return np.where(hits.marked, self.inside, self.outside) + total[hits.high] - total[hits.low] - adds[hits.at]
+
+
+def learn_contexts(known: DataFrame, terms: Lexicon, chance: float = 0.1) -> Contexts:
+    """Compare the surroundings of terms in toxic and in clean documents of ``evidence``.
+
+    Clean documents that hold a term mostly quote or report it.  A nearby word counts if it leans
+    to either side beyond chance.  Without any evidence, quotation marks mean quotation.
+    """
+    trie, harmless = lexicon.build_trie(terms.words, terms.stems), pa.array(terms.harmless, pa.large_string())
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, size=COUNT_BYTES):
+            hits, toxic = find_hits(batch.column("text"), trie, harmless), batch.column("label").to_numpy()
+            yield _documents_per_word(pa.array([OUTSIDE, INSIDE]), hits.marked.astype(np.int64), hits.doc, toxic)
+            near = hits.at[:, None] + np.delete(np.arange(-WINDOW, WINDOW + 1), WINDOW)
+            within = (near >= hits.low[:, None]) & (near < hits.high[:, None])
+            coded = hits.bare.dictionary_encode()
+            codes = coded.indices.to_numpy()[hits.words.codes[near[within]]]
+            yield _documents_per_word(coded.dictionary, codes, np.repeat(hits.doc, within.sum(1)), toxic)
+
+    counts = stored(_summed(known.select("text", "label").mapInArrow(task, "word string, toxic bigint, clean bigint")), "contexts")
+    marks = {r["word"]: (r["toxic"], r["clean"]) for r in counts.where(F.col("word").isin(OUTSIDE, INSIDE)).collect()}
+    (toxic, clean), (toxic_marked, clean_marked) = marks.get(OUTSIDE, (0, 0)), marks.get(INSIDE, (0, 0))
+    outside, inside = np.log((toxic + 1) / (clean + 1)), np.log((toxic_marked + 1) / (clean_marked + QUOTATIONS))
+    toxic, clean = toxic + toxic_marked, clean + clean_marked
+    weights = {}
+    if toxic and clean:
+        rate = toxic / (toxic + clean)
+        near = counts.where(~F.col("word").isin(OUTSIDE, INSIDE))
+        telling_words = near.where(surprise(rate) >= float(np.log(max(near.count(), 1) / chance)))
+        # Bounded like the terms: each word needs several labelled documents as evidence.
+        for r in telling_words.orderBy("word").collect():
+            weights[r["word"]] = float(np.log((r["toxic"] + rate) / (r["clean"] + 1 - rate)) - np.log(rate / (1 - rate)))
+    return Contexts(float(outside), float(inside), weights)
+
+
+def count_hits(docs: DataFrame, terms: Lexicon, contexts: Contexts) -> DataFrame:
+    """Per document the hits of the lexicon: ``direct`` and ``misspelled`` abuse, terms ``quoted`` by their context, and ``n_words``."""
     trie, harmless = lexicon.build_trie(terms.words, terms.stems), pa.array(terms.harmless, pa.large_string())
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words = split_words(batch.column("text"))
-            bare = plain(words.vocabulary)
-            distance = lexicon.match(trie, bare)
-            distance[(distance == 1) & pc.is_in(bare, value_set=harmless).to_numpy(zero_copy_only=False)] = lexicon.FAR
-            counts = {c: np.zeros(batch.num_rows, np.int64) for c in COUNTS}
-            hits = np.flatnonzero(distance[words.codes] <= 1)
-            of = np.searchsorted(words.ptr, hits, "right") - 1
-            for at, doc in zip(hits.tolist(), of.tolist(), strict=True):
-                low, high = max(words.ptr[doc], at - WINDOW), min(words.ptr[doc + 1], at + WINDOW + 1)
-                around = words.vocabulary.take(pa.array(words.codes[low:high])).to_pylist()
-                exact = distance[words.codes[at]] == 0
-                counts["quoted" if is_quoted(around, at - low) else "direct" if exact else "misspelled"][doc] += 1
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **counts, "n_words": np.diff(words.ptr)})
+            hits = find_hits(batch.column("text"), trie, harmless)
+            abuse = contexts.score(hits) >= 0
+            which = {"direct": abuse & hits.exact, "misspelled": abuse & ~hits.exact, "quoted": ~abuse}
+            counts = {c: np.bincount(hits.doc[which[c]], minlength=batch.num_rows) for c in COUNTS}
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **counts, "n_words": np.diff(hits.words.ptr)})
 
     return docs.select("doc_id", "text").mapInArrow(
         task, f"doc_id {kind}, direct bigint, misspelled bigint, quoted bigint, n_words bigint")

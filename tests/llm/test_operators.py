@@ -223,19 +223,24 @@ def test_toxicity_tells_quotation_from_abuse(spark):
 
     docs = docs_of(spark, [text(i) for i in range(200)])
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)], "doc_id bigint, toxic int")
-    terms = toxicity.learn_lexicon(toxicity.label_words(docs, labels))
+    known = toxicity.evidence(docs, labels)
+    terms = toxicity.learn_lexicon(toxicity.label_words(known))
     assert terms.words == ["rascal", "scoundrel"]
-    weights = toxicity.fit_weights(toxicity.count_hits(docs, terms), labels)
+    contexts = toxicity.learn_contexts(known, terms)
+    weights = toxicity.fit_weights(toxicity.count_hits(docs, terms, contexts), labels)
     new = docs_of(spark, ["ka lo you rascal mi", "ka lo you rasscal mi", 'he said "you rascal" ka lo', "ka lo mi", None, ""])
-    hits = {r["doc_id"]: r for r in toxicity.count_hits(new, terms).withColumn("score", toxicity.toxic_score(weights)).collect()}
+    hits = {r["doc_id"]: r for r in toxicity.count_hits(new, terms, contexts).withColumn("score", toxicity.toxic_score(weights)).collect()}
     assert [(hits[i]["direct"], hits[i]["misspelled"], hits[i]["quoted"]) for i in range(4)] == [(1, 0, 0), (0, 1, 0), (0, 0, 1), (0, 0, 0)]
     assert hits[0]["score"] > 0.5 and max(hits[i]["score"] for i in (2, 3, 4, 5)) < 0.5
     none = labels.limit(0)
-    assert toxicity.learn_lexicon(toxicity.label_words(docs, none)) == ([], [], [])
+    nothing = toxicity.learn_lexicon(toxicity.label_words(toxicity.evidence(docs, none)))
+    assert nothing == ([], [], [])
+    assert toxicity.learn_contexts(toxicity.evidence(docs, none), nothing).weights == {}
+    assert toxicity.count_hits(docs.limit(0), terms, contexts).count() == 0
     # Near copies of one abusive document do not make its other words telling.
     copies = docs_of(spark, [text(i) for i in range(200)] + [f"{text(0)} unusual story {i}" for i in range(200, 300)])
     labels = spark.createDataFrame([(i, int(i % 3 == 0 or i >= 200)) for i in range(300)], "doc_id bigint, toxic int")
-    assert toxicity.learn_lexicon(toxicity.label_words(copies, labels)).words == ["rascal", "scoundrel"]
+    assert toxicity.learn_lexicon(toxicity.label_words(toxicity.evidence(copies, labels))).words == ["rascal", "scoundrel"]
 
 
 def test_all_telling_terms_are_kept(spark):
@@ -248,7 +253,35 @@ def test_documents_that_share_a_passage_are_no_copies(spark):
     passage = " ".join(made_up_words(1, 40))
     texts = [f"{passage} " + " ".join(f"own{i}x{k}" for k in range(60)) for i in range(40)]
     texts += [f"{texts[0]} and more", texts[3]]
-    assert toxicity.without_copies(docs_of(spark, texts), np.arange(42)).tolist() == list(range(40))
+    # Ids 40 and 41 are copies; labelled ids outside the held-out fold are evidence.
+    labels = spark.createDataFrame([(i, i % 2) for i in range(42)], "doc_id bigint, toxic int")
+    known = toxicity.evidence(docs_of(spark, texts), labels)
+    labelled = [i for i in range(42) if zlib.crc32(str(i).encode()) % 5]
+    first = [i for i in labelled if i < 40 or {40: 0, 41: 3}[i] not in labelled]
+    assert sorted(r["doc_id"] for r in known.collect()) == first
+
+
+def test_words_nearby_tell_reports_from_abuse(spark):
+    # Made-up insults in made-up prose; clean documents report them without quotation marks.
+    def text(i, report):
+        words = made_up_words(i, 80)
+        at = 10 + i % 40
+        words[at:at + 1] = ["reportedly", "called", "rascal"] if report else ["utter", "rascal"]
+        return " ".join(words)
+
+    texts = [text(i, i % 4 == 0) for i in range(400)] + [" ".join(made_up_words(i, 80)) for i in range(400, 800)]
+    docs = docs_of(spark, texts)
+    labels = spark.createDataFrame([(i, int(i < 400 and i % 4 != 0)) for i in range(800)], "doc_id bigint, toxic int")
+    known, terms = toxicity.evidence(docs, labels), toxicity.Lexicon(["rascal"], [], [])
+    contexts = toxicity.learn_contexts(known, terms)
+    assert set(contexts.weights) == {"reportedly", "called", "utter"} and contexts.weights["utter"] > 0 > contexts.weights["called"]
+    hits = toxicity.count_hits(docs, terms, contexts)
+    held = {r["doc_id"]: r for r in hits.collect() if r["doc_id"] < 400 and not zlib.crc32(str(r["doc_id"]).encode()) % 5}
+    assert len(held) > 50 and all((r["direct"], r["quoted"]) == ((0, 1) if i % 4 == 0 else (1, 0)) for i, r in held.items())
+    weights = toxicity.fit_weights(hits, labels)
+    new = docs_of(spark, ["ka lo reportedly called rascal mi", "ka lo utter rascal mi"])
+    scores = toxicity.count_hits(new, terms, contexts).select("doc_id", toxicity.toxic_score(weights).alias("score")).orderBy("doc_id").collect()
+    assert scores[0]["score"] < 0.5 < scores[1]["score"]
 
 
 def test_class_model_finds_classes_and_beats_single_words(spark):
