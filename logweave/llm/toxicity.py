@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import lexicon
 from logweave.llm.labelled import MAX_TRAINING_ROWS, fold, labels_of, training_rows
-from logweave.llm.near_dedup import group_documents
+from logweave.llm.near_dedup import min_hashes, shingle_sets
 from logweave.llm.storage import stored
 from logweave.llm.words import COUNT_BYTES, Words, owners, slices, split_words
 
@@ -32,6 +32,8 @@ MARKS = ".,;:!?\"'()[]{}<>*_-«»„“”‘’…"
 OPENING, CLOSING = tuple("\"'«„“‘"), tuple("\"'»“”’")
 WINDOW = 8
 STEM = (4, 12)
+SIGNATURES = 32
+ALIKE = 20  # of these values agree in 96 of 100 pairs at a similarity of 0.75; two adjacent ones always do
 OUTSIDE, INSIDE = " outside", " inside"  # counted like words, which hold no spaces
 QUOTATIONS = 10  # clean documents with a term in quotation marks that are assumed before any is seen
 COUNTS = ["direct", "misspelled", "quoted"]
@@ -48,15 +50,41 @@ def plain(words: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.utf8_lower(words), characters=MARKS)
 
 
+def later_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` of documents that are near copies of one with a smaller id, by most of their MinHash values.
+
+    Each pair of adjacent values names a group, and a document is compared only with the first one of each of
+    its groups, so the work grows with the number of documents even if all of them share a passage.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = shingle_sets(batch.column("text"))
+            full = [k for k, s in enumerate(sets) if len(s)]
+            if full:
+                values = min_hashes([sets[k] for k in full], SIGNATURES)
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").take(pa.array(full)),
+                                                  "values": pa.array([v.tobytes() for v in values], pa.binary())})
+
+    signed = stored(docs.select("doc_id", "text").mapInArrow(task, f"doc_id {kind}, values binary"), "signatures")
+    rows = signed.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(SIGNATURES // 2 - 1))))
+    rows = rows.withColumn("pair", F.expr("substring(values, 8 * place + 1, 8)"))
+    first = rows.groupBy("place", "pair").agg(F.min(F.struct("doc_id", "values")).alias("first"))
+    met = rows.join(first, ["place", "pair"]).where("first.doc_id < doc_id").select("doc_id", "values", "first").distinct()
+    same = F.expr(f"size(filter(sequence(0, {SIGNATURES - 1}), k -> substring(values, 4 * k + 1, 4) = substring(first.values, 4 * k + 1, 4)))")
+    return met.where(same >= ALIKE).select("doc_id").distinct()
+
+
 def evidence(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """``(doc_id, text, label)`` of labelled documents outside the held-out fold, one of each group of near-duplicates.
+    """``(doc_id, text, label)`` of labelled documents outside the held-out fold, near copies left out.
 
     At most ``max_rows`` labelled ids go to the tasks, so texts are not shuffled to find them.
     """
     known = labels_of(labels, "toxic").where(fold(F.col("doc_id")) != 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     rows = stored(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), "labelled")
-    first = group_documents(rows).where("kept").select("doc_id").distinct()  # no more than ``max_rows`` ids
-    return rows.join(F.broadcast(first), "doc_id", "left_semi")
+    copies = stored(later_copies(rows), "copies")  # no more than ``max_rows`` ids
+    return rows.join(F.broadcast(copies), "doc_id", "left_anti")
 
 
 def _documents_per_word(words: pa.Array, codes: np.ndarray, docs: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
@@ -188,7 +216,7 @@ def learn_contexts(known: DataFrame, terms: Lexicon, chance: float = 0.1) -> Con
     trie, harmless = lexicon.build_trie(terms.words, terms.stems), pa.array(terms.harmless, pa.large_string())
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=COUNT_BYTES):
+        for batch in slices(batches):
             hits, toxic = find_hits(batch.column("text"), trie, harmless), batch.column("label").to_numpy()
             yield _documents_per_word(pa.array([OUTSIDE, INSIDE]), hits.marked.astype(np.int64), hits.doc, toxic)
             near = hits.at[:, None] + np.delete(np.arange(-WINDOW, WINDOW + 1), WINDOW)
