@@ -10,7 +10,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from logweave.llm import queries
+from logweave.llm.storage import stored
+from logweave.sources.tables import load
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SECRETS = [  # kind, pattern, group that is measured, least length
@@ -121,3 +124,24 @@ def test_quality_and_toxicity_columns(spark, tables):
         scores = by_id(query(spark, folder))
         assert scores.keys() == docs.keys()
         assert all(0 <= r["score"] <= 1 and r["held_out"] == (fold(i) == 0) and r["predicted"] == (r["score"] >= least) for i, r in scores.items())
+
+
+def test_pipeline_stages_take_effect(spark, tables):
+    folder, docs = tables
+    before, kept = load(spark, folder, "documents"), {}
+    columns = before.columns
+    for name, stage in corpus_pipeline.STAGES:
+        after = stored(stage(spark, before, folder), "stage")
+        kept[name] = Counter(r["doc_id"] for r in after.select("doc_id").collect())
+        assert name == "token ids" or after.columns == columns
+        before = after
+    good = {i for i, r in by_id(queries.quality_verdicts(spark, folder)).items() if r["kept"]}
+    assert set(kept["quality rules"]) == good and good
+    bare = {i: "".join(WORD.findall(docs[i][0])) for i in good}
+    distinct = kept["exact duplicates"]
+    assert sorted(bare[i] for i in distinct) == sorted(set(bare.values())) and len(distinct) < len(good)
+    assert set(kept["near duplicates"]) <= set(distinct) and max(kept["near duplicates"].values()) == 1
+    assert set(kept["source mix"]) <= set(kept["near duplicates"]) and max(kept["source mix"].values()) == 2
+    assert kept["token ids"] == kept["source mix"]
+    for row in before.select("doc_id", "text", "n_tokens", "ids").collect():
+        assert row["n_tokens"] == len(row["ids"]) and row["text"].split() == docs[row["doc_id"]][0].split()
