@@ -8,6 +8,7 @@ merge opens a better pair, are merged one pair at a time by a priority queue.
 
 Supports BPE models with byte fallback, identity normalisation and a leading
 blank; others are refused.  A null text counts as empty and has only the end id.
+Repeated rows are encoded one by one.
 """
 
 from __future__ import annotations

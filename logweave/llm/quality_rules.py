@@ -4,6 +4,9 @@ Sequential covering: a rule is a conjunction of thresholds grown on two thirds o
 the labelled rows until it covers no good document, pruned on the last third, and
 kept, pruned or as grown, if it is precise.  Its rows are then set aside and the
 next rule is grown.  The list becomes one Spark conditional expression over statistics columns.
+
+Null and empty texts have too few words and are rejected.  Repeated rows get the same
+verdict, and each of them counts in training.
 """
 
 from __future__ import annotations

@@ -2,6 +2,9 @@
 
 Trees are complete binary trees stored as flat arrays, so a batch of documents
 descends all of them with a few numpy look-ups per level.
+
+Null and empty texts are scored like others, by statistics that are zero.  Repeated
+rows get the same score, and each of them counts in training.
 """
 
 from __future__ import annotations

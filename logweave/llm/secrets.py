@@ -7,7 +7,7 @@ its likelihood under the letter pairs of the corpus's words over that of a rando
 string.  Ordinary text gets a ratio of p or less with a probability of at most p,
 so each string has a p-value of its own, however few there are; the share of false
 finds is then held below a level over the whole corpus.  A null text is empty and
-has no spans.
+has no spans.  Repeated rows are scanned one by one and get the same spans.
 """
 
 from __future__ import annotations
