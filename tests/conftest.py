@@ -47,3 +47,20 @@ def lines_df(spark, rows, path="/logs/test/input.log"):
 
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_shuffled(df):
+    """Collect ``df``; its rows, and how many rows its plan sent through shuffles."""
+    rows, moved, left = df.collect(), 0, [df._jdf.queryExecution().executedPlan()]
+    while left:
+        plan = left.pop()
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            left.append(plan.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            left.append(plan.plan())
+        else:
+            written = plan.metrics().get("shuffleRecordsWritten")
+            moved += written.get().value() if written.isDefined() else 0
+            left += [plan.children().apply(i) for i in range(plan.children().size())]
+    return rows, moved
