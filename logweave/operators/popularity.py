@@ -3,11 +3,16 @@
 The unit is the session, never the user or the hit.  Two identities exist:
 a sequence session is ``(username, ip, online, offline)``; a user session
 leaves the IP out, so the same user and times on two IPs count once.
+
+A busy shared IP has many visits and many open sessions at once, so its matches
+grow much faster than the logs.  They are never stored or moved here: every visit
+knows the one before it to the same URL, and a session counts a URL only at its
+first visit inside the session.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.config import materialize
@@ -15,6 +20,21 @@ from logweave.operators.joins import interval_join
 from logweave.operators.ranking import top_rows
 
 URL_SESSION_COLUMNS = ["url", "username", "ip", "online_time", "offline_time"]
+SESSION_KEYS = URL_SESSION_COLUMNS[1:]
+
+
+def visits_in_turn(visits: DataFrame) -> DataFrame:
+    """``(ip, url, access_time, visits, earlier)``: visits at the same time as one row, and when the URL was visited before from the IP.
+
+    Log times are whole minutes, so an IP and URL have few rows however busy they are.
+    """
+    moments = visits.where(F.col("access_time").isNotNull()).groupBy("ip", "url", "access_time").agg(F.count("*").alias("visits"))
+    return moments.withColumn("earlier", F.lag("access_time").over(Window.partitionBy("ip", "url").orderBy("access_time")))
+
+
+def is_first() -> Column:
+    """True for the first of the matches of a session and URL: the visit before it, if any, was not inside."""
+    return F.col("earlier").isNull() | (F.col("online_time") >= F.col("earlier"))
 
 
 def distinct_url_sessions(joined: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ totals and neighbours are taken within hours and stitched together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.config import materialize
 from logweave.functions.ordinals import neighbours, running
 from logweave.functions.times import seconds_between, time_bin
 from logweave.operators.joins import interval_join
+from logweave.operators.popularity import is_first
 from logweave.operators.sessions import SESSION_COLUMNS
 
 
@@ -94,12 +95,15 @@ def page_transitions(visits: DataFrame, sessions: DataFrame) -> DataFrame:
     sessions takes part in each.
     """
     pages = distinct_visits(visits).where(F.col("url").isNotNull()).select("visit_id", "ip", "access_time", "url")
-    matched = materialize(interval_join(pages, sessions.select(*SESSION_COLUMNS).distinct()))
-    linked = neighbours(matched, SESSION_COLUMNS, ["access_time", "visit_id"], time_bin(F.col("access_time")), F.struct("url"))
-    steps = linked.where(F.col("prev").isNotNull()).select(F.col("prev.url").alias("from_url"), F.col("url").alias("to_url"), *SESSION_COLUMNS)
-    # Counted by session first, so the steps of a popular page are spread over many tasks.
-    per_session = steps.groupBy("from_url", "to_url", *SESSION_COLUMNS).count()
-    return per_session.groupBy("from_url", "to_url").agg(F.sum("count").alias("transitions"), F.count("*").alias("sessions"))
+    # A session holds all visits of its IP between its ends, so its steps are those of the IP.
+    linked = neighbours(pages, ["ip"], ["access_time", "visit_id"], time_bin(F.col("access_time")), F.struct("access_time", "url"))
+    steps = linked.where(F.col("prev").isNotNull()).groupBy(
+        "ip", F.col("prev.url").alias("from_url"), F.col("url").alias("to_url"), F.col("prev.access_time").alias("from_time"), "access_time"
+    ).agg(F.count("*").alias("steps"))
+    same = Window.partitionBy("ip", "from_url", "to_url").orderBy("access_time", "from_time")
+    points = steps.withColumn("earlier", F.lag("from_time").over(same))
+    matched = interval_join(points, sessions.select(*SESSION_COLUMNS).distinct()).where(F.col("online_time") < F.col("from_time"))
+    return matched.groupBy("from_url", "to_url").agg(F.sum("steps").alias("transitions"), F.count_if(is_first()).alias("sessions"))
 
 
 def user_traffic_report(visits: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -47,3 +47,10 @@ def busy_tables(spark, busy):
 def test_lines_of_matches_are_stored_compressed(spark, data_dir):
     lines = queries.write_session_visits_report(spark, f"{data_dir}/sf0.001")
     assert lines.count() and all(name.endswith(".gz") for name in lines.inputFiles())
+
+
+def test_page_transitions_move_no_matches(busy):
+    rows, moved = rows_shuffled(usage.page_transitions(*busy))
+    assert {r["from_url"]: (r["to_url"], r["transitions"], r["sessions"]) for r in rows} == {
+        f"url{i}": (f"url{(i + 1) % URLS}", SESSIONS * (VISITS // URLS - (i == URLS - 1)), SESSIONS) for i in range(URLS)}
+    assert moved < FEW
