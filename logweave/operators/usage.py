@@ -49,16 +49,20 @@ def peak_sessions_per_ip(sessions: DataFrame) -> DataFrame:
         "ip", "sessions", (-F.col("peak.fewer")).alias("peak_sessions"), F.col("peak.t").alias("peak_time"))
 
 
-def without_overlaps(sessions: DataFrame, *of: str) -> DataFrame:
+def without_overlaps(sessions: DataFrame, *of: str, open_ends: bool = False) -> DataFrame:
     """``(*of, start, end)``: the time covered by the sessions of each ``of``, in parts that never overlap.
 
     In order of their logins, each session adds the part after the latest logout so far.
+    With ``open_ends`` neither end belongs to a session or part; a part that continues an
+    earlier one then starts a microsecond before it, as that logout lies inside the new session.
     """
     spans = materialize(lasting(sessions).select(*of, "online_time", "offline_time").distinct())
     order = ["online_time", "offline_time"]
     covered = running(spans, list(of), order, time_bin(F.col("online_time")), "offline_time", "max", "covered")
-    parts = covered.select(*of, F.greatest("online_time", "covered").alias("start"), F.col("offline_time").alias("end"))
-    return parts.where(F.col("end") > F.col("start"))
+    adds = covered.where(F.col("offline_time") > F.greatest("online_time", "covered"))
+    after = F.col("covered") - F.expr("INTERVAL '0.000001' SECOND") if open_ends else F.col("covered")
+    start = F.when(F.col("covered") > F.col("online_time"), after).otherwise(F.col("online_time"))
+    return adds.select(*of, start.alias("start"), F.col("offline_time").alias("end"))
 
 
 def daily_online_time(sessions: DataFrame) -> DataFrame:
@@ -111,9 +115,15 @@ def user_traffic_report(visits: DataFrame, sessions: DataFrame) -> DataFrame:
 
     A visit counts in full for every user with a session around it.  It is shared if there are several.
     """
-    requests = distinct_visits(visits).select("visit_id", "ip", "access_time", F.coalesce("bytes", F.lit(0)).alias("bytes"))
-    matched = interval_join(requests, sessions.select(*SESSION_COLUMNS).distinct())
-    by_user = materialize(matched.groupBy("visit_id", "username").agg(F.max("bytes").alias("bytes")))
-    shared = by_user.groupBy("visit_id").agg((F.count("*") > 1).alias("shared"))
-    return by_user.join(shared, "visit_id").groupBy("username").agg(
-        F.count("*").alias("visits"), F.sum("bytes").alias("bytes"), F.sum(F.when(F.col("shared"), F.col("bytes")).otherwise(0)).alias("shared_bytes"))
+    requests = distinct_visits(visits).groupBy("ip", F.col("access_time").alias("t")).agg(
+        F.count("*").alias("visits"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"))
+    spans = materialize(without_overlaps(sessions, "username", "ip", open_ends=True))
+    none = F.lit(0).cast("bigint")
+    change = F.inline(F.array(F.struct(F.col("start").alias("t"), F.lit(1).alias("change")), F.struct(F.col("end").alias("t"), F.lit(-1).alias("change"))))
+    # At the same moment ends come first, then visits, then starts: a session holds neither of its ends.
+    moments = materialize(requests.withColumn("change", F.lit(0)).unionByName(
+        spans.select("ip", change).withColumns({"visits": none, "bytes": none})))
+    users = running(moments, ["ip"], ["t", "change"], time_bin(F.col("t")), "change", "sum", "users")
+    points = users.where("change = 0 and users > 0").select("ip", "t", "visits", "bytes", F.when(F.col("users") > 1, F.col("bytes")).otherwise(0).alias("shared_bytes"))
+    matched = interval_join(points, spans, at="t", start="start", end="end")
+    return matched.groupBy("username").agg(*[F.sum(c).alias(c) for c in ("visits", "bytes", "shared_bytes")])

@@ -54,3 +54,21 @@ def test_page_transitions_move_no_matches(busy):
     assert {r["from_url"]: (r["to_url"], r["transitions"], r["sessions"]) for r in rows} == {
         f"url{i}": (f"url{(i + 1) % URLS}", SESSIONS * (VISITS // URLS - (i == URLS - 1)), SESSIONS) for i in range(URLS)}
     assert moved < FEW
+
+
+def test_user_traffic_moves_no_matches(busy):
+    rows, moved = rows_shuffled(usage.user_traffic_report(*busy))
+    assert {tuple(r)[1:] for r in rows} == {(VISITS, 10 * VISITS, 10 * VISITS)} and len(rows) == SESSIONS
+    assert moved < FEW
+
+
+def test_user_traffic_keeps_visits_at_a_logout_inside_a_later_session(spark):
+    def at(minute):
+        return START + dt.timedelta(minutes=minute)
+
+    # Made up: ann's first two sessions overlap, her third begins as the second ends.
+    sessions = spark.createDataFrame([("ann", "A", at(0), at(10)), ("ann", "A", at(5), at(20)), ("ann", "A", at(20), at(30)), ("bob", "A", at(10), at(12))],
+                                     "username string, ip string, online_time timestamp_ntz, offline_time timestamp_ntz")
+    visits = spark.createDataFrame([(m, "A", at(m), 1 << m) for m in (0, 7, 10, 11, 20, 25, 30)], "visit_id long, ip string, access_time timestamp_ntz, bytes long")
+    found = sorted(map(tuple, usage.user_traffic_report(visits, sessions).collect()))
+    assert found == [("ann", 4, (1 << 7) + (1 << 10) + (1 << 11) + (1 << 25), 1 << 11), ("bob", 1, 1 << 11, 1 << 11)]
