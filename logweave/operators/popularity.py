@@ -37,6 +37,14 @@ def is_first() -> Column:
     return F.col("earlier").isNull() | (F.col("online_time") >= F.col("earlier"))
 
 
+def url_sessions(visits: DataFrame, sessions: DataFrame, strategy: str = "auto") -> DataFrame:
+    """Distinct ``(url, username, ip, online_time, offline_time)`` with a visit inside the session; further session columns follow."""
+    more = [c for c in sessions.columns if c not in SESSION_KEYS]
+    points = visits_in_turn(visits).drop("visits")
+    found = interval_join(points, sessions.select(*SESSION_KEYS, *more).distinct(), strategy=strategy)
+    return found.where(is_first()).select(*URL_SESSION_COLUMNS, *more)
+
+
 def distinct_url_sessions(joined: DataFrame) -> DataFrame:
     """Distinct ``(url, username, ip, online_time, offline_time)`` of joined visits."""
     return joined.select(*URL_SESSION_COLUMNS).distinct()

@@ -237,7 +237,7 @@ def unattributed_visits(spark: SparkSession, base: str) -> DataFrame:
 
 def distinct_url_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Distinct URL and sequence-session pairs."""
-    return popularity.distinct_url_sessions(sequence_join(spark, base))
+    return popularity.url_sessions(_visits(spark, base), sequence_sessions(spark, base))
 
 
 def url_session_count(spark: SparkSession, base: str) -> DataFrame:
@@ -524,7 +524,7 @@ def write_session_visits_report(spark: SparkSession, base: str) -> DataFrame:
 def write_url_sessions_report(spark: SparkSession, base: str) -> DataFrame:
     """Distinct URL-session pairs written in URL order."""
     out = scratch_path(spark, "url-sessions-report")
-    write_report(distinct_url_sessions(spark, base), out, "url_sessions", order_by=URL_ORDER)
+    write_report(distinct_url_sessions(spark, base), out, "url_sessions", order_by=URL_ORDER, compression=MATCHES_CODEC)
     return _written(spark, out)
 
 

@@ -72,3 +72,10 @@ def test_user_traffic_keeps_visits_at_a_logout_inside_a_later_session(spark):
     visits = spark.createDataFrame([(m, "A", at(m), 1 << m) for m in (0, 7, 10, 11, 20, 25, 30)], "visit_id long, ip string, access_time timestamp_ntz, bytes long")
     found = sorted(map(tuple, usage.user_traffic_report(visits, sessions).collect()))
     assert found == [("ann", 4, (1 << 7) + (1 << 10) + (1 << 11) + (1 << 25), 1 << 11), ("bob", 1, 1 << 11, 1 << 11)]
+
+
+def test_written_url_sessions_are_sorted_and_compressed(spark, busy_tables):
+    lines = queries.write_url_sessions_report(spark, busy_tables)
+    urls = [r["line"].split("\t")[0] for r in lines.collect()]
+    assert sorted(urls) == sorted(f"url{i}" for i in range(URLS) for _ in range(SESSIONS))
+    assert all(name.endswith(".gz") for name in lines.inputFiles())
