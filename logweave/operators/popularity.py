@@ -65,6 +65,19 @@ def url_user_session_count(joined: DataFrame) -> DataFrame:
     return per_user.groupBy("url").agg(F.count(F.lit(1)).alias("session_count"))
 
 
+def _on_several_ips(sessions: DataFrame) -> DataFrame:
+    """Distinct sessions with ``several``: whether the same user and times exist on more than one IP."""
+    same = Window.partitionBy("username", "online_time", "offline_time")
+    return sessions.select(*SESSION_KEYS).distinct().withColumn("several", F.count("*").over(same) > 1)
+
+
+def _count_by_url(found: DataFrame, *kind: str) -> DataFrame:
+    """``(url, *kind, session_count)`` of distinct URL-session rows; those with ``several`` count once for all their IPs."""
+    user = F.when(F.col("several"), F.struct("username", "online_time", "offline_time")).alias("user")
+    parts = found.groupBy("url", *kind, user).count()
+    return parts.groupBy("url", *kind).agg(F.sum(F.when(F.col("user").isNull(), F.col("count")).otherwise(1)).alias("session_count"))
+
+
 def url_session_count_approx(joined: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """``(url, approx_session_count)`` from mergeable HyperLogLog sketches.
 
@@ -84,12 +97,12 @@ def url_count_comparison(visits: DataFrame, by_sequence: DataFrame, by_rank: Dat
 
     Both kinds of sessions go through one join with the visits.
     """
-    keys = ["username", "ip", "online_time", "offline_time"]
-    tagged = by_sequence.select(*keys, F.lit(True).alias("sequence")).unionByName(by_rank.select(*keys, F.lit(False).alias("sequence")))
-    joined = interval_join(visits.select("ip", "access_time", "url"), tagged)
-    identity = F.when(F.col("sequence"), F.col("ip")).alias("ip")
-    found = joined.select("url", "sequence", "username", identity, "online_time", "offline_time").distinct()
-    return found.groupBy("url").agg(F.count_if("sequence").alias("by_sequence"), F.count_if(~F.col("sequence")).alias("by_rank"))
+    tagged = by_sequence.select(*SESSION_KEYS, F.lit(False).alias("several"), F.lit(True).alias("sequence")).unionByName(
+        _on_several_ips(by_rank).withColumn("sequence", F.lit(False)))
+    counts = _count_by_url(url_sessions(visits, tagged), "sequence")
+    count = F.col("session_count")
+    return counts.groupBy("url").agg(F.sum(F.when(F.col("sequence"), count).otherwise(0)).alias("by_sequence"),
+                                     F.sum(F.when(~F.col("sequence"), count).otherwise(0)).alias("by_rank"))
 
 
 PAIRINGS = ("sequence", "rank")

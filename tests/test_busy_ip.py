@@ -79,3 +79,10 @@ def test_written_url_sessions_are_sorted_and_compressed(spark, busy_tables):
     urls = [r["line"].split("\t")[0] for r in lines.collect()]
     assert sorted(urls) == sorted(f"url{i}" for i in range(URLS) for _ in range(SESSIONS))
     assert all(name.endswith(".gz") for name in lines.inputFiles())
+
+
+def test_url_count_comparison_moves_no_matches(busy):
+    visits, sessions = busy
+    rows, moved = rows_shuffled(popularity.url_count_comparison(visits, sessions, sessions))
+    assert {tuple(r)[1:] for r in rows} == {(SESSIONS, SESSIONS)} and len(rows) == URLS
+    assert moved < FEW
