@@ -78,6 +78,11 @@ def _count_by_url(found: DataFrame, *kind: str) -> DataFrame:
     return parts.groupBy("url", *kind).agg(F.sum(F.when(F.col("user").isNull(), F.col("count")).otherwise(1)).alias("session_count"))
 
 
+def visited_user_session_count(visits: DataFrame, sessions: DataFrame, strategy: str = "auto") -> DataFrame:
+    """``(url, session_count)`` counting distinct ``(username, online, offline)`` with a visit inside."""
+    return _count_by_url(url_sessions(visits, _on_several_ips(sessions), strategy))
+
+
 def url_session_count_approx(joined: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """``(url, approx_session_count)`` from mergeable HyperLogLog sketches.
 

@@ -247,7 +247,7 @@ def url_session_count(spark: SparkSession, base: str) -> DataFrame:
 
 def url_user_session_count(spark: SparkSession, base: str) -> DataFrame:
     """Distinct user sessions (IP left out) per URL, rank pairing."""
-    return popularity.url_user_session_count(rank_join(spark, base))
+    return popularity.visited_user_session_count(_visits(spark, base), rank_sessions(spark, base))
 
 
 def url_session_count_approx(spark: SparkSession, base: str) -> DataFrame:

@@ -86,3 +86,12 @@ def test_url_count_comparison_moves_no_matches(busy):
     rows, moved = rows_shuffled(popularity.url_count_comparison(visits, sessions, sessions))
     assert {tuple(r)[1:] for r in rows} == {(SESSIONS, SESSIONS)} and len(rows) == URLS
     assert moved < FEW
+
+
+def test_user_session_counts_move_no_matches(busy):
+    visits, sessions = busy
+    twice = sessions.unionByName(sessions.where("username = 'u7'").replace("GW", "B", "ip"))
+    seen = visits.unionByName(visits.where("visit_id = 7").replace("GW", "B", "ip"))
+    rows, moved = rows_shuffled(popularity.visited_user_session_count(seen, twice))
+    assert {r["session_count"] for r in rows} == {SESSIONS} and len(rows) == URLS
+    assert moved < FEW
