@@ -95,3 +95,9 @@ def test_user_session_counts_move_no_matches(busy):
     rows, moved = rows_shuffled(popularity.visited_user_session_count(seen, twice))
     assert {r["session_count"] for r in rows} == {SESSIONS} and len(rows) == URLS
     assert moved < FEW
+
+
+def test_joined_stage_of_the_rank_job_can_be_compressed(spark, data_dir, scratch):
+    logins, visits = (tables.log_lines(spark, f"{data_dir}/sf0.001", folder) for folder in (queries.LOGIN_LOGS, queries.VISIT_LOGS))
+    job = jobs.top_urls_by_rank_job(logins, visits, scratch, unmatched="drop", compression="gzip")
+    assert job.result.count() and all(name.endswith(".gz") for name in spark.read.text(job.outputs["joined"]).inputFiles())
