@@ -252,7 +252,7 @@ def url_user_session_count(spark: SparkSession, base: str) -> DataFrame:
 
 def url_session_count_approx(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct sequence sessions per URL."""
-    return popularity.url_session_count_approx(sequence_join(spark, base))
+    return popularity.url_session_count_approx(distinct_url_sessions(spark, base))
 
 
 def top_urls_by_sequence(spark: SparkSession, base: str, n: int = 10) -> DataFrame:

@@ -101,3 +101,11 @@ def test_joined_stage_of_the_rank_job_can_be_compressed(spark, data_dir, scratch
     logins, visits = (tables.log_lines(spark, f"{data_dir}/sf0.001", folder) for folder in (queries.LOGIN_LOGS, queries.VISIT_LOGS))
     job = jobs.top_urls_by_rank_job(logins, visits, scratch, unmatched="drop", compression="gzip")
     assert job.result.count() and all(name.endswith(".gz") for name in spark.read.text(job.outputs["joined"]).inputFiles())
+
+
+def test_estimates_take_each_session_of_a_url_once(spark, busy_tables, monkeypatch):
+    given, estimate = [], popularity.url_session_count_approx
+    monkeypatch.setattr(popularity, "url_session_count_approx", lambda found: given.append(found) or estimate(found))
+    rows = queries.url_session_count_approx(spark, busy_tables).collect()
+    assert len(rows) == URLS and all(abs(r["approx_session_count"] - SESSIONS) <= SESSIONS / 20 for r in rows)
+    assert given[0].count() == URLS * SESSIONS
