@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave import files
-from logweave.operators.joins import interval_join
-from logweave.operators.popularity import distinct_url_sessions, url_session_count
+from logweave.operators.popularity import url_session_count, url_sessions
 from logweave.streaming.common import has_data, run_to_end, write_batch
 from logweave.streaming.sessions import run_sessions_stream
 
@@ -44,7 +43,7 @@ def _pairs_from_sessions(new_sessions: DataFrame, visits_root: str, pairs_root:
     visits = spark.read.schema(STORED_VISITS).parquet(visits_root).where(
         (F.col("access_date") >= _day(bounds["lo"])) & (F.col("access_date") <= _day(bounds["hi"]))
     ).select(*VISIT_COLUMNS)
-    pairs = distinct_url_sessions(interval_join(visits, new_sessions.select(*SESSION_COLUMNS)))
+    pairs = url_sessions(visits, new_sessions.select(*SESSION_COLUMNS))
     write_batch(pairs, f"{pairs_root}/from=sessions", batch_id)
 
 
@@ -58,7 +57,7 @@ def _pairs_from_visits(new_visits: DataFrame, sessions_root: str, pairs_root: st
     stored = spark.read.schema(STORED_SESSIONS).parquet(sessions_root).where(
         F.col("offline_date") >= _day(bounds["lo"])
     ).select(*SESSION_COLUMNS)
-    pairs = distinct_url_sessions(interval_join(new_visits.select(*VISIT_COLUMNS), stored))
+    pairs = url_sessions(new_visits.select(*VISIT_COLUMNS), stored)
     write_batch(pairs, f"{pairs_root}/from=visits", batch_id)
 
 
@@ -116,6 +115,8 @@ def _current_pairs(spark: SparkSession, root: str) -> DataFrame | None:
                 | ((F.col("from") == "visits") & (F.col("batch") > base[1]))
             )
         parts.append(recorded.select(*columns))
+        if base is None and sum(len(_batch_ids(spark, f"{root}/pairs/from={side}")) for side in ("sessions", "visits")) == 1:
+            return parts[0]  # the pairs of one batch are distinct
     if not parts:
         return None
     pairs = parts[0]

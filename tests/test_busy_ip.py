@@ -109,3 +109,9 @@ def test_estimates_take_each_session_of_a_url_once(spark, busy_tables, monkeypat
     rows = queries.url_session_count_approx(spark, busy_tables).collect()
     assert len(rows) == URLS and all(abs(r["approx_session_count"] - SESSIONS) <= SESSIONS / 20 for r in rows)
     assert given[0].count() == URLS * SESSIONS
+
+
+def test_streamed_url_counts_move_no_pairs(spark, busy_tables):
+    rows, moved = rows_shuffled(queries.url_session_count_stream(spark, busy_tables))
+    assert {r["session_count"] for r in rows} == {SESSIONS} and len(rows) == URLS
+    assert moved < FEW
