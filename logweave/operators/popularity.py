@@ -160,13 +160,15 @@ def rising_urls(visits: DataFrame, sessions: DataFrame, k: int = 10) -> DataFram
     Weeks begin on Monday.  One is reported only if it and the week before have attributed
     visits on every day, so a gap in the logs does not look like a gain.
     """
-    keys = ["username", "ip", "online_time", "offline_time"]
-    day = F.to_date("access_time")
-    joined = interval_join(visits.select("ip", "access_time", "url"), sessions.select(*keys).distinct())
-    seen = materialize(joined.select("url", *keys, day.alias("day"), F.date_sub(day, F.weekday(day)).alias("week")).distinct())
+    day, before = F.to_date("access_time"), F.to_date("earlier")
+    new_week = is_first() | (F.date_sub(before, F.weekday(before)) < F.date_sub(day, F.weekday(day)))
+    joined = interval_join(visits_in_turn(visits), sessions.select(*SESSION_KEYS).distinct())
+    # The first match of a session and URL on each day shows that the day has one; the first of the week is counted.
+    daily = joined.where(is_first() | (before < day)).groupBy("url", day.alias("day")).agg(F.count_if(new_week).alias("n"))
+    seen = materialize(daily.withColumn("week", F.date_sub("day", F.weekday("day"))))
     whole = seen.select("week", "day").distinct().groupBy("week").count().where("count = 7").select("week")
     weeks = whole.join(whole.select(F.date_add("week", 7).alias("week")), "week")
-    counts = seen.select("url", *keys, "week").distinct().groupBy("week", "url").agg(F.count("*").alias("n"))
+    counts = seen.groupBy("week", "url").agg(F.sum("n").alias("n"))
     # Every count stands for its own week and as the previous one of the next.
     both = F.expr("inline(array(named_struct('week', week, 'sessions', n, 'previous_sessions', 0L), "
                   "named_struct('week', date_add(week, 7), 'sessions', 0L, 'previous_sessions', n)))")

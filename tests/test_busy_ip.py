@@ -115,3 +115,15 @@ def test_streamed_url_counts_move_no_pairs(spark, busy_tables):
     rows, moved = rows_shuffled(queries.url_session_count_stream(spark, busy_tables))
     assert {r["session_count"] for r in rows} == {SESSIONS} and len(rows) == URLS
     assert moved < FEW
+
+
+def test_rising_urls_count_a_session_once_a_week(spark):
+    # Made up: one session lasts two weeks, and 100 others each last a day of the second week.
+    day = dt.timedelta(days=1)
+    sessions = spark.createDataFrame([("ann", "A", START - day, START + 15 * day)] + [
+        (f"u{i}", "A", START + (7 + i % 7) * day, START + (8 + i % 7) * day) for i in range(98)],
+        "username string, ip string, online_time timestamp_ntz, offline_time timestamp_ntz")
+    visits = spark.createDataFrame([("A", START + dt.timedelta(hours=h), "x") for h in range(1, 14 * 24, 2)], "ip string, access_time timestamp_ntz, url string")
+    rows, moved = rows_shuffled(popularity.rising_urls(visits, sessions))
+    assert [tuple(r)[1:] for r in rows] == [(1, "x", 99, 1, 98)]
+    assert moved < 98
