@@ -127,7 +127,7 @@ def top_urls(
     and counts sessions with their IP; ``'rank'`` pairs per user and IP by
     rank and leaves the IP out of the session identity.
     """
-    from logweave.operators import joins, ranking, sessions
+    from logweave.operators import ranking, sessions
 
     if pairing not in PAIRINGS:
         raise ValueError(f"pairing must be one of {PAIRINGS}, got {pairing!r}")
@@ -136,10 +136,10 @@ def top_urls(
     )
     if pairing == "sequence":
         paired = sessions.sessions_by_sequence(login_events, order=order, unmatched=unmatched)
-        counts = url_session_count(distinct_url_sessions(joins.interval_join(points, paired, strategy="broadcast")))
+        counts = url_session_count(url_sessions(points, paired, strategy="broadcast"))
     else:
         paired = sessions.sessions_by_rank(login_events, unmatched=unmatched)
-        counts = url_user_session_count(joins.interval_join(points, paired, strategy="shuffle"))
+        counts = visited_user_session_count(points, paired, strategy="shuffle")
     return ranking.top_n(counts, n)
 
 

@@ -127,3 +127,9 @@ def test_rising_urls_count_a_session_once_a_week(spark):
     rows, moved = rows_shuffled(popularity.rising_urls(visits, sessions))
     assert [tuple(r)[1:] for r in rows] == [(1, "x", 99, 1, 98)]
     assert moved < 98
+
+
+def test_top_urls_by_rank_moves_no_matches(spark, busy_tables):
+    rows, moved = rows_shuffled(queries.top_urls_by_rank(spark, busy_tables))
+    assert [tuple(r) for r in rows] == [("url0", SESSIONS), ("url1", SESSIONS)]
+    assert moved < FEW
