@@ -146,12 +146,13 @@ def top_urls(
 def visits_per_session(visits: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every distinct session with its number of attributed ``visits`` and of their distinct ``urls``.
 
-    Matches are first counted by session and URL, so a busy session is spread over many tasks.
+    Matches are summed where they are found, so a busy session is spread over many tasks.
     """
-    keys = ["username", "ip", "online_time", "offline_time"]
-    found = interval_join(visits.select("ip", "access_time", "url"), sessions).groupBy(*keys, "url").count()
-    rows = found.unionByName(sessions.select(*keys, F.lit(None).cast("string").alias("url"), F.lit(0).cast("bigint").alias("count")))
-    return rows.groupBy(*keys).agg(F.sum("count").alias("visits"), F.count("url").alias("urls"))
+    sessions = sessions.select(*SESSION_KEYS).distinct()
+    url = (is_first() & F.col("url").isNotNull()).cast("bigint")
+    found = interval_join(visits_in_turn(visits), sessions).select(*SESSION_KEYS, "visits", url.alias("urls"))
+    rows = found.unionByName(sessions.select("*", F.lit(0).cast("bigint").alias("visits"), F.lit(0).cast("bigint").alias("urls")))
+    return rows.groupBy(*SESSION_KEYS).agg(F.sum("visits").alias("visits"), F.sum("urls").alias("urls"))
 
 
 def rising_urls(visits: DataFrame, sessions: DataFrame, k: int = 10) -> DataFrame:

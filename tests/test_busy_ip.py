@@ -133,3 +133,9 @@ def test_top_urls_by_rank_moves_no_matches(spark, busy_tables):
     rows, moved = rows_shuffled(queries.top_urls_by_rank(spark, busy_tables))
     assert [tuple(r) for r in rows] == [("url0", SESSIONS), ("url1", SESSIONS)]
     assert moved < FEW
+
+
+def test_visits_per_session_move_no_matches(busy):
+    rows, moved = rows_shuffled(popularity.visits_per_session(*busy))
+    assert {tuple(r)[4:] for r in rows} == {(VISITS, URLS)} and len(rows) == SESSIONS
+    assert moved < FEW
