@@ -199,10 +199,11 @@ def _sequence_join(login_lines: DataFrame, visit_lines: DataFrame, unmatched: st
 
 
 def url_join_report_job(
-    login_lines: DataFrame, visit_lines: DataFrame, out: str, mode: str = "errorifexists", unmatched: str = "fail"
+    login_lines: DataFrame, visit_lines: DataFrame, out: str, mode: str = "errorifexists", unmatched: str = "fail",
+    compression: str | None = None,
 ) -> JobResult:
     """Pair logins by sequence, attribute visits, write ``url\\tuser,ip,online,offline`` per match, by URL."""
-    write_report(_sequence_join(login_lines, visit_lines, unmatched), out, "url_sessions", mode, order_by=URL_ORDER)
+    write_report(_sequence_join(login_lines, visit_lines, unmatched), out, "url_sessions", mode, URL_ORDER, compression)
     written = parsers.parse_url_sessions_report(report_lines(login_lines.sparkSession, out))
     return JobResult(written.drop("path", "line_no"), {"joined": out})
 
@@ -224,12 +225,13 @@ def top_urls_by_sequence_job(
     n: int = 10,
     mode: str = "errorifexists",
     unmatched: str = "fail",
+    compression: str | None = None,
 ) -> JobResult:
     """Sequence sessions, attributed visits, distinct sessions per URL, top ``n``.
 
     The URL-session report is written as a side output, sorted by URL.
     """
-    joined = url_join_report_job(login_lines, visit_lines, join_out, mode, unmatched).result
+    joined = url_join_report_job(login_lines, visit_lines, join_out, mode, unmatched, compression).result
     counts = popularity.url_session_count(popularity.distinct_url_sessions(joined))
     top = materialize(ranking.top_n(counts, n))
     write_report(top, top_out, "url_counts", mode, order_by=[F.col("session_count").desc(), "url"])

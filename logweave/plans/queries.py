@@ -460,7 +460,7 @@ def top_urls_by_sequence_job(spark: SparkSession, base: str) -> DataFrame:
     """Top 10 URLs from raw login and visit lines, sessions paired by sequence."""
     join_out, top_out = scratch_path(spark, "seq-join"), scratch_path(spark, "seq-top")
     logins, visits = tables.log_lines(spark, base, LOGIN_LOGS), tables.log_lines(spark, base, VISIT_LOGS)
-    return jobs.top_urls_by_sequence_job(logins, visits, join_out, top_out, unmatched="drop").result
+    return jobs.top_urls_by_sequence_job(logins, visits, join_out, top_out, unmatched="drop", compression=MATCHES_CODEC).result
 
 
 def login_log_formatter_job(spark: SparkSession, base: str) -> DataFrame:

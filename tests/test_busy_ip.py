@@ -139,3 +139,9 @@ def test_visits_per_session_move_no_matches(busy):
     rows, moved = rows_shuffled(popularity.visits_per_session(*busy))
     assert {tuple(r)[4:] for r in rows} == {(VISITS, URLS)} and len(rows) == SESSIONS
     assert moved < FEW
+
+
+def test_side_report_of_the_sequence_job_can_be_compressed(spark, data_dir, scratch):
+    logins, visits = (tables.log_lines(spark, f"{data_dir}/sf0.001", folder) for folder in (queries.LOGIN_LOGS, queries.VISIT_LOGS))
+    job = jobs.top_urls_by_sequence_job(logins, visits, f"{scratch}/joined", f"{scratch}/top", unmatched="drop", compression="gzip")
+    assert job.result.count() and all(name.endswith(".gz") for name in spark.read.text(job.outputs["joined"]).inputFiles())
