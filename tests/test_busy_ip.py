@@ -145,3 +145,9 @@ def test_side_report_of_the_sequence_job_can_be_compressed(spark, data_dir, scra
     logins, visits = (tables.log_lines(spark, f"{data_dir}/sf0.001", folder) for folder in (queries.LOGIN_LOGS, queries.VISIT_LOGS))
     job = jobs.top_urls_by_sequence_job(logins, visits, f"{scratch}/joined", f"{scratch}/top", unmatched="drop", compression="gzip")
     assert job.result.count() and all(name.endswith(".gz") for name in spark.read.text(job.outputs["joined"]).inputFiles())
+
+
+def test_distinct_url_sessions_move_no_matches(busy):
+    rows, moved = rows_shuffled(popularity.url_sessions(*busy))
+    assert len(rows) == len(set(rows)) == URLS * SESSIONS
+    assert moved < FEW
