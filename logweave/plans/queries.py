@@ -242,7 +242,7 @@ def distinct_url_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def url_session_count(spark: SparkSession, base: str) -> DataFrame:
     """Distinct sequence sessions per URL."""
-    return popularity.url_session_count(popularity.distinct_url_sessions(sequence_join(spark, base)))
+    return popularity.url_session_count(distinct_url_sessions(spark, base))
 
 
 def url_user_session_count(spark: SparkSession, base: str) -> DataFrame:

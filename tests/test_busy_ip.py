@@ -151,3 +151,9 @@ def test_distinct_url_sessions_move_no_matches(busy):
     rows, moved = rows_shuffled(popularity.url_sessions(*busy))
     assert len(rows) == len(set(rows)) == URLS * SESSIONS
     assert moved < FEW
+
+
+def test_url_session_count_moves_no_matches(spark, busy_tables):
+    rows, moved = rows_shuffled(queries.url_session_count(spark, busy_tables))
+    assert {r["session_count"] for r in rows} == {SESSIONS} and len(rows) == URLS
+    assert moved < FEW
