@@ -157,3 +157,9 @@ def test_url_session_count_moves_no_matches(spark, busy_tables):
     rows, moved = rows_shuffled(queries.url_session_count(spark, busy_tables))
     assert {r["session_count"] for r in rows} == {SESSIONS} and len(rows) == URLS
     assert moved < FEW
+
+
+def test_top_urls_by_sequence_moves_no_matches(spark, busy_tables):
+    rows, moved = rows_shuffled(queries.top_urls_by_sequence(spark, busy_tables))
+    assert len(rows) == 10 and {r["session_count"] for r in rows} == {SESSIONS}
+    assert moved < FEW
