@@ -163,3 +163,11 @@ def test_top_urls_by_sequence_moves_no_matches(spark, busy_tables):
     rows, moved = rows_shuffled(queries.top_urls_by_sequence(spark, busy_tables))
     assert len(rows) == 10 and {r["session_count"] for r in rows} == {SESSIONS}
     assert moved < FEW
+
+
+def test_written_url_counts_move_no_matches(spark, busy_tables, monkeypatch):
+    given, write = [], queries.write_report
+    monkeypatch.setattr(queries, "write_report", lambda df, *args, **options: given.append(df) or write(df, *args, **options))
+    lines = queries.write_url_counts_report(spark, busy_tables).collect()
+    assert sorted(r["line"] for r in lines) == sorted(f"url{i}\t{SESSIONS}" for i in range(URLS))
+    assert rows_shuffled(given[0])[1] < FEW
