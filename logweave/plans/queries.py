@@ -447,7 +447,7 @@ def url_join_report_job(spark: SparkSession, base: str) -> DataFrame:
     """Visit lines attributed to sequence sessions, written per match in URL order."""
     out = scratch_path(spark, "url-join")
     logins, visits = tables.log_lines(spark, base, LOGIN_LOGS), tables.log_lines(spark, base, VISIT_LOGS)
-    return jobs.url_join_report_job(logins, visits, out, unmatched="drop").result
+    return jobs.url_join_report_job(logins, visits, out, unmatched="drop", compression=MATCHES_CODEC).result
 
 
 def url_top10_job(spark: SparkSession, base: str) -> DataFrame:

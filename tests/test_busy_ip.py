@@ -171,3 +171,8 @@ def test_written_url_counts_move_no_matches(spark, busy_tables, monkeypatch):
     lines = queries.write_url_counts_report(spark, busy_tables).collect()
     assert sorted(r["line"] for r in lines) == sorted(f"url{i}\t{SESSIONS}" for i in range(URLS))
     assert rows_shuffled(given[0])[1] < FEW
+
+
+def test_joined_lines_by_url_are_stored_compressed(spark, data_dir):
+    names = queries.url_join_report_job(spark, f"{data_dir}/sf0.001").inputFiles()
+    assert names and all(name.endswith(".gz") for name in names)
